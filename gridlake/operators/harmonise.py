@@ -11,7 +11,7 @@ import datetime as _dt
 import re
 import warnings
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridlake.functions import units as U
@@ -31,21 +31,19 @@ def nan_as_null(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.withColumns({c: U.nan_to_null(c) for c in columns})
 
 
-def resolve_deliveries(df: DataFrame, key: list[str], time_col: str = "valid_time") -> DataFrame:
+def resolve_deliveries(df: DataFrame, key: list[str], values: list[str]) -> DataFrame:
     """Keep one row per cell and time out of several deliveries.
 
     Final data (expver 0001) beat preliminary data (0005); among equals the
-    latest ``ingested_at`` wins, then the greatest ``source_file``.  The window
-    is partitioned by the full cell key, so each partition holds only the few
-    deliveries of one cell-month and hot months spread over all tasks.
+    latest ``ingested_at`` wins, then the greatest ``source_file``.  Written as
+    a ``groupBy`` with ``max_by`` rather than a ranking window: the hash
+    aggregate needs no sort, and identical copies of a delivered file collapse
+    in the partial aggregate before the shuffle.
     """
-    order = Window.partitionBy(*key).orderBy(
-        (F.col("expver") == F.lit(FINAL_EXPVER)).desc(),
-        F.col("ingested_at").desc(),
-        F.col("source_file").desc(),
-    )
-    return (df.withColumn("_rank", F.row_number().over(order))
-              .filter(F.col("_rank") == 1).drop("_rank"))
+    rank = F.struct((F.col("expver") == F.lit(FINAL_EXPVER)).alias("final"),
+                    F.col("ingested_at"), F.col("source_file"))
+    best = F.max_by(F.struct(*[F.col(c) for c in values]), rank).alias("best")
+    return df.groupBy(*key).agg(best).select(*key, *[F.col("best")[c].alias(c) for c in values])
 
 
 def rename_coords(df: DataFrame, mapping: dict[str, str]) -> DataFrame:

@@ -39,7 +39,8 @@ def resolved_deliveries(spark: SparkSession, data_dir: str, check_nonempty: bool
     """``land_monthly`` with one row per cell-month: final over preliminary, latest file wins."""
     raw = read_table(spark, data_dir, "land_monthly", check_nonempty=check_nonempty)
     raw = H.nan_as_null(raw, CLIMATE_VARS)
-    return H.resolve_deliveries(raw, CELL_KEY)
+    values = [c for c in raw.columns if c not in CELL_KEY]
+    return H.resolve_deliveries(raw, CELL_KEY, values)
 
 
 def apply_climate_recipe(df: DataFrame, recipe: dict) -> DataFrame:

@@ -37,3 +37,16 @@ def fresh_path(spark: SparkSession, *parts: str) -> str:
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Reliable checkpoint into the shared folder (survives lost executors)."""
     return df.checkpoint(eager=True)
+
+
+def materialise(df: DataFrame, *parts: str) -> tuple[DataFrame, int]:
+    """Write ``df`` to a new Parquet table in the shared folder; return it re-read and its row count.
+
+    Used for small derived tables that are joined several times (weights,
+    memberships): the lineage is cut at a durable copy, and the row count (read
+    from Parquet footers) is the proven size bound that decides a broadcast.
+    """
+    path = fresh_path(df.sparkSession, *parts)
+    df.write.mode("overwrite").parquet(path)
+    stored = df.sparkSession.read.parquet(path)
+    return stored, stored.count()
