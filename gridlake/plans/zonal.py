@@ -145,18 +145,18 @@ def _model_idx(spark, data_dir):
 
 
 def panel_frame(spark: SparkSession, data_dir: str, method: str = "coverage",
-                job: RegionJob | None = None) -> DataFrame:
+                job: RegionJob | None = None, climate_only: bool = False) -> DataFrame:
     """Every region at every time of the three grids: t2m, tp, total_population, R0.
 
     ``coverage``: coverage-weighted means and sums; ``points``: plain statistics
-    of the cells whose centre lies in the region.
+    of the cells whose centre lies in the region.  ``climate_only`` keeps the
+    climate grid alone (its times, t2m and tp), for questions about temperature.
     """
     job = job or RegionJob(spark, data_dir)
-    grids = [
-        (_climate_idx(spark, data_dir), LAND_GRID, CLIMATE_STATS),
-        (_population_idx(spark, data_dir), HALF_DEGREE_GRID, POPULATION_STATS),
-        (_model_idx(spark, data_dir), HALF_DEGREE_GRID, MODEL_STATS),
-    ]
+    grids = [(_climate_idx(spark, data_dir), LAND_GRID, CLIMATE_STATS)]
+    if not climate_only:
+        grids += [(_population_idx(spark, data_dir), HALF_DEGREE_GRID, POPULATION_STATS),
+                  (_model_idx(spark, data_dir), HALF_DEGREE_GRID, MODEL_STATS)]
     times = [P.distinct_times(g) for g, _, _ in grids]
     dense = P.dense_keys(job.ids(), P.union_times(*times))
     for i, ((cells, spec, stats), t) in enumerate(zip(grids, times)):
@@ -177,7 +177,8 @@ def panel_frame(spark: SparkSession, data_dir: str, method: str = "coverage",
         dense = P.attach_grid(dense, agg, t, stats, f"_has{i}", zero_when=zero_when)
         if method == "points":
             dense = dense.drop(f"_member{i}")
-    return _to_nuts(dense).select("NUTS_ID", "time", *PANEL_VARIABLES)
+    variables = [v for _, _, stats in grids for v in stats]
+    return _to_nuts(dense).select("NUTS_ID", "time", *variables)
 
 
 def _write_panel(spark: SparkSession, panel: DataFrame, name: str, manifest: bool) -> DataFrame:
@@ -275,9 +276,9 @@ def _cell_area(lat: str = "latitude", half: float = 0.05, width: float = 0.1):
     return (F.sin(F.radians(north)) - F.sin(F.radians(south))) * F.lit(math.radians(width))
 
 
-def zonal_area_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+def zonal_area_mean(spark: SparkSession, data_dir: str, job: RegionJob | None = None) -> DataFrame:
     """Mean t2m weighted by coverage x spherical cell area."""
-    job = RegionJob(spark, data_dir)
+    job = job or RegionJob(spark, data_dir)
     w, n = job.weights(LAND_GRID)
     cells = _climate_idx(spark, data_dir).withColumn("area", _cell_area())
     j = cells.join(Z.sized_broadcast(w, n), ["iy", "ix"]).withColumn("weight", F.col("weight") * F.col("area"))
@@ -326,7 +327,7 @@ def regions_with_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gap_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     job = RegionJob(spark, data_dir)
-    panel = panel_frame(spark, data_dir, "coverage", job)
+    panel = panel_frame(spark, data_dir, "coverage", job, climate_only=True)
     cells = _climate_idx(spark, data_dir)
     w, n = job.weights(LAND_GRID)
     missing = (cells.filter(F.col("t2m").isNull()).join(Z.sized_broadcast(w, n), ["iy", "ix"])
@@ -343,13 +344,14 @@ def gap_causes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_methods(spark: SparkSession, data_dir: str) -> DataFrame:
     job = RegionJob(spark, data_dir)
-    pts = panel_frame(spark, data_dir, "points", job).select("NUTS_ID", "time", F.col("t2m").alias("t2m_points"))
-    cov = panel_frame(spark, data_dir, "coverage", job).select("NUTS_ID", "time",
-                                                               F.col("t2m").alias("t2m_coverage"))
-    area = zonal_area_mean(spark, data_dir).select("NUTS_ID", "time", F.col("t2m").alias("t2m_area"))
-    times = F.broadcast(P.distinct_times(clean_climate_grid(spark, data_dir)))
+    # At the climate grid's times only the climate grid contributes t2m.
+    pts = panel_frame(spark, data_dir, "points", job, climate_only=True).select(
+        "NUTS_ID", "time", F.col("t2m").alias("t2m_points"))
+    cov = panel_frame(spark, data_dir, "coverage", job, climate_only=True).select(
+        "NUTS_ID", "time", F.col("t2m").alias("t2m_coverage"))
+    area = zonal_area_mean(spark, data_dir, job).select("NUTS_ID", "time", F.col("t2m").alias("t2m_area"))
     keys = ["NUTS_ID", "time"]
-    j = pts.join(times, "time").join(area, keys, "full").join(cov.join(times, "time"), keys, "full")
+    j = pts.join(area, keys, "full").join(cov, keys, "full")
     return j.select("NUTS_ID", "time", "t2m_points", "t2m_area", "t2m_coverage",
                     (F.col("t2m_coverage") - F.col("t2m_points")).alias("diff"))
 
@@ -378,3 +380,23 @@ def upsert_panels(spark: SparkSession, data_dir: str) -> DataFrame:
     new = P.assert_unique(panel_frame(spark, data_dir, "coverage", job).select(*keys, "t2m", "tp"), keys,
                           "new panel")
     return P.upsert(old, new, keys, ["t2m", "tp"])
+
+
+def heat_exposure(spark: SparkSession, data_dir: str, threshold: float = 25.0) -> DataFrame:
+    """Population per region and month, and the part living in cells with t2m >= ``threshold``.
+
+    Built on the coarsened grid snapped to the population grid, with the
+    coverage weights of 0.5-degree cells.
+    """
+    from gridlake.plans.regrid import coarsen_to_population_grid
+    job = RegionJob(spark, data_dir)
+    w, n = job.weights(HALF_DEGREE_GRID)
+    cells = _indexed(coarsen_to_population_grid(spark, data_dir), HALF_DEGREE_GRID)
+    j = cells.filter(F.col("total_population").isNotNull()).join(Z.sized_broadcast(w, n), ["iy", "ix"])
+    cp = F.col("weight") * F.col("total_population")
+    agg = j.groupBy("region_id", "time").agg(
+        F.sum(cp).alias("population"), F.sum(F.when(F.col("t2m") >= threshold, cp)).alias("exposed"))
+    dense = P.dense_keys(job.ids(), P.distinct_times(cells))
+    out = dense.join(agg, ["region_id", "time"], "left")
+    return _to_nuts(out).select("NUTS_ID", "time", F.coalesce("population", F.lit(0.0)).alias("population"),
+                                F.coalesce("exposed", F.lit(0.0)).alias("exposed"))
