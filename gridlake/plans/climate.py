@@ -117,3 +117,31 @@ def run_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = sinks.write_grid_by_year(grid, out)
     return sinks.append_manifest(spark, sinks.manifest_row(stored, "land_monthly", list(CLIMATE_RECIPE),
                                                            CLIMATE_RECIPE), manifest_path(spark))
+
+
+# DuckDB statement of the clean climate grid over the raw table ``land_monthly``
+# (used as an independent check of the Spark plan).
+CLEAN_CLIMATE_CTE = """
+WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY valid_time, latitude, longitude
+                               ORDER BY (expver = '0001') DESC, ingested_at DESC, source_file DESC) AS rn
+  FROM land_monthly),
+grid AS (
+  SELECT valid_time AS time, latitude,
+         round(CASE WHEN (longitude + 180) % 360 < 0 THEN (longitude + 180) % 360 + 360
+                    ELSE (longitude + 180) % 360 END - 180, 4) AS longitude,
+         (CASE WHEN isnan(t2m) THEN NULL ELSE t2m END) - 273.15 AS t2m,
+         CASE WHEN isnan(d2m) THEN NULL ELSE d2m END AS d2m,
+         (CASE WHEN isnan(tp) THEN NULL ELSE tp END) * 1000.0 * day(last_day(valid_time)) AS tp,
+         CASE WHEN isnan(sp) THEN NULL ELSE sp END AS sp
+  FROM ranked WHERE rn = 1)
+"""
+
+HARMONISE_CLIMATE_SQL = CLEAN_CLIMATE_CTE + "SELECT * FROM grid"
+
+HARMONISE_POPULATION_SQL = """
+SELECT time, lat AS latitude, lon AS longitude,
+       CASE WHEN isnan(total_population) THEN NULL ELSE total_population END AS total_population
+FROM population_annual
+WHERE time >= TIMESTAMP '2016-01-01 00:00:00' AND time <= TIMESTAMP '2017-12-31 00:00:00'
+"""

@@ -69,3 +69,12 @@ def regional_daily_precip(spark: SparkSession, data_dir: str, start: str = "2024
     dense = P.dense_keys(job.ids(), P.distinct_times(daily))
     out = dense.join(agg, ["region_id", "time"], "left").withColumn("covered", F.coalesce("covered", F.lit(0.0)))
     return out.select(F.col("region_id").alias("NUTS_ID"), "time", "tp_mm", "covered")
+
+
+# DuckDB statement of the daily totals for 2024-12-29 .. 2025-01-02.
+DAILY_PRECIP_SQL = """
+SELECT DISTINCT valid_time - INTERVAL 1 DAY AS time, latitude, longitude,
+       CASE WHEN isnan(tp) THEN NULL ELSE tp END AS tp
+FROM land_hourly_tp
+WHERE hour(valid_time) = 0 AND minute(valid_time) = 0 AND second(valid_time) = 0
+  AND valid_time >= TIMESTAMP '2024-12-30' AND valid_time <= TIMESTAMP '2025-01-03'"""

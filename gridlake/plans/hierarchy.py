@@ -74,3 +74,33 @@ def region_select(spark: SparkSession, data_dir: str, prefix: str = "XC", level:
     regions = read_table(spark, data_dir, "nuts_regions")
     return (regions.filter(F.col("NUTS_ID").startswith(prefix) & (F.col("LEVL_CODE") == level))
                    .select("NUTS_ID", "LEVL_CODE", "CNTR_CODE", "NAME_LATN"))
+
+
+# DuckDB statements of the hierarchy queries over the raw table ``nuts_regions``.
+REGION_SELECT_SQL = """
+SELECT NUTS_ID, LEVL_CODE, CNTR_CODE, NAME_LATN FROM nuts_regions
+WHERE starts_with(NUTS_ID, 'XC') AND LEVL_CODE = 2"""
+
+REGION_TREE_SQL = """
+WITH n AS (SELECT NUTS_ID, length(NUTS_ID) - 2 AS level, NUTS_ID[1:length(NUTS_ID) - 1] AS parent
+           FROM nuts_regions)
+SELECT CAST(level AS INTEGER) AS level, count(*) AS n_regions,
+       count(*) FILTER (WHERE level >= 1 AND parent NOT IN (SELECT NUTS_ID FROM nuts_regions)) AS n_orphans,
+       CASE WHEN level > 3 THEN count(*) ELSE 0 END AS deeper_than_3
+FROM n GROUP BY level"""
+
+REGION_LEAVES_SQL = """
+SELECT NUTS_ID, CAST(length(NUTS_ID) - 2 AS INTEGER) AS level, length(NUTS_ID) - 2 < 3 AS above_finest
+FROM nuts_regions
+WHERE NUTS_ID NOT IN (SELECT NUTS_ID[1:length(NUTS_ID) - 1] FROM nuts_regions)"""
+
+REGION_SUBTREE_SQL = """
+WITH top AS (SELECT arg_min(NUTS_ID, (length(NUTS_ID), NUTS_ID)) AS id FROM nuts_regions
+             WHERE NAME_LATN = 'Centrum')
+SELECT NUTS_ID, LEVL_CODE, NAME_LATN FROM nuts_regions, top
+WHERE top.id IS NOT NULL AND starts_with(NUTS_ID, top.id)"""
+
+REGION_BOUNDS_SQL = """
+WITH v AS (SELECT CNTR_CODE, unnest(flatten(flatten(geometry))) AS p FROM nuts_regions)
+SELECT CNTR_CODE, min(p.x) AS min_x, min(p.y) AS min_y, max(p.x) AS max_x, max(p.y) AS max_y
+FROM v GROUP BY CNTR_CODE"""

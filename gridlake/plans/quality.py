@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridlake.functions import units as U
-from gridlake.plans.climate import CLIMATE_VARS, clean_climate_grid
+from gridlake.plans.climate import CLEAN_CLIMATE_CTE, CLIMATE_VARS, clean_climate_grid
 from gridlake.sources.tables import read_table
 
 
@@ -16,9 +16,8 @@ def monthly_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cell-month keys of the raw monthly table that occur in more than one row."""
     raw = read_table(spark, data_dir, "land_monthly")
     key = ["valid_time", "latitude", "longitude"]
-    # NaN equals NaN for Spark's row equality, so distinct whole rows are hashed as they are.
-    row_hash = F.xxhash64(*[F.col(c) for c in raw.columns])
-    per_row = raw.groupBy(*key, row_hash.alias("h")).agg(F.count(F.lit(1)).alias("c"),
+    # Grouping by every column counts distinct whole rows; Spark's grouping treats NaN as equal to NaN.
+    per_row = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("c"),
                                                          F.collect_set("expver").alias("ev"),
                                                          F.collect_set("source_file").alias("sf"))
     out = per_row.groupBy(*key).agg(
@@ -82,3 +81,34 @@ def grid_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         parts.append(stats.withColumn("n_cells", n_cells.cast("bigint")))
     return reduce(DataFrame.unionByName, parts).select(
         "column_name", "min_value", "max_value", "n_distinct", "n_null", "step", "n_cells")
+
+
+# DuckDB statements of the audits.
+
+MONTHLY_KEY_AUDIT_SQL = """
+SELECT valid_time, latitude, longitude, count(*) AS n_rows,
+       count(DISTINCT (number, expver, t2m, d2m, tp, sp, source_file, ingested_at)) AS n_distinct,
+       list_sort(list_distinct(list(expver))) AS expvers, count(DISTINCT source_file) AS n_files
+FROM land_monthly GROUP BY valid_time, latitude, longitude HAVING count(*) > 1"""
+
+MONTH_START_CHECK_SQL = """
+SELECT 'land_monthly' AS table_name, bool_and(day(t) = 1) AS all_month_start,
+       count(*) FILTER (WHERE day(t) <> 1) AS bad_times, count(*) AS n_times
+FROM (SELECT DISTINCT valid_time AS t FROM land_monthly)
+UNION ALL
+SELECT 'population_annual', bool_and(day(t) = 1), count(*) FILTER (WHERE day(t) <> 1), count(*)
+FROM (SELECT DISTINCT time AS t FROM population_annual)
+UNION ALL
+SELECT 'land_hourly_tp', bool_and(day(t) = 1), count(*) FILTER (WHERE day(t) <> 1), count(*)
+FROM (SELECT DISTINCT valid_time AS t FROM land_hourly_tp)"""
+
+MISSING_PROFILE_SQL = CLEAN_CLIMATE_CTE + """
+SELECT 't2m' AS variable, count(*) AS n_rows, count(*) FILTER (WHERE t2m IS NULL) AS n_missing,
+       count(*) FILTER (WHERE t2m IS NULL AND d2m IS NOT NULL AND tp IS NOT NULL AND sp IS NOT NULL)
+         AS n_missing_alone FROM grid
+UNION ALL SELECT 'd2m', count(*), count(*) FILTER (WHERE d2m IS NULL),
+       count(*) FILTER (WHERE d2m IS NULL AND t2m IS NOT NULL AND tp IS NOT NULL AND sp IS NOT NULL) FROM grid
+UNION ALL SELECT 'tp', count(*), count(*) FILTER (WHERE tp IS NULL),
+       count(*) FILTER (WHERE tp IS NULL AND t2m IS NOT NULL AND d2m IS NOT NULL AND sp IS NOT NULL) FROM grid
+UNION ALL SELECT 'sp', count(*), count(*) FILTER (WHERE sp IS NULL),
+       count(*) FILTER (WHERE sp IS NULL AND t2m IS NOT NULL AND d2m IS NOT NULL AND tp IS NOT NULL) FROM grid"""

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from gridlake.functions import units as U
 from gridlake.operators import harmonise as H
-from gridlake.plans.climate import CELL_KEY, CLIMATE_VARS, GRID_COLUMNS, clean_climate_grid, clean_population_grid
+from gridlake.plans.climate import (CELL_KEY, CLEAN_CLIMATE_CTE, CLIMATE_VARS, GRID_COLUMNS, clean_climate_grid,
+                                    clean_population_grid)
 from gridlake.plans.model import model_grid
 from gridlake.plans.regrid import climate_cells, climate_times
 from gridlake.sources.tables import read_table
@@ -157,3 +158,65 @@ def seasonal_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def grid_columns() -> list[str]:
     return list(GRID_COLUMNS)
+
+
+# DuckDB statements of the selections, on top of the clean climate grid.
+
+PERIOD_SELECT_SQL = CLEAN_CLIMATE_CTE + """
+SELECT * FROM grid WHERE time >= TIMESTAMP '2024-07-01' AND time < TIMESTAMP '2024-08-01'"""
+
+BBOX_SELECT_SQL = CLEAN_CLIMATE_CTE + """
+SELECT * FROM grid WHERE latitude BETWEEN 45 AND 52 AND longitude BETWEEN -2 AND 2"""
+
+COORD_MATCH_SQL = CLEAN_CLIMATE_CTE + """
+SELECT time, t2m, tp FROM grid
+WHERE abs(latitude - 51.5) <= 1e-6 AND abs(longitude + 4.0) <= 1e-6"""
+
+TEMPORAL_STATS_SQL = CLEAN_CLIMATE_CTE + """
+SELECT latitude, longitude, avg(t2m) AS t2m_mean, stddev_pop(t2m) AS t2m_std, count(t2m) AS n
+FROM grid GROUP BY latitude, longitude"""
+
+SEASONAL_MEAN_SQL = CLEAN_CLIMATE_CTE + """
+SELECT latitude, longitude,
+       CASE WHEN month(time) IN (12, 1, 2) THEN 'DJF' WHEN month(time) IN (3, 4, 5) THEN 'MAM'
+            WHEN month(time) IN (6, 7, 8) THEN 'JJA' ELSE 'SON' END AS season,
+       avg(t2m) AS t2m
+FROM grid GROUP BY ALL"""
+
+REQUEST_SUBSET_SQL = """
+WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY valid_time, latitude, longitude
+                               ORDER BY (expver = '0001') DESC, ingested_at DESC, source_file DESC) AS rn
+  FROM land_monthly)
+SELECT valid_time, latitude, longitude,
+       CASE WHEN isnan(t2m) THEN NULL ELSE t2m END AS t2m,
+       CASE WHEN isnan(tp) THEN NULL ELSE tp END AS tp
+FROM ranked
+WHERE rn = 1 AND year(valid_time) = 2024 AND month(valid_time) IN (6, 7, 8)
+  AND latitude BETWEEN 40 AND 60
+  AND (CASE WHEN (longitude + 180) % 360 < 0 THEN (longitude + 180) % 360 + 360
+            ELSE (longitude + 180) % 360 END - 180) BETWEEN -10 AND 20"""
+
+NEAREST_TIME_SQL = CLEAN_CLIMATE_CTE + """,
+q AS (SELECT * FROM (VALUES (TIMESTAMP '2023-02-14 00:00:00'), (TIMESTAMP '2024-06-16 12:00:00'),
+                            (TIMESTAMP '2030-01-01 00:00:00')) v(query_time)),
+t AS (SELECT DISTINCT time FROM grid),
+pick AS (SELECT query_time, arg_min(time, (abs(epoch_us(time) - epoch_us(query_time)), time)) AS time
+         FROM q, t GROUP BY query_time)
+SELECT query_time, grid.time, latitude, longitude, t2m FROM pick JOIN grid USING (time)"""
+
+MERGE_VARIABLE_GRIDS_SQL = """
+WITH pop AS (
+  SELECT time, lat AS latitude, lon AS longitude,
+         CASE WHEN isnan(total_population) THEN NULL ELSE total_population END AS total_population
+  FROM population_annual
+  WHERE time >= TIMESTAMP '2016-01-01 00:00:00' AND time <= TIMESTAMP '2017-12-31 00:00:00'),
+slabs AS (SELECT DISTINCT * FROM model_slabs WHERE nx > 0 AND len("values") > 0 AND len("values") % nx = 0),
+idx AS (SELECT *, unnest(generate_series(1, len("values"))) AS i FROM slabs),
+cells AS (
+  SELECT time, round(lat0 + ((i - 1) // nx) * dlat, 4) AS latitude, round(lon0 + ((i - 1) % nx) * dlon, 4) AS longitude,
+         CASE WHEN isnan("values"[i]) THEN NULL ELSE "values"[i] END AS v
+  FROM idx WHERE variable = 'R0'),
+model AS (SELECT time, latitude, longitude, max(v) AS R0 FROM cells GROUP BY ALL)
+SELECT time, latitude, longitude, pop.total_population, model.R0
+FROM pop FULL OUTER JOIN model USING (time, latitude, longitude)"""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,16 +12,19 @@ def shared_dir(spark: SparkSession) -> str:
     """Folder shared by the whole cluster, taken from ``spark.checkpoint.dir``.
 
     Written tables that cut lineage, streaming checkpoints and job outputs
-    live below it.  The session must name it; nothing falls back to a
-    machine-local folder.
+    live below it.  A cluster session must name it.  Only a single-machine
+    session (``local`` master) without one gets a fresh temporary folder,
+    since there every executor shares the local disk.
     """
     path = spark.sparkContext.getCheckpointDir()
     if not path:
         path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; configure a folder shared by all executors"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; configure a folder shared by all executors")
+        path = tempfile.mkdtemp(prefix="gridlake-")
+        spark.sparkContext.setCheckpointDir(path)
+        path = spark.sparkContext.getCheckpointDir() or path
     return path.rstrip("/")
 
 
