@@ -54,17 +54,113 @@ def load_regions(regions: DataFrame) -> DataFrame:
     )
 
 
-def region_edges(regions: DataFrame, id_col: str = "NUTS_ID", geom: str = "geometry") -> DataFrame:
-    """One row per edge of a *normalised* geometry: ``id, part, ring, x1, y1, x2, y2``."""
+def ring_edges(regions: DataFrame, id_col: str = "NUTS_ID", geom: str = "geometry") -> DataFrame:
+    """One row per edge of a *normalised* geometry, as stored: ``region_id, part, ring, i, n, x1, y1, x2, y2``."""
     parts = regions.select(F.col(id_col).alias("region_id"), F.posexplode(geom).alias("part", "rings"))
     rings = parts.select("region_id", "part", F.posexplode("rings").alias("ring", "v"))
     rings = rings.filter(F.size("v") >= 2)
     v = F.col("v")
     edge = F.transform(F.sequence(F.lit(0), F.size(v) - 2), lambda i: F.struct(
-        F.get(v, i)["x"].alias("x1"), F.get(v, i)["y"].alias("y1"),
+        i.alias("i"), F.get(v, i)["x"].alias("x1"), F.get(v, i)["y"].alias("y1"),
         F.get(v, i + 1)["x"].alias("x2"), F.get(v, i + 1)["y"].alias("y2")))
-    return (rings.select("region_id", "part", "ring", F.explode(edge).alias("e"))
-                 .select("region_id", "part", "ring", "e.*"))
+    return (rings.select("region_id", "part", "ring", (F.size(v) - 1).alias("n"), F.explode(edge).alias("e"))
+                 .select("region_id", "part", "ring", "e.i", "n", "e.x1", "e.y1", "e.x2", "e.y2"))
+
+
+RING_KEY = ["region_id", "part", "ring"]
+
+
+def _sign(d: Column) -> Column:
+    return F.when(F.abs(d) <= 1e-12, F.lit(0)).when(d > 0, F.lit(1)).otherwise(F.lit(-1))
+
+
+def self_crossings(edges: DataFrame, tile: float = 0.5) -> DataFrame:
+    """Points where a ring crosses itself: ``region_id, part, ring, i, t, x, y`` (once per edge)."""
+    def tiles(lo, hi):
+        return F.sequence(F.floor(lo / tile).cast("int"), F.floor(hi / tile).cast("int"))
+
+    t = (edges.withColumn("tx", F.explode(tiles(F.least("x1", "x2"), F.greatest("x1", "x2"))))
+              .withColumn("ty", F.explode(tiles(F.least("y1", "y2"), F.greatest("y1", "y2")))))
+    p = t.select(*RING_KEY, "tx", "ty", "n", *[F.col(c).alias(f"p{c}") for c in ("i", "x1", "y1", "x2", "y2")])
+    q = t.select(*RING_KEY, "tx", "ty", *[F.col(c).alias(f"q{c}") for c in ("i", "x1", "y1", "x2", "y2")])
+    j = p.join(q, [*RING_KEY, "tx", "ty"]).filter(
+        (F.col("pi") < F.col("qi")) & (F.col("qi") != F.col("pi") + 1)
+        & ~((F.col("pi") == 0) & (F.col("qi") == F.col("n") - 1)))
+    px1, py1, px2, py2 = (F.col(f"p{c}") for c in ("x1", "y1", "x2", "y2"))
+    qx1, qy1, qx2, qy2 = (F.col(f"q{c}") for c in ("x1", "y1", "x2", "y2"))
+    rx = F.greatest(F.least(px1, px2), F.least(qx1, qx2))
+    ry = F.greatest(F.least(py1, py2), F.least(qy1, qy2))
+    j = j.filter((F.floor(rx / tile) == F.col("tx")) & (F.floor(ry / tile) == F.col("ty")))
+
+    def orient(ax, ay, bx, by, cx, cy):
+        return (bx - ax) * (cy - ay) - (by - ay) * (cx - ax)
+
+    d1, d2 = orient(qx1, qy1, qx2, qy2, px1, py1), orient(qx1, qy1, qx2, qy2, px2, py2)
+    d3, d4 = orient(px1, py1, px2, py2, qx1, qy1), orient(px1, py1, px2, py2, qx2, qy2)
+    proper = (_sign(d1) * _sign(d2) < 0) & (_sign(d3) * _sign(d4) < 0)
+    tp, tq = d1 / (d1 - d2), d3 / (d3 - d4)
+    j = j.filter(proper).select(*RING_KEY, "pi", "qi", tp.alias("tp"), tq.alias("tq"),
+                                (px1 + tp * (px2 - px1)).alias("x"), (py1 + tp * (py2 - py1)).alias("y"))
+    return (j.select(*RING_KEY, F.col("pi").alias("i"), F.col("tp").alias("t"), "x", "y")
+             .unionByName(j.select(*RING_KEY, F.col("qi").alias("i"), F.col("tq").alias("t"), "x", "y")))
+
+
+def _split_loops(points: Column) -> Column:
+    """Split a closed vertex sequence at repeated points into simple closed loops.
+
+    A stack walk: when a point already on the stack comes back, the stretch
+    since its first visit is a loop of its own.
+    """
+    pt_type = "array<struct<x:double,y:double>>"
+    init = F.struct(F.array().cast(pt_type).alias("stack"), F.array().cast(f"array<{pt_type}>").alias("loops"))
+
+    def step(acc: Column, p: Column) -> Column:
+        stack = acc["stack"]
+        pos = F.array_position(stack, p)
+        loop = F.concat(F.slice(stack, F.greatest(pos, F.lit(1)), F.size(stack) - pos + 1), F.array(p))
+        return F.when(pos > 0, F.struct(F.slice(stack, 1, F.greatest(pos, F.lit(1))).alias("stack"),
+                                        F.concat(acc["loops"], F.array(loop)).alias("loops"))) \
+                .otherwise(F.struct(F.concat(stack, F.array(p)).alias("stack"), acc["loops"].alias("loops")))
+
+    return F.aggregate(points, init, step)["loops"]
+
+
+def region_edges(regions: DataFrame, id_col: str = "NUTS_ID", geom: str = "geometry") -> DataFrame:
+    """Edges of valid rings: ``region_id, part, ring, x1, y1, x2, y2``.
+
+    A region is the set its outlines enclose.  A ring that crosses itself is
+    split at its crossings into simple loops, each oriented like its ring
+    (counter-clockwise for shells, clockwise for holes), so that signed-area
+    and winding-number methods both see every lobe as inside.  Rings without
+    crossings (nearly all) pass through untouched.
+    """
+    edges = ring_edges(regions, id_col, geom)
+    cross = self_crossings(edges)
+    bad = cross.select(*RING_KEY).distinct()
+    cols = [*RING_KEY, "x1", "y1", "x2", "y2"]
+    good = edges.join(bad, RING_KEY, "left_anti").select(*cols)
+    verts = (edges.join(bad, RING_KEY).select(*RING_KEY, "i", F.lit(0.0).alias("t"),
+                                              F.col("x1").alias("x"), F.col("y1").alias("y"))
+                  .unionByName(cross))
+    seq = verts.groupBy(*RING_KEY).agg(F.array_sort(F.collect_list(F.struct("i", "t", "x", "y"))).alias("v"))
+    pts = F.transform("v", lambda r: F.struct(r["x"].alias("x"), r["y"].alias("y")))
+    seq = seq.select(*RING_KEY, F.concat(pts, F.array(F.get(pts, 0))).alias("pts"))
+    loops = seq.select(*RING_KEY, F.explode(_split_loops(F.col("pts"))).alias("loop")).filter(F.size("loop") >= 4)
+    area = G.ring_signed_area(F.col("loop"))
+    flip = F.when(F.col("ring") == 0, area < 0).otherwise(area > 0)
+    loops = loops.withColumn("loop", F.when(flip, F.reverse("loop")).otherwise(F.col("loop")))
+    lp = F.col("loop")
+    split = (loops.select(*RING_KEY, F.explode(F.transform(F.sequence(F.lit(0), F.size(lp) - 2), lambda i: F.struct(
+                 F.get(lp, i)["x"].alias("x1"), F.get(lp, i)["y"].alias("y1"),
+                 F.get(lp, i + 1)["x"].alias("x2"), F.get(lp, i + 1)["y"].alias("y2")))).alias("e"))
+                  .select(*RING_KEY, "e.*"))
+    return good.unionByName(split)
+
+
+def edge_area(edges: DataFrame) -> DataFrame:
+    """Area of each region from its valid edges (shoelace over all rings): ``region_id, area``."""
+    return edges.groupBy("region_id").agg(
+        (F.sum(F.col("x1") * F.col("y2") - F.col("x2") * F.col("y1")) / 2).alias("area"))
 
 
 def _crossings(lo: Column, hi: Column, a: Column, b: Column) -> Column:

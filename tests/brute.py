@@ -70,11 +70,50 @@ def clip_rect(ring, x0, y0, x1, y1):
     return signed_area(poly + [poly[0]])
 
 
-def coverage(geometry, lat, lon, half):
-    """Fraction of the cell (centre +- half) covered by the geometry."""
+def _segments(geometry):
+    return [(a, b) for part in oriented(geometry) for ring in part for a, b in zip(ring[:-1], ring[1:])]
+
+
+def _crossing_xs(segs):
+    xs = set()
+    for i, (a, b) in enumerate(segs):
+        for c, d in segs[i + 1:]:
+            den = (b[0] - a[0]) * (d[1] - c[1]) - (b[1] - a[1]) * (d[0] - c[0])
+            if den == 0:
+                continue
+            t = ((c[0] - a[0]) * (d[1] - c[1]) - (c[1] - a[1]) * (d[0] - c[0])) / den
+            u = ((c[0] - a[0]) * (b[1] - a[1]) - (c[1] - a[1]) * (b[0] - a[0])) / den
+            if 0 <= t <= 1 and 0 <= u <= 1:
+                xs.add(a[0] + t * (b[0] - a[0]))
+    return xs
+
+
+def enclosed_area_in_box(geometry, x0, y0, x1, y1, segs=None, cross=None):
+    """Area of the box inside the set the outlines enclose (even-odd rule), by vertical slabs."""
+    segs = segs if segs is not None else _segments(geometry)
+    cross = cross if cross is not None else _crossing_xs(segs)
+    # Also where an edge crosses the box's top or bottom: the clipped length bends there.
+    at_sides = {a[0] + (yv - a[1]) * (b[0] - a[0]) / (b[1] - a[1])
+                for a, b in segs if a[1] != b[1] for yv in (y0, y1) if min(a[1], b[1]) <= yv <= max(a[1], b[1])}
+    events = ({x0, x1} | {p[0] for s in segs for p in s if x0 < p[0] < x1} | {x for x in cross if x0 < x < x1}
+              | {x for x in at_sides if x0 < x < x1})
+    events = sorted(events)
+    total = 0.0
+    for xa, xb in zip(events[:-1], events[1:]):
+        xm = (xa + xb) / 2
+        ys = sorted(a[1] + (xm - a[0]) * (b[1] - a[1]) / (b[0] - a[0])
+                    for a, b in segs if min(a[0], b[0]) < xm < max(a[0], b[0]))
+        length = 0.0
+        for lo, hi in zip(ys[0::2], ys[1::2]):
+            length += max(0.0, min(hi, y1) - max(lo, y0))
+        total += (xb - xa) * length
+    return total
+
+
+def coverage(geometry, lat, lon, half, segs=None, cross=None):
+    """Fraction of the cell (centre +- half) inside the geometry."""
     x0, x1, y0, y1 = lon - half, lon + half, lat - half, lat + half
-    total = sum(clip_rect(r, x0, y0, x1, y1) for part in oriented(geometry) for r in part)
-    return total / ((2 * half) ** 2)
+    return enclosed_area_in_box(geometry, x0, y0, x1, y1, segs, cross) / ((2 * half) ** 2)
 
 
 def on_segment(px, py, a, b, eps=1e-9):

@@ -77,10 +77,12 @@ def test_coverage_and_membership_match_brute_force(spark, sf01):
         pts = [(p["x"], p["y"]) for part in g for ring in part for p in ring]
         x0, x1 = min(p[0] for p in pts), max(p[0] for p in pts)
         y0, y1 = min(p[1] for p in pts), max(p[1] for p in pts)
+        segs = brute._segments(g)
+        cross = brute._crossing_xs(segs)
         for lat, lon in cells:
             if lon + 0.05 < x0 or lon - 0.05 > x1 or lat + 0.05 < y0 or lat - 0.05 > y1:
                 continue
-            c = brute.coverage(g, lat, lon, 0.05)
+            c = brute.coverage(g, lat, lon, 0.05, segs, cross)
             if c > 1e-9:
                 want_cov[(rid, lat, lon)] = c
             if brute.contains(g, lon, lat):
