@@ -253,3 +253,51 @@ def test_resample_rejects_bad_requests():
         regrid.check_resample_request(0.1, 0.5, {"t2m": "spline"}, ["t2m"])
     assert regrid.check_resample_request(0.1, 0.5, {"t2m": "conservative"}, ["t2m", "tp"]) == {
         "t2m": "conservative", "tp": "bilinear"}
+
+
+def test_location_time_series_matches_axis_search(spark, sf01, climate):
+    from gridlake.plans import select
+    vals, lats, lons, times = climate
+    locs = spark.read.parquet(f"{sf01}/locations.parquet").collect()
+    want = {}
+    for r in locs:
+        if r.latitude is None or r.longitude is None:
+            continue
+        lon = ((r.longitude + 180) % 360) - 180
+
+        def pick(axis, v):
+            if v <= axis[0]:
+                return axis[0]
+            if v >= axis[-1]:
+                return axis[-1]
+            return min(axis, key=lambda a: (round(abs(a - v), 9), a))
+
+        y, x = pick(lats, r.latitude), pick(lons, lon)
+        for t in times:
+            if (t, y, x) in vals:
+                want[(r.location_id, t)] = (y, x, *vals[(t, y, x)])
+    got = {(r.location_id, r.time): (r.latitude, r.longitude, r.t2m, r.tp)
+           for r in select.location_time_series(spark, sf01).collect()}
+    assert set(got) == set(want)
+    for k in want:
+        assert got[k][:2] == want[k][:2], k
+        for a, b in zip(got[k][2:], want[k][2:]):
+            assert (a is None and b is None) or a == pytest.approx(b)
+
+
+def test_grid_profile(spark, sf01):
+    from gridlake.plans import quality
+    g = clean_climate_grid(spark, sf01).toPandas()
+    got = {r.column_name: r for r in quality.grid_profile(spark, sf01).collect()}
+    n_cells = len(g[["latitude", "longitude"]].drop_duplicates())
+    for c in ("latitude", "longitude", "t2m", "d2m", "tp", "sp"):
+        s = g[c].dropna()
+        r = got[c]
+        assert r.min_value == pytest.approx(s.min()) and r.max_value == pytest.approx(s.max())
+        assert r.n_distinct == s.nunique() and r.n_null == g[c].isna().sum() and r.n_cells == n_cells
+        if c in ("latitude", "longitude"):
+            d = sorted(s.unique())
+            diffs = [b - a for a, b in zip(d[:-1], d[1:])]
+            assert r.step == pytest.approx(round(diffs[0], 4)) and max(diffs) - min(diffs) <= 1e-6
+        else:
+            assert r.step is None
