@@ -11,7 +11,7 @@ import datetime as _dt
 import re
 import warnings
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlake.functions import units as U
@@ -31,19 +31,33 @@ def nan_as_null(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.withColumns({c: U.nan_to_null(c) for c in columns})
 
 
-def resolve_deliveries(df: DataFrame, key: list[str], values: list[str]) -> DataFrame:
-    """Keep one row per cell and time out of several deliveries.
+DELIVERY_KEY = ["source_file", "expver", "ingested_at"]
+
+
+def delivery_ranks(df: DataFrame) -> DataFrame:
+    """One row per delivered file with its precedence: ``source_file, expver, ingested_at, rank``.
 
     Final data (expver 0001) beat preliminary data (0005); among equals the
-    latest ``ingested_at`` wins, then the greatest ``source_file``.  Written as
-    a ``groupBy`` with ``max_by`` rather than a ranking window: the hash
-    aggregate needs no sort, and identical copies of a delivered file collapse
-    in the partial aggregate before the shuffle.
+    latest ``ingested_at`` wins, then the greatest ``source_file``.  The table
+    has one row per landed file, so the ranking window runs on a small input.
+    """
+    files = df.select(*DELIVERY_KEY).distinct()
+    order = Window.orderBy((F.col("expver") == F.lit(FINAL_EXPVER)), F.col("ingested_at"), F.col("source_file"))
+    return files.withColumn("rank", F.row_number().over(order).cast("long"))
+
+
+def resolve_deliveries(df: DataFrame, key: list[str], values: list[str]) -> DataFrame:
+    """Keep one row per cell and time out of several deliveries (the best-ranked file wins).
+
+    Each row gets its file's rank through a broadcast join with the small
+    delivery table; then one ``max_by(value, rank)`` per column.  The buffers
+    are fixed-width, so Spark uses a hash aggregate with partial aggregation
+    (identical copies of a file collapse before the shuffle), and columns a
+    downstream job does not use are pruned from the scan.
     """
-    rank = F.struct((F.col("expver") == F.lit(FINAL_EXPVER)).alias("final"),
-                    F.col("ingested_at"), F.col("source_file"))
-    best = F.max_by(F.struct(*[F.col(c) for c in values]), rank).alias("best")
-    return df.groupBy(*key).agg(best).select(*key, *[F.col("best")[c].alias(c) for c in values])
+    ranks = delivery_ranks(df)
+    ranked = df.join(F.broadcast(ranks), DELIVERY_KEY)
+    return ranked.groupBy(*key).agg(*[F.max_by(F.col(c), F.col("rank")).alias(c) for c in values])
 
 
 def rename_coords(df: DataFrame, mapping: dict[str, str]) -> DataFrame:

@@ -20,6 +20,7 @@ from gridlake.operators import regions as R
 from gridlake.operators import zonal as Z
 from gridlake.plans.climate import clean_climate_grid, clean_population_grid
 from gridlake.plans.model import model_grid
+from gridlake.plans.regrid import climate_times
 from gridlake.session import fresh_path, materialise
 from gridlake.sources import sinks
 from gridlake.sources.tables import read_table
@@ -157,7 +158,8 @@ def panel_frame(spark: SparkSession, data_dir: str, method: str = "coverage",
     if not climate_only:
         grids += [(_population_idx(spark, data_dir), HALF_DEGREE_GRID, POPULATION_STATS),
                   (_model_idx(spark, data_dir), HALF_DEGREE_GRID, MODEL_STATS)]
-    times = [P.distinct_times(g) for g, _, _ in grids]
+    # The climate grid keeps every raw month, so its time list needs no delivery resolution.
+    times = [climate_times(spark, data_dir)] + [P.distinct_times(g) for g, _, _ in grids[1:]]
     dense = P.dense_keys(job.ids(), P.union_times(*times))
     for i, ((cells, spec, stats), t) in enumerate(zip(grids, times)):
         if method == "coverage":
@@ -263,7 +265,7 @@ def zonal_coverage_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     var = F.greatest(F.col("swvv") / F.col("sw") - mean * mean, F.lit(0.0))
     stats = s.select(*key, "t2m_min", "t2m_max", F.col("sw").alias("t2m_count"),
                      var.alias("t2m_var"), F.sqrt(var).alias("t2m_stddev")).join(med, key, "left")
-    dense = P.dense_keys(job.ids(), P.distinct_times(cells))
+    dense = P.dense_keys(job.ids(), climate_times(spark, data_dir))
     out = dense.join(stats, key, "left").withColumn("t2m_count", F.coalesce("t2m_count", F.lit(0.0)))
     return _to_nuts(out).select("NUTS_ID", "time", "t2m_min", "t2m_max", "t2m_count", "t2m_var",
                                 "t2m_stddev", "t2m_median")
@@ -283,7 +285,7 @@ def zonal_area_mean(spark: SparkSession, data_dir: str, job: RegionJob | None =
     cells = _climate_idx(spark, data_dir).withColumn("area", _cell_area())
     j = cells.join(Z.sized_broadcast(w, n), ["iy", "ix"]).withColumn("weight", F.col("weight") * F.col("area"))
     agg = j.groupBy("region_id", "time").agg(Z.weighted_reducers("t2m", "mean"))
-    dense = P.dense_keys(job.ids(), P.distinct_times(cells))
+    dense = P.dense_keys(job.ids(), climate_times(spark, data_dir))
     return _to_nuts(dense.join(agg, ["region_id", "time"], "left")).select("NUTS_ID", "time", "t2m")
 
 
@@ -308,7 +310,7 @@ def zonal_population_weighted_mean(spark: SparkSession, data_dir: str) -> DataFr
               .filter(F.col("pop").isNotNull())
               .withColumn("weight", F.col("weight") * F.col("pop")))
     agg = j.groupBy("region_id", "time").agg(Z.weighted_reducers("t2m", "mean"))
-    dense = P.dense_keys(job.ids(), P.distinct_times(cells))
+    dense = P.dense_keys(job.ids(), climate_times(spark, data_dir))
     return _to_nuts(dense.join(agg, ["region_id", "time"], "left")).select("NUTS_ID", "time", "t2m")
 
 
@@ -334,7 +336,7 @@ def gap_causes(spark: SparkSession, data_dir: str) -> DataFrame:
                     .groupBy(F.col("region_id").alias("NUTS_ID"), "time")
                     .agg(F.count(F.lit(1)).alias("n_missing_cells")))
     gaps = (panel.filter(F.col("t2m").isNull()).select("NUTS_ID", "time")
-                 .join(F.broadcast(P.distinct_times(cells)), "time"))
+                 .join(F.broadcast(climate_times(spark, data_dir)), "time"))
     out = gaps.join(missing, ["NUTS_ID", "time"], "left").withColumn(
         "n_missing_cells", F.coalesce("n_missing_cells", F.lit(0)).cast("bigint"))
     return out.select("NUTS_ID", "time",
