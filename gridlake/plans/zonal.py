@@ -21,9 +21,9 @@ from gridlake.operators import zonal as Z
 from gridlake.plans.climate import clean_climate_grid, clean_population_grid
 from gridlake.plans.model import model_grid
 from gridlake.plans.regrid import climate_times
-from gridlake.session import fresh_path, materialise
+from gridlake.session import fingerprint, fresh_path, reusable
 from gridlake.sources import sinks
-from gridlake.sources.tables import read_table
+from gridlake.sources.tables import read_table, table_path
 
 CLIMATE_STATS = {"t2m": "mean", "tp": "sum"}
 POPULATION_STATS = {"total_population": "sum"}
@@ -32,10 +32,16 @@ PANEL_VARIABLES = ["t2m", "tp", "total_population", "R0"]
 
 
 class RegionJob:
-    """Regions of one run and their per-grid weights and memberships, each built once."""
+    """Regions of one run and their per-grid weights and memberships.
+
+    Edges, weights and memberships depend only on the region table and the
+    grid, so they are stored once per fingerprint of the region files (and
+    grid) in the shared folder and re-read by every later job.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark, self.data_dir = spark, data_dir
+        self._key = fingerprint(spark, table_path(data_dir, "nuts_regions"))
         self._edges = None
         self._weights: dict[GridSpec, tuple[DataFrame, int]] = {}
         self._members: dict[GridSpec, tuple[DataFrame, int]] = {}
@@ -51,20 +57,25 @@ class RegionJob:
 
     def edges(self) -> DataFrame:
         if self._edges is None:
-            self._edges, _ = materialise(R.region_edges(self.regions()), "work", "edges")
+            self._edges, _ = reusable(self.spark, "edges", self._key, lambda: R.region_edges(self.regions()))
         return self._edges
 
+    def _grid_key(self, grid: GridSpec) -> str:
+        return f"{self._key}-{grid.step}-{grid.lat_origin}-{grid.lon_origin}"
+
     def weights(self, grid: GridSpec) -> tuple[DataFrame, int]:
         """``region_id, iy, ix, weight`` (coverage fraction) and its row count."""
         if grid not in self._weights:
-            w = R.coverage_weights(self.edges(), grid).withColumnRenamed("coverage", "weight")
-            self._weights[grid] = materialise(w, "work", "weights")
+            self._weights[grid] = reusable(
+                self.spark, "weights", self._grid_key(grid),
+                lambda: R.coverage_weights(self.edges(), grid).withColumnRenamed("coverage", "weight"))
         return self._weights[grid]
 
     def members(self, grid: GridSpec) -> tuple[DataFrame, int]:
         """``region_id, iy, ix`` of cell centres inside or on the border of each region."""
         if grid not in self._members:
-            self._members[grid] = materialise(R.centre_membership(self.edges(), grid), "work", "members")
+            self._members[grid] = reusable(self.spark, "members", self._grid_key(grid),
+                                           lambda: R.centre_membership(self.edges(), grid))
         return self._members[grid]
 
 

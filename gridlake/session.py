@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -54,3 +55,39 @@ def materialise(df: DataFrame, *parts: str) -> tuple[DataFrame, int]:
     df.write.mode("overwrite").parquet(path)
     stored = df.sparkSession.read.parquet(path)
     return stored, stored.count()
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """Short digest of a table's files (names, sizes, modification times)."""
+    p, fs = _fs(spark, path)
+    entries = []
+    it = fs.listFiles(p, True)
+    while it.hasNext():
+        st = it.next()
+        entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(entries)).encode()).hexdigest()[:16]
+
+
+def reusable(spark: SparkSession, name: str, key: str, build) -> tuple[DataFrame, int]:
+    """A derived table stored once per ``key`` below the shared folder and re-read by later jobs.
+
+    ``build()`` returns the DataFrame to store when no complete copy exists.
+    Used for time-independent tables (region edges, weights, memberships)
+    whose key fingerprints every input they depend on.
+    """
+    path = work_path(spark, "reuse", name, key)
+    done, fs = _fs(spark, path + "/_SUCCESS")
+    if not fs.exists(done):
+        try:
+            build().write.mode("errorifexists").parquet(path)
+        except Exception:
+            if not fs.exists(done):
+                raise
+    stored = spark.read.parquet(path)
+    return stored, stored.count()
