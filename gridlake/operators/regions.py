@@ -134,7 +134,8 @@ def region_edges(regions: DataFrame, id_col: str = "NUTS_ID", geom: str = "geome
     and winding-number methods both see every lobe as inside.  Rings without
     crossings (nearly all) pass through untouched.
     """
-    edges = ring_edges(regions, id_col, geom)
+    from gridlake.session import materialise
+    edges, _ = materialise(ring_edges(regions, id_col, geom), "work", "ring_edges")
     cross = self_crossings(edges)
     bad = cross.select(*RING_KEY).distinct()
     cols = [*RING_KEY, "x1", "y1", "x2", "y2"]
@@ -170,12 +171,20 @@ def _crossings(lo: Column, hi: Column, a: Column, b: Column) -> Column:
         lambda k: F.try_divide(k.cast("double") - a, b - a))).otherwise(F.array().cast("array<double>"))
 
 
-def coverage_weights(edges: DataFrame, grid: GridSpec) -> DataFrame:
+Extent = tuple[int, int, int, int]  # iy_min, iy_max, ix_min, ix_max of a grid
+
+
+def coverage_weights(edges: DataFrame, grid: GridSpec, extent: Extent | None = None) -> DataFrame:
     """Fraction of each grid cell covered by each region: ``region_id, iy, ix, coverage``.
 
     Exact planar coverage (area of cell ∩ region / cell area), for regions made of
     non-overlapping parts whose holes lie inside their shells.  Rows with coverage
     at or below 1e-9 are dropped; rounding noise near 1 is snapped to 1.
+
+    With an ``extent`` only cells of that index box are produced.  Columns are
+    independent, so other columns are dropped outright; pieces north of the box
+    collapse into one carry row (they matter only through the running sum) and
+    pieces south of it into one floor row, so fills still reach the box's edge.
     """
     s = grid.step
     X1 = (F.col("x1") - F.lit(grid.lon_origin)) / F.lit(s) + F.lit(0.5)
@@ -200,9 +209,15 @@ def coverage_weights(edges: DataFrame, grid: GridSpec) -> DataFrame:
         F.floor((ax + bx) / 2).cast("int").alias("ix"),
         F.floor((ay + by) / 2).cast("int").alias("iy"),
         (bx - ax).alias("dx"), ((ay + by) / 2).alias("ym"))
-    cells = p.groupBy("region_id", "ix", "iy").agg(
-        F.sum(-F.col("dx") * (F.col("ym") - F.col("iy"))).alias("trap"),
-        F.sum(-F.col("dx")).alias("below"))
+    trap = -F.col("dx") * (F.col("ym") - F.col("iy"))
+    if extent is not None:
+        y0, y1, x0, x1 = extent
+        p = p.filter(F.col("ix").between(x0, x1))
+        outside = (F.col("iy") > y1) | (F.col("iy") < y0)
+        trap = F.when(outside, F.lit(0.0)).otherwise(trap)
+        p = p.withColumn("iy", F.when(F.col("iy") > y1, F.lit(y1 + 1))
+                                .when(F.col("iy") < y0, F.lit(y0 - 1)).otherwise(F.col("iy")))
+    cells = p.groupBy("region_id", "ix", "iy").agg(F.sum(trap).alias("trap"), F.sum(-F.col("dx")).alias("below"))
     col_w = Window.partitionBy("region_id", "ix").orderBy(F.col("iy").desc())
     above = F.coalesce(F.sum("below").over(col_w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
     cells = cells.select(
@@ -217,11 +232,13 @@ def coverage_weights(edges: DataFrame, grid: GridSpec) -> DataFrame:
                           F.col("fill").alias("coverage")))
     c = F.col("coverage")
     snapped = F.when(F.abs(c - 1.0) < 1e-12, F.lit(1.0)).otherwise(F.least(c, F.lit(1.0)))
-    return (edge_cells.unionByName(inner).filter(c > EPS)
-            .select("region_id", "iy", "ix", snapped.alias("coverage")))
+    out = edge_cells.unionByName(inner).filter(c > EPS)
+    if extent is not None:
+        out = out.filter(F.col("iy").between(extent[0], extent[1]))
+    return out.select("region_id", "iy", "ix", snapped.alias("coverage"))
 
 
-def centre_membership(edges: DataFrame, grid: GridSpec) -> DataFrame:
+def centre_membership(edges: DataFrame, grid: GridSpec, extent: Extent | None = None) -> DataFrame:
     """Cells whose centre lies inside a region or on its boundary: ``region_id, iy, ix``.
 
     Interior: non-zero winding number from the crossings above the centre.
@@ -233,8 +250,10 @@ def centre_membership(edges: DataFrame, grid: GridSpec) -> DataFrame:
     # Candidate centre columns of each edge (one extra on each side, then exact tests).
     ix_lo = F.floor((lo_x - F.lit(lon0)) / F.lit(s)).cast("int")
     ix_hi = F.ceil((hi_x - F.lit(lon0)) / F.lit(s)).cast("int")
-    cols = (edges.select("region_id", "x1", "y1", "x2", "y2",
-                         F.explode(F.sequence(ix_lo, ix_hi)).alias("ix"))
+    if extent is not None:
+        ix_lo, ix_hi = F.greatest(ix_lo, F.lit(extent[2])), F.least(ix_hi, F.lit(extent[3]))
+    cols = (edges.filter(ix_lo <= ix_hi)
+                 .select("region_id", "x1", "y1", "x2", "y2", F.explode(F.sequence(ix_lo, ix_hi)).alias("ix"))
                  .withColumn("xc", grid.lon(F.col("ix"))))
     xc = F.col("xc")
     slanted = x2 != x1
@@ -251,7 +270,9 @@ def centre_membership(edges: DataFrame, grid: GridSpec) -> DataFrame:
         F.lead("yc").over(w).alias("y_below"))
     iy_lo = F.floor((F.col("y_below") - F.lit(lat0)) / F.lit(s)).cast("int")
     iy_hi = F.ceil((F.col("yc") - F.lit(lat0)) / F.lit(s)).cast("int")
-    interior = (runs.filter((F.col("winding") != 0) & F.col("y_below").isNotNull())
+    if extent is not None:
+        iy_lo, iy_hi = F.greatest(iy_lo, F.lit(extent[0])), F.least(iy_hi, F.lit(extent[1]))
+    interior = (runs.filter((F.col("winding") != 0) & F.col("y_below").isNotNull() & (iy_lo <= iy_hi))
                     .select("region_id", "ix", "yc", "y_below",
                             F.explode(F.sequence(iy_lo, iy_hi)).alias("iy"))
                     .filter((grid.lat(F.col("iy")) > F.col("y_below")) & (grid.lat(F.col("iy")) < F.col("yc")))
@@ -273,7 +294,10 @@ def centre_membership(edges: DataFrame, grid: GridSpec) -> DataFrame:
                  .filter((grid.lat(F.col("iy")) >= F.col("lo_y") - EPS)
                          & (grid.lat(F.col("iy")) <= F.col("hi_y") + EPS))
                  .select("region_id", "iy", "ix"))
-    return interior.unionByName(on_slanted).unionByName(vert).distinct()
+    out = interior.unionByName(on_slanted).unionByName(vert)
+    if extent is not None:
+        out = out.filter(F.col("iy").between(extent[0], extent[1]) & F.col("ix").between(extent[2], extent[3]))
+    return out.distinct()
 
 
 def grid_cells(grid_df: DataFrame, grid: GridSpec, lat: str = "latitude", lon: str = "longitude") -> DataFrame:

@@ -60,8 +60,9 @@ def regional_daily_precip(spark: SparkSession, data_dir: str, start: str = "2024
     from gridlake.plans.zonal import RegionJob
     daily = daily_totals(read_table(spark, data_dir, "land_hourly_tp"), start, end)
     daily = LAND_GRID.with_index(daily.withColumn("longitude", U.wrap_longitude("longitude")))
+    from gridlake.plans.zonal import index_extent
     job = RegionJob(spark, data_dir)
-    w, n = job.weights(LAND_GRID)
+    w, n = job.weights(LAND_GRID, index_extent(daily, LAND_GRID))
     j = daily.filter(F.col("tp").isNotNull()).join(Z.sized_broadcast(w, n), ["iy", "ix"])
     agg = j.groupBy("region_id", "time").agg(
         (F.lit(1000.0) * F.try_divide(F.sum(F.col("weight") * F.col("tp")), F.sum("weight"))).alias("tp_mm"),

@@ -20,7 +20,7 @@ from gridlake.operators import regions as R
 from gridlake.operators import zonal as Z
 from gridlake.plans.climate import clean_climate_grid, clean_population_grid
 from gridlake.plans.model import model_grid
-from gridlake.plans.regrid import climate_times
+from gridlake.plans.regrid import climate_cells, climate_times
 from gridlake.session import fingerprint, fresh_path, reusable
 from gridlake.sources import sinks
 from gridlake.sources.tables import read_table, table_path
@@ -60,23 +60,39 @@ class RegionJob:
             self._edges, _ = reusable(self.spark, "edges", self._key, lambda: R.region_edges(self.regions()))
         return self._edges
 
-    def _grid_key(self, grid: GridSpec) -> str:
-        return f"{self._key}-{grid.step}-{grid.lat_origin}-{grid.lon_origin}"
+    def _grid_key(self, grid: GridSpec, extent) -> str:
+        box = "all" if extent is None else "_".join(str(v) for v in extent)
+        return f"{self._key}-{grid.step}-{grid.lat_origin}-{grid.lon_origin}-{box}"
 
-    def weights(self, grid: GridSpec) -> tuple[DataFrame, int]:
-        """``region_id, iy, ix, weight`` (coverage fraction) and its row count."""
-        if grid not in self._weights:
-            self._weights[grid] = reusable(
-                self.spark, "weights", self._grid_key(grid),
-                lambda: R.coverage_weights(self.edges(), grid).withColumnRenamed("coverage", "weight"))
-        return self._weights[grid]
+    def weights(self, grid: GridSpec, extent: R.Extent | None = None) -> tuple[DataFrame, int]:
+        """``region_id, iy, ix, weight`` (coverage fraction) within ``extent``, and its row count."""
+        k = (grid, extent)
+        if k not in self._weights:
+            self._weights[k] = reusable(
+                self.spark, "weights", self._grid_key(grid, extent),
+                lambda: R.coverage_weights(self.edges(), grid, extent).withColumnRenamed("coverage", "weight"))
+        return self._weights[k]
 
-    def members(self, grid: GridSpec) -> tuple[DataFrame, int]:
-        """``region_id, iy, ix`` of cell centres inside or on the border of each region."""
-        if grid not in self._members:
-            self._members[grid] = reusable(self.spark, "members", self._grid_key(grid),
-                                           lambda: R.centre_membership(self.edges(), grid))
-        return self._members[grid]
+    def members(self, grid: GridSpec, extent: R.Extent | None = None) -> tuple[DataFrame, int]:
+        """``region_id, iy, ix`` of cell centres inside or on the border of each region, within ``extent``."""
+        k = (grid, extent)
+        if k not in self._members:
+            self._members[k] = reusable(self.spark, "members", self._grid_key(grid, extent),
+                                        lambda: R.centre_membership(self.edges(), grid, extent))
+        return self._members[k]
+
+
+def index_extent(cells: DataFrame, grid: GridSpec, lat: str = "latitude", lon: str = "longitude") -> R.Extent:
+    """Index box ``(iy_min, iy_max, ix_min, ix_max)`` of a grid's cells: one small aggregate."""
+    r = cells.select(grid.iy(lat).alias("iy"), grid.ix(lon).alias("ix")).agg(
+        F.min("iy"), F.max("iy"), F.min("ix"), F.max("ix")).first()
+    if r[0] is None:
+        return (0, -1, 0, -1)
+    return tuple(int(v) for v in r)
+
+
+def climate_extent(spark: SparkSession, data_dir: str) -> R.Extent:
+    return index_extent(climate_cells(spark, data_dir), LAND_GRID)
 
 
 def _indexed(df: DataFrame, grid: GridSpec) -> DataFrame:
@@ -94,8 +110,8 @@ def _to_nuts(df: DataFrame) -> DataFrame:
 def cell_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reusable zonal weights of the climate grid: ``NUTS_ID, latitude, longitude, coverage``."""
     job = RegionJob(spark, data_dir)
-    w, n = job.weights(LAND_GRID)
-    cells = R.grid_cells(clean_climate_grid(spark, data_dir), LAND_GRID)
+    w, n = job.weights(LAND_GRID, climate_extent(spark, data_dir))
+    cells = climate_cells(spark, data_dir)
     out = (w.join(Z.sized_broadcast(cells, None), ["iy", "ix"])
             .select(F.col("region_id").alias("NUTS_ID"), "latitude", "longitude",
                     F.col("weight").alias("coverage")))
@@ -105,9 +121,8 @@ def cell_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _members_in_grid(job: RegionJob, spark: SparkSession, data_dir: str) -> DataFrame:
-    m, n = job.members(LAND_GRID)
-    cells = R.grid_cells(clean_climate_grid(spark, data_dir), LAND_GRID)
-    return m.join(cells, ["iy", "ix"])
+    m, n = job.members(LAND_GRID, climate_extent(spark, data_dir))
+    return m.join(climate_cells(spark, data_dir), ["iy", "ix"])
 
 
 def cells_in_regions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,8 +139,8 @@ def regions_without_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cells_without_region(spark: SparkSession, data_dir: str) -> DataFrame:
     job = RegionJob(spark, data_dir)
-    m, _ = job.members(LAND_GRID)
-    cells = R.grid_cells(clean_climate_grid(spark, data_dir), LAND_GRID)
+    m, _ = job.members(LAND_GRID, climate_extent(spark, data_dir))
+    cells = climate_cells(spark, data_dir)
     return cells.join(m.select("iy", "ix"), ["iy", "ix"], "left_anti").select("latitude", "longitude")
 
 
@@ -172,13 +187,14 @@ def panel_frame(spark: SparkSession, data_dir: str, method: str = "coverage",
     # The climate grid keeps every raw month, so its time list needs no delivery resolution.
     times = [climate_times(spark, data_dir)] + [P.distinct_times(g) for g, _, _ in grids[1:]]
     dense = P.dense_keys(job.ids(), P.union_times(*times))
-    for i, ((cells, spec, stats), t) in enumerate(zip(grids, times)):
+    extents = [climate_extent(spark, data_dir)] + [index_extent(g, spec) for g, spec, _ in grids[1:]]
+    for i, ((cells, spec, stats), t, ext) in enumerate(zip(grids, times, extents)):
         if method == "coverage":
-            w, n = job.weights(spec)
+            w, n = job.weights(spec, ext)
             agg = Z.zonal_weighted(cells, w, stats, n_weights=n)
             zero_when = None
         elif method == "points":
-            m, n = job.members(spec)
+            m, n = job.members(spec, ext)
             agg = Z.zonal_points(cells, m, stats, n_members=n)
             has_member = (m.join(R.grid_cells(cells, spec).select("iy", "ix"), ["iy", "ix"])
                            .select("region_id").distinct().withColumn(f"_member{i}", F.lit(True)))
@@ -223,7 +239,7 @@ def regional_panel_points(spark: SparkSession, data_dir: str) -> DataFrame:
 def zonal_points_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Descriptive statistics of t2m over the member cell centres of each region and time."""
     job = RegionJob(spark, data_dir)
-    m, n = job.members(LAND_GRID)
+    m, n = job.members(LAND_GRID, climate_extent(spark, data_dir))
     j = _climate_idx(spark, data_dir).join(Z.sized_broadcast(m, n), ["iy", "ix"])
     v = F.col("t2m")
     cnt = F.count(v)
@@ -242,7 +258,7 @@ def zonal_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     Accuracy 10000 bounds the rank error by n / 10000.
     """
     job = RegionJob(spark, data_dir)
-    m, n = job.members(LAND_GRID)
+    m, n = job.members(LAND_GRID, climate_extent(spark, data_dir))
     j = _climate_idx(spark, data_dir).filter(F.col("t2m").isNotNull()) \
         .join(Z.sized_broadcast(m, n), ["iy", "ix"])
     q = F.percentile_approx("t2m", [0.1, 0.5, 0.9], 10000)
@@ -254,7 +270,7 @@ def zonal_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def zonal_coverage_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coverage-weighted min, max, count (Σc), variance, deviation and median of t2m."""
     job = RegionJob(spark, data_dir)
-    w, n = job.weights(LAND_GRID)
+    w, n = job.weights(LAND_GRID, climate_extent(spark, data_dir))
     cells = _climate_idx(spark, data_dir)
     j = cells.filter(F.col("t2m").isNotNull()).join(Z.sized_broadcast(w, n), ["iy", "ix"])
     # Identical values of a region and time are pooled first, so the median
@@ -292,7 +308,7 @@ def _cell_area(lat: str = "latitude", half: float = 0.05, width: float = 0.1):
 def zonal_area_mean(spark: SparkSession, data_dir: str, job: RegionJob | None = None) -> DataFrame:
     """Mean t2m weighted by coverage x spherical cell area."""
     job = job or RegionJob(spark, data_dir)
-    w, n = job.weights(LAND_GRID)
+    w, n = job.weights(LAND_GRID, climate_extent(spark, data_dir))
     cells = _climate_idx(spark, data_dir).withColumn("area", _cell_area())
     j = cells.join(Z.sized_broadcast(w, n), ["iy", "ix"]).withColumn("weight", F.col("weight") * F.col("area"))
     agg = j.groupBy("region_id", "time").agg(Z.weighted_reducers("t2m", "mean"))
@@ -312,7 +328,7 @@ def population_weight(spark: SparkSession, data_dir: str, year: int = 2017) -> D
 def zonal_population_weighted_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean t2m weighted by coverage x the population of the 0.5-degree box holding each cell."""
     job = RegionJob(spark, data_dir)
-    w, n = job.weights(LAND_GRID)
+    w, n = job.weights(LAND_GRID, climate_extent(spark, data_dir))
     cells = _climate_idx(spark, data_dir)
     boxed = cells.withColumns({"py": F.floor(F.col("latitude") * 2).cast("int"),
                                "px": F.floor(F.col("longitude") * 2).cast("int")})
@@ -342,7 +358,7 @@ def gap_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     job = RegionJob(spark, data_dir)
     panel = panel_frame(spark, data_dir, "coverage", job, climate_only=True)
     cells = _climate_idx(spark, data_dir)
-    w, n = job.weights(LAND_GRID)
+    w, n = job.weights(LAND_GRID, climate_extent(spark, data_dir))
     missing = (cells.filter(F.col("t2m").isNull()).join(Z.sized_broadcast(w, n), ["iy", "ix"])
                     .groupBy(F.col("region_id").alias("NUTS_ID"), "time")
                     .agg(F.count(F.lit(1)).alias("n_missing_cells")))
@@ -403,8 +419,8 @@ def heat_exposure(spark: SparkSession, data_dir: str, threshold: float = 25.0) -
     """
     from gridlake.plans.regrid import coarsen_to_population_grid
     job = RegionJob(spark, data_dir)
-    w, n = job.weights(HALF_DEGREE_GRID)
     cells = _indexed(coarsen_to_population_grid(spark, data_dir), HALF_DEGREE_GRID)
+    w, n = job.weights(HALF_DEGREE_GRID, index_extent(cells, HALF_DEGREE_GRID))
     j = cells.filter(F.col("total_population").isNotNull()).join(Z.sized_broadcast(w, n), ["iy", "ix"])
     cp = F.col("weight") * F.col("total_population")
     agg = j.groupBy("region_id", "time").agg(

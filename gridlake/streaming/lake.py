@@ -182,9 +182,9 @@ def silver_grid_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def streaming_regional_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the t2m/tp regional panel current: each delivery refreshes only the months it touches."""
-    from gridlake.plans.zonal import RegionJob
+    from gridlake.plans.zonal import RegionJob, climate_extent
     job = RegionJob(spark, data_dir)
-    weights, n = job.weights(LAND_GRID)
+    weights, n = job.weights(LAND_GRID, climate_extent(spark, data_dir))
     ids = job.ids()
     silver = fresh_path(spark, "lake", "silver", "climate_live")
     panel = fresh_path(spark, "lake", "gold", "panel_live")

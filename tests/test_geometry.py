@@ -107,3 +107,19 @@ def test_children_coverage_adds_up_to_parent(spark, sf01):
     assert j.count() > 0
     worst = j.agg(F.max(F.abs(F.col("kids") - F.col("coverage")))).first()[0]
     assert worst < 1e-9
+
+
+@pytest.mark.parametrize("extent", [(480, 500, -40, -20), (500, 520, -25, -10), (430, 700, 100, 130)])
+def test_extent_clipping_is_exact(spark, sf01, extent):
+    job = zonal.RegionJob(spark, sf01)
+    edges = job.edges()
+    y0, y1, x0, x1 = extent
+    inside = (F.col("iy").between(y0, y1)) & (F.col("ix").between(x0, x1))
+    full = {(r.region_id, r.iy, r.ix): r.coverage for r in R.coverage_weights(edges, LAND_GRID).filter(inside).collect()}
+    clip = {(r.region_id, r.iy, r.ix): r.coverage for r in R.coverage_weights(edges, LAND_GRID, extent).collect()}
+    assert set(full) == set(clip) and len(full) > 0
+    for k, v in full.items():
+        assert clip[k] == pytest.approx(v, abs=1e-9)
+    full_m = {tuple(r) for r in R.centre_membership(edges, LAND_GRID).filter(inside).collect()}
+    clip_m = {tuple(r) for r in R.centre_membership(edges, LAND_GRID, extent).collect()}
+    assert full_m == clip_m
