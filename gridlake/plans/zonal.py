@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from gridlake.functions.grid import HALF_DEGREE_GRID, LAND_GRID, GridSpec
 from gridlake.operators import panel as P
+from gridlake.operators import quantiles as Q
 from gridlake.operators import regions as R
 from gridlake.operators import zonal as Z
 from gridlake.plans.climate import clean_climate_grid, clean_population_grid
@@ -243,11 +244,15 @@ def zonal_points_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     j = _climate_idx(spark, data_dir).join(Z.sized_broadcast(m, n), ["iy", "ix"])
     v = F.col("t2m")
     cnt = F.count(v)
-    return _to_nuts(j.groupBy("region_id", "time").agg(
+    key = ["region_id", "time"]
+    stats = j.groupBy(*key).agg(
         F.min(v).alias("t2m_min"), F.max(v).alias("t2m_max"), cnt.alias("t2m_count"),
-        F.median(v).alias("t2m_median"), F.stddev_samp(v).alias("t2m_stddev"),
-        F.var_samp(v).alias("t2m_var"),
-        F.when(cnt > 0, F.count_distinct(v)).alias("t2m_distinct")))
+        F.stddev_samp(v).alias("t2m_stddev"), F.var_samp(v).alias("t2m_var"),
+        F.when(cnt > 0, F.count_distinct(v)).alias("t2m_distinct"))
+    med = Q.median(j, key, "t2m", "t2m_median")
+    return _to_nuts(stats.join(med, key, "left")).select(
+        "NUTS_ID", "time", "t2m_min", "t2m_max", "t2m_count", "t2m_median", "t2m_stddev", "t2m_var",
+        "t2m_distinct")
 
 
 def zonal_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -273,21 +278,12 @@ def zonal_coverage_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     w, n = job.weights(LAND_GRID, climate_extent(spark, data_dir))
     cells = _climate_idx(spark, data_dir)
     j = cells.filter(F.col("t2m").isNotNull()).join(Z.sized_broadcast(w, n), ["iy", "ix"])
-    # Identical values of a region and time are pooled first, so the median
-    # window sorts distinct values with their summed coverage only.
-    by_value = j.groupBy("region_id", "time", "t2m").agg(F.sum("weight").alias("c"))
     key = ["region_id", "time"]
-    from pyspark.sql import Window
-    win = Window.partitionBy(*key).orderBy("t2m")
-    total = F.sum("c").over(Window.partitionBy(*key))
-    cum = F.sum("c").over(win.rowsBetween(Window.unboundedPreceding, 0))
-    med = (by_value.withColumn("total", total).withColumn("cum", cum)
-                   .filter(F.col("cum") >= F.col("total") / 2 - 1e-12 * F.col("total"))
-                   .groupBy(*key).agg(F.min("t2m").alias("t2m_median")))
-    s = by_value.groupBy(*key).agg(
+    med = Q.weighted_median(j, key, "t2m", "weight", "t2m_median")
+    s = j.groupBy(*key).agg(
         F.min("t2m").alias("t2m_min"), F.max("t2m").alias("t2m_max"),
-        F.sum("c").alias("sw"), F.sum(F.col("c") * F.col("t2m")).alias("swv"),
-        F.sum(F.col("c") * F.col("t2m") * F.col("t2m")).alias("swvv"))
+        F.sum("weight").alias("sw"), F.sum(F.col("weight") * F.col("t2m")).alias("swv"),
+        F.sum(F.col("weight") * F.col("t2m") * F.col("t2m")).alias("swvv"))
     mean = F.col("swv") / F.col("sw")
     var = F.greatest(F.col("swvv") / F.col("sw") - mean * mean, F.lit(0.0))
     stats = s.select(*key, "t2m_min", "t2m_max", F.col("sw").alias("t2m_count"),
