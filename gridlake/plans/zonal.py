@@ -14,6 +14,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridlake.functions import units as U
 from gridlake.functions.grid import HALF_DEGREE_GRID, LAND_GRID, GridSpec
 from gridlake.operators import panel as P
 from gridlake.operators import quantiles as Q
@@ -61,6 +62,15 @@ class RegionJob:
             self._edges, _ = reusable(self.spark, "edges", self._key, lambda: R.region_edges(self.regions()))
         return self._edges
 
+    def spread_edges(self) -> DataFrame:
+        """The edges dealt round-robin over every core of the cluster.
+
+        The edge table is small in bytes, so a scan yields one or two
+        partitions, yet each edge expands into one row per grid cell it
+        crosses; spreading the edges first lets every core share that work.
+        """
+        return self.edges().repartition(self.spark.sparkContext.defaultParallelism)
+
     def _grid_key(self, grid: GridSpec, extent) -> str:
         box = "all" if extent is None else "_".join(str(v) for v in extent)
         return f"{self._key}-{grid.step}-{grid.lat_origin}-{grid.lon_origin}-{box}"
@@ -71,7 +81,7 @@ class RegionJob:
         if k not in self._weights:
             self._weights[k] = reusable(
                 self.spark, "weights", self._grid_key(grid, extent),
-                lambda: R.coverage_weights(self.edges(), grid, extent).withColumnRenamed("coverage", "weight"))
+                lambda: R.coverage_weights(self.spread_edges(), grid, extent).withColumnRenamed("coverage", "weight"))
         return self._weights[k]
 
     def members(self, grid: GridSpec, extent: R.Extent | None = None) -> tuple[DataFrame, int]:
@@ -79,7 +89,7 @@ class RegionJob:
         k = (grid, extent)
         if k not in self._members:
             self._members[k] = reusable(self.spark, "members", self._grid_key(grid, extent),
-                                        lambda: R.centre_membership(self.edges(), grid, extent))
+                                        lambda: R.centre_membership(self.spread_edges(), grid, extent))
         return self._members[k]
 
 
@@ -93,7 +103,9 @@ def index_extent(cells: DataFrame, grid: GridSpec, lat: str = "latitude", lon: s
 
 
 def climate_extent(spark: SparkSession, data_dir: str) -> R.Extent:
-    return index_extent(climate_cells(spark, data_dir), LAND_GRID)
+    """Index box of the climate grid, from the raw coordinates (no distinct needed for extremes)."""
+    raw = read_table(spark, data_dir, "land_monthly")
+    return index_extent(raw.select("latitude", U.wrap_longitude("longitude").alias("longitude")), LAND_GRID)
 
 
 def _indexed(df: DataFrame, grid: GridSpec) -> DataFrame:
