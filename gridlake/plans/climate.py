@@ -11,7 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridlake.functions import units as U
+from gridlake.functions.grid import LAND_GRID
 from gridlake.operators import harmonise as H
+from gridlake.operators.zonal import sized_broadcast
 from gridlake.session import fresh_path, work_path
 from gridlake.sources import sinks
 from gridlake.sources.tables import read_table
@@ -35,9 +38,24 @@ POPULATION_RECIPE = {
 }
 
 
-def resolved_deliveries(spark: SparkSession, data_dir: str, check_nonempty: bool = False) -> DataFrame:
-    """``land_monthly`` with one row per cell-month: final over preliminary, latest file wins."""
+def resolved_deliveries(spark: SparkSession, data_dir: str, check_nonempty: bool = False,
+                        keep_cells: tuple[DataFrame, int | None] | None = None) -> DataFrame:
+    """``land_monthly`` with one row per cell-month: final over preliminary, latest file wins.
+
+    ``keep_cells`` = ``(cells, n)``: only raw rows whose cell index ``(iy, ix)``
+    on the land grid is in ``cells`` are resolved.  Jobs that roll the grid up
+    to regions pass the cells the regions touch, so cells outside every region
+    are dropped at the scan, before the shuffle that resolves deliveries.  The
+    cell table is broadcast when its size ``n`` is under the bound.  All
+    deliveries of a cell share its index, so the result for kept cells is
+    unchanged.
+    """
     raw = read_table(spark, data_dir, "land_monthly", check_nonempty=check_nonempty)
+    if keep_cells is not None:
+        cells, n = keep_cells
+        idx = {"_iy": LAND_GRID.iy("latitude"), "_ix": LAND_GRID.ix(U.wrap_longitude("longitude"))}
+        keep = cells.select(F.col("iy").alias("_iy"), F.col("ix").alias("_ix"))
+        raw = raw.withColumns(idx).join(sized_broadcast(keep, n), ["_iy", "_ix"], "left_semi").drop("_iy", "_ix")
     raw = H.nan_as_null(raw, CLIMATE_VARS)
     values = [c for c in raw.columns if c not in CELL_KEY]
     return H.resolve_deliveries(raw, CELL_KEY, values)
@@ -62,9 +80,10 @@ def apply_climate_recipe(df: DataFrame, recipe: dict) -> DataFrame:
     return df
 
 
-def clean_climate_grid(spark: SparkSession, data_dir: str, check_nonempty: bool = False) -> DataFrame:
-    """The clean climate grid as a lazy plan (nothing is written)."""
-    df = resolved_deliveries(spark, data_dir, check_nonempty)
+def clean_climate_grid(spark: SparkSession, data_dir: str, check_nonempty: bool = False,
+                       keep_cells: tuple[DataFrame, int | None] | None = None) -> DataFrame:
+    """The clean climate grid as a lazy plan (nothing is written), optionally limited to ``keep_cells``."""
+    df = resolved_deliveries(spark, data_dir, check_nonempty, keep_cells)
     df = apply_climate_recipe(df, CLIMATE_RECIPE)
     return df.select(*GRID_COLUMNS)
 

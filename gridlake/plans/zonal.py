@@ -171,8 +171,12 @@ def contested_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 # The regional panel
 
 
-def _climate_idx(spark, data_dir):
-    return _indexed(clean_climate_grid(spark, data_dir).select("time", "latitude", "longitude", "t2m", "tp"),
+def _climate_idx(spark, data_dir, used: tuple[DataFrame, int | None] | None = None):
+    """Clean climate cells with their land-grid index; with ``used`` = (weights or members, n), only the cells
+    those rows name are read past the scan."""
+    keep = None if used is None else (used[0].select("iy", "ix").distinct(), used[1])
+    return _indexed(clean_climate_grid(spark, data_dir, keep_cells=keep)
+                    .select("time", "latitude", "longitude", "t2m", "tp"),
                     LAND_GRID)
 
 
@@ -204,10 +208,14 @@ def panel_frame(spark: SparkSession, data_dir: str, method: str = "coverage",
     for i, ((cells, spec, stats), t, ext) in enumerate(zip(grids, times, extents)):
         if method == "coverage":
             w, n = job.weights(spec, ext)
+            if i == 0:
+                cells = _climate_idx(spark, data_dir, (w, n))
             agg = Z.zonal_weighted(cells, w, stats, n_weights=n)
             zero_when = None
         elif method == "points":
             m, n = job.members(spec, ext)
+            if i == 0:
+                cells = _climate_idx(spark, data_dir, (m, n))
             agg = Z.zonal_points(cells, m, stats, n_members=n)
             has_member = (m.join(R.grid_cells(cells, spec).select("iy", "ix"), ["iy", "ix"])
                            .select("region_id").distinct().withColumn(f"_member{i}", F.lit(True)))
@@ -253,7 +261,7 @@ def zonal_points_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Descriptive statistics of t2m over the member cell centres of each region and time."""
     job = RegionJob(spark, data_dir)
     m, n = job.members(LAND_GRID, climate_extent(spark, data_dir))
-    j = _climate_idx(spark, data_dir).join(Z.sized_broadcast(m, n), ["iy", "ix"])
+    j = _climate_idx(spark, data_dir, (m, n)).join(Z.sized_broadcast(m, n), ["iy", "ix"])
     v = F.col("t2m")
     cnt = F.count(v)
     key = ["region_id", "time"]
@@ -276,7 +284,7 @@ def zonal_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     job = RegionJob(spark, data_dir)
     m, n = job.members(LAND_GRID, climate_extent(spark, data_dir))
-    j = _climate_idx(spark, data_dir).filter(F.col("t2m").isNotNull()) \
+    j = _climate_idx(spark, data_dir, (m, n)).filter(F.col("t2m").isNotNull()) \
         .join(Z.sized_broadcast(m, n), ["iy", "ix"])
     q = F.percentile_approx("t2m", [0.1, 0.5, 0.9], 10000)
     return _to_nuts(j.groupBy("region_id", "time").agg(q.alias("q"), F.count("t2m").alias("n"))
@@ -288,7 +296,7 @@ def zonal_coverage_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coverage-weighted min, max, count (Σc), variance, deviation and median of t2m."""
     job = RegionJob(spark, data_dir)
     w, n = job.weights(LAND_GRID, climate_extent(spark, data_dir))
-    cells = _climate_idx(spark, data_dir)
+    cells = _climate_idx(spark, data_dir, (w, n))
     j = cells.filter(F.col("t2m").isNotNull()).join(Z.sized_broadcast(w, n), ["iy", "ix"])
     key = ["region_id", "time"]
     med = Q.weighted_median(j, key, "t2m", "weight", "t2m_median")
@@ -317,7 +325,7 @@ def zonal_area_mean(spark: SparkSession, data_dir: str, job: RegionJob | None =
     """Mean t2m weighted by coverage x spherical cell area."""
     job = job or RegionJob(spark, data_dir)
     w, n = job.weights(LAND_GRID, climate_extent(spark, data_dir))
-    cells = _climate_idx(spark, data_dir).withColumn("area", _cell_area())
+    cells = _climate_idx(spark, data_dir, (w, n)).withColumn("area", _cell_area())
     j = cells.join(Z.sized_broadcast(w, n), ["iy", "ix"]).withColumn("weight", F.col("weight") * F.col("area"))
     agg = j.groupBy("region_id", "time").agg(Z.weighted_reducers("t2m", "mean"))
     dense = P.dense_keys(job.ids(), climate_times(spark, data_dir))
@@ -337,7 +345,7 @@ def zonal_population_weighted_mean(spark: SparkSession, data_dir: str) -> DataFr
     """Mean t2m weighted by coverage x the population of the 0.5-degree box holding each cell."""
     job = RegionJob(spark, data_dir)
     w, n = job.weights(LAND_GRID, climate_extent(spark, data_dir))
-    cells = _climate_idx(spark, data_dir)
+    cells = _climate_idx(spark, data_dir, (w, n))
     boxed = cells.withColumns({"py": F.floor(F.col("latitude") * 2).cast("int"),
                                "px": F.floor(F.col("longitude") * 2).cast("int")})
     j = (boxed.join(population_weight(spark, data_dir), ["py", "px"], "left")
@@ -365,8 +373,8 @@ def regions_with_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def gap_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     job = RegionJob(spark, data_dir)
     panel = panel_frame(spark, data_dir, "coverage", job, climate_only=True)
-    cells = _climate_idx(spark, data_dir)
     w, n = job.weights(LAND_GRID, climate_extent(spark, data_dir))
+    cells = _climate_idx(spark, data_dir, (w, n))
     missing = (cells.filter(F.col("t2m").isNull()).join(Z.sized_broadcast(w, n), ["iy", "ix"])
                     .groupBy(F.col("region_id").alias("NUTS_ID"), "time")
                     .agg(F.count(F.lit(1)).alias("n_missing_cells")))
