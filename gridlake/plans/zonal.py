@@ -84,6 +84,19 @@ class RegionJob:
                 lambda: R.coverage_weights(self.spread_edges(), grid, extent).withColumnRenamed("coverage", "weight"))
         return self._weights[k]
 
+    def used_cells(self, kind: str, grid: GridSpec, extent: R.Extent) -> tuple[DataFrame, int] | None:
+        """Distinct ``iy, ix`` named by the ``weights`` or ``members`` table, stored once, with its row count.
+
+        None when those cells fill most of the grid's index box ``extent``, where
+        dropping the other cells at the scan would not pay for itself.
+        """
+        table, _ = self.weights(grid, extent) if kind == "weights" else self.members(grid, extent)
+        cells, n = reusable(self.spark, f"{kind}-cells", self._grid_key(grid, extent),
+                            lambda: table.select("iy", "ix").distinct())
+        y0, y1, x0, x1 = extent
+        box = max(0, y1 - y0 + 1) * max(0, x1 - x0 + 1)
+        return (cells, n) if n < KEEP_FILTER_SHARE * box else None
+
     def members(self, grid: GridSpec, extent: R.Extent | None = None) -> tuple[DataFrame, int]:
         """``region_id, iy, ix`` of cell centres inside or on the border of each region, within ``extent``."""
         k = (grid, extent)
@@ -93,6 +106,12 @@ class RegionJob:
         return self._members[k]
 
 
+# Cells outside every region are dropped at the scan only when the regions touch
+# less than this share of the grid's index box; otherwise the filter costs more
+# than the rows it saves.
+KEEP_FILTER_SHARE = 0.5
+
+
 def index_extent(cells: DataFrame, grid: GridSpec, lat: str = "latitude", lon: str = "longitude") -> R.Extent:
     """Index box ``(iy_min, iy_max, ix_min, ix_max)`` of a grid's cells: one small aggregate."""
     r = cells.select(grid.iy(lat).alias("iy"), grid.ix(lon).alias("ix")).agg(
@@ -171,10 +190,8 @@ def contested_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 # The regional panel
 
 
-def _climate_idx(spark, data_dir, used: tuple[DataFrame, int | None] | None = None):
-    """Clean climate cells with their land-grid index; with ``used`` = (weights or members, n), only the cells
-    those rows name are read past the scan."""
-    keep = None if used is None else (used[0].select("iy", "ix").distinct(), used[1])
+def _climate_idx(spark, data_dir, keep: tuple[DataFrame, int] | None = None):
+    """Clean climate cells with their land-grid index; with ``keep`` = (cells, n), only those cells pass the scan."""
     return _indexed(clean_climate_grid(spark, data_dir, keep_cells=keep)
                     .select("time", "latitude", "longitude", "t2m", "tp"),
                     LAND_GRID)
@@ -209,13 +226,13 @@ def panel_frame(spark: SparkSession, data_dir: str, method: str = "coverage",
         if method == "coverage":
             w, n = job.weights(spec, ext)
             if i == 0:
-                cells = _climate_idx(spark, data_dir, (w, n))
+                cells = _climate_idx(spark, data_dir, job.used_cells("weights", spec, ext))
             agg = Z.zonal_weighted(cells, w, stats, n_weights=n)
             zero_when = None
         elif method == "points":
             m, n = job.members(spec, ext)
             if i == 0:
-                cells = _climate_idx(spark, data_dir, (m, n))
+                cells = _climate_idx(spark, data_dir, job.used_cells("members", spec, ext))
             agg = Z.zonal_points(cells, m, stats, n_members=n)
             has_member = (m.join(R.grid_cells(cells, spec).select("iy", "ix"), ["iy", "ix"])
                            .select("region_id").distinct().withColumn(f"_member{i}", F.lit(True)))
@@ -260,8 +277,10 @@ def regional_panel_points(spark: SparkSession, data_dir: str) -> DataFrame:
 def zonal_points_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Descriptive statistics of t2m over the member cell centres of each region and time."""
     job = RegionJob(spark, data_dir)
-    m, n = job.members(LAND_GRID, climate_extent(spark, data_dir))
-    j = _climate_idx(spark, data_dir, (m, n)).join(Z.sized_broadcast(m, n), ["iy", "ix"])
+    ext = climate_extent(spark, data_dir)
+    m, n = job.members(LAND_GRID, ext)
+    cells = _climate_idx(spark, data_dir, job.used_cells("members", LAND_GRID, ext))
+    j = cells.join(Z.sized_broadcast(m, n), ["iy", "ix"])
     v = F.col("t2m")
     cnt = F.count(v)
     key = ["region_id", "time"]
@@ -283,9 +302,10 @@ def zonal_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     Accuracy 10000 bounds the rank error by n / 10000.
     """
     job = RegionJob(spark, data_dir)
-    m, n = job.members(LAND_GRID, climate_extent(spark, data_dir))
-    j = _climate_idx(spark, data_dir, (m, n)).filter(F.col("t2m").isNotNull()) \
-        .join(Z.sized_broadcast(m, n), ["iy", "ix"])
+    ext = climate_extent(spark, data_dir)
+    m, n = job.members(LAND_GRID, ext)
+    cells = _climate_idx(spark, data_dir, job.used_cells("members", LAND_GRID, ext))
+    j = cells.filter(F.col("t2m").isNotNull()).join(Z.sized_broadcast(m, n), ["iy", "ix"])
     q = F.percentile_approx("t2m", [0.1, 0.5, 0.9], 10000)
     return _to_nuts(j.groupBy("region_id", "time").agg(q.alias("q"), F.count("t2m").alias("n"))
                      .select("region_id", "time", F.col("q")[0].alias("t2m_p10"),
@@ -295,8 +315,9 @@ def zonal_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def zonal_coverage_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coverage-weighted min, max, count (Σc), variance, deviation and median of t2m."""
     job = RegionJob(spark, data_dir)
-    w, n = job.weights(LAND_GRID, climate_extent(spark, data_dir))
-    cells = _climate_idx(spark, data_dir, (w, n))
+    ext = climate_extent(spark, data_dir)
+    w, n = job.weights(LAND_GRID, ext)
+    cells = _climate_idx(spark, data_dir, job.used_cells("weights", LAND_GRID, ext))
     j = cells.filter(F.col("t2m").isNotNull()).join(Z.sized_broadcast(w, n), ["iy", "ix"])
     key = ["region_id", "time"]
     med = Q.weighted_median(j, key, "t2m", "weight", "t2m_median")
@@ -324,8 +345,9 @@ def _cell_area(lat: str = "latitude", half: float = 0.05, width: float = 0.1):
 def zonal_area_mean(spark: SparkSession, data_dir: str, job: RegionJob | None = None) -> DataFrame:
     """Mean t2m weighted by coverage x spherical cell area."""
     job = job or RegionJob(spark, data_dir)
-    w, n = job.weights(LAND_GRID, climate_extent(spark, data_dir))
-    cells = _climate_idx(spark, data_dir, (w, n)).withColumn("area", _cell_area())
+    ext = climate_extent(spark, data_dir)
+    w, n = job.weights(LAND_GRID, ext)
+    cells = _climate_idx(spark, data_dir, job.used_cells("weights", LAND_GRID, ext)).withColumn("area", _cell_area())
     j = cells.join(Z.sized_broadcast(w, n), ["iy", "ix"]).withColumn("weight", F.col("weight") * F.col("area"))
     agg = j.groupBy("region_id", "time").agg(Z.weighted_reducers("t2m", "mean"))
     dense = P.dense_keys(job.ids(), climate_times(spark, data_dir))
@@ -344,8 +366,9 @@ def population_weight(spark: SparkSession, data_dir: str, year: int = 2017) -> D
 def zonal_population_weighted_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean t2m weighted by coverage x the population of the 0.5-degree box holding each cell."""
     job = RegionJob(spark, data_dir)
-    w, n = job.weights(LAND_GRID, climate_extent(spark, data_dir))
-    cells = _climate_idx(spark, data_dir, (w, n))
+    ext = climate_extent(spark, data_dir)
+    w, n = job.weights(LAND_GRID, ext)
+    cells = _climate_idx(spark, data_dir, job.used_cells("weights", LAND_GRID, ext))
     boxed = cells.withColumns({"py": F.floor(F.col("latitude") * 2).cast("int"),
                                "px": F.floor(F.col("longitude") * 2).cast("int")})
     j = (boxed.join(population_weight(spark, data_dir), ["py", "px"], "left")
@@ -373,8 +396,9 @@ def regions_with_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def gap_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     job = RegionJob(spark, data_dir)
     panel = panel_frame(spark, data_dir, "coverage", job, climate_only=True)
-    w, n = job.weights(LAND_GRID, climate_extent(spark, data_dir))
-    cells = _climate_idx(spark, data_dir, (w, n))
+    ext = climate_extent(spark, data_dir)
+    w, n = job.weights(LAND_GRID, ext)
+    cells = _climate_idx(spark, data_dir, job.used_cells("weights", LAND_GRID, ext))
     missing = (cells.filter(F.col("t2m").isNull()).join(Z.sized_broadcast(w, n), ["iy", "ix"])
                     .groupBy(F.col("region_id").alias("NUTS_ID"), "time")
                     .agg(F.count(F.lit(1)).alias("n_missing_cells")))

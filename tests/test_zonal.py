@@ -163,3 +163,29 @@ def test_upsert_keeps_older_value_when_newer_is_missing(spark):
     dup = old.unionByName(old)
     with pytest.raises(Exception):
         P.assert_unique(dup, keys).collect()
+
+
+def test_cells_outside_regions_dropped_at_scan(spark, sf01, monkeypatch):
+    """Limiting the scan to cells the regions touch leaves every regional result unchanged."""
+    from pyspark.sql import functions as F
+
+    from gridlake.functions.grid import LAND_GRID
+    job = zonal.RegionJob(spark, sf01)
+    ext = zonal.climate_extent(spark, sf01)
+    w, _ = job.weights(LAND_GRID, ext)
+    some = w.select("iy", "ix").distinct().filter(F.col("ix") % 3 == 0)
+    full = LAND_GRID.with_index(clean_climate_grid(spark, sf01))
+    want = full.join(some, ["iy", "ix"], "left_semi")
+    got = LAND_GRID.with_index(clean_climate_grid(spark, sf01, keep_cells=(some, some.count())))
+    assert sorted(map(tuple, got.select(*want.columns).collect())) == sorted(map(tuple, want.collect()))
+
+    def panel(share):
+        monkeypatch.setattr(zonal, "KEEP_FILTER_SHARE", share)
+        rows = zonal.panel_frame(spark, sf01, "coverage", climate_only=True).collect()
+        return sorted(rows, key=lambda r: (r.NUTS_ID, r.time))
+
+    filtered, plain = panel(2.0), panel(0.0)
+    assert len(filtered) == len(plain)
+    for a, b in zip(filtered, plain):
+        assert a.NUTS_ID == b.NUTS_ID and a.time == b.time
+        assert _close(a.t2m, b.t2m) and _close(a.tp, b.tp)
