@@ -301,3 +301,28 @@ def test_grid_profile(spark, sf01):
             assert r.step == pytest.approx(round(diffs[0], 4)) and max(diffs) - min(diffs) <= 1e-6
         else:
             assert r.step is None
+
+
+def test_nearest_source_exact_with_holes(spark):
+    """Nearest existing centre on a high-latitude grid with a large hole, against a search over all centres."""
+    from gridlake.functions.grid import GridSpec
+    from gridlake.operators import regrid as RG
+    grid = GridSpec(step=1.0, lat_origin=60.5, lon_origin=0.5)
+    hole = {(iy, ix) for iy in range(5, 16) for ix in range(5, 21)} | {(0, 0), (24, 29), (3, 3), (20, 25)}
+    cells = [(iy, ix, 60.5 + iy, 0.5 + ix) for iy in range(25) for ix in range(30) if (iy, ix) not in hole]
+    src = spark.createDataFrame(cells, "iy int, ix int, latitude double, longitude double")
+    pts = [(i, j, 60.2 + 1.3 * i, 0.1 + 1.7 * j) for i in range(19) for j in range(18)]
+    pts += [(100, 0, 70.5, 12.5), (101, 0, 84.9, 29.9), (102, 0, 60.0, 0.0), (103, 0, 72.0, 13.0)]
+    targets = spark.createDataFrame(pts, "ty int, tx int, latitude double, longitude double")
+
+    def gc(a, b, c, d):
+        p1, p2 = math.radians(a), math.radians(c)
+        h = math.sin((p2 - p1) / 2) ** 2 + math.cos(p1) * math.cos(p2) * math.sin(math.radians(d - b) / 2) ** 2
+        return 2 * math.asin(math.sqrt(min(h, 1.0)))
+
+    want = {}
+    for ty, tx, la, lo in pts:
+        best = min(cells, key=lambda c: (round(gc(la, lo, c[2], c[3]), 15), c[2], c[3]))
+        want[(ty, tx)] = (best[0], best[1])
+    got = {(r.ty, r.tx): (r.iy, r.ix) for r in RG.nearest_source_map(targets, src, grid).collect()}
+    assert got == want
