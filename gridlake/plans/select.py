@@ -95,15 +95,24 @@ def location_time_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def nearest(coord: str, idx: str, origin: float, q: str) -> DataFrame:
         axis = cells.select(F.col(idx).alias("i"), F.col(coord).alias("v")).distinct()
-        lo, hi = axis.agg(F.min("v")).scalar(), axis.agg(F.max("v")).scalar()
         f = (F.col(q) - F.lit(origin)) / F.lit(G.step)
         cand = locs.select("location_id", q, F.explode(F.sequence(F.floor(f).cast("int") - 1,
                                                                   F.ceil(f).cast("int") + 1)).alias("i"))
         j = cand.join(F.broadcast(axis), "i")
         best = F.min_by("v", F.struct(F.round(F.abs(F.col("v") - F.col(q)), 9), F.col("v")))
         near = j.groupBy("location_id").agg(best.alias("near"))
-        return locs.join(near, "location_id", "left").select(
-            "location_id", F.coalesce(F.col("near"), F.when(F.col(q) < lo, lo).otherwise(hi)).alias(coord))
+        # Any axis value outside the neighbours is over two steps away, farther than
+        # any neighbour, so a found neighbour is the nearest.  With no neighbour (beyond
+        # the grid, or in a gap of the axis) the sorted axis (bounded by its length)
+        # gives the values on either side.
+        listed = axis.agg(F.array_sort(F.collect_list("v"))).scalar()
+        below = F.array_max(F.filter("_axis", lambda v: v <= F.col(q)))
+        above = F.array_min(F.filter("_axis", lambda v: v >= F.col(q)))
+        side = F.when(above.isNull() | (below.isNotNull()
+                                        & (F.round(F.col(q) - below, 9) <= F.round(above - F.col(q), 9))), below
+                      ).otherwise(above)
+        found = locs.join(near, "location_id", "left").withColumn("_axis", F.when(F.col("near").isNull(), listed))
+        return found.select("location_id", F.coalesce(F.col("near"), side).alias(coord))
 
     pick = (nearest("latitude", "iy", G.lat_origin, "q_lat")
             .join(nearest("longitude", "ix", G.lon_origin, "q_lon"), "location_id"))

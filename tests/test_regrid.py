@@ -326,3 +326,28 @@ def test_nearest_source_exact_with_holes(spark):
         want[(ty, tx)] = (best[0], best[1])
     got = {(r.ty, r.tx): (r.iy, r.ix) for r in RG.nearest_source_map(targets, src, grid).collect()}
     assert got == want
+
+
+def test_location_lookup_across_axis_gaps(spark, tmp_path):
+    """Locations inside gaps of the latitude and longitude axes still find the nearest grid coordinate."""
+    import datetime as dt
+
+    from gridlake.plans import select
+    from gridlake.sources.tables import SCHEMAS
+    lats = [round(40.0 + 0.1 * i, 1) for i in range(30) if not 8 <= i <= 20]
+    lons = [round(10.0 + 0.1 * j, 1) for j in range(30) if not 3 <= j <= 17]
+    t = dt.datetime(2024, 1, 1)
+    rows = [(t, la, lo % 360, 0, "0001", 280.0 + la - lo, 270.0, 1e-3, 1e5, "f1.nc", t) for la in lats for lo in lons]
+    spark.createDataFrame(rows, SCHEMAS["land_monthly"]).write.parquet(str(tmp_path / "land_monthly.parquet"))
+    # Made-up points: inside both gaps, on a gap edge, beyond the grid, and a NULL coordinate.
+    pts = [(1, "a", 41.4, 11.0), (2, "b", 41.46, 10.3), (3, "c", 41.45, 11.0), (4, "d", 39.0, 13.9),
+           (5, "e", 42.5, 10.0), (6, "f", None, 10.0)]
+    spark.createDataFrame(pts, SCHEMAS["locations"]).write.parquet(str(tmp_path / "locations.parquet"))
+
+    def pick(axis, v):
+        return min(axis, key=lambda a: (round(abs(a - v), 9), a))
+
+    want = {i: (pick(lats, la), pick(lons, lo)) for i, _, la, lo in pts if la is not None}
+    got = {r.location_id: (r.latitude, r.longitude)
+           for r in select.location_time_series(spark, str(tmp_path)).collect()}
+    assert got == want
