@@ -354,6 +354,34 @@ def zonal_area_mean(spark: SparkSession, data_dir: str, job: RegionJob | None =
     return _to_nuts(dense.join(agg, ["region_id", "time"], "left")).select("NUTS_ID", "time", "t2m")
 
 
+def zonal_coverage_majority(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coverage-weighted majority, minority and variety of monthly t2m for every region.
+
+    Per region and time, over cells with coverage c > 0 and non-null t2m:
+    ``t2m_majority`` is the value with the greatest summed coverage and
+    ``t2m_minority`` the one with the least (ties to the smaller value);
+    ``t2m_variety`` counts the distinct values.  Equal values are pooled first,
+    then ``max_by`` / ``min_by`` keep one candidate per partition and key before
+    the shuffle, so a large region is never gathered in one task.  Every region
+    at every time of the grid gets a row; with no such cell, variety is 0 and
+    the rest NULL.
+    """
+    job = RegionJob(spark, data_dir)
+    ext = climate_extent(spark, data_dir)
+    w, n = job.weights(LAND_GRID, ext)
+    cells = _climate_idx(spark, data_dir, job.used_cells("weights", LAND_GRID, ext))
+    j = cells.filter(F.col("t2m").isNotNull()).join(Z.sized_broadcast(w, n), ["iy", "ix"])
+    key = ["region_id", "time"]
+    pooled = j.groupBy(*key, "t2m").agg(F.sum("weight").alias("c"))
+    agg = pooled.groupBy(*key).agg(
+        F.max_by("t2m", F.struct(F.col("c"), -F.col("t2m"))).alias("t2m_majority"),
+        F.min_by("t2m", F.struct(F.col("c"), F.col("t2m"))).alias("t2m_minority"),
+        F.count("t2m").alias("t2m_variety"))
+    dense = P.dense_keys(job.ids(), climate_times(spark, data_dir))
+    out = dense.join(agg, key, "left").withColumn("t2m_variety", F.coalesce("t2m_variety", F.lit(0)))
+    return _to_nuts(out).select("NUTS_ID", "time", "t2m_majority", "t2m_minority", "t2m_variety")
+
+
 def population_weight(spark: SparkSession, data_dir: str, year: int = 2017) -> DataFrame:
     """Population of each 0.5-degree box ``[south, north) x [west, east)`` by box index ``py, px``."""
     pop = read_table(spark, data_dir, "population_annual")

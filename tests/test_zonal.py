@@ -189,3 +189,21 @@ def test_cells_outside_regions_dropped_at_scan(spark, sf01, monkeypatch):
     for a, b in zip(filtered, plain):
         assert a.NUTS_ID == b.NUTS_ID and a.time == b.time
         assert _close(a.t2m, b.t2m) and _close(a.tp, b.tp)
+
+
+def test_coverage_majority(spark, sf01, inputs):
+    grid, cov, _, ids = inputs
+    j = grid.merge(cov, on=["latitude", "longitude"]).dropna(subset=["t2m"])
+    pooled = j.groupby(["NUTS_ID", "time", "t2m"])["coverage"].sum().reset_index()
+    groups = dict(tuple(pooled.groupby(["NUTS_ID", "time"])))
+    got = zonal.zonal_coverage_majority(spark, sf01).toPandas()
+    assert len(got) == len(ids) * grid["time"].nunique()
+    for r in got.itertuples():
+        d = groups.get((r.NUTS_ID, r.time))
+        if d is None:
+            assert r.t2m_variety == 0 and pd.isna(r.t2m_majority) and pd.isna(r.t2m_minority)
+            continue
+        rows = list(zip(d["coverage"], d["t2m"]))
+        assert r.t2m_variety == len(rows)
+        assert r.t2m_majority == min(rows, key=lambda cv: (-cv[0], cv[1]))[1]
+        assert r.t2m_minority == min(rows, key=lambda cv: (cv[0], cv[1]))[1]
