@@ -18,7 +18,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridlake.functions.grid import GridSpec
@@ -209,6 +209,142 @@ def apply_separable(cells: DataFrame, lat_taps: DataFrame, lon_taps: DataFrame,
     return lat_pass
 
 
+def _lat_primitives(x: Column) -> tuple[Column, Column]:
+    """For a latitude in degrees: ``sin(phi)`` and ``phi sin(phi) + cos(phi)`` (phi in radians),
+    the antiderivatives of ``cos(phi)`` and ``phi cos(phi)``."""
+    r = F.radians(x)
+    return F.sin(r), r * F.sin(r) + F.cos(r)
+
+
+def source_centroid_lat(sc: Column, half: float) -> Column:
+    """Area-weighted centroid latitude (radians) of the source cell centred at ``sc`` degrees."""
+    lo, hi = F.greatest(sc - half, F.lit(-90.0)), F.least(sc + half, F.lit(90.0))
+    (s_lo, p_lo), (s_hi, p_hi) = _lat_primitives(lo), _lat_primitives(hi)
+    return (p_hi - p_lo) / (s_hi - s_lo)
+
+
+def conservative2_taps(spark: SparkSession, axis: Axis, src: SourceAxis, latitude: bool) -> DataFrame:
+    """Overlap weight ``w`` and first moment ``m`` of each target-source overlap, per target extent.
+
+    Latitude: ``w = Δsin(phi)`` over the overlap and ``m = ∫ (phi - phi_c) cos(phi) dphi``
+    about the source cell's area centroid ``phi_c``.  Longitude: ``w = Δlambda`` and
+    ``m = ∫ (lambda - lambda_c) dlambda`` about the cell centre.  Both are divided by
+    the whole target cell's extent on that axis (radians throughout).
+    Output ``t, s, w, m``.
+    """
+    half_t, half_s = abs(axis.step) / 2, src.step / 2
+    c = F.col("c")
+    t_lo, t_hi = c - half_t, c + half_t
+    if latitude:
+        t_lo, t_hi = F.greatest(t_lo, F.lit(-90.0)), F.least(t_hi, F.lit(90.0))
+    i_lo = F.floor((t_lo - F.lit(src.origin)) / F.lit(src.step)).cast("int")
+    i_hi = F.ceil((t_hi - F.lit(src.origin)) / F.lit(src.step)).cast("int")
+
+    def tap(i: Column) -> Column:
+        sc = F.lit(src.origin) + i * F.lit(src.step)
+        s_lo, s_hi = sc - half_s, sc + half_s
+        if latitude:
+            s_lo, s_hi = F.greatest(s_lo, F.lit(-90.0)), F.least(s_hi, F.lit(90.0))
+        lo, hi = F.greatest(s_lo, t_lo), F.least(s_hi, t_hi)
+        if latitude:
+            (sin_lo, p_lo), (sin_hi, p_hi) = _lat_primitives(lo), _lat_primitives(hi)
+            w = sin_hi - sin_lo
+            m = (p_hi - p_lo) - source_centroid_lat(sc, half_s) * w
+            full = F.sin(F.radians(t_hi)) - F.sin(F.radians(t_lo))
+        else:
+            rc = F.radians(sc)
+            w = F.radians(hi - lo)
+            m = (F.pow(F.radians(hi) - rc, 2) - F.pow(F.radians(lo) - rc, 2)) / 2
+            full = F.radians(t_hi - t_lo)
+        some = hi - lo > F.lit(1e-12)
+        return F.struct(i.alias("s"), F.when(some, w / full).otherwise(F.lit(0.0)).alias("w"),
+                        F.when(some, m / full).otherwise(F.lit(0.0)).alias("m"))
+
+    taps = F.filter(F.transform(F.sequence(i_lo, i_hi), tap), lambda x: x["w"] > 1e-12)
+    return (_targets(spark, axis).select("t", F.explode(taps).alias("x"))
+            .select("t", _wrap(F.col("x.s"), src).alias("s"), "x.w", "x.m"))
+
+
+def with_gradients(cells: DataFrame, variables: list[str], lat_src: SourceAxis, lon_src: SourceAxis,
+                   time: str = "time") -> DataFrame:
+    """Add ``_gy_v`` and ``_gx_v``: the gradient of each variable per radian of latitude and longitude.
+
+    Differences between the two neighbouring cells along the axis, over the
+    distance of their centroids; one-sided where one neighbour is absent or
+    NULL; 0 where both are.  Each window holds one column (or row) of one
+    time, so its size is bounded by the axis length.  Longitude neighbours are
+    not wrapped across the antimeridian.
+    """
+    by_col = Window.partitionBy(time, "ix").orderBy("iy")
+    by_row = Window.partitionBy(time, "iy").orderBy("ix")
+    half = lat_src.step / 2
+
+    def centroid(iy: Column) -> Column:
+        return source_centroid_lat(F.lit(lat_src.origin) + iy * F.lit(lat_src.step), half)
+
+    def ok(c: Column) -> Column:
+        return c.isNotNull() & ~F.isnan(c)
+
+    def gradient(v: str, w: Window, idx: str, pos) -> Column:
+        me, nxt, prv = F.col(v), F.lead(v).over(w), F.lag(v).over(w)
+        up = F.when(F.lead(idx).over(w) == F.col(idx) + 1, nxt)
+        dn = F.when(F.lag(idx).over(w) == F.col(idx) - 1, prv)
+        here, above, below = pos(F.col(idx)), pos(F.col(idx) + 1), pos(F.col(idx) - 1)
+        return (F.when(ok(up) & ok(dn), (up - dn) / (above - below))
+                 .when(ok(up), (up - me) / (above - here))
+                 .when(ok(dn), (me - dn) / (here - below))
+                 .otherwise(F.lit(0.0)))
+
+    def lon_pos(ix: Column) -> Column:
+        return F.radians(F.lit(lon_src.origin) + ix * F.lit(lon_src.step))
+
+    cols = {}
+    for v in variables:
+        cols[f"_gy_{v}"] = gradient(v, by_col, "iy", centroid)
+        cols[f"_gx_{v}"] = gradient(v, by_row, "ix", lon_pos)
+    return cells.select(time, "iy", "ix", *variables).withColumns(cols)
+
+
+def second_order_conservative(spark: SparkSession, cells: DataFrame, lat_axis: Axis, lon_axis: Axis,
+                              lat_src: SourceAxis, lon_src: SourceAxis, variables: list[str],
+                              time: str = "time") -> DataFrame:
+    """Second-order conservative regridding: ``cells(time, iy, ix, vars)`` -> ``(time, ty, tx, vars)``.
+
+    Inside each source cell the field is ``f + g_phi (phi - phi_c) + g_lambda (lambda - lambda_c)``
+    (gradients from ``with_gradients``, expanded about the cell's area centroid, so
+    the correction integrates to zero over a whole source cell and totals are
+    kept).  A target's value is the integral of that field over its overlap with
+    every available source cell, divided by the whole target area; NULL when no
+    source value is available.  The integral of a product of per-axis factors
+    splits per axis, so the method is two broadcast-join passes like the other
+    regular-grid methods: longitude then latitude, with weights and moments.
+    """
+    ty_taps = conservative2_taps(spark, lat_axis, lat_src, True)
+    tx_taps = conservative2_taps(spark, lon_axis, lon_src, False)
+    g = with_gradients(cells, variables, lat_src, lon_src, time)
+
+    def ok(v: str) -> Column:
+        return F.col(v).isNotNull() & ~F.isnan(F.col(v))
+
+    lon = tx_taps.select(F.col("s").alias("ix"), F.col("t").alias("tx"), F.col("w").alias("_wx"),
+                         F.col("m").alias("_mx"))
+    aggs = []
+    for v in variables:
+        aggs += [F.sum(F.when(ok(v), F.col("_wx") * F.col(v))).alias(f"_a_{v}"),
+                 F.sum(F.when(ok(v), F.col("_wx") * F.col(f"_gy_{v}"))).alias(f"_b_{v}"),
+                 F.sum(F.when(ok(v), F.col("_mx") * F.col(f"_gx_{v}"))).alias(f"_c_{v}"),
+                 F.count(F.when(ok(v), F.lit(1))).alias(f"_n_{v}")]
+    rows = g.join(F.broadcast(lon), "ix").groupBy(time, "iy", "tx").agg(*aggs)
+    lat = ty_taps.select(F.col("s").alias("iy"), F.col("t").alias("ty"), F.col("w").alias("_wy"),
+                         F.col("m").alias("_my"))
+    aggs = []
+    for v in variables:
+        term = (F.col("_wy") * (F.col(f"_a_{v}") + F.col(f"_c_{v}")) + F.col("_my") * F.col(f"_b_{v}"))
+        aggs += [F.sum(F.when(F.col(f"_n_{v}") > 0, term)).alias(v), F.sum(f"_n_{v}").alias(f"_n_{v}")]
+    out = rows.join(F.broadcast(lat), "iy").groupBy(time, "ty", "tx").agg(*aggs)
+    return out.select(time, "ty", "tx", *[F.when(F.col(f"_n_{v}") > 0, F.col(v)).alias(v) for v in variables])
+
+
 def target_points(spark: SparkSession, lat_axis: Axis, lon_axis: Axis) -> DataFrame:
     """All target points ``ty, tx, latitude, longitude``, from one ``range`` (no join)."""
     n = lon_axis.n

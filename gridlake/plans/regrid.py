@@ -140,6 +140,19 @@ def regrid_conservative_normed(spark: SparkSession, data_dir: str) -> DataFrame:
     return _climate_regrid(spark, data_dir, "conservative_normed")
 
 
+def regrid_conservative2(spark: SparkSession, data_dir: str, resolution: float = 0.5) -> DataFrame:
+    """Second-order conservative regridding of t2m and tp to 0.5 degrees (gradient-corrected overlaps)."""
+    variables = ["t2m", "tp"]
+    cells = LAND_GRID.with_index(clean_climate_grid(spark, data_dir).select("time", "latitude", "longitude",
+                                                                            *variables))
+    src = climate_cells(spark, data_dir).cache()
+    lat_axis, lon_axis = down_axes(extent_of(src), resolution)
+    lat_src, lon_src = source_axes(src, LAND_GRID)
+    vals = RG.second_order_conservative(spark, cells, lat_axis, lon_axis, lat_src, lon_src, variables)
+    targets = RG.target_points(spark, lat_axis, lon_axis)
+    return RG.on_targets(vals, targets, climate_times(spark, data_dir), variables)
+
+
 def regrid_nearest(spark: SparkSession, data_dir: str) -> DataFrame:
     return _climate_regrid(spark, data_dir, "nearest")
 

@@ -351,3 +351,63 @@ def test_location_lookup_across_axis_gaps(spark, tmp_path):
     got = {r.location_id: (r.latitude, r.longitude)
            for r in select.location_time_series(spark, str(tmp_path)).collect()}
     assert got == want
+
+
+def test_second_order_conservative_linear_field(spark):
+    """A field linear in latitude and longitude (radians), given as exact cell means, is reproduced exactly
+    on every target cell inside the source domain; a missing cell drops exactly its own share."""
+    import datetime as dt
+
+    from gridlake.functions.grid import LAND_GRID
+    from gridlake.operators import regrid as RG
+    a, b, c = 3.0, 40.0, -25.0
+    rad = math.radians
+
+    def sin_(x):
+        return math.sin(rad(x))
+
+    def prim(x):
+        return rad(x) * math.sin(rad(x)) + math.cos(rad(x))
+
+    def centroid(lo, hi):
+        return (prim(hi) - prim(lo)) / (sin_(hi) - sin_(lo))
+
+    def mean(lat_lo, lat_hi, lon_lo, lon_hi):
+        return a + b * centroid(lat_lo, lat_hi) + c * rad((lon_lo + lon_hi) / 2)
+
+    def area(lat_lo, lat_hi, lon_lo, lon_hi):
+        return (sin_(lat_hi) - sin_(lat_lo)) * rad(lon_hi - lon_lo)
+
+    t = dt.datetime(2024, 1, 1)
+    missing = (410, 110)
+    rows = []
+    for iy in range(400, 421):
+        for ix in range(100, 121):
+            la, lo = round(iy * 0.1, 4), round(ix * 0.1, 4)
+            v = None if (iy, ix) == missing else mean(la - 0.05, la + 0.05, lo - 0.05, lo + 0.05)
+            rows.append((t, iy, ix, v))
+    cells = spark.createDataFrame(rows, "time timestamp_ntz, iy int, ix int, f double")
+    # Target cells cut through source cells, so the gradient terms matter.
+    lat_axis, lon_axis = RG.down_axis(41.97, 40.0, 0.5), RG.up_axis(10.03, 12.0, 0.5)
+    lat_src = RG.SourceAxis(LAND_GRID.lat_origin, 0.1, 400, 420)
+    lon_src = RG.SourceAxis(LAND_GRID.lon_origin, 0.1, 100, 120)
+    got = {(r.ty, r.tx): r.f for r in RG.second_order_conservative(
+        spark, cells, lat_axis, lon_axis, lat_src, lon_src, ["f"]).collect()}
+    checked = 0
+    for ty, la in enumerate(lat_axis.coords()):
+        for tx, lo in enumerate(lon_axis.coords()):
+            box = (la - 0.25, la + 0.25, lo - 0.25, lo + 0.25)
+            if not (box[0] >= 39.95 and box[1] <= 42.05 and box[2] >= 9.95 and box[3] <= 12.05):
+                continue
+            want = mean(*box)
+            ml, mo = missing[0] * 0.1, missing[1] * 0.1
+            if box[0] < ml < box[1] and box[2] < mo < box[3]:
+                cell = (ml - 0.05, ml + 0.05, mo - 0.05, mo + 0.05)
+                want -= mean(*cell) * area(*cell) / area(*box)
+            assert got[(ty, tx)] == pytest.approx(want, rel=1e-9, abs=1e-9), (la, lo)
+            checked += 1
+    assert checked == 9
+    first = RG.apply_separable(cells, RG.conservative_taps(spark, lat_axis, lat_src, True, True),
+                               RG.conservative_taps(spark, lon_axis, lon_src, False, True), ["f"], "sum")
+    plain = {(r.ty, r.tx): r.f for r in first.collect()}
+    assert max(abs(plain[k] - got[k]) for k in got if got[k] is not None) > 1e-4
