@@ -18,7 +18,8 @@ from gridlake.session import fresh_path
 from gridlake.sources import sinks
 from gridlake.sources.tables import read_table
 
-METHODS_DOWN = {"bilinear", "conservative", "conservative_normed", "nearest", "nearest_d2s", "bicubic"}
+METHODS_DOWN = {"bilinear", "conservative", "conservative_normed", "conservative2", "nearest", "nearest_d2s",
+                "bicubic"}
 METHODS_UP = {"linear", "nearest", "cubic"}
 
 
@@ -98,6 +99,9 @@ def regrid_grid(spark: SparkSession, cells: DataFrame, grid: GridSpec, times: Da
     elif method == "nearest":
         mapping, n = _small(RG.nearest_source_map(targets, src_cells, grid))
         vals = cells.join(Z.sized_broadcast(mapping, n), ["iy", "ix"]).select("time", "ty", "tx", *variables)
+    elif method == "conservative2":
+        lat_src, lon_src = source_axes(src_cells, grid)
+        vals = RG.second_order_conservative(spark, cells, lat_axis, lon_axis, lat_src, lon_src, variables)
     elif method == "nearest_d2s":
         mapping, n = _small(RG.nearest_target_map(src_cells, lat_axis, lon_axis))
         j = cells.join(Z.sized_broadcast(mapping, n), ["iy", "ix"])
@@ -140,17 +144,9 @@ def regrid_conservative_normed(spark: SparkSession, data_dir: str) -> DataFrame:
     return _climate_regrid(spark, data_dir, "conservative_normed")
 
 
-def regrid_conservative2(spark: SparkSession, data_dir: str, resolution: float = 0.5) -> DataFrame:
+def regrid_conservative2(spark: SparkSession, data_dir: str) -> DataFrame:
     """Second-order conservative regridding of t2m and tp to 0.5 degrees (gradient-corrected overlaps)."""
-    variables = ["t2m", "tp"]
-    cells = LAND_GRID.with_index(clean_climate_grid(spark, data_dir).select("time", "latitude", "longitude",
-                                                                            *variables))
-    src = climate_cells(spark, data_dir).cache()
-    lat_axis, lon_axis = down_axes(extent_of(src), resolution)
-    lat_src, lon_src = source_axes(src, LAND_GRID)
-    vals = RG.second_order_conservative(spark, cells, lat_axis, lon_axis, lat_src, lon_src, variables)
-    targets = RG.target_points(spark, lat_axis, lon_axis)
-    return RG.on_targets(vals, targets, climate_times(spark, data_dir), variables)
+    return _climate_regrid(spark, data_dir, "conservative2")
 
 
 def regrid_nearest(spark: SparkSession, data_dir: str) -> DataFrame:
