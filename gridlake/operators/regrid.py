@@ -345,6 +345,84 @@ def second_order_conservative(spark: SparkSession, cells: DataFrame, lat_axis: A
     return out.select(time, "ty", "tx", *[F.when(F.col(f"_n_{v}") > 0, F.col(v)).alias(v) for v in variables])
 
 
+# Discrete orthogonal polynomials on the three points -1, 0, 1 and their squared norms:
+# p0 = 1 (norm 3), p1 = x (norm 2), p2 = x^2 - 2/3 (norm 2/3).
+_PATCH_NORMS = (3.0, 2.0, 2.0 / 3.0)
+
+
+def _patch_poly(i: int, x: Column) -> Column:
+    if i == 0:
+        return F.lit(1.0)
+    if i == 1:
+        return x
+    return x * x - F.lit(2.0 / 3.0)
+
+
+def patch_taps(spark: SparkSession, axis: Axis, src: SourceAxis) -> DataFrame:
+    """Per-axis factors of patch recovery: ``t, s, w0, w1, w2`` for the four source indices around each target.
+
+    ``w_i = sum over the two bracketing centres d of beta_d * p_i(a) p_i(u) / |p_i|^2``, where
+    ``beta_d`` is the linear weight of centre d, ``a`` the source's offset from d and ``u``
+    the target's offset from d (index units).  Targets outside the source extent get no taps.
+    """
+    f = _frac(F.col("c"), src)
+    i0 = F.floor(f + F.lit(EPS)).cast("int")
+    s = f - i0
+    s = F.when(s < F.lit(EPS), F.lit(0.0)).otherwise(s)
+    taps = []
+    for k in (-1, 0, 1, 2):
+        ws = []
+        for i in range(3):
+            total = F.lit(0.0)
+            for d in (0, 1):
+                a = k - d
+                if a not in (-1, 0, 1):
+                    continue
+                beta = (1 - s) if d == 0 else s
+                total = total + beta * _patch_poly(i, F.lit(float(a))) * _patch_poly(i, s - d) / _PATCH_NORMS[i]
+            ws.append(total.alias(f"w{i}"))
+        taps.append(F.struct((i0 + k).alias("s"), *ws))
+    df = _targets(spark, axis).filter(_inside(f, src)).select("t", F.explode(F.array(*taps)).alias("x"))
+    return df.select("t", _wrap(F.col("x.s"), src).alias("s"), "x.w0", "x.w1", "x.w2")
+
+
+def patch_recovery(spark: SparkSession, cells: DataFrame, lat_axis: Axis, lon_axis: Axis,
+                   lat_src: SourceAxis, lon_src: SourceAxis, variables: list[str],
+                   time: str = "time") -> DataFrame:
+    """Patch-recovery regridding: ``cells(time, iy, ix, vars)`` -> ``(time, ty, tx, vars)``.
+
+    Each of the four source centres around a target carries a patch: the
+    least-squares quadratic ``1, u, v, u^2, uv, v^2`` (index units) through the
+    3 x 3 centres around it.  The target's value blends the four patches
+    evaluated at the target with bilinear weights, so quadratic fields are
+    reproduced exactly.  With orthogonal polynomials the weights split into
+    ``sum over i + j <= 2 of Y_i(latitude) X_j(longitude)``, so the method is two
+    broadcast-join passes carrying three sums each.  A target is NULL unless all
+    16 source values of its 4 x 4 stencil are present.
+    """
+    ty_taps, tx_taps = patch_taps(spark, lat_axis, lat_src), patch_taps(spark, lon_axis, lon_src)
+
+    def ok(v: str) -> Column:
+        return F.col(v).isNotNull() & ~F.isnan(F.col(v))
+
+    lon = tx_taps.select(F.col("s").alias("ix"), F.col("t").alias("tx"),
+                         *[F.col(f"w{j}").alias(f"_x{j}") for j in range(3)])
+    aggs = []
+    for v in variables:
+        aggs += [F.sum(F.when(ok(v), F.col(f"_x{j}") * F.col(v))).alias(f"_a{j}_{v}") for j in range(3)]
+        aggs.append(F.count(F.when(ok(v), F.lit(1))).alias(f"_n_{v}"))
+    rows = cells.select(time, "iy", "ix", *variables).join(F.broadcast(lon), "ix").groupBy(time, "iy", "tx").agg(*aggs)
+    lat = ty_taps.select(F.col("s").alias("iy"), F.col("t").alias("ty"),
+                         *[F.col(f"w{i}").alias(f"_y{i}") for i in range(3)])
+    aggs = []
+    for v in variables:
+        a0, a1, a2 = (F.col(f"_a{j}_{v}") for j in range(3))
+        term = F.col("_y0") * (a0 + a1 + a2) + F.col("_y1") * (a0 + a1) + F.col("_y2") * a0
+        aggs += [F.sum(term).alias(v), F.sum(f"_n_{v}").alias(f"_n_{v}")]
+    out = rows.join(F.broadcast(lat), "iy").groupBy(time, "ty", "tx").agg(*aggs)
+    return out.select(time, "ty", "tx", *[F.when(F.col(f"_n_{v}") == 16, F.col(v)).alias(v) for v in variables])
+
+
 def target_points(spark: SparkSession, lat_axis: Axis, lon_axis: Axis) -> DataFrame:
     """All target points ``ty, tx, latitude, longitude``, from one ``range`` (no join)."""
     n = lon_axis.n

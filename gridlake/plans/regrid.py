@@ -19,7 +19,7 @@ from gridlake.sources import sinks
 from gridlake.sources.tables import read_table
 
 METHODS_DOWN = {"bilinear", "conservative", "conservative_normed", "conservative2", "nearest", "nearest_d2s",
-                "bicubic"}
+                "bicubic", "patch"}
 METHODS_UP = {"linear", "nearest", "cubic"}
 
 
@@ -99,6 +99,9 @@ def regrid_grid(spark: SparkSession, cells: DataFrame, grid: GridSpec, times: Da
     elif method == "nearest":
         mapping, n = _small(RG.nearest_source_map(targets, src_cells, grid))
         vals = cells.join(Z.sized_broadcast(mapping, n), ["iy", "ix"]).select("time", "ty", "tx", *variables)
+    elif method == "patch":
+        lat_src, lon_src = source_axes(src_cells, grid)
+        vals = RG.patch_recovery(spark, cells, lat_axis, lon_axis, lat_src, lon_src, variables)
     elif method == "conservative2":
         lat_src, lon_src = source_axes(src_cells, grid)
         vals = RG.second_order_conservative(spark, cells, lat_axis, lon_axis, lat_src, lon_src, variables)
@@ -149,6 +152,11 @@ def regrid_conservative2(spark: SparkSession, data_dir: str) -> DataFrame:
     return _climate_regrid(spark, data_dir, "conservative2")
 
 
+def regrid_patch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Patch-recovery regridding of t2m and tp to 0.5 degrees (blended local quadratic fits)."""
+    return _climate_regrid(spark, data_dir, "patch")
+
+
 def regrid_nearest(spark: SparkSession, data_dir: str) -> DataFrame:
     return _climate_regrid(spark, data_dir, "nearest")
 

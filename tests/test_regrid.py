@@ -411,3 +411,68 @@ def test_second_order_conservative_linear_field(spark):
                                RG.conservative_taps(spark, lon_axis, lon_src, False, True), ["f"], "sum")
     plain = {(r.ty, r.tx): r.f for r in first.collect()}
     assert max(abs(plain[k] - got[k]) for k in got if got[k] is not None) > 1e-4
+
+
+def test_patch_recovery_against_least_squares(spark):
+    """Patch recovery equals blending four least-squares quadratic patches fitted directly with numpy;
+    quadratic fields come back exactly, and a missing centre blanks the targets whose stencil holds it."""
+    import datetime as dt
+
+    import numpy as np
+
+    from gridlake.functions.grid import LAND_GRID
+    from gridlake.operators import regrid as RG
+
+    def quad(la, lo):
+        return 2.0 + 0.3 * la - 0.7 * lo + 0.05 * la * la + 0.02 * la * lo - 0.04 * lo * lo
+
+    def wavy(la, lo):
+        return math.sin(3 * la) * math.cos(2 * lo) + 0.1 * la
+
+    t = dt.datetime(2024, 1, 1)
+    missing = (414, 110)
+    field = {(iy, ix): (quad(iy * 0.1, ix * 0.1), wavy(iy * 0.1, ix * 0.1))
+             for iy in range(400, 421) for ix in range(100, 121)}
+    rows = [(t, iy, ix, q, None if (iy, ix) == missing else w) for (iy, ix), (q, w) in field.items()]
+    cells = spark.createDataFrame(rows, "time timestamp_ntz, iy int, ix int, q double, w double")
+    lat_axis, lon_axis = RG.down_axis(41.97, 40.0, 0.5), RG.up_axis(10.03, 12.0, 0.5)
+    lat_src = RG.SourceAxis(LAND_GRID.lat_origin, 0.1, 400, 420)
+    lon_src = RG.SourceAxis(LAND_GRID.lon_origin, 0.1, 100, 120)
+    got = {(r.ty, r.tx): (r.q, r.w) for r in RG.patch_recovery(
+        spark, cells, lat_axis, lon_axis, lat_src, lon_src, ["q", "w"]).collect()}
+
+    offsets = [(a, b) for a in (-1, 0, 1) for b in (-1, 0, 1)]
+    design = np.array([[1, a, b, a * a, a * b, b * b] for a, b in offsets], dtype=float)
+
+    def patch(fy, fx, k):
+        i0, j0 = math.floor(fy + 1e-9), math.floor(fx + 1e-9)
+        s, r = fy - i0, fx - j0
+        total = 0.0
+        for di in (0, 1):
+            for dj in (0, 1):
+                cy, cx = i0 + di, j0 + dj
+                vals = [field.get((cy + a, cx + b), (None, None))[k] for a, b in offsets]
+                if any(v is None for v in vals) or any((cy + a, cx + b) == missing and k == 1 for a, b in offsets):
+                    return None
+                coef = np.linalg.lstsq(design, np.array(vals), rcond=None)[0]
+                u, v = s - di, r - dj
+                value = coef @ np.array([1, u, v, u * u, u * v, v * v])
+                total += ((1 - s) if di == 0 else s) * ((1 - r) if dj == 0 else r) * value
+        return total
+
+    checked = 0
+    for ty, la in enumerate(lat_axis.coords()):
+        for tx, lo in enumerate(lon_axis.coords()):
+            fy, fx = la / 0.1, lo / 0.1
+            want_q, want_w = patch(fy, fx, 0), patch(fy, fx, 1)
+            q, w = got.get((ty, tx), (None, None))
+            if want_q is None:
+                assert q is None
+                continue
+            assert q == pytest.approx(quad(la, lo), rel=1e-9, abs=1e-9)
+            assert q == pytest.approx(want_q, rel=1e-9, abs=1e-9)
+            assert (w is None) == (want_w is None)
+            if w is not None:
+                assert w == pytest.approx(want_w, rel=1e-9, abs=1e-9)
+            checked += 1
+    assert checked >= 9 and any(got[k][1] is None and got[k][0] is not None for k in got)
