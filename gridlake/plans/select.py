@@ -32,7 +32,19 @@ def period_select(spark: SparkSession, data_dir: str, period: str = "2024-07") -
     """Rows of one calendar month (half-open range, pushed to the scan)."""
     a, b = month_bounds(period)
     g = clean_climate_grid(spark, data_dir)
-    return g.filter((F.col("time") >= F.lit(a).cast("timestamp_ntz")) & (F.col("time") < F.lit(b).cast("timestamp_ntz")))
+    return g.filter((F.col("time") >= F.lit(a).cast("timestamp_ntz"))
+                    & (F.col("time") < F.lit(b).cast("timestamp_ntz")))
+
+
+def ordered_preview(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
+    """The first ``n`` rows of the clean climate grid in axis order: time, then latitude north to south,
+    then longitude west to east.
+
+    ``orderBy`` followed by ``limit`` is planned as a top-k: each partition keeps
+    its own first ``n`` rows and only those meet in the final task.
+    """
+    g = clean_climate_grid(spark, data_dir)
+    return g.orderBy(F.col("time"), F.col("latitude").desc(), F.col("longitude")).limit(n)
 
 
 def lon_box(lon: Column, west: float, east: float) -> Column:
@@ -171,6 +183,9 @@ def grid_columns() -> list[str]:
 
 # DuckDB statements of the selections, on top of the clean climate grid.
 
+ORDERED_PREVIEW_SQL = CLEAN_CLIMATE_CTE + """
+SELECT * FROM grid ORDER BY time, latitude DESC, longitude LIMIT 20"""
+
 PERIOD_SELECT_SQL = CLEAN_CLIMATE_CTE + """
 SELECT * FROM grid WHERE time >= TIMESTAMP '2024-07-01' AND time < TIMESTAMP '2024-08-01'"""
 

@@ -9,6 +9,7 @@ CASES = [
     (climate.harmonise_climate, climate.HARMONISE_CLIMATE_SQL),
     (climate.harmonise_population, climate.HARMONISE_POPULATION_SQL),
     (select.period_select, select.PERIOD_SELECT_SQL),
+    (select.ordered_preview, select.ORDERED_PREVIEW_SQL),
     (select.bbox_select, select.BBOX_SELECT_SQL),
     (select.coord_match, select.COORD_MATCH_SQL),
     (select.temporal_stats, select.TEMPORAL_STATS_SQL),
