@@ -31,9 +31,16 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
 
 
 def write_grid_by_year(df: DataFrame, path: str, time: str = "time") -> DataFrame:
-    """Write a grid partitioned by year of ``time``; return the stored grid."""
+    """Write a grid partitioned by year of ``time``; return the stored grid.
+
+    Each task sorts its rows by year, time and coordinates (Spark sorts by the
+    partition column for such a write anyway), so it writes one year after the
+    other and every Parquet row group covers a narrow span of time and
+    latitude: later range filters on those columns skip whole row groups.
+    """
     cols = df.columns
-    write_parquet(df.withColumn("year", F.year(time)), path, ["year"])
+    order = ["year", time] + [c for c in ("latitude", "longitude") if c in cols]
+    write_parquet(df.withColumn("year", F.year(time)), path, ["year"], sort_within=order)
     spark = df.sparkSession
     return spark.read.parquet(path).select(*cols)
 
