@@ -122,9 +122,25 @@ def index_extent(cells: DataFrame, grid: GridSpec, lat: str = "latitude", lon: s
 
 
 def climate_extent(spark: SparkSession, data_dir: str) -> R.Extent:
-    """Index box of the climate grid, from the raw coordinates (no distinct needed for extremes)."""
-    raw = read_table(spark, data_dir, "land_monthly")
-    return index_extent(raw.select("latitude", U.wrap_longitude("longitude").alias("longitude")), LAND_GRID)
+    """Index box of the climate grid, from the raw coordinates (no distinct needed for extremes).
+
+    The box depends only on the raw files, so it is stored once per
+    fingerprint of the table and re-read by later jobs instead of scanning the
+    coordinate columns again.
+    """
+    def build() -> DataFrame:
+        raw = read_table(spark, data_dir, "land_monthly")
+        return raw.select(LAND_GRID.iy("latitude").alias("iy"),
+                          LAND_GRID.ix(U.wrap_longitude("longitude")).alias("ix")).agg(
+            F.min("iy").alias("iy_min"), F.max("iy").alias("iy_max"),
+            F.min("ix").alias("ix_min"), F.max("ix").alias("ix_max"))
+
+    key = fingerprint(spark, table_path(data_dir, "land_monthly"))
+    stored, _ = reusable(spark, "climate-extent", key, build)
+    r = stored.first()
+    if r is None or r["iy_min"] is None:
+        return (0, -1, 0, -1)
+    return (int(r["iy_min"]), int(r["iy_max"]), int(r["ix_min"]), int(r["ix_max"]))
 
 
 def _indexed(df: DataFrame, grid: GridSpec) -> DataFrame:
