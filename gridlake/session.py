@@ -41,6 +41,7 @@ def fresh_path(spark: SparkSession, *parts: str) -> str:
 
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Reliable checkpoint into the shared folder (survives lost executors)."""
+    shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
