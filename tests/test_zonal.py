@@ -207,3 +207,28 @@ def test_coverage_majority(spark, sf01, inputs):
         assert r.t2m_variety == len(rows)
         assert r.t2m_majority == min(rows, key=lambda cv: (-cv[0], cv[1]))[1]
         assert r.t2m_minority == min(rows, key=lambda cv: (cv[0], cv[1]))[1]
+
+
+def test_membership_set_queries(spark, sf01, inputs):
+    """Regions without centres, centres without regions and contested centres follow from the membership."""
+    grid, _, mem, ids = inputs
+    regions = spark.read.parquet(f"{sf01}/nuts_regions.parquet").select("NUTS_ID", "LEVL_CODE", "CNTR_CODE") \
+        .toPandas()
+    cells = set(zip(grid.latitude, grid.longitude))
+    members = mem[[(la, lo) in cells for la, lo in zip(mem.latitude, mem.longitude)]]
+
+    got = {(r.NUTS_ID, r.LEVL_CODE) for r in zonal.regions_without_cells(spark, sf01).collect()}
+    hit = set(members.NUTS_ID)
+    assert got == {(r.NUTS_ID, r.LEVL_CODE) for r in regions.itertuples() if r.NUTS_ID not in hit}
+
+    got = {(r.latitude, r.longitude) for r in zonal.cells_without_region(spark, sf01).collect()}
+    assert got == cells - set(zip(members.latitude, members.longitude))
+
+    country = dict(zip(regions.NUTS_ID, regions.CNTR_CODE))
+    by_cell = {}
+    for r in members.itertuples():
+        by_cell.setdefault((r.latitude, r.longitude), []).append(country[r.NUTS_ID])
+    want = {k: (sorted(set(v)), len(v)) for k, v in by_cell.items() if len(set(v)) >= 2}
+    got = {(r.latitude, r.longitude): (list(r.countries), r.n_regions)
+           for r in zonal.contested_cells(spark, sf01).collect()}
+    assert got == want
