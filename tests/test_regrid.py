@@ -476,3 +476,57 @@ def test_patch_recovery_against_least_squares(spark):
                 assert w == pytest.approx(want_w, rel=1e-9, abs=1e-9)
             checked += 1
     assert checked >= 9 and any(got[k][1] is None and got[k][0] is not None for k in got)
+
+
+def test_population_grid_and_heat_exposure(spark, sf01):
+    """5 x 5 block means snapped onto the population grid with the 2017 population, and the population
+    living in hot cells per region, recomputed from the clean grid and the 0.5-degree coverage weights."""
+    import datetime as dt
+
+    from gridlake.functions.grid import HALF_DEGREE_GRID
+    from gridlake.plans import zonal
+    rows = clean_climate_grid(spark, sf01).collect()
+    cells = {(r.time, round((90 - r.latitude) * 10), round((r.longitude + 180) * 10)): r for r in rows}
+    iys, ixs = [k[1] for k in cells], [k[2] for k in cells]
+    pop = {}
+    for r in spark.read.parquet(f"{sf01}/population_annual.parquet").collect():
+        if r.time == dt.datetime(2017, 1, 1):
+            v = r.total_population
+            pop[(round(r.lat, 2), round(r.lon, 2))] = None if v is None or math.isnan(v) else v
+    want = {}
+    for t, by, bx in {(t, iy // 5, ix // 5) for t, iy, ix in cells}:
+        if by * 5 < min(iys) or by * 5 + 4 > max(iys) or bx * 5 < min(ixs) or bx * 5 + 4 > max(ixs):
+            continue
+        members = [cells.get((t, by * 5 + i, bx * 5 + j)) for i in range(5) for j in range(5)]
+        lat = round(sum(90 - (by * 5 + i) / 10 for i in range(5)) / 5 - 0.05, 2)
+        lon = round(sum((bx * 5 + j) / 10 - 180 for j in range(5)) / 5 - 0.05, 2)
+
+        def mean(var):
+            xs = [getattr(m, var) if m is not None else None for m in members]
+            return None if any(x is None for x in xs) else sum(xs) / 25
+
+        want[(t, lat, lon)] = (mean("t2m"), mean("tp"), pop.get((lat, lon)))
+    got = {(r.time, r.latitude, r.longitude): (r.t2m, r.tp, r.total_population)
+           for r in regrid.coarsen_to_population_grid(spark, sf01).collect()}
+    assert set(got) == set(want)
+    for k, w in want.items():
+        for a, b in zip(got[k], w):
+            assert (a is None and b is None) or a == pytest.approx(b, rel=1e-9, abs=1e-9), k
+
+    weights = {}
+    for r in zonal.RegionJob(spark, sf01).weights(HALF_DEGREE_GRID)[0].collect():
+        weights.setdefault((r.iy, r.ix), []).append((r.region_id, r.weight))
+    ids = [r.NUTS_ID for r in spark.read.parquet(f"{sf01}/nuts_regions.parquet").select("NUTS_ID").collect()]
+    times = {k[0] for k in want}
+    totals = {(i, t): [0.0, 0.0] for i in ids for t in times}
+    for (t, lat, lon), (t2m, _, p) in want.items():
+        if p is None:
+            continue
+        for rid, c in weights.get((round((lat - 0.25) / 0.5), round((lon - 0.25) / 0.5)), []):
+            totals[(rid, t)][0] += c * p
+            if t2m is not None and t2m >= 25.0:
+                totals[(rid, t)][1] += c * p
+    got = {(r.NUTS_ID, r.time): (r.population, r.exposed) for r in zonal.heat_exposure(spark, sf01).collect()}
+    assert set(got) == set(totals)
+    for k, (p, e) in totals.items():
+        assert got[k][0] == pytest.approx(p, rel=1e-9, abs=1e-6) and got[k][1] == pytest.approx(e, rel=1e-9, abs=1e-6)
