@@ -530,3 +530,70 @@ def test_population_grid_and_heat_exposure(spark, sf01):
     assert set(got) == set(totals)
     for k, (p, e) in totals.items():
         assert got[k][0] == pytest.approx(p, rel=1e-9, abs=1e-6) and got[k][1] == pytest.approx(e, rel=1e-9, abs=1e-6)
+
+
+def test_regrid_to_points_direct(spark, sf01):
+    """Bilinear values at the named locations, from a direct evaluation over the clean grid."""
+    rows = clean_climate_grid(spark, sf01).collect()
+    vals = {(r.time, round(r.latitude * 10), round(r.longitude * 10)): (r.t2m, r.tp) for r in rows}
+    times = sorted({k[0] for k in vals})
+    iys, ixs = [k[1] for k in vals], [k[2] for k in vals]
+    eps = 1e-9
+
+    def taps(f, lo, hi):
+        if f < lo - eps or f > hi + eps:
+            return None
+        i0 = math.floor(f + eps)
+        s = f - i0
+        s = 0.0 if s < eps else s
+        return [(i, w) for i, w in ((i0, 1 - s), (i0 + 1, s)) if w > 1e-12]
+
+    want = {}
+    for loc in spark.read.parquet(f"{sf01}/locations.parquet").collect():
+        if loc.latitude is None or loc.longitude is None:
+            continue
+        lon = round(((loc.longitude + 180) % 360) - 180, 4)
+        ty, tx = taps(loc.latitude * 10, min(iys), max(iys)), taps(lon * 10, min(ixs), max(ixs))
+        for t in times:
+            out = []
+            for k in range(2):
+                if ty is None or tx is None:
+                    out.append(None)
+                    continue
+                parts = [(wy * wx, vals.get((t, iy, ix), (None, None))[k]) for iy, wy in ty for ix, wx in tx]
+                out.append(None if any(v is None for _, v in parts) else sum(w * v for w, v in parts))
+            want[(loc.location_id, t)] = tuple(out)
+    got = {(r.location_id, r.time): (r.t2m, r.tp) for r in regrid.regrid_to_points(spark, sf01).collect()}
+    assert set(got) == set(want)
+    for k, w in want.items():
+        for a, b in zip(got[k], w):
+            assert (a is None and b is None) or a == pytest.approx(b, rel=1e-9, abs=1e-9), k
+
+
+def test_regional_daily_precip(spark, sf01):
+    """Coverage-weighted daily totals per region, from the DuckDB daily totals and the coverage weights."""
+    from conftest import duck
+
+    from gridlake.functions.grid import LAND_GRID
+    from gridlake.plans import daily, zonal
+    days = duck(sf01, daily.DAILY_PRECIP_SQL)
+    weights = {}
+    for r in zonal.RegionJob(spark, sf01).weights(LAND_GRID)[0].collect():
+        weights.setdefault((r.iy, r.ix), []).append((r.region_id, r.weight))
+    ids = [r.NUTS_ID for r in spark.read.parquet(f"{sf01}/nuts_regions.parquet").select("NUTS_ID").collect()]
+    sums = {(i, t): [0.0, 0.0] for i in ids for t in {d[0] for d in days}}
+    for t, lat, lon, tp in days:
+        if tp is None or math.isnan(tp):
+            continue
+        lon = round(((lon + 180) % 360) - 180, 4)
+        for rid, c in weights.get((round(lat * 10), round(lon * 10)), []):
+            sums[(rid, t)][0] += c * tp
+            sums[(rid, t)][1] += c
+    got = {(r.NUTS_ID, r.time): (r.tp_mm, r.covered) for r in daily.regional_daily_precip(spark, sf01).collect()}
+    assert set(got) == set(sums)
+    for k, (cv, c) in sums.items():
+        assert got[k][1] == pytest.approx(c, rel=1e-9, abs=1e-9)
+        if c == 0:
+            assert got[k][0] is None
+        else:
+            assert got[k][0] == pytest.approx(1000 * cv / c, rel=1e-9, abs=1e-9)
