@@ -597,3 +597,14 @@ def test_regional_daily_precip(spark, sf01):
             assert got[k][0] is None
         else:
             assert got[k][0] == pytest.approx(1000 * cv / c, rel=1e-9, abs=1e-9)
+
+
+def test_resample_dispatch_matches_direct_methods(spark, sf01):
+    """The dispatcher gives t2m as bilinear and tp as conservative regridding would."""
+    got = {(r.time, r.latitude, r.longitude): (r.t2m, r.tp) for r in regrid.resample_dispatch(spark, sf01).collect()}
+    bil = {(r.time, r.latitude, r.longitude): r.t2m for r in regrid.regrid_bilinear(spark, sf01).collect()}
+    con = {(r.time, r.latitude, r.longitude): r.tp for r in regrid.regrid_conservative(spark, sf01).collect()}
+    assert set(got) == set(bil) == set(con)
+    for k, (t2m, tp) in got.items():
+        for a, b in ((t2m, bil[k]), (tp, con[k])):
+            assert (a is None and b is None) or a == pytest.approx(b, rel=1e-12, abs=1e-12), k
