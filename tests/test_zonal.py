@@ -232,3 +232,36 @@ def test_membership_set_queries(spark, sf01, inputs):
     got = {(r.latitude, r.longitude): (list(r.countries), r.n_regions)
            for r in zonal.contested_cells(spark, sf01).collect()}
     assert got == want
+
+
+def test_gap_queries_follow_the_panels(spark, sf01, inputs):
+    """Gaps per variable, the coverage/points comparison of gaps and the causes of missing temperature."""
+    grid, cov, _, _ = inputs
+    panel = zonal.regional_panel(spark, sf01).toPandas()
+    points = zonal.regional_panel_points(spark, sf01).toPandas()
+
+    want = {}
+    for v in zonal.PANEL_VARIABLES:
+        miss = panel[panel[v].isna()]
+        for rid, g in miss.groupby("NUTS_ID"):
+            want[(rid, v)] = (len(g), g["time"].min())
+    got = {(r.NUTS_ID, r.variable): (r.n_missing, pd.Timestamp(r.first_missing))
+           for r in zonal.regions_with_gaps(spark, sf01).collect()}
+    assert got == want
+
+    a = set(panel[panel.t2m.isna()].NUTS_ID)
+    b = set(points[points.t2m.isna()].NUTS_ID)
+    want = {i: "both" if i in a and i in b else "only_coverage" if i in a else "only_points" for i in a | b}
+    assert {r.NUTS_ID: r.membership for r in zonal.region_set_ops(spark, sf01).collect()} == want
+
+    times = set(grid["time"])
+    j = grid.merge(cov[cov.coverage > 0], on=["latitude", "longitude"])
+    nulls = j[j.t2m.isna()].groupby(["NUTS_ID", "time"]).size()
+    gaps = panel[panel.t2m.isna() & panel.time.isin(times)]
+    want = {}
+    for r in gaps.itertuples():
+        n = int(nulls.get((r.NUTS_ID, r.time), 0))
+        want[(r.NUTS_ID, r.time)] = ("missing_source" if n > 0 else "no_coverage", n)
+    got = {(r.NUTS_ID, pd.Timestamp(r.time)): (r.cause, r.n_missing_cells)
+           for r in zonal.gap_causes(spark, sf01).collect()}
+    assert got == want
