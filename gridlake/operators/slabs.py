@@ -3,7 +3,9 @@
 A slab holds whole grid rows of one variable and time as a row-major array.
 ``posexplode`` turns each element into a cell; coordinates come from the
 element's position.  Malformed slabs (length not a positive multiple of the
-row width) are split off for quarantine, and exact repeats of a slab count once.
+row width) are split off for quarantine.  Exact repeats of a slab need no
+shuffle of their own: they give the same value for every cell, and the pivot
+keeps one value per cell (failing only on values that differ).
 """
 
 from __future__ import annotations
@@ -27,7 +29,6 @@ def split_slabs(slabs: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def slab_cells(slabs: DataFrame, decimals: int = 4) -> DataFrame:
     """One row per element: ``variable, time, latitude, longitude, value`` (NaN as NULL)."""
-    slabs = slabs.dropDuplicates()  # identical repeated slabs count once
     cells = slabs.select(*SLAB_KEY, F.posexplode("values").alias("i", "value"))
     r = F.floor(F.col("i") / F.col("nx"))
     c = F.pmod(F.col("i"), F.col("nx"))

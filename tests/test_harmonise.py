@@ -1,6 +1,7 @@
 """Harmonisation steps on small hand-made grids."""
 
 import datetime as dt
+import math
 
 import pytest
 from pyspark.sql import functions as F
@@ -114,3 +115,32 @@ def test_daily_totals_from_midnight_readings(spark):
     df = spark.createDataFrame(rows, "valid_time timestamp_ntz, latitude double, longitude double, tp double")
     got = sorted((r.time, r.tp) for r in daily.daily_totals(df, "2024-12-30", "2025-01-01").collect())
     assert got == [(dt.datetime(2024, 12, 30), 0.005), (dt.datetime(2024, 12, 31), None)]
+
+
+def test_model_slabs_flatten_directly(spark, sf01):
+    """The model grid equals a direct flattening of the well-formed slabs (repeats once, NaN as NULL)."""
+    from gridlake.plans import model
+    want = {}
+    for r in spark.read.parquet(f"{sf01}/model_slabs.parquet").collect():
+        n = len(r["values"])
+        if r.nx <= 0 or n == 0 or n % r.nx:
+            continue
+        for i, v in enumerate(r["values"]):
+            key = (r.time, round(r.lat0 + (i // r.nx) * r.dlat, 4), round(r.lon0 + (i % r.nx) * r.dlon, 4))
+            want[key] = None if v is None or math.isnan(v) else v
+    got = {(x.time, x.latitude, x.longitude): x.R0 for x in model.ingest_model_slabs(spark, sf01).collect()}
+    assert got == want
+
+
+def test_model_slabs_conflict_fails(spark):
+    """Two well-formed slabs with different values for one cell fail the job (made-up slabs)."""
+    from gridlake.sources.tables import SCHEMAS
+    t = dt.datetime(2024, 1, 1)
+    rows = [("R0", t, 50.25, -0.5, 1.25, 0.5, 2, [1.0, 2.0, 3.0, 4.0]),
+            ("R0", t, 50.25, -0.5, 1.25, 0.5, 2, [1.0, 2.0, 3.0, 4.0]),
+            ("R0", t, 49.75, -0.5, 1.25, 0.5, 2, [3.0, 9.0])]
+    slabs = spark.createDataFrame(rows, SCHEMAS["model_slabs"])
+    with pytest.raises(Exception):
+        S.pivot_variables(S.slab_cells(slabs), ["R0"]).collect()
+    ok = S.pivot_variables(S.slab_cells(slabs.limit(2)), ["R0"]).collect()
+    assert len(ok) == 4
