@@ -144,3 +144,39 @@ def test_model_slabs_conflict_fails(spark):
         S.pivot_variables(S.slab_cells(slabs), ["R0"]).collect()
     ok = S.pivot_variables(S.slab_cells(slabs.limit(2)), ["R0"]).collect()
     assert len(ok) == 4
+
+
+def test_harmonise_with_resample_and_manifest(spark, sf01):
+    """Block means of 2023 from the clean grid; the manifest row describes the clean grid."""
+    from gridlake.plans import climate, regrid
+    rows = climate.clean_climate_grid(spark, sf01).collect()
+    cells = {(r.time, round((90 - r.latitude) * 10), round((r.longitude + 180) * 10)): r for r in rows}
+    iys, ixs = [k[1] for k in cells], [k[2] for k in cells]
+    want = {}
+    for t, by, bx in {(t, iy // 5, ix // 5) for t, iy, ix in cells}:
+        if t.year != 2023:
+            continue
+        if by * 5 < min(iys) or by * 5 + 4 > max(iys) or bx * 5 < min(ixs) or bx * 5 + 4 > max(ixs):
+            continue
+        members = [cells.get((t, by * 5 + i, bx * 5 + j)) for i in range(5) for j in range(5)]
+        lat = round(sum(90 - (by * 5 + i) / 10 for i in range(5)) / 5, 4)
+        lon = round(sum((bx * 5 + j) / 10 - 180 for j in range(5)) / 5, 4)
+        out = []
+        for v in ("t2m", "d2m", "tp", "sp"):
+            xs = [getattr(m, v) if m is not None else None for m in members]
+            out.append(None if any(x is None for x in xs) else sum(xs) / 25)
+        want[(t, lat, lon)] = tuple(out)
+    got = {(r.time, r.latitude, r.longitude): (r.t2m, r.d2m, r.tp, r.sp)
+           for r in regrid.harmonise_with_resample(spark, sf01).collect()}
+    assert set(got) == set(want)
+    for k, w in want.items():
+        for a, b in zip(got[k], w):
+            assert (a is None and b is None) or a == pytest.approx(b, rel=1e-9, abs=1e-9), k
+
+    m = climate.run_manifest(spark, sf01).collect()
+    assert len(m) == 1
+    times = [r.time for r in rows]
+    assert m[0].dataset == "land_monthly" and m[0].row_count == len(rows)
+    assert (m[0].time_min, m[0].time_max) == (min(times), max(times))
+    assert m[0].steps == ["unify_coords", "adjust_longitude", "convert_kelvin_to_celsius",
+                          "convert_m_to_mm_precipitation", "cal_monthly_tp"]

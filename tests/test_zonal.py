@@ -265,3 +265,38 @@ def test_gap_queries_follow_the_panels(spark, sf01, inputs):
     got = {(r.NUTS_ID, pd.Timestamp(r.time)): (r.cause, r.n_missing_cells)
            for r in zonal.gap_causes(spark, sf01).collect()}
     assert got == want
+
+
+def test_compare_and_upsert_follow_the_panels(spark, sf01, inputs):
+    """Methods side by side, and the newer (coverage) panel upserted over the older (points) one."""
+    grid, _, _, _ = inputs
+    keys = ["NUTS_ID", "time"]
+    cov = zonal.regional_panel(spark, sf01).toPandas().set_index(keys)
+    pts = zonal.regional_panel_points(spark, sf01).toPandas().set_index(keys)
+    area = zonal.zonal_area_mean(spark, sf01).toPandas().set_index(keys)
+    times = set(grid["time"])
+
+    def val(frame, k, v="t2m"):
+        if k not in frame.index:
+            return None
+        x = frame.loc[k, v]
+        return None if pd.isna(x) else float(x)
+
+    want = {}
+    for k in (set(cov.index) | set(pts.index) | set(area.index)):
+        if k[1] not in times:
+            continue
+        p, a, c = val(pts, k), val(area, k), val(cov, k)
+        want[k] = (p, a, c, None if p is None or c is None else c - p)
+    got = {(r.NUTS_ID, pd.Timestamp(r.time)): (r.t2m_points, r.t2m_area, r.t2m_coverage, r.diff)
+           for r in zonal.compare_methods(spark, sf01).collect()}
+    assert set(got) == set(want)
+    for k, w in want.items():
+        assert all(_close(x, y) for x, y in zip(got[k], w)), k
+
+    got = {(r.NUTS_ID, pd.Timestamp(r.time)): (r.t2m, r.tp) for r in zonal.upsert_panels(spark, sf01).collect()}
+    assert set(got) == set(cov.index) | set(pts.index)
+    for k, (t2m, tp) in got.items():
+        for v, x in (("t2m", t2m), ("tp", tp)):
+            new, old = val(cov, k, v), val(pts, k, v)
+            assert _close(x, new if new is not None else old), (k, v)
