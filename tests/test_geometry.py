@@ -123,3 +123,37 @@ def test_extent_clipping_is_exact(spark, sf01, extent):
     full_m = {tuple(r) for r in R.centre_membership(edges, LAND_GRID).filter(inside).collect()}
     clip_m = {tuple(r) for r in R.centre_membership(edges, LAND_GRID, extent).collect()}
     assert full_m == clip_m
+
+
+def test_region_load_normalises_every_region(spark, sf01):
+    """Hierarchy fields, clean names, closed rings oriented shell-CCW / hole-CW and boxes, region by region."""
+    import re
+
+    from gridlake.plans import hierarchy
+
+    def signed(ring):
+        return sum(a["x"] * b["y"] - b["x"] * a["y"] for a, b in zip(ring, ring[1:])) / 2
+
+    raw = {r.NUTS_ID: r for r in spark.read.parquet(f"{sf01}/nuts_regions.parquet").collect()}
+    got = {r.NUTS_ID: r for r in hierarchy.region_load(spark, sf01).collect()}
+    assert set(got) == set(raw)
+    for rid, r in got.items():
+        src = raw[rid]
+        assert r.level == src.LEVL_CODE and r.country == src.CNTR_CODE
+        assert r.parent_id == (rid[:-1] if src.LEVL_CODE > 0 else None)
+        assert r.name == re.sub(r"\s+", " ", src.NAME_LATN).strip()
+        pts = [p for part in src.geometry for ring in part for p in ring]
+        assert (r.min_x, r.min_y, r.max_x, r.max_y) == (min(p.x for p in pts), min(p.y for p in pts),
+                                                        max(p.x for p in pts), max(p.y for p in pts))
+        assert len(r.geometry) == len(src.geometry)
+        for part, src_part in zip(r.geometry, src.geometry):
+            assert len(part) == len(src_part)
+            for j, (ring, src_ring) in enumerate(zip(part, src_part)):
+                assert ring[0] == ring[-1]
+                open_src = [(p.x, p.y) for p in src_ring]
+                if open_src[0] == open_src[-1]:
+                    open_src = open_src[:-1]
+                open_got = [(p.x, p.y) for p in ring[:-1]]
+                assert open_got in (open_src, open_src[:1] + open_src[1:][::-1])
+                area = signed(ring)
+                assert area >= 0 if j == 0 else area <= 0

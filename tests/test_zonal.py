@@ -300,3 +300,16 @@ def test_compare_and_upsert_follow_the_panels(spark, sf01, inputs):
         for v, x in (("t2m", t2m), ("tp", tp)):
             new, old = val(cov, k, v), val(pts, k, v)
             assert _close(x, new if new is not None else old), (k, v)
+
+
+def test_attach_regions_keeps_panel_rows(spark, sf01):
+    """Every panel row once, with the region's attributes and outline unchanged."""
+    raw = {r.NUTS_ID: r for r in spark.read.parquet(f"{sf01}/nuts_regions.parquet").collect()}
+    panel = {(r.NUTS_ID, r.time): r for r in zonal.regional_panel(spark, sf01).collect()}
+    got = zonal.attach_regions(spark, sf01).collect()
+    assert len(got) == len(panel) == len({(r.NUTS_ID, r.time) for r in got})
+    for r in got:
+        p, src = panel[(r.NUTS_ID, r.time)], raw[r.NUTS_ID]
+        assert all(_close(getattr(r, v), getattr(p, v)) for v in zonal.PANEL_VARIABLES)
+        assert (r.LEVL_CODE, r.CNTR_CODE, r.NAME_LATN, r.geometry) == \
+            (src.LEVL_CODE, src.CNTR_CODE, src.NAME_LATN, src.geometry)
