@@ -28,11 +28,45 @@ def _tiles(lo: Column, hi: Column, size: float) -> Column:
     return F.sequence(F.floor(lo / size).cast("int"), F.floor(hi / size).cast("int"))
 
 
-def candidate_pairs(boxes: DataFrame, tile: float = 1.0) -> DataFrame:
+# Tile joins pair every two items of one tile; the tile is halved until no tile
+# holds more than this many items of one group, which bounds the pairs per tile.
+MAX_PER_TILE = 256
+
+
+def fit_tile(items: DataFrame, group: list[str], lo_x: Column, lo_y: Column, hi_x: Column, hi_y: Column,
+             tile: float, max_per_tile: int | None = None) -> float:
+    """Tile size for a tile join over ``items`` (boxes ``lo..hi``), starting at ``tile``.
+
+    The tile is halved while some tile holds more than ``max_per_tile`` items of
+    one ``group`` and halving still thins the densest tile (items crowding one
+    point cannot be split further).  Each probe is one aggregate over the item
+    table, which is small next to the grids (edges or boxes of the regions).
+    """
+    def worst(size: float) -> int:
+        t = (items.select(*group, lo_x.alias("_lx"), lo_y.alias("_ly"), hi_x.alias("_hx"), hi_y.alias("_hy"))
+                  .withColumn("tx", F.explode(_tiles(F.col("_lx"), F.col("_hx"), size)))
+                  .withColumn("ty", F.explode(_tiles(F.col("_ly"), F.col("_hy"), size))))
+        n = t.groupBy(*group, "tx", "ty").count().agg(F.max("count")).first()[0]
+        return int(n or 0)
+
+    limit = MAX_PER_TILE if max_per_tile is None else max_per_tile
+    current = worst(tile)
+    while current > limit:
+        finer = worst(tile / 2)
+        if finer > 0.9 * current:
+            break
+        tile, current = tile / 2, finer
+    return tile
+
+
+def candidate_pairs(boxes: DataFrame, tile: float | None = None) -> DataFrame:
     """Ordered pairs ``a != b`` of regions whose closed bounding boxes meet.
 
-    ``boxes``: ``region_id, min_x, min_y, max_x, max_y``.
+    ``boxes``: ``region_id, min_x, min_y, max_x, max_y``.  Without a ``tile``,
+    the size is fitted to the boxes, starting at 1 degree.
     """
+    if tile is None:
+        tile = fit_tile(boxes, [], F.col("min_x"), F.col("min_y"), F.col("max_x"), F.col("max_y"), 1.0)
     t = (boxes.withColumn("tx", F.explode(_tiles(F.col("min_x"), F.col("max_x"), tile)))
               .withColumn("ty", F.explode(_tiles(F.col("min_y"), F.col("max_y"), tile))))
     a = t.select(*[F.col(c).alias(f"a_{c}") for c in ("region_id", "min_x", "min_y", "max_x", "max_y")], "tx", "ty")
@@ -64,15 +98,21 @@ def _sign(d: Column) -> Column:
     return F.when(F.abs(d) <= ORIENT_EPS, F.lit(0)).when(d > 0, F.lit(1)).otherwise(F.lit(-1))
 
 
-def boundary_meets(pair_edges: DataFrame, tile: float = 0.5) -> DataFrame:
+def boundary_meets(pair_edges: DataFrame, tile: float | None = None) -> DataFrame:
     """Points where an edge of ``a`` meets an edge of ``b`` (closed segments).
 
     Edges are matched on square tiles of their bounding boxes and each edge
     pair is kept only in the tile holding the lower-left corner of the
-    overlap of their boxes.  Output ``a, b, x``: ``x`` is the abscissa of a
-    transversal meeting (NULL for a collinear overlap); a pair with any row
-    has boundary contact.
+    overlap of their boxes.  Without a ``tile``, the size is fitted to the
+    edges of each side of each pair, starting at 0.5 degrees.  Output
+    ``a, b, x``: ``x`` is the abscissa of a transversal meeting (NULL for a
+    collinear overlap); a pair with any row has boundary contact.
     """
+    if tile is None:
+        x1, y1, x2, y2 = (F.col(c) for c in ("x1", "y1", "x2", "y2"))
+        tile = fit_tile(pair_edges, ["a", "b", "s"], F.least(x1, x2), F.least(y1, y2),
+                        F.greatest(x1, x2), F.greatest(y1, y2), 0.5)
+
     def side(s: int, p: str) -> DataFrame:
         e = pair_edges.filter(F.col("s") == s)
         e = (e.withColumn("tx", F.explode(_tiles(F.least("x1", "x2"), F.greatest("x1", "x2"), tile)))

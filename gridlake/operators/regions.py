@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from gridlake.functions import geometry as G
 from gridlake.functions.grid import GridSpec
+from gridlake.operators.overlay import fit_tile
 
 EPS = 1e-9
 
@@ -74,8 +75,16 @@ def _sign(d: Column) -> Column:
     return F.when(F.abs(d) <= 1e-12, F.lit(0)).when(d > 0, F.lit(1)).otherwise(F.lit(-1))
 
 
-def self_crossings(edges: DataFrame, tile: float = 0.5) -> DataFrame:
-    """Points where a ring crosses itself: ``region_id, part, ring, i, t, x, y`` (once per edge)."""
+def self_crossings(edges: DataFrame, tile: float | None = None) -> DataFrame:
+    """Points where a ring crosses itself: ``region_id, part, ring, i, t, x, y`` (once per edge).
+
+    Edges of a ring are paired on square tiles; without a ``tile``, its size is
+    fitted to the edges of each ring, starting at 0.5 degrees.
+    """
+    if tile is None:
+        x1, y1, x2, y2 = (F.col(c) for c in ("x1", "y1", "x2", "y2"))
+        tile = fit_tile(edges, RING_KEY, F.least(x1, x2), F.least(y1, y2), F.greatest(x1, x2),
+                        F.greatest(y1, y2), 0.5)
     def tiles(lo, hi):
         return F.sequence(F.floor(lo / tile).cast("int"), F.floor(hi / tile).cast("int"))
 

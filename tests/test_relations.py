@@ -109,3 +109,26 @@ def test_touching_components_match_python_union_find(spark, sf01):
     want = {n: find(n) for n in fine}
     got = {r.NUTS_ID: r.component_id for r in relations.touching_components(spark, sf01).collect()}
     assert got == want
+
+
+def test_candidate_pairs_with_fitted_tiles(spark, monkeypatch):
+    """Box pairs equal a direct comparison of all boxes, with the default tiles and with tiles fitted to
+    hold at most three boxes (made-up boxes, some touching only at an edge or corner)."""
+    import random
+
+    from gridlake.operators import overlay as O
+    rnd = random.Random(3)
+    boxes = []
+    for i in range(60):
+        x, y = rnd.uniform(0, 3), rnd.uniform(0, 3)
+        boxes.append((f"r{i}", x, y, x + rnd.uniform(0.05, 0.5), y + rnd.uniform(0.05, 0.5)))
+    boxes += [("e1", 5.0, 5.0, 5.5, 5.5), ("e2", 5.5, 5.0, 6.0, 5.5), ("e3", 6.0, 5.5, 6.5, 6.0)]
+    df = spark.createDataFrame(boxes, "region_id string, min_x double, min_y double, max_x double, max_y double")
+    want = {(a[0], b[0]) for a in boxes for b in boxes
+            if a[0] != b[0] and max(a[1], b[1]) <= min(a[3], b[3]) and max(a[2], b[2]) <= min(a[4], b[4])}
+    assert {(r.a, r.b) for r in O.candidate_pairs(df).collect()} == want
+    monkeypatch.setattr(O, "MAX_PER_TILE", 3)
+    c = F.col
+    assert O.fit_tile(df, [], c("min_x"), c("min_y"), c("max_x"), c("max_y"), 1.0) < 1.0
+    got = O.candidate_pairs(df).collect()
+    assert len(got) == len(want) and {(r.a, r.b) for r in got} == want
