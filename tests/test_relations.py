@@ -132,3 +132,12 @@ def test_candidate_pairs_with_fitted_tiles(spark, monkeypatch):
     assert O.fit_tile(df, [], c("min_x"), c("min_y"), c("max_x"), c("max_y"), 1.0) < 1.0
     got = O.candidate_pairs(df).collect()
     assert len(got) == len(want) and {(r.a, r.b) for r in got} == want
+
+
+def test_fit_tile_stops_when_items_crowd_one_point(spark):
+    """Boxes that all cover one point cannot be split by smaller tiles; the search stops at once."""
+    from gridlake.operators import overlay as O
+    df = spark.createDataFrame([(f"r{i}", 1.0, 1.0, 1.2, 1.2) for i in range(50)],
+                               "region_id string, min_x double, min_y double, max_x double, max_y double")
+    c = F.col
+    assert O.fit_tile(df, [], c("min_x"), c("min_y"), c("max_x"), c("max_y"), 1.0, max_per_tile=3) == 1.0
