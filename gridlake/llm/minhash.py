@@ -26,6 +26,8 @@ SHINGLE = 5
 SKETCH, KEYS = 64, 20
 #: Inverted lists up to this length compare all their members; longer ones go through a hub.
 SHORT_LIST = 64
+#: Members of a long list that meet in one task, on average.
+BLOCK = 500
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -146,8 +148,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     full = stored(full.dropDuplicates(["node"]), "full-sets")
     links = stored(_confirmed(pairs, full, min_percent), "links")
     if not crowds.isEmpty():
-        rest = _similar(_left_over(crowds, links, full, sets, min_percent), sets, min_percent)
-        links = links.unionByName(_confirmed(rest, full, min_percent))
+        links = links.unionByName(stored(_left_over(crowds, links, full, min_percent), "links"))
 
     groups = (sets.select("node", "doc_id").join(connected_components(links), "node", "left")
                   .withColumn("component", F.coalesce("component", "node")))
@@ -181,29 +182,53 @@ def _confirmed(pairs: DataFrame, full: DataFrame, min_percent: int) -> DataFrame
     return both.filter(100 * F.col("i") >= min_percent * (F.size("sa") + F.size("sb") - F.col("i"))).select("a", "b")
 
 
-def _left_over(crowds: DataFrame, links: DataFrame, full: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
-    """Pairs of long lists that their hub leaves open.
+def _left_over(crowds: DataFrame, links: DataFrame, full: DataFrame, min_percent: int) -> DataFrame:
+    """Links inside long lists that don't go through the hub.
 
     A shingle that one member alone holds can't be shared: with ``free`` shared
     shingles at most, a pair can't reach the threshold unless
-    ``100 * free >= min_percent * (n + m - free)``.
+    ``100 * free >= min_percent * (n + m - free)``.  That leaves few members.
+    They meet in blocks, and only links leave a task.
     """
-    apart = crowds.join(full, "node").select("hub", "node", F.explode("shingles").alias("shingle"))
-    lone = (apart.groupBy("hub", "shingle").agg(F.count("*").alias("holders"), F.min("node").alias("node"))
-                 .filter("holders = 1").groupBy("hub", "node").agg(F.count("*").alias("lone")))
+    held = crowds.join(full, "node")
+    lone = (held.select("hub", "node", F.explode("shingles").alias("shingle")).groupBy("hub", "shingle")
+                .agg(F.count("*").alias("holders"), F.min("node").alias("node"))
+                .filter("holders = 1").groupBy("hub", "node").agg(F.count("*").alias("lone")))
     to_hub = links.select(F.col("a").alias("hub"), F.col("b").alias("node")).unionByName(
         links.select(F.col("b").alias("hub"), F.col("a").alias("node"))).withColumn("linked", F.lit(True))
-    members = (crowds.join(lone, ["hub", "node"], "left").join(to_hub.distinct(), ["hub", "node"], "left")
-                     .join(sets.select("node", "n"), "node")
-                     .select("hub", "node", "n", (F.col("n") - F.coalesce("lone", F.lit(0))).alias("free"),
-                             (F.coalesce("linked", F.lit(False)) | (F.col("hub") == F.col("node"))).alias("linked"))
-                     .filter(f"100 * free >= {min_percent} * n"))
+    members = (held.join(lone, ["hub", "node"], "left").join(to_hub.distinct(), ["hub", "node"], "left")
+                   .select("hub", "node", "shingles", (F.size("shingles") - F.coalesce("lone", F.lit(0))).alias("free"),
+                           (F.coalesce("linked", F.lit(False)) | (F.col("hub") == F.col("node"))).alias("linked"))
+                   .filter(100 * F.col("free") >= min_percent * F.size("shingles")))
     members = stored(members, "crowd-members")
-    other = members.select("hub", *[F.col(c).alias("o_" + c) for c in ("node", "n", "free", "linked")])
-    shared = "least(free, o_free)"
-    return (members.filter("not linked").join(other, "hub").filter("node < o_node or (o_linked and node <> o_node)")
-                   .filter(f"100 * {shared} >= {min_percent} * (n + o_n - {shared})")
-                   .select(F.least("node", "o_node").alias("a"), F.greatest("node", "o_node").alias("b")).distinct())
+    blocks = members.groupBy("hub").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    members = members.join(blocks, "hub").withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")))
+    every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    columns = ["hub", "block", "from", "node", "shingles", "free", "linked", "visits"]
+    visitors = members.filter("not linked").withColumn("from", F.col("own")).withColumn("block", every)
+    stay = members.withColumn("block", F.col("own")).withColumn("from", every)
+    met = (visitors.withColumn("visits", F.lit(True)).select(*columns)
+                   .unionByName(stay.withColumn("visits", F.lit(False)).select(*columns)))
+
+    def compare(t: pa.Table) -> pa.Table:
+        visits = t.column("visits").to_numpy()
+        x, y = t.filter(pa.array(visits)), t.filter(pa.array(~visits)).combine_chunks()
+        out = []
+        if len(x) and len(y):
+            sets = y.column("shingles").combine_chunks()
+            flat, starts = sets.flatten().to_numpy(), sets.offsets.to_numpy()[:-1] - sets.offsets[0].as_py()
+            n, free, node, linked = np.diff(sets.offsets.to_numpy()), *(y.column(c).to_numpy() for c in ("free", "node", "linked"))
+            for own, s, f in zip(x.column("node").to_pylist(), x.column("shingles"), x.column("free").to_pylist()):
+                s, most = s.values.to_numpy(), np.minimum(free, f)
+                if not ((100 * most >= min_percent * (n + len(s) - most)) & (linked | (own < node))).any():
+                    continue
+                shared = np.add.reduceat(s[np.minimum(np.searchsorted(s, flat), len(s) - 1)] == flat, starts, dtype=np.int64)
+                alike = (100 * shared >= min_percent * (n + len(s) - shared)) & (node != own)
+                # The linked ones hang together through the hub, so one of them is enough.
+                out += [(own, b) for b in (*node[alike & ~linked & (own < node)].tolist(), *node[alike & linked][:1].tolist())]
+        return pa.table({"a": pa.array([a for a, _ in out], pa.int64()), "b": pa.array([b for _, b in out], pa.int64())})
+
+    return met.groupBy("hub", "block", "from").applyInArrow(compare, "a long, b long")
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
