@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from collections import ChainMap
 from collections.abc import Iterator
 from functools import cache
 
@@ -19,34 +20,75 @@ from pyspark.sql import functions as F
 
 from gridlake.llm.common import stored, table
 
-#: Pieces that one task packs, on average, and texts' words whose ids a worker remembers.
-GROUP, REMEMBERED = 50_000, 200_000
+#: Pieces that one task packs, on average.
+GROUP = 50_000
+#: Words whose ids a worker remembers, and texts that it encodes together.
+REMEMBERED, TEXTS = 800_000, 500
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 PACKED = PIECES + ", sequence_id long, offset long, final boolean"
 
 
-def _ids_of_words(path: str):
-    """A function from a text to its token ids as little-endian 32-bit integers.
+class WordIds:
+    """Token ids of texts, as little-endian 32-bit integers, from a tokenizer that drops white space.
 
-    The tokenizer drops white space, so the ids of a text are those of its
-    words in order, and words that come again need no second look.
+    The ids of a text are then those of its words in order, and a word that
+    comes again needs no second look.  Once ``REMEMBERED`` words are known, new
+    ones are forgotten after use.
     """
-    from tokenizers import Tokenizer
-    tokenizer, known = Tokenizer.from_file(path), {}
 
-    def ids(text: str) -> bytes:
-        words = text.encode("utf-8", "replace").split()
-        new = [w for w in set(words) if w not in known]
-        if len(known) + len(new) > REMEMBERED:
-            known.clear()
-            new = list(set(words))
-        for i in range(0, len(new), 1000):
-            part = new[i:i + 1000]
-            for w, e in zip(part, tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)):
-                known[w] = np.array(e.ids, "<u4").tobytes()
-        return b"".join(map(known.__getitem__, words))
+    def __init__(self, path: str):
+        from tokenizers import Tokenizer
+        self.tokenizer, self.known = Tokenizer.from_file(path), {}
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
+        self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        raw = [t.encode("utf-8", "replace") for t in texts]
+        # Case means nothing to the tokenizer but in its special tokens.
+        words = [(b if b"<|" in b else b.lower()).split() for b in raw]
+        new = {w for ws in words for w in ws if w not in self.known}
+        ids = self.known
+        if new:
+            found = self._look_up(new)
+            if len(ids) + len(found) <= REMEMBERED:
+                ids.update(found)
+            else:
+                ids = ChainMap(found, ids)
+        return [b"".join([ids[w] for w in ws]) for ws in words]
+
+    def _look_up(self, words: set[bytes]) -> dict[bytes, bytes]:
+        # Marks after a letter are tokens of their own.
+        parts = {}
+        for w in words:
+            text = w.decode()
+            core = text.rstrip(".,!?;:")
+            parts[w] = (core, text[len(core):]) if core and core[-1].isalpha() else (text,)
+        texts = {p for ps in parts.values() for p in ps}
+        ids = self._plain([t for t in texts if t.isalpha()])
+        other = [t for t in texts if t not in ids]
+        for t, e in zip(other, self.tokenizer.encode_batch_fast(other, add_special_tokens=False)):
+            ids[t] = np.array(e.ids, "<u4").tobytes()
+        return {w: b"".join([ids[p] for p in ps]) for w, ps in parts.items()}
+
+    def _plain(self, words: list[str]) -> dict[str, bytes]:
+        """Ids of words of letters, many at once: each ends with the only token that marks a word's end."""
+        ids = {}
+        for i in range(0, len(words), 1000):
+            part = words[i:i + 1000]
+            tokens = np.array(self.tokenizer.encode(" ".join(part), add_special_tokens=False).ids, "<u4")
+            ends = np.flatnonzero(self.ends[tokens]) + 1
+            # A letter that takes two tokens shifts the count; such words are encoded one by one.
+            if len(ends) == len(part):
+                data, at = tokens.tobytes(), (4 * ends).tolist()
+                ids.update(zip(part, [data[s:e] for s, e in zip([0, *at], at)]))
+        return ids
 
-    return ids
+
+@cache
+def _word_ids(path: str) -> WordIds:
+    """One per worker process, so that later tasks know the words of earlier ones."""
+    return WordIds(path)
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, size: int = 2048) -> DataFrame:
@@ -56,14 +98,16 @@ def token_pieces(docs: DataFrame, tokenizer: str, size: int = 2048) -> DataFrame
     A null text counts as empty and gives the closing id alone.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_of = _ids_of_words(tokenizer)
+        words = _word_ids(tokenizer)
         for batch in batches:
             rows = []
-            for doc_id, text in zip(*batch.columns):
-                doc_id, ids = doc_id.as_py(), ids_of(text.as_py() or "") + bytes(4)
-                for piece, at in enumerate(range(0, len(ids), 4 * size)):
-                    part = ids[at:at + 4 * size]
-                    rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part)))
+            for start in range(0, len(batch), TEXTS):
+                doc_ids, texts = [c.to_pylist() for c in batch.slice(start, TEXTS).columns]
+                for doc_id, ids in zip(doc_ids, words.encode([t or "" for t in texts])):
+                    ids += bytes(4)
+                    for piece, at in enumerate(range(0, len(ids), 4 * size)):
+                        part = ids[at:at + 4 * size]
+                        rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part)))
             names = [f.split()[0] for f in PIECES.split(", ")]
             types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
             yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 5, types)], names=names)
