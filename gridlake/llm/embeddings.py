@@ -132,7 +132,9 @@ def link_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
 
     placed = stored(distinct.select("node", "copies", "v").mapInPandas(
         place, "node long, copies long, v array<double>, cell long, visits array<long>"), "cells")
-    met = _meetings(placed).groupBy("visit", "members", "visitors").applyInPandas(
+    # Dealt by all three keys, else a crowded cell would go to one task.
+    blocks = ["visit", "members", "visitors"]
+    met = _meetings(placed).repartition(*blocks).groupBy(*blocks).applyInPandas(
         lambda f: _links_in_cell(f, min_cosine), "node long, links long, low long")
     met = stored(met, "cell-links")
     totals = met.groupBy("node").agg(F.sum("links").alias("links"))

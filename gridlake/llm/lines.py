@@ -44,6 +44,8 @@ def keep_bitmaps(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     holders = stored(ordered.groupBy("h1", "h2", "doc_id").agg(F.collect_set("pos").alias("at")), "line-holders")
     common = (holders.groupBy("h1", "h2").agg(F.count("*").alias("docs"), F.max("doc_id").alias("last"))
                      .filter(F.col("docs") >= min_docs))
+    # Stored, so that the join below reads both sides from shuffles and can split a very common line.
+    common = stored(common, "common-lines")
     dropped = holders.join(common, ["h1", "h2"]).filter("doc_id <> last").select("doc_id", F.explode("at").alias("pos"))
     bits = F.bit_or(F.expr("shiftleft(1L, pos % 64)"))
     return (dropped.groupBy("doc_id", F.expr("pos div 64").cast("int").alias("word")).agg(F.bitwise_not(bits).alias("bits"))

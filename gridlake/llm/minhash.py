@@ -228,7 +228,8 @@ def _left_over(crowds: DataFrame, links: DataFrame, full: DataFrame, min_percent
                 out += [(own, b) for b in (*node[alike & ~linked & (own < node)].tolist(), *node[alike & linked][:1].tolist())]
         return pa.table({"a": pa.array([a for a, _ in out], pa.int64()), "b": pa.array([b for _, b in out], pa.int64())})
 
-    return met.groupBy("hub", "block", "from").applyInArrow(compare, "a long, b long")
+    # Dealt by all three keys, else a long list would go to one task.
+    return met.repartition("hub", "block", "from").groupBy("hub", "block", "from").applyInArrow(compare, "a long, b long")
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
