@@ -191,7 +191,10 @@ def _left_over(crowds: DataFrame, links: DataFrame, full: DataFrame, min_percent
     They meet in blocks, and only links leave a task.
     """
     held = crowds.join(full, "node")
-    lone = (held.select("hub", "node", F.explode("shingles").alias("shingle")).groupBy("hub", "shingle")
+    # What the hub holds too isn't held by one alone.
+    of_hub = full.select(F.col("node").alias("hub"), F.col("shingles").alias("common"))
+    own = F.explode(F.array_except("shingles", "common")).alias("shingle")
+    lone = (held.join(of_hub, "hub").select("hub", "node", own).groupBy("hub", "shingle")
                 .agg(F.count("*").alias("holders"), F.min("node").alias("node"))
                 .filter("holders = 1").groupBy("hub", "node").agg(F.count("*").alias("lone")))
     to_hub = links.select(F.col("a").alias("hub"), F.col("b").alias("node")).unionByName(

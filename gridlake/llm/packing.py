@@ -23,7 +23,7 @@ from gridlake.llm.common import stored, table
 #: Pieces that one task packs, on average.
 GROUP = 50_000
 #: Words whose ids a worker remembers, and texts that it encodes together.
-REMEMBERED, TEXTS = 800_000, 500
+REMEMBERED, TEXTS = 500_000, 500
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 PACKED = PIECES + ", sequence_id long, offset long, final boolean"
 

@@ -23,6 +23,8 @@ from pyspark.sql.window import Window
 from gridlake.llm.common import stored, table
 
 K1, B = 1.2, 0.75
+#: Words that more than one document of so many holds are stop words.
+STOP = 10
 #: Documents of a shard, postings of a block, and queries that run together at most.
 SHARD, BLOCK, QUERIES = 20_000, 64, 10_000
 WORD = re.compile(r"\w+")
@@ -58,7 +60,11 @@ def term_statistics(docs: DataFrame) -> DataFrame:
 
 
 def telling_terms(queries: DataFrame, statistics: DataFrame, total: int, most: int) -> DataFrame:
-    """The ``most`` terms of each query text with the highest tf-idf, as ``(query_id, term, idf)``."""
+    """The ``most`` terms of each query text with the highest tf-idf, as ``(query_id, term, idf)``.
+
+    Repeats count by their logarithm.  Stop words, those in more than one
+    document of ``STOP``, tell nothing about a text and are left out.
+    """
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for query, text in zip(*batch.columns):
@@ -68,8 +74,9 @@ def telling_terms(queries: DataFrame, statistics: DataFrame, total: int, most: i
 
     terms = queries.select("query_id", "text").mapInArrow(split, "query_id long, term long, tf long")
     idf = F.log(1 + (total - F.col("docs") + 0.5) / (F.col("docs") + 0.5))
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc(F.col("tf") * F.col("idf")), "term"))
-    return (terms.join(statistics, "term").withColumn("idf", idf).withColumn("rank", rank)
+    weight = (1 + F.log("tf")) * F.col("idf")
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc(weight), "term"))
+    return (terms.join(statistics.filter(F.col("docs") * STOP <= max(total, STOP)), "term").withColumn("idf", idf).withColumn("rank", rank)
                  .filter(F.col("rank") <= most).select("query_id", "term", "idf"))
 
 
@@ -145,9 +152,9 @@ def search(docs: DataFrame, queries: DataFrame, id_col: str = "doc_id", text_col
            terms: int = 16) -> DataFrame:
     """The ``k`` best documents of every query by BM25.
 
-    ``queries`` has ``query_id`` and ``text``.  A text of more than ``terms``
-    different words is represented by those of the highest tf-idf; the search
-    for them is exact.  Returns ``query_id``, ``rank`` (from 1), ``doc_id`` and
+    ``queries`` has ``query_id`` and ``text``.  The ``terms`` words of a text with
+    the highest tf-idf stand for it, stop words excepted; the search for them is
+    exact.  Returns ``query_id``, ``rank`` (from 1), ``doc_id`` and
     ``score``.  Documents without any of the words aren't returned; null texts
     count as empty and ids may not be null (such rows are skipped).  Equal
     scores are ranked by doc_id.
@@ -163,6 +170,8 @@ def search(docs: DataFrame, queries: DataFrame, id_col: str = "doc_id", text_col
     chosen = stored(telling_terms(queries.filter("query_id is not null").dropDuplicates(["query_id"]), statistics,
                                   total["docs"], terms), "query-terms")
     blocks = -(-chosen.select("query_id").distinct().count() // QUERIES)
+    # Few large shards leave less to merge than many small ones.
+    docs = docs.coalesce(max(docs.sparkSession.sparkContext.defaultParallelism, -(-total["docs"] // SHARD)))
     found = None
     for block in range(blocks):
         rows = chosen.filter(F.pmod(F.xxhash64("query_id"), F.lit(blocks)) == block).toArrow()
