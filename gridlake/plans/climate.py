@@ -8,14 +8,14 @@ temperatures in degrees C and precipitation as monthly totals in mm.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlake.functions import units as U
 from gridlake.functions.grid import LAND_GRID
 from gridlake.operators import harmonise as H
 from gridlake.operators.zonal import sized_broadcast
-from gridlake.session import fresh_path, work_path
+from gridlake.session import new_version, job_path, work_path
 from gridlake.sources import sinks
 from gridlake.sources.tables import read_table
 
@@ -39,9 +39,13 @@ POPULATION_RECIPE = {
 
 
 def resolved_deliveries(spark: SparkSession, data_dir: str, check_nonempty: bool = False,
-                        keep_cells: tuple[DataFrame, int | None] | None = None) -> DataFrame:
+                        keep_cells: tuple[DataFrame, int | None] | None = None,
+                        where: Column | None = None) -> DataFrame:
     """``land_monthly`` with one row per cell-month: final over preliminary, latest file wins.
 
+    ``where`` filters raw rows by ``valid_time``, ``latitude`` or ``longitude``
+    as stored, so it reaches every scan and leaves out whole cell-months only.
+
     ``keep_cells`` = ``(cells, n)``: only raw rows whose cell index ``(iy, ix)``
     on the land grid is in ``cells`` are resolved.  Jobs that roll the grid up
     to regions pass the cells the regions touch, so cells outside every region
@@ -51,6 +55,8 @@ def resolved_deliveries(spark: SparkSession, data_dir: str, check_nonempty: bool
     unchanged.
     """
     raw = read_table(spark, data_dir, "land_monthly", check_nonempty=check_nonempty)
+    if where is not None:
+        raw = raw.filter(where)
     if keep_cells is not None:
         cells, n = keep_cells
         idx = {"_iy": LAND_GRID.iy("latitude"), "_ix": LAND_GRID.ix(U.wrap_longitude("longitude"))}
@@ -81,9 +87,9 @@ def apply_climate_recipe(df: DataFrame, recipe: dict) -> DataFrame:
 
 
 def clean_climate_grid(spark: SparkSession, data_dir: str, check_nonempty: bool = False,
-                       keep_cells: tuple[DataFrame, int | None] | None = None) -> DataFrame:
-    """The clean climate grid as a lazy plan (nothing is written), optionally limited to ``keep_cells``."""
-    df = resolved_deliveries(spark, data_dir, check_nonempty, keep_cells)
+                       keep_cells: tuple[DataFrame, int | None] | None = None, where: Column | None = None) -> DataFrame:
+    """The clean climate grid as a lazy plan (nothing is written), limited as in ``resolved_deliveries``."""
+    df = resolved_deliveries(spark, data_dir, check_nonempty, keep_cells, where)
     df = apply_climate_recipe(df, CLIMATE_RECIPE)
     return df.select(*GRID_COLUMNS)
 
@@ -111,7 +117,7 @@ def manifest_path(spark: SparkSession) -> str:
 def harmonise_climate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Raw monthly deliveries -> clean climate grid, written by year, with a manifest row."""
     grid = clean_climate_grid(spark, data_dir, check_nonempty=True)
-    out = out_dir or fresh_path(spark, "lake", "silver", "climate")
+    out = out_dir or new_version(job_path(spark, data_dir, "lake", "silver", "climate"))
     stored = sinks.write_grid_by_year(grid, out)
     sinks.append_manifest(spark, sinks.manifest_row(stored, "land_monthly", list(CLIMATE_RECIPE),
                                                     CLIMATE_RECIPE), manifest_path(spark))
@@ -121,7 +127,7 @@ def harmonise_climate(spark: SparkSession, data_dir: str, out_dir: str | None =
 def harmonise_population(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Raw annual population -> clean grid for 2016 and 2017, with a manifest row."""
     grid = clean_population_grid(spark, data_dir, check_nonempty=True)
-    out = out_dir or fresh_path(spark, "lake", "silver", "population")
+    out = out_dir or new_version(job_path(spark, data_dir, "lake", "silver", "population"))
     sinks.write_parquet(grid, out)
     stored = spark.read.parquet(out)
     sinks.append_manifest(spark, sinks.manifest_row(stored, "population_annual", list(POPULATION_RECIPE),
@@ -132,7 +138,7 @@ def harmonise_population(spark: SparkSession, data_dir: str, out_dir: str | None
 def run_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The manifest row recorded by one run of the climate harmonisation."""
     grid = clean_climate_grid(spark, data_dir, check_nonempty=True)
-    out = fresh_path(spark, "lake", "silver", "climate")
+    out = new_version(job_path(spark, data_dir, "lake", "silver", "climate"))
     stored = sinks.write_grid_by_year(grid, out)
     return sinks.append_manifest(spark, sinks.manifest_row(stored, "land_monthly", list(CLIMATE_RECIPE),
                                                            CLIMATE_RECIPE), manifest_path(spark))

@@ -19,7 +19,7 @@ from gridlake.functions.grid import LAND_GRID
 from gridlake.operators import panel as P
 from gridlake.operators import zonal as Z
 from gridlake.operators.harmonise import parse_date
-from gridlake.session import fresh_path
+from gridlake.session import new_version, job_path
 from gridlake.sources import sinks
 from gridlake.sources.tables import read_table
 
@@ -49,7 +49,7 @@ def daily_precip_from_accumulated(spark: SparkSession, data_dir: str, start: str
                                   end: str = "2025-01-02") -> DataFrame:
     """Daily totals per cell for a date range, written as Parquet."""
     daily = daily_totals(read_table(spark, data_dir, "land_hourly_tp", check_nonempty=True), start, end)
-    path = fresh_path(spark, "lake", "silver", "daily_tp")
+    path = new_version(job_path(spark, data_dir, "lake", "silver", "daily_tp"))
     sinks.write_parquet(daily, path)
     return spark.read.parquet(path)
 

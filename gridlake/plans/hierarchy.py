@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from gridlake.functions import geometry as G
 from gridlake.operators import regions as R
-from gridlake.session import fresh_path
+from gridlake.session import new_version, job_path
 from gridlake.sources import sinks
 from gridlake.sources.tables import read_table
 
@@ -24,7 +24,7 @@ def _parent(id_col: str = "NUTS_ID"):
 def region_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validated, normalised region table written as Parquet for later spatial work."""
     regions = R.load_regions(read_table(spark, data_dir, "nuts_regions", check_nonempty=True))
-    path = fresh_path(spark, "lake", "silver", "regions")
+    path = new_version(job_path(spark, data_dir, "lake", "silver", "regions"))
     sinks.write_parquet(regions, path)
     return spark.read.parquet(path)
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlake.operators import slabs as S
-from gridlake.session import fresh_path
+from gridlake.session import new_version, job_path
 from gridlake.sources import sinks
 from gridlake.sources.tables import read_table
 
@@ -27,8 +27,8 @@ def ingest_model_slabs(spark: SparkSession, data_dir: str) -> DataFrame:
     slabs = read_table(spark, data_dir, "model_slabs", check_nonempty=True)
     good, bad = S.split_slabs(slabs)
     bad.withColumn("reason", F.lit("length is not a positive multiple of nx")) \
-       .write.mode("overwrite").parquet(fresh_path(spark, "lake", "quarantine", "model_slabs"))
+       .write.mode("overwrite").parquet(new_version(job_path(spark, data_dir, "lake", "quarantine", "model_slabs")))
     grid = S.pivot_variables(S.slab_cells(good), slab_variables(good))
-    out = fresh_path(spark, "lake", "silver", "model")
+    out = new_version(job_path(spark, data_dir, "lake", "silver", "model"))
     sinks.write_parquet(grid, out)
     return spark.read.parquet(out)

@@ -14,7 +14,7 @@ from gridlake.operators import zonal as Z
 from gridlake.plans.climate import apply_climate_recipe, clean_climate_grid, clean_population_grid, \
     resolved_deliveries, CLIMATE_RECIPE, manifest_path
 from gridlake.plans.model import model_grid
-from gridlake.session import fresh_path
+from gridlake.session import new_version, job_path
 from gridlake.sources import sinks
 from gridlake.sources.tables import read_table
 
@@ -293,7 +293,7 @@ def harmonise_with_resample(spark: SparkSession, data_dir: str) -> DataFrame:
     df = df.select("time", "latitude", "longitude", "t2m", "d2m", "tp", "sp")
     df = coarsen_frame(spark, df, data_dir, {v: "mean" for v in ("t2m", "d2m", "tp", "sp")})
     df = H.time_range(df, "2023-01-01", "2023-12-31", "time")
-    out = fresh_path(spark, "lake", "silver", "climate_0.5")
+    out = new_version(job_path(spark, data_dir, "lake", "silver", "climate_0.5"))
     stored = sinks.write_grid_by_year(df, out)
     recipe = {**CLIMATE_RECIPE, "resample_grid": {"method": "block mean", "resolution": 0.5},
               "truncate_date": {"from": "2023-01-01", "to": "2023-12-31"}}

@@ -8,6 +8,7 @@ longitude) are translated back to the stored column first.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from gridlake.plans.climate import (CELL_KEY, CLEAN_CLIMATE_CTE, CLIMATE_VARS, G
                                     clean_population_grid)
 from gridlake.plans.model import model_grid
 from gridlake.plans.regrid import climate_cells, climate_times
+from gridlake.session import materialise
 from gridlake.sources.tables import read_table
 
 
@@ -31,9 +33,8 @@ def month_bounds(period: str) -> tuple[dt.datetime, dt.datetime]:
 def period_select(spark: SparkSession, data_dir: str, period: str = "2024-07") -> DataFrame:
     """Rows of one calendar month (half-open range, pushed to the scan)."""
     a, b = month_bounds(period)
-    g = clean_climate_grid(spark, data_dir)
-    return g.filter((F.col("time") >= F.lit(a).cast("timestamp_ntz"))
-                    & (F.col("time") < F.lit(b).cast("timestamp_ntz")))
+    return clean_climate_grid(spark, data_dir, where=(F.col("valid_time") >= F.lit(a).cast("timestamp_ntz"))
+                              & (F.col("valid_time") < F.lit(b).cast("timestamp_ntz")))
 
 
 def ordered_preview(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
@@ -54,17 +55,25 @@ def lon_box(lon: Column, west: float, east: float) -> Column:
     return (lon >= west) | (lon <= east)
 
 
+def stored_lon_box(west: float, east: float, slack: float = 1e-6) -> Column:
+    """A superset of ``lon_box`` on longitudes as delivered, in [-180, 180) or [0, 360): plain ranges for the scan."""
+    spans = [(west, east)] if west <= east else [(west, 180.0), (-180.0, east)]
+    near = [F.col("longitude").between(w + turn - slack, e + turn + slack) for w, e in spans for turn in (0.0, 360.0)]
+    return reduce(lambda a, b: a | b, near)
+
+
 def bbox_select(spark: SparkSession, data_dir: str, south: float = 45.0, north: float = 52.0,
                 west: float = -2.0, east: float = 2.0) -> DataFrame:
     """Rows whose cell centre lies in the box, edges included."""
-    g = clean_climate_grid(spark, data_dir)
+    g = clean_climate_grid(spark, data_dir, where=F.col("latitude").between(south, north) & stored_lon_box(west, east))
     return g.filter(F.col("latitude").between(south, north) & lon_box(F.col("longitude"), west, east))
 
 
 def coord_match(spark: SparkSession, data_dir: str, lat: float = 51.5, lon: float = -4.0,
                 tol: float = 1e-6) -> DataFrame:
     """Time series at one coordinate matched within a tolerance."""
-    g = clean_climate_grid(spark, data_dir)
+    g = clean_climate_grid(spark, data_dir, where=F.col("latitude").between(lat - tol, lat + tol)
+                           & stored_lon_box(lon - tol, lon + tol))
     return (g.filter(F.col("latitude").between(lat - tol, lat + tol)
                      & F.col("longitude").between(lon - tol, lon + tol))
              .select("time", "t2m", "tp"))
@@ -128,7 +137,10 @@ def location_time_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
     pick = (nearest("latitude", "iy", G.lat_origin, "q_lat")
             .join(nearest("longitude", "ix", G.lon_origin, "q_lon"), "location_id"))
-    g = clean_climate_grid(spark, data_dir).select("time", "latitude", "longitude", "t2m", "tp")
+    # Only the picked cells are resolved: one row per location, counted before it is broadcast.
+    pick, n = materialise(pick, "work", "location_cells")
+    keep = pick.select(G.iy("latitude").alias("iy"), G.ix("longitude").alias("ix")).distinct()
+    g = clean_climate_grid(spark, data_dir, keep_cells=(keep, n)).select("time", "latitude", "longitude", "t2m", "tp")
     return pick.join(g, ["latitude", "longitude"]).select("location_id", "time", "latitude", "longitude",
                                                           "t2m", "tp")
 
@@ -152,7 +164,11 @@ def nearest_time(spark: SparkSession, data_dir: str, instants: tuple[str, ...] =
     scored = F.transform("times", lambda t: F.struct(gap(t).alias("d"), t.alias("time")))
     pick = (q.withColumn("times", listed)
              .select("query_time", F.array_min(scored)["time"].alias("time")).filter(F.col("time").isNotNull()))
-    g = clean_climate_grid(spark, data_dir).select("time", "latitude", "longitude", "t2m")
+    times = [r["time"] for r in pick.select("time").distinct().collect()]  # one per instant at most
+    if not times:
+        times = [dt.datetime(1, 1, 1)]
+    g = clean_climate_grid(spark, data_dir, where=F.col("valid_time").isin(
+        [F.lit(t).cast("timestamp_ntz") for t in times])).select("time", "latitude", "longitude", "t2m")
     return F.broadcast(pick).join(g, "time").select("query_time", "time", "latitude", "longitude", "t2m")
 
 

@@ -23,7 +23,7 @@ from gridlake.operators import zonal as Z
 from gridlake.plans.climate import clean_climate_grid, clean_population_grid
 from gridlake.plans.model import model_grid
 from gridlake.plans.regrid import climate_cells, climate_times
-from gridlake.session import fingerprint, fresh_path, reusable
+from gridlake.session import fingerprint, new_version, reusable, job_path
 from gridlake.sources import sinks
 from gridlake.sources.tables import read_table, table_path
 
@@ -163,7 +163,7 @@ def cell_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     out = (w.join(Z.sized_broadcast(cells, None), ["iy", "ix"])
             .select(F.col("region_id").alias("NUTS_ID"), "latitude", "longitude",
                     F.col("weight").alias("coverage")))
-    path = fresh_path(spark, "lake", "gold", "cell_coverage")
+    path = new_version(job_path(spark, data_dir, "lake", "gold", "cell_coverage"))
     sinks.write_parquet(out, path)
     return spark.read.parquet(path)
 
@@ -265,7 +265,7 @@ def panel_frame(spark: SparkSession, data_dir: str, method: str = "coverage",
 
 
 def _write_panel(spark: SparkSession, panel: DataFrame, name: str, manifest: bool) -> DataFrame:
-    path = fresh_path(spark, "lake", "gold", name)
+    path = new_version(job_path(spark, data_dir, "lake", "gold", name))
     sinks.write_parquet(panel, path)
     stored = spark.read.parquet(path)
     if manifest:
@@ -407,6 +407,60 @@ def population_weight(spark: SparkSession, data_dir: str, year: int = 2017) -> D
                       F.nanvl("total_population", F.lit(None).cast("double")).alias("pop"))
 
 
+def zonal_population_weighted_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean t2m weighted by coverage x the population of the 0.5-degree box holding each cell."""
+    job = RegionJob(spark, data_dir)
+    ext = climate_extent(spark, data_dir)
+    w, n = job.weights(LAND_GRID, ext)
+    # People weigh the cells before the grid is read, so the grid itself is never shuffled for them.
+    box = lambda centre: F.floor(centre * 2).cast("int")
+    w = (w.withColumns({"py": box(LAND_GRID.lat("iy")), "px": box(LAND_GRID.lon("ix"))})
+          .join(population_weight(spark, data_dir).filter("pop is not null"), ["py", "px"])
+          .withColumn("weight", F.col("weight") * F.col("pop")).drop("py", "px", "pop"))
+    cells = _climate_idx(spark, data_dir, job.used_cells("weights", LAND_GRID, ext))
+    j = cells.join(Z.sized_broadcast(w, n), ["iy", "ix"])
+    agg = j.groupBy("region_id", "time").agg(Z.weighted_reducers("t2m", "mean"))
+    dense = P.dense_keys(job.ids(), climate_times(spark, data_dir))
+    return _to_nuts(dense.join(agg, ["region_id", "time"], "left")).select("NUTS_ID", "time", "t2m")
+
+
+def zonal_coverage_majority(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coverage-weighted majority, minority and variety of monthly t2m for every region.
+
+    Per region and time, over cells with coverage c > 0 and non-null t2m:
+    ``t2m_majority`` is the value with the greatest summed coverage and
+    ``t2m_minority`` the one with the least (ties to the smaller value);
+    ``t2m_variety`` counts the distinct values.  Equal values are pooled first,
+    then ``max_by`` / ``min_by`` keep one candidate per partition and key before
+    the shuffle, so a large region is never gathered in one task.  Every region
+    at every time of the grid gets a row; with no such cell, variety is 0 and
+    the rest NULL.
+    """
+    job = RegionJob(spark, data_dir)
+    ext = climate_extent(spark, data_dir)
+    w, n = job.weights(LAND_GRID, ext)
+    cells = _climate_idx(spark, data_dir, job.used_cells("weights", LAND_GRID, ext))
+    j = cells.filter(F.col("t2m").isNotNull()).join(Z.sized_broadcast(w, n), ["iy", "ix"])
+    key = ["region_id", "time"]
+    pooled = j.groupBy(*key, "t2m").agg(F.sum("weight").alias("c"))
+    agg = pooled.groupBy(*key).agg(
+        F.max_by("t2m", F.struct(F.col("c"), -F.col("t2m"))).alias("t2m_majority"),
+        F.min_by("t2m", F.struct(F.col("c"), F.col("t2m"))).alias("t2m_minority"),
+        F.count("t2m").alias("t2m_variety"))
+    dense = P.dense_keys(job.ids(), climate_times(spark, data_dir))
+    out = dense.join(agg, key, "left").withColumn("t2m_variety", F.coalesce("t2m_variety", F.lit(0)))
+    return _to_nuts(out).select("NUTS_ID", "time", "t2m_majority", "t2m_minority", "t2m_variety")
+
+
+def population_weight(spark: SparkSession, data_dir: str, year: int = 2017) -> DataFrame:
+    """Population of each 0.5-degree box ``[south, north) x [west, east)`` by box index ``py, px``."""
+    pop = read_table(spark, data_dir, "population_annual")
+    pop = pop.filter(F.col("time") == F.lit(f"{year}-01-01 00:00:00").cast("timestamp_ntz"))
+    return pop.select(F.floor(F.col("lat") * 2).cast("int").alias("py"),
+                      F.floor(F.col("lon") * 2).cast("int").alias("px"),
+                      F.nanvl("total_population", F.lit(None).cast("double")).alias("pop"))
+
+
 def zonal_population_weighted_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean t2m weighted by coverage x the population of the 0.5-degree box holding each cell."""
     job = RegionJob(spark, data_dir)
@@ -470,13 +524,14 @@ def compare_methods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def region_set_ops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Regions without t2m at some time, by the method or methods whose panel misses it."""
     job = RegionJob(spark, data_dir)
-    a = panel_frame(spark, data_dir, "coverage", job).filter(F.col("t2m").isNull()).select("NUTS_ID").distinct()
-    b = panel_frame(spark, data_dir, "points", job).filter(F.col("t2m").isNull()).select("NUTS_ID").distinct()
-    both = a.intersect(b).withColumn("membership", F.lit("both"))
-    only_a = a.subtract(b).withColumn("membership", F.lit("only_coverage"))
-    only_b = b.subtract(a).withColumn("membership", F.lit("only_points"))
-    return both.unionByName(only_a).unionByName(only_b)
+    flags = [panel_frame(spark, data_dir, m, job).groupBy("NUTS_ID").agg(F.bool_or(F.col("t2m").isNull()).alias(m))
+             for m in ("coverage", "points")]
+    member = (F.when(F.col("coverage") & F.col("points"), "both").when(F.col("coverage"), "only_coverage")
+               .when(F.col("points"), "only_points"))
+    return (flags[0].join(flags[1], "NUTS_ID", "full").select("NUTS_ID", member.alias("membership"))
+                    .filter("membership is not null"))
 
 
 def attach_regions(spark: SparkSession, data_dir: str) -> DataFrame:

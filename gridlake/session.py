@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -75,20 +76,60 @@ def fingerprint(spark: SparkSession, path: str) -> str:
     return hashlib.sha1("\n".join(sorted(entries)).encode()).hexdigest()[:16]
 
 
+#: Part of every derived table's place; raise it when a change of code changes such a table.
+TABLE_VERSION = "2"
+
+
+def folder_entries(spark: SparkSession, path: str) -> list[str]:
+    """Paths right below a folder in order of their names; none if there is no such folder."""
+    p, fs = _fs(spark, path)
+    return sorted(st.getPath().toString() for st in fs.listStatus(p)) if fs.exists(p) else []
+
+
+def complete_versions(spark: SparkSession, path: str) -> list[str]:
+    """Versions of a table that were written to the end, oldest first."""
+    done = []
+    for child in folder_entries(spark, path):
+        mark, fs = _fs(spark, child + "/_SUCCESS")
+        if fs.exists(mark):
+            done.append(child)
+    return done
+
+
+def new_version(path: str) -> str:
+    """Place of the next version of the table at ``path``.
+
+    Versions never overwrite each other: a failed write leaves the last
+    complete one current, and frames that read an older one stay valid.
+    """
+    return f"{path}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def job_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
+    """The one place of a job's table for an input folder, the same in every run."""
+    source = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    return work_path(spark, *parts, f"{source}-v{TABLE_VERSION}")
+
+
+def current_table(spark: SparkSession, data_dir: str, *parts: str) -> DataFrame:
+    """What the last complete run of a job wrote for an input folder."""
+    versions = complete_versions(spark, job_path(spark, data_dir, *parts))
+    if not versions:
+        raise FileNotFoundError(f"no complete {'/'.join(parts)} for {data_dir}")
+    return spark.read.parquet(versions[-1])
+
+
 def reusable(spark: SparkSession, name: str, key: str, build) -> tuple[DataFrame, int]:
     """A derived table stored once per ``key`` below the shared folder and re-read by later jobs.
 
     ``build()`` returns the DataFrame to store when no complete copy exists.
     Used for time-independent tables (region edges, weights, memberships)
-    whose key fingerprints every input they depend on.
+    whose key fingerprints every input they depend on.  A failed build leaves
+    nothing that later jobs would read, and of two jobs that build the same
+    table at once both succeed.
     """
-    path = work_path(spark, "reuse", name, key)
-    done, fs = _fs(spark, path + "/_SUCCESS")
-    if not fs.exists(done):
-        try:
-            build().write.mode("errorifexists").parquet(path)
-        except Exception:
-            if not fs.exists(done):
-                raise
-    stored = spark.read.parquet(path)
+    path = work_path(spark, "reuse", name, f"{key}-v{TABLE_VERSION}")
+    if not complete_versions(spark, path):
+        build().write.parquet(new_version(path))
+    stored = spark.read.parquet(complete_versions(spark, path)[0])
     return stored, stored.count()

@@ -1,17 +1,21 @@
 """Structured Streaming jobs that keep the lake current as files land.
 
 * ``ingest_bronze``: landed monthly files -> bronze table, once per delivered row.
-* ``stream_daily_precip``: hourly accumulated readings -> daily totals, appended once per day.
+* ``stream_daily_precip``: hourly accumulated readings -> daily totals, appended once per cell and day.
 * ``merge_into_silver``: one delivery merged into the silver climate grid (final beats preliminary).
-* ``stream_regional_panel``: deliveries -> silver grid -> only the affected months of the panel.
+* ``streaming_regional_panel``: deliveries -> silver grid -> only the affected months of the panel.
 
-All of them keep progress in a checkpoint below the shared folder; each
-micro-batch is idempotent (file-level anti-joins, key-wise ``max_by`` merges,
-partition overwrites), so a replayed batch after a failure changes nothing.
+Tables and checkpoints have one place per input folder, so the next run goes on
+where the last one stopped.  Each micro-batch is idempotent (row-level
+anti-joins, key-wise ``max_by`` merges, new versions of whole months), so a
+replayed batch changes nothing, however far it came before.  Nothing depends on
+the order in which files land, or on how late.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +25,7 @@ from gridlake.operators import harmonise as H
 from gridlake.operators import panel as P
 from gridlake.operators import zonal as Z
 from gridlake.plans.climate import CELL_KEY, CLIMATE_RECIPE, CLIMATE_VARS, apply_climate_recipe
-from gridlake.session import fresh_path
+from gridlake.session import complete_versions, folder_entries, new_version, job_path
 from gridlake.sources.tables import SCHEMAS
 
 SILVER_COLUMNS = ["time", "latitude", "longitude", *CLIMATE_VARS, "expver", "source_file"]
@@ -49,32 +53,43 @@ def _exists(spark: SparkSession, path: str) -> bool:
 # Bronze
 
 
+def append_new(rows: DataFrame, table: str, key: list[str], part: str) -> None:
+    """Append the rows whose key the table, partitioned by ``part``, doesn't hold yet.
+
+    Only the partitions that the rows touch are read.
+    """
+    spark = rows.sparkSession
+    if _exists(spark, table):
+        touched = [r[0] for r in rows.select(part).distinct().collect()]  # years or days of one batch
+        held = spark.read.parquet(table).filter(F.col(part).isin(touched)).select(*[F.col(k).alias("_" + k) for k in key])
+        same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col("_" + k)) for k in key])
+        rows = rows.join(held, same, "left_anti")
+    rows.write.mode("append").partitionBy(part).parquet(table)
+
+
+def run_batches(stream: DataFrame, write, checkpoint: str) -> None:
+    """Hand everything that has landed since the checkpoint to ``write(batch, id)``."""
+    (stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+           .trigger(availableNow=True).start().awaitTermination())
+
+
 def ingest_bronze(spark: SparkSession, data_dir: str, bronze: str, checkpoint: str) -> None:
     """Append newly landed monthly rows to the bronze table (partitioned by year).
 
-    Within a batch identical rows count once; files whose name is already in
-    bronze are skipped whole, which also makes a replayed batch a no-op.
+    A row is known by its time, cell and delivered file, so a delivery may be
+    spread over any number of landed files.
     """
-    stream = read_landed(spark, data_dir, "land_monthly")
-
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = H.nan_as_null(batch, CLIMATE_VARS).dropDuplicates()
-        if _exists(spark, bronze):
-            done = spark.read.parquet(bronze).select("source_file").distinct()
-            rows = rows.join(F.broadcast(done), "source_file", "left_anti")
-        rows.withColumn("year", F.year("valid_time")).write.mode("append").partitionBy("year").parquet(bronze)
+        rows = H.nan_as_null(batch, CLIMATE_VARS).dropDuplicates().withColumn("year", F.year("valid_time"))
+        append_new(rows, bronze, [*CELL_KEY, "source_file"], "year")
 
-    q = (stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-               .trigger(availableNow=True).start())
-    q.awaitTermination()
+    run_batches(read_landed(spark, data_dir, "land_monthly"), write, checkpoint)
 
 
 def incremental_monthly_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the bronze ingest (twice, to show a second run over landed files adds nothing)."""
-    bronze = fresh_path(spark, "lake", "bronze", "land_monthly")
-    ck = fresh_path(spark, "checkpoints", "bronze")
-    ingest_bronze(spark, data_dir, bronze, ck)
-    ingest_bronze(spark, data_dir, bronze, ck)
+    """Bring the bronze table of this input folder up to date."""
+    bronze = job_path(spark, data_dir, "lake", "bronze", "land_monthly")
+    ingest_bronze(spark, data_dir, bronze, job_path(spark, data_dir, "checkpoints", "bronze"))
     return spark.read.parquet(bronze).drop("year")
 
 
@@ -82,32 +97,29 @@ def incremental_monthly_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 # Daily precipitation
 
 
-def stream_daily_precip(spark: SparkSession, data_dir: str, out: str, checkpoint: str,
-                        lateness: str = "2 days") -> None:
-    """Append day D's total when the 00:00 reading of D + 1 arrives.
+def stream_daily_precip(spark: SparkSession, data_dir: str, out: str, checkpoint: str) -> None:
+    """Append day D's total when the 00:00 reading of D + 1 arrives, however late.
 
-    Repeated readings are dropped within the watermark, so the state holds
-    only the last ``lateness`` of closing readings.
+    Of repeated readings the largest counts; a missing one counts only if no
+    other lands with it.  The table is partitioned by ``day``.
     """
-    s = read_landed(spark, data_dir, "land_hourly_tp")
     t = F.col("valid_time")
-    # Watermarks need a zoned timestamp: the reading time read as UTC serves as event time.
-    closing = (s.filter((F.hour(t) == 0) & (F.minute(t) == 0) & (F.second(t) == 0))
-                .withColumn("event_time", F.to_utc_timestamp(t.cast("timestamp"), F.current_timezone()))
-                .withWatermark("event_time", lateness)
-                .dropDuplicatesWithinWatermark(["valid_time", "latitude", "longitude"]))
-    daily = closing.select((t - F.expr("INTERVAL 1 DAY")).alias("time"), "latitude", "longitude",
-                           U.nan_to_null("tp").alias("tp"))
-    q = (daily.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
-              .trigger(availableNow=True).start(out))
-    q.awaitTermination()
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        closing = batch.filter((F.hour(t) == 0) & (F.minute(t) == 0) & (F.second(t) == 0))
+        daily = (closing.select((t - F.expr("INTERVAL 1 DAY")).alias("time"), "latitude", "longitude",
+                                U.nan_to_null("tp").alias("tp"))
+                        .groupBy("time", "latitude", "longitude").agg(F.max("tp").alias("tp")))
+        append_new(daily.withColumn("day", F.to_date("time")), out, ["time", "latitude", "longitude"], "day")
+
+    run_batches(read_landed(spark, data_dir, "land_hourly_tp"), write, checkpoint)
 
 
 def streaming_daily_precip(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = fresh_path(spark, "lake", "silver", "daily_tp_stream")
-    ck = fresh_path(spark, "checkpoints", "daily_tp")
-    stream_daily_precip(spark, data_dir, out, ck)
-    return spark.read.parquet(out)
+    """Bring the daily totals of this input folder up to date."""
+    out = job_path(spark, data_dir, "lake", "silver", "daily_tp_stream")
+    stream_daily_precip(spark, data_dir, out, job_path(spark, data_dir, "checkpoints", "daily_tp"))
+    return spark.read.parquet(out).drop("day")
 
 
 # ---------------------------------------------------------------------------
@@ -121,59 +133,66 @@ def harmonised_rows(rows: DataFrame) -> DataFrame:
     return rows.select(*SILVER_COLUMNS, "ingested_at")
 
 
-def merge_into_silver(spark: SparkSession, incoming: DataFrame, silver: str) -> DataFrame:
-    """Merge harmonised rows into the silver grid; return the distinct months touched.
+def month_paths(spark: SparkSession, table: str) -> dict[str, str]:
+    """Newest complete version of every month of a table kept by month."""
+    newest = {}
+    for version in complete_versions(spark, table):
+        for path in folder_entries(spark, version):
+            if "/month=" in path:
+                newest[path.rpartition("=")[2]] = path
+    return newest
+
+
+def read_months(spark: SparkSession, table: str, months: list[str] | None = None) -> DataFrame | None:
+    """The months asked for, or all; None if the table holds none of them.  Other months aren't read."""
+    paths = [p for m, p in month_paths(spark, table).items() if months is None or m in months]
+    return spark.read.parquet(*paths) if paths else None
+
+
+def write_months(df: DataFrame, table: str) -> None:
+    """Replace whole months, named by the column ``month``.  Until the write is complete the old ones stay current."""
+    df.write.partitionBy("month").parquet(new_version(table))
+
+
+def merge_into_silver(spark: SparkSession, incoming: DataFrame, silver: str) -> list[str]:
+    """Merge harmonised rows into the silver grid; return the months touched.
 
     Per key, the row with the best (final?, ingested_at, source_file) wins, so
     a preliminary row never replaces a final one and merging the same delivery
-    again changes nothing.  Only the touched months are read, merged in a
-    staging copy and written back with dynamic partition overwrite.
+    again changes nothing.  Only the touched months are read and written.
     """
     incoming = incoming.withColumn("month", F.date_format("time", "yyyy-MM"))
     months = [r[0] for r in incoming.select("month").distinct().collect()]  # months of one batch
-    both = incoming
-    if _exists(spark, silver):
-        stored = spark.read.parquet(silver).filter(F.col("month").isin(months))
+    stored = read_months(spark, silver, months)
+    both = incoming.drop("month")
+    if stored is not None:
         both = both.unionByName(stored)
     key = ["time", "latitude", "longitude"]
     rank = F.struct((F.col("expver") == F.lit(H.FINAL_EXPVER)).alias("final"), F.col("ingested_at"),
                     F.col("source_file"))
-    values = [c for c in SILVER_COLUMNS if c not in key] + ["ingested_at", "month"]
+    values = [c for c in SILVER_COLUMNS if c not in key] + ["ingested_at"]
     merged = (both.groupBy(*key).agg(F.max_by(F.struct(*values), rank).alias("b"))
                   .select(*key, *[F.col("b")[c].alias(c) for c in values]))
-    staging = fresh_path(spark, "work", "silver_staging")
-    merged.write.mode("overwrite").parquet(staging)
-    (spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-          .partitionBy("month").parquet(silver))
-    return spark.createDataFrame([(m,) for m in months], "month string")
+    write_months(merged.withColumn("month", F.date_format("time", "yyyy-MM")), silver)
+    return months
 
 
 def upsert_stream(spark: SparkSession, data_dir: str, silver: str, checkpoint: str, on_months=None,
                   max_files: int | None = 1) -> None:
     """Merge each landed delivery into silver; optionally refresh what depends on the touched months."""
-    stream = read_landed(spark, data_dir, "land_monthly", max_files)
-
     def write(batch: DataFrame, batch_id: int) -> None:
         months = merge_into_silver(spark, harmonised_rows(batch), silver)
         if on_months is not None:
             on_months(months)
 
-    q = (stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-               .trigger(availableNow=True).start())
-    q.awaitTermination()
-
-
-def read_silver(spark: SparkSession, silver: str) -> DataFrame:
-    return spark.read.parquet(silver).select(*SILVER_COLUMNS)
+    run_batches(read_landed(spark, data_dir, "land_monthly", max_files), write, checkpoint)
 
 
 def silver_grid_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the silver climate grid by merging deliveries as they land, then re-merge them all."""
-    silver = fresh_path(spark, "lake", "silver", "climate_upsert")
-    upsert_stream(spark, data_dir, silver, fresh_path(spark, "checkpoints", "silver"))
-    # A second pass over every delivery with a new checkpoint: a no-op by construction.
-    upsert_stream(spark, data_dir, silver, fresh_path(spark, "checkpoints", "silver"), max_files=None)
-    return read_silver(spark, silver)
+    """Bring the silver climate grid of this input folder up to date."""
+    silver = job_path(spark, data_dir, "lake", "silver", "climate_upsert")
+    upsert_stream(spark, data_dir, silver, job_path(spark, data_dir, "checkpoints", "silver"))
+    return read_months(spark, silver).select(*SILVER_COLUMNS)
 
 
 # ---------------------------------------------------------------------------
@@ -181,25 +200,23 @@ def silver_grid_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def streaming_regional_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the t2m/tp regional panel current: each delivery refreshes only the months it touches."""
+    """Keep the t2m/tp regional panel current: each delivery reads and refreshes only the months it touches."""
     from gridlake.plans.zonal import RegionJob, climate_extent
     job = RegionJob(spark, data_dir)
     weights, n = job.weights(LAND_GRID, climate_extent(spark, data_dir))
     ids = job.ids()
-    silver = fresh_path(spark, "lake", "silver", "climate_live")
-    panel = fresh_path(spark, "lake", "gold", "panel_live")
+    silver = job_path(spark, data_dir, "lake", "silver", "climate_live")
+    panel = job_path(spark, data_dir, "lake", "gold", "panel_live")
 
-    def refresh(months: DataFrame) -> None:
-        cells = read_silver(spark, silver).withColumn("month", F.date_format("time", "yyyy-MM")) \
-            .join(F.broadcast(months), "month")
-        cells = LAND_GRID.with_index(cells)
+    def refresh(months: list[str]) -> None:
+        if not months:
+            return
+        cells = LAND_GRID.with_index(read_months(spark, silver, months))
         agg = Z.zonal_weighted(cells, weights, {"t2m": "mean", "tp": "sum"}, n_weights=n)
         times = cells.select("time").distinct()
         dense = P.attach_grid(P.dense_keys(ids, times), agg, times, {"t2m": "mean", "tp": "sum"}, "_has")
-        out = dense.select(F.col("region_id").alias("NUTS_ID"), "time", "t2m", "tp",
-                           F.date_format("time", "yyyy-MM").alias("month"))
-        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("month").parquet(panel))
+        write_months(dense.select(F.col("region_id").alias("NUTS_ID"), "time", "t2m", "tp",
+                                  F.date_format("time", "yyyy-MM").alias("month")), panel)
 
-    upsert_stream(spark, data_dir, silver, fresh_path(spark, "checkpoints", "panel"), on_months=refresh)
-    return spark.read.parquet(panel).select("NUTS_ID", "time", "t2m", "tp")
+    upsert_stream(spark, data_dir, silver, job_path(spark, data_dir, "checkpoints", "panel"), on_months=refresh)
+    return read_months(spark, panel).select("NUTS_ID", "time", "t2m", "tp")

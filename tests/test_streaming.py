@@ -1,11 +1,15 @@
 """Streaming jobs: exactly-once results, restarts that add nothing, agreement with the batch jobs."""
 
+import os
+
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import assert_rows_close
-from gridlake.plans import daily, zonal
+from gridlake.operators import harmonise
+from gridlake.plans import climate, daily, zonal
 from gridlake.plans.climate import CLIMATE_VARS, clean_climate_grid
-from gridlake.session import fresh_path
+from gridlake.session import current_table, fresh_path, job_path, reusable
 from gridlake.sources.tables import read_table
 from gridlake.streaming import lake
 
@@ -46,3 +50,54 @@ def test_live_panel_matches_batch_panel(spark, sf01):
     got = lake.streaming_regional_panel(spark, sf01)
     want = zonal.panel_frame(spark, sf01, "coverage", climate_only=True)
     assert_rows_close([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()])
+
+
+def land(rows, folder, name, n):
+    """Put rows into the landed table ``name`` as its ``n``-th file."""
+    rows.coalesce(1).write.mode("append").parquet(f"{folder}/{name}.parquet")
+    assert len([f for f in os.listdir(f"{folder}/{name}.parquet") if f.startswith("part-")]) == n
+
+
+def test_delivery_in_two_files_and_half_written_batch(spark, sf01, tmp_path):
+    raw = read_table(spark, sf01, "land_monthly")
+    one = raw.filter(F.col("source_file") == raw.agg(F.min("source_file")).first()[0]).dropDuplicates()
+    folder, middle = str(tmp_path), one.approxQuantile("latitude", [0.5], 0.0)[0]
+    land(one.filter(F.col("latitude") > middle), folder, "land_monthly", 1)
+    assert lake.incremental_monthly_ingest(spark, folder).count() == one.filter(F.col("latitude") > middle).count()
+    land(one.filter(F.col("latitude") <= middle), folder, "land_monthly", 2)
+    # Some rows of the coming batch are in the table already, as after a stop in the middle of a write.
+    bronze = job_path(spark, folder, "lake", "bronze", "land_monthly")
+    half = harmonise.nan_as_null(one.filter(F.col("latitude") == middle), CLIMATE_VARS)
+    lake.append_new(half.withColumn("year", F.year("valid_time")), bronze, ["valid_time", "latitude", "longitude", "source_file"], "year")
+    for _ in range(2):
+        assert lake.incremental_monthly_ingest(spark, folder).count() == one.count()
+
+
+def test_older_readings_after_newer_ones(spark, sf01, tmp_path):
+    raw, folder = read_table(spark, sf01, "land_hourly_tp"), str(tmp_path)
+    late = F.col("valid_time") < F.lit("2025-01-01 12:00:00").cast("timestamp_ntz")
+    land(raw.filter(~late), folder, "land_hourly_tp", 1)
+    lake.streaming_daily_precip(spark, folder)
+    land(raw.filter(late), folder, "land_hourly_tp", 2)
+    got = lake.streaming_daily_precip(spark, folder)
+    assert_rows_close([tuple(r) for r in got.collect()], [tuple(r) for r in daily.daily_totals(raw).collect()])
+
+
+def test_stored_tables_survive_failures(spark):
+    def fail():
+        raise ValueError("no table today")
+
+    with pytest.raises(ValueError):
+        reusable(spark, "test", "failing", fail)
+    broken = spark.range(3).select(F.raise_error(F.lit("stopped")).alias("id"))
+    with pytest.raises(Exception, match="stopped"):
+        reusable(spark, "test", "failing", lambda: broken)
+    # Another job finishes the same table while this one builds it.
+    both = lambda: reusable(spark, "test", "failing", lambda: spark.range(3))[0] and spark.range(3)
+    assert reusable(spark, "test", "failing", both)[1] == 3
+    assert reusable(spark, "test", "failing", fail)[1] == 3
+
+
+def test_outputs_have_one_current_copy(spark, sf01):
+    first, second = climate.harmonise_population(spark, sf01), climate.harmonise_population(spark, sf01)
+    assert first.count() == second.count() == current_table(spark, sf01, "lake", "silver", "population").count()
