@@ -264,7 +264,7 @@ def panel_frame(spark: SparkSession, data_dir: str, method: str = "coverage",
     return _to_nuts(dense).select("NUTS_ID", "time", *variables)
 
 
-def _write_panel(spark: SparkSession, panel: DataFrame, name: str, manifest: bool) -> DataFrame:
+def _write_panel(spark: SparkSession, data_dir: str, panel: DataFrame, name: str, manifest: bool) -> DataFrame:
     path = new_version(job_path(spark, data_dir, "lake", "gold", name))
     sinks.write_parquet(panel, path)
     stored = spark.read.parquet(path)
@@ -278,12 +278,12 @@ def _write_panel(spark: SparkSession, panel: DataFrame, name: str, manifest: boo
 
 def regional_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coverage-weighted panel of all regions, written as Parquet with a manifest row."""
-    return _write_panel(spark, panel_frame(spark, data_dir, "coverage"), "regional_panel", True)
+    return _write_panel(spark, data_dir, panel_frame(spark, data_dir, "coverage"), "regional_panel", True)
 
 
 def regional_panel_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Point-in-region panel of all regions, written as Parquet."""
-    return _write_panel(spark, panel_frame(spark, data_dir, "points"), "regional_panel_points", False)
+    return _write_panel(spark, data_dir, panel_frame(spark, data_dir, "points"), "regional_panel_points", False)
 
 
 # ---------------------------------------------------------------------------
