@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridlake.llm.common import stored, table
@@ -23,7 +23,9 @@ from gridlake.llm.components import connected_components
 
 SHINGLE = 5
 #: Values kept per document, and how many of them start an inverted-list key.
-SKETCH, KEYS = 64, 20
+SKETCH, KEYS = 64, 40
+#: One key in so many may be left out of a document's lists, the longest lists first.
+SPARE = 4
 #: Inverted lists up to this length compare all their members; longer ones go through a hub.
 SHORT_LIST = 64
 #: Members of a long list that meet in one task, on average.
@@ -61,8 +63,9 @@ def _list_keys(values: np.ndarray) -> np.ndarray:
 
     Two neighbouring values instead of one keep text that many unrelated
     documents share from filling long lists.  Sets of at most ``KEYS`` values
-    wrap around, so there every pair above the threshold shares a key for sure;
-    for larger ones at similarity 0.85 the chance to share none is about 1e-7.
+    wrap around, so there every pair above the threshold shares most keys for
+    sure; of larger ones at similarity 0.85, about two pairs in 1e8 share no
+    more than ``KEYS / SPARE`` keys.
     """
     v = values[:KEYS + 1]
     if len(values) <= KEYS + 1:
@@ -112,8 +115,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     one entry.  Short inverted lists give all their pairs.  The members of a
     long list are compared with its best-connected member, the hub; what the
     hub doesn't link is then compared with the rest of the list, except for
-    documents with so many shingles found nowhere else in the list that no
-    member can reach the threshold.  Nothing is capped.
+    documents whose own shingles rule out every other member.  Nothing is
+    capped.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     rows = stored(docs.mapInArrow(_sketches, "doc_id long, n_shingles long, node long, sketch array<long>, "
@@ -122,10 +125,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                       .agg(F.min(F.struct("doc_id", "n_shingles", "sketch", "keys")).alias("one"))
                       .select("node", "one.*").withColumnRenamed("n_shingles", "n"), "sets")
 
-    # Inverted lists with more than one member, and their lengths.
-    postings = sets.select("node", "n", F.explode("keys").alias("key"))
-    lengths = postings.groupBy("key").agg(F.count("*").alias("length")).filter("length > 1")
-    lists = stored(postings.join(lengths, "key"), "lists")
+    lists = _rare_lists(sets)
 
     close = f"100 * least(n, m) >= {min_percent} * greatest(n, m)"
     short = lists.filter(F.col("length") <= SHORT_LIST).select("key", "node", "n")
@@ -160,6 +160,27 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
 
+def _rare_lists(sets: DataFrame) -> DataFrame:
+    """Inverted lists with more than one member: ``key, node, n, length``.
+
+    Similar documents share more keys than one in ``SPARE``.  So each document
+    can stay out of that many of its longest lists and still meets every
+    partner in one of the others: were their rarest common key left out on
+    either side, all their common keys would be among those left out there.
+    This empties the lists of passages that many unlike documents quote.
+    """
+    postings = sets.select("node", "n", F.floor(F.size("keys") / SPARE).alias("spare"), F.explode("keys").alias("key"))
+
+    def counted(members: DataFrame) -> DataFrame:
+        lengths = members.groupBy("key").agg(F.count("*").alias("length")).filter("length > 1")
+        return members.join(lengths, "key")
+
+    longest = Window.partitionBy("node").orderBy(F.desc("length"), "key")
+    kept = stored(counted(postings).withColumn("place", F.row_number().over(longest)).filter("place > spare")
+                  .select("key", "node", "n"), "postings")
+    return stored(counted(kept), "lists")
+
+
 def _similar(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
     """Pairs whose union sketch doesn't rule the threshold out.
 
@@ -185,29 +206,31 @@ def _confirmed(pairs: DataFrame, full: DataFrame, min_percent: int) -> DataFrame
 def _left_over(crowds: DataFrame, links: DataFrame, full: DataFrame, min_percent: int) -> DataFrame:
     """Links inside long lists that don't go through the hub.
 
-    A shingle that one member alone holds can't be shared: with ``free`` shared
-    shingles at most, a pair can't reach the threshold unless
-    ``100 * free >= min_percent * (n + m - free)``.  That leaves few members.
-    They meet in blocks, and only links leave a task.
+    Put the shingles that the hub lacks first, each part in order of its hash.
+    Then two similar sets share one of their first shingles, as many as a set
+    can lose and still reach the threshold, plus one.  A member stays if another
+    holds one of those too, or if they reach those of the hub.  That leaves few
+    members.  They meet in blocks, and only links leave a task.
     """
     held = crowds.join(full, "node")
-    # What the hub holds too isn't held by one alone.
     of_hub = full.select(F.col("node").alias("hub"), F.col("shingles").alias("common"))
-    own = F.explode(F.array_except("shingles", "common")).alias("shingle")
-    lone = (held.join(of_hub, "hub").select("hub", "node", own).groupBy("hub", "shingle")
-                .agg(F.count("*").alias("holders"), F.min("node").alias("node"))
-                .filter("holders = 1").groupBy("hub", "node").agg(F.count("*").alias("lone")))
+    first = F.floor((100 - min_percent) * F.size("shingles") / 100).cast("int") + 1
+    heads = held.join(of_hub, "hub").select(
+        "hub", "node", F.slice(F.array_except("shingles", "common"), F.lit(1), first).alias("head"))
+    lone = (heads.select("hub", "node", F.explode("head").alias("shingle")).groupBy("hub", "shingle")
+                 .agg(F.count("*").alias("holders"), F.min("node").alias("node"))
+                 .filter("holders = 1").groupBy("hub", "node").agg(F.count("*").alias("lone")))
     to_hub = links.select(F.col("a").alias("hub"), F.col("b").alias("node")).unionByName(
         links.select(F.col("b").alias("hub"), F.col("a").alias("node"))).withColumn("linked", F.lit(True))
     members = (held.join(lone, ["hub", "node"], "left").join(to_hub.distinct(), ["hub", "node"], "left")
-                   .select("hub", "node", "shingles", (F.size("shingles") - F.coalesce("lone", F.lit(0))).alias("free"),
-                           (F.coalesce("linked", F.lit(False)) | (F.col("hub") == F.col("node"))).alias("linked"))
-                   .filter(100 * F.col("free") >= min_percent * F.size("shingles")))
+                   .filter(F.coalesce("lone", F.lit(0)) < first)
+                   .select("hub", "node", "shingles",
+                           (F.coalesce("linked", F.lit(False)) | (F.col("hub") == F.col("node"))).alias("linked")))
     members = stored(members, "crowd-members")
     blocks = members.groupBy("hub").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     members = members.join(blocks, "hub").withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")))
     every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    columns = ["hub", "block", "from", "node", "shingles", "free", "linked", "visits"]
+    columns = ["hub", "block", "from", "node", "shingles", "linked", "visits"]
     visitors = members.filter("not linked").withColumn("from", F.col("own")).withColumn("block", every)
     stay = members.withColumn("block", F.col("own")).withColumn("from", every)
     met = (visitors.withColumn("visits", F.lit(True)).select(*columns)
@@ -220,10 +243,11 @@ def _left_over(crowds: DataFrame, links: DataFrame, full: DataFrame, min_percent
         if len(x) and len(y):
             sets = y.column("shingles").combine_chunks()
             flat, starts = sets.flatten().to_numpy(), sets.offsets.to_numpy()[:-1] - sets.offsets[0].as_py()
-            n, free, node, linked = np.diff(sets.offsets.to_numpy()), *(y.column(c).to_numpy() for c in ("free", "node", "linked"))
-            for own, s, f in zip(x.column("node").to_pylist(), x.column("shingles"), x.column("free").to_pylist()):
-                s, most = s.values.to_numpy(), np.minimum(free, f)
-                if not ((100 * most >= min_percent * (n + len(s) - most)) & (linked | (own < node))).any():
+            n, node, linked = np.diff(sets.offsets.to_numpy()), *(y.column(c).to_numpy() for c in ("node", "linked"))
+            for own, s in zip(x.column("node").to_pylist(), x.column("shingles")):
+                s = s.values.to_numpy()
+                near = 100 * np.minimum(n, len(s)) >= min_percent * np.maximum(n, len(s))
+                if not (near & (linked | (own < node))).any():
                     continue
                 shared = np.add.reduceat(s[np.minimum(np.searchsorted(s, flat), len(s) - 1)] == flat, starts, dtype=np.int64)
                 alike = (100 * shared >= min_percent * (n + len(s) - shared)) & (node != own)
