@@ -10,9 +10,11 @@ keeps one value per cell (failing only on values that differ).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridlake.functions.grid import GridSpec
+
 SLAB_KEY = ["variable", "time", "lat0", "dlat", "lon0", "dlon", "nx"]
 
 
@@ -56,3 +58,28 @@ def pivot_variables(cells: DataFrame, variables: list[str]) -> DataFrame:
         aggs.append(F.when(conflict, F.raise_error(F.lit(f"conflicting values of {name} for one cell")))
                      .otherwise(hi).cast("double").alias(name))
     return cells.groupBy("time", "latitude", "longitude").agg(*aggs)
+
+
+def cells_to_slabs(cells: DataFrame, grid: GridSpec, first: int, last: int, variables: list[str]) -> DataFrame:
+    """One slab per variable, time and latitude, from column ``first`` to ``last`` of the lattice.
+
+    Missing values and absent cells are NaN.  A task gathers no more than the
+    cells of one latitude.  Each cell brings the gap before it, so an array is
+    built in one walk over the row.
+    """
+    nan = F.lit(float("nan"))
+    cell = F.struct((grid.ix("longitude") - F.lit(first)).alias("i"), *variables)
+    rows = (cells.groupBy("time", "latitude").agg(F.array_sort(F.collect_list(cell)).alias("row"))
+                 .withColumn("gap", F.lit(last - first) - F.element_at("row", -1)["i"]))
+
+    def values(v: str) -> Column:
+        def with_gap(x: Column, k: Column) -> Column:
+            before = F.when(k == 0, F.lit(-1)).otherwise(F.col("row")[k - 1]["i"])
+            return F.concat(F.array_repeat(nan, x["i"] - before - 1), F.array(F.coalesce(x[v], nan)))
+        return F.concat(F.flatten(F.transform("row", with_gap)), F.array_repeat(nan, F.col("gap")))
+
+    slabs = F.explode(F.array(*[F.struct(F.lit(v).alias("variable"), values(v).alias("values")) for v in variables]))
+    return rows.select("time", "latitude", slabs.alias("slab")).select(
+        "slab.variable", "time", F.col("latitude").alias("lat0"), F.lit(-grid.step).alias("dlat"),
+        F.round(F.lit(grid.lon_origin + first * grid.step), 4).alias("lon0"), F.lit(grid.step).alias("dlon"),
+        F.lit(last - first + 1).alias("nx"), "slab.values")

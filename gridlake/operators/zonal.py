@@ -29,22 +29,28 @@ def _valid(v: str) -> Column:
 
 
 def weighted_reducers(var: str, how: str, w: str = "weight") -> Column:
-    """Coverage-weighted ``mean`` (Σwv / Σw, NULL if empty) or ``sum`` (Σwv, 0 if empty)."""
+    """Coverage-weighted ``mean`` (Σwv / Σw, NULL if empty) or ``sum`` (Σwv, 0 if empty), or plain ``min`` or ``max``."""
     wv = F.sum(F.when(_valid(var), F.col(w) * F.col(var)))
     if how == "mean":
         return F.try_divide(wv, F.sum(F.when(_valid(var), F.col(w)))).alias(var)
     if how == "sum":
         return F.coalesce(wv, F.lit(0.0)).alias(var)
-    raise ValueError(f"unknown zonal statistic {how!r}; use 'mean' or 'sum'")
+    return _extreme(var, how)
+
+
+def _extreme(var: str, how: str) -> Column:
+    if how not in ("min", "max"):
+        raise ValueError(f"unknown zonal statistic {how!r}; use 'mean', 'sum', 'min' or 'max'")
+    return (F.min if how == "min" else F.max)(F.when(_valid(var), F.col(var))).alias(var)
 
 
 def point_reducers(var: str, how: str) -> Column:
-    """Plain ``mean`` (NULL if empty) or ``sum`` (0 if empty) of member cells."""
+    """Plain ``mean``, ``min`` or ``max`` (NULL if empty) or ``sum`` (0 if empty) of member cells."""
     if how == "mean":
         return F.avg(F.col(var)).alias(var)
     if how == "sum":
         return F.coalesce(F.sum(F.col(var)), F.lit(0.0)).alias(var)
-    raise ValueError(f"unknown zonal statistic {how!r}; use 'mean' or 'sum'")
+    return _extreme(var, how)
 
 
 def weighted_join(cells: DataFrame, weights: DataFrame, n_weights: int | None = None) -> DataFrame:
@@ -54,13 +60,13 @@ def weighted_join(cells: DataFrame, weights: DataFrame, n_weights: int | None =
 
 def zonal_weighted(cells: DataFrame, weights: DataFrame, stats: dict[str, str], time: str = "time",
                    n_weights: int | None = None) -> DataFrame:
-    """Per region and time: weighted mean or sum of each variable in ``stats``."""
+    """Per region and time: statistic of each variable in ``stats``."""
     j = weighted_join(cells, weights, n_weights)
     return j.groupBy("region_id", time).agg(*[weighted_reducers(v, h) for v, h in stats.items()])
 
 
 def zonal_points(cells: DataFrame, members: DataFrame, stats: dict[str, str], time: str = "time",
                  n_members: int | None = None) -> DataFrame:
-    """Per region and time: plain mean or sum over cells whose centre is in the region."""
+    """Per region and time: plain statistic over cells whose centre is in the region."""
     j = cells.join(sized_broadcast(members, n_members), ["iy", "ix"])
     return j.groupBy("region_id", time).agg(*[point_reducers(v, h) for v, h in stats.items()])

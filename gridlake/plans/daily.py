@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridlake.functions import units as U
@@ -54,6 +54,29 @@ def daily_precip_from_accumulated(spark: SparkSession, data_dir: str, start: str
     return spark.read.parquet(path)
 
 
+def hourly_amounts(hourly: DataFrame) -> DataFrame:
+    """``time, latitude, longitude, tp``: what fell in the hour before each reading.
+
+    Readings accumulate from 00:00, so the one at 01:00 stands for itself and
+    any other loses the reading an hour before; without that, the amount is
+    null.  Repeated readings count once.  All rows of a cell and day, which the
+    00:00 reading closes, share one shuffle.
+    """
+    day = F.to_date(F.col("valid_time") - F.expr("INTERVAL 1 HOUR"))
+    readings = (hourly.select("valid_time", "latitude", "longitude", U.nan_to_null("tp").alias("tp"), day.alias("day"))
+                      .repartition("latitude", "longitude", "day")
+                      .dropDuplicates(["latitude", "longitude", "day", "valid_time"]))
+    before = Window.partitionBy("latitude", "longitude", "day").orderBy("valid_time")
+    follows = F.lag("valid_time").over(before) == F.col("valid_time") - F.expr("INTERVAL 1 HOUR")
+    amount = F.when(F.hour("valid_time") == 1, F.col("tp")).when(follows, F.col("tp") - F.lag("tp").over(before))
+    return readings.select(F.col("valid_time").alias("time"), "latitude", "longitude", amount.alias("tp"))
+
+
+def hourly_precip_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precipitation of each single hour per cell, in metres."""
+    return hourly_amounts(read_table(spark, data_dir, "land_hourly_tp"))
+
+
 def regional_daily_precip(spark: SparkSession, data_dir: str, start: str = "2024-12-29",
                           end: str = "2025-01-02") -> DataFrame:
     """Coverage-weighted daily precipitation per region (mm) and the covered cell count."""
@@ -79,3 +102,13 @@ SELECT DISTINCT valid_time - INTERVAL 1 DAY AS time, latitude, longitude,
 FROM land_hourly_tp
 WHERE hour(valid_time) = 0 AND minute(valid_time) = 0 AND second(valid_time) = 0
   AND valid_time >= TIMESTAMP '2024-12-30' AND valid_time <= TIMESTAMP '2025-01-03'"""
+
+
+# DuckDB statement of the hourly amounts: each reading less the same cell's reading an hour before.
+HOURLY_AMOUNTS_SQL = """
+WITH r AS (SELECT DISTINCT valid_time, latitude, longitude, CASE WHEN isnan(tp) THEN NULL ELSE tp END AS tp
+           FROM land_hourly_tp)
+SELECT a.valid_time AS time, a.latitude, a.longitude,
+       CASE WHEN hour(a.valid_time) = 1 THEN a.tp ELSE a.tp - b.tp END AS tp
+FROM r a LEFT JOIN r b ON b.latitude = a.latitude AND b.longitude = a.longitude
+                      AND b.valid_time = a.valid_time - INTERVAL 1 HOUR"""

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridlake.functions import units as U
-from gridlake.plans.climate import CLEAN_CLIMATE_CTE, CLIMATE_VARS, clean_climate_grid
+from gridlake.operators import harmonise as H
+from gridlake.plans.climate import CELL_KEY, CLEAN_CLIMATE_CTE, CLIMATE_RECIPE, CLIMATE_VARS, apply_climate_recipe, \
+    clean_climate_grid
 from gridlake.sources.tables import read_table
 
 
@@ -112,3 +114,48 @@ UNION ALL SELECT 'tp', count(*), count(*) FILTER (WHERE tp IS NULL),
        count(*) FILTER (WHERE tp IS NULL AND t2m IS NOT NULL AND d2m IS NOT NULL AND sp IS NOT NULL) FROM grid
 UNION ALL SELECT 'sp', count(*), count(*) FILTER (WHERE sp IS NULL),
        count(*) FILTER (WHERE sp IS NULL AND t2m IS NOT NULL AND d2m IS NOT NULL AND tp IS NOT NULL) FROM grid"""
+
+
+def preliminary_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far preliminary monthly values lie from the final ones that replaced them.
+
+    Per month and variable, over cells with a row of either kind (the latest
+    file of each counts): number of pairs, bias, mean absolute and root mean
+    square error, and cells where only one of the two has a value.  Only months
+    that have both kinds are read in full.
+    """
+    raw = read_table(spark, data_dir, "land_monthly")
+    early, final = (F.col("expver") == v for v in (H.PRELIMINARY_EXPVER, H.FINAL_EXPVER))
+    both = raw.groupBy("valid_time").agg(F.bool_or(early).alias("e"), F.bool_or(final).alias("f")).filter("e and f")
+    rows = H.nan_as_null(raw.join(F.broadcast(both.select("valid_time")), "valid_time", "left_semi"), CLIMATE_VARS)
+    # Cells keep their stored longitude, as they are only counted.
+    rows = apply_climate_recipe(rows, {k: v for k, v in CLIMATE_RECIPE.items() if k != "adjust_longitude"})
+
+    def latest(kind: Column) -> Column:
+        return F.max_by(F.struct(*CLIMATE_VARS), F.when(kind, F.struct("ingested_at", "source_file")))
+
+    pairs = (rows.groupBy("time", *CELL_KEY[1:]).agg(latest(early).alias("e"), latest(final).alias("f"))
+                 .filter("e is not null and f is not null")
+                 .select("time", F.explode(F.array(*[F.struct(F.lit(v).alias("variable"), F.col("e")[v].alias("e"),
+                                                              F.col("f")[v].alias("f")) for v in CLIMATE_VARS])).alias("x"))
+                 .select("time", "x.*").withColumn("d", F.col("e") - F.col("f")))
+    return pairs.groupBy("time", "variable").agg(
+        F.count("d").alias("n"), F.avg("d").alias("bias"), F.avg(F.abs("d")).alias("mae"),
+        F.sqrt(F.avg(F.col("d") * F.col("d"))).alias("rmse"),
+        F.count_if(F.col("e").isNull() != F.col("f").isNull()).alias("n_one_missing"))
+
+
+# DuckDB statement of the accuracy of preliminary data, one ranked row per cell, month and kind.
+PRELIMINARY_ACCURACY_SQL = """
+WITH r AS (
+  SELECT valid_time AS time, latitude, longitude, expver, unnest(['t2m', 'd2m', 'tp', 'sp']) AS variable,
+         unnest([t2m - 273.15, d2m, tp * 1000.0 * day(last_day(valid_time)), sp]) AS v
+  FROM land_monthly WHERE expver IN ('0001', '0005')
+  QUALIFY row_number() OVER (PARTITION BY valid_time, latitude, longitude, expver
+                             ORDER BY ingested_at DESC, source_file DESC) = 1),
+c AS (SELECT time, latitude, longitude, expver, variable, CASE WHEN isnan(v) THEN NULL ELSE v END AS v FROM r)
+SELECT e.time, e.variable, count(e.v - f.v) AS n, avg(e.v - f.v) AS bias, avg(abs(e.v - f.v)) AS mae,
+       sqrt(avg((e.v - f.v) ** 2)) AS rmse, count(*) FILTER ((e.v IS NULL) <> (f.v IS NULL)) AS n_one_missing
+FROM c e JOIN c f ON e.time = f.time AND e.latitude = f.latitude AND e.longitude = f.longitude
+                 AND e.variable = f.variable AND e.expver = '0005' AND f.expver = '0001'
+GROUP BY ALL"""

@@ -9,17 +9,20 @@ from pyspark.sql import functions as F
 
 from gridlake.functions import units as U
 from gridlake.functions.grid import HALF_DEGREE_GRID, LAND_GRID, GridSpec
+from gridlake.operators import harmonise as H
 from gridlake.operators import regrid as RG
 from gridlake.operators import zonal as Z
-from gridlake.plans.climate import apply_climate_recipe, clean_climate_grid, clean_population_grid, \
-    resolved_deliveries, CLIMATE_RECIPE, manifest_path
+from gridlake.plans.climate import CLIMATE_RECIPE, CLIMATE_VARS, clean_climate_grid, clean_population_grid, \
+    manifest_path
 from gridlake.plans.model import model_grid
 from gridlake.session import new_version, job_path
 from gridlake.sources import sinks
 from gridlake.sources.tables import read_table
 
 METHODS_DOWN = {"bilinear", "conservative", "conservative_normed", "conservative2", "nearest", "nearest_d2s",
-                "bicubic", "patch"}
+                "bicubic", "patch", "mean", "sum", "min", "max"}
+#: Reductions of the source cells whose centres lie in a target cell.
+BLOCK_METHODS = {"mean": F.avg, "sum": F.sum, "min": F.min, "max": F.max}
 METHODS_UP = {"linear", "nearest", "cubic"}
 
 
@@ -99,6 +102,13 @@ def regrid_grid(spark: SparkSession, cells: DataFrame, grid: GridSpec, times: Da
     elif method == "nearest":
         mapping, n = _small(RG.nearest_source_map(targets, src_cells, grid))
         vals = cells.join(Z.sized_broadcast(mapping, n), ["iy", "ix"]).select("time", "ty", "tx", *variables)
+    elif method in BLOCK_METHODS:
+        def place(c: str, axis: RG.Axis) -> F.Column:
+            return F.floor((F.col(c) - axis.first) / axis.step + 0.5 + RG.EPS).cast("int")
+        inside = F.col("ty").between(0, lat_axis.n - 1) & F.col("tx").between(0, lon_axis.n - 1)
+        vals = (cells.withColumns({"ty": place("latitude", lat_axis), "tx": place("longitude", lon_axis)})
+                     .filter(inside).groupBy("time", "ty", "tx")
+                     .agg(*[BLOCK_METHODS[method](v).alias(v) for v in variables]))
     elif method == "patch":
         lat_src, lon_src = source_axes(src_cells, grid)
         vals = RG.patch_recovery(spark, cells, lat_axis, lon_axis, lat_src, lon_src, variables)
@@ -251,14 +261,14 @@ def _index_ranges(spark: SparkSession, data_dir: str) -> tuple[tuple[int, int],
 
 
 def coarsen_frame(spark: SparkSession, grid: DataFrame, data_dir: str, reducers: dict[str, str], k: int = 5,
-                  offset: float = 0.0, decimals: int = 4) -> DataFrame:
-    """Coarsen a 0.1-degree grid by k x k blocks; block centre = mean cell coordinate + ``offset``."""
+                  offset: tuple[float, float] = (0.0, 0.0), decimals: int = 4) -> DataFrame:
+    """Coarsen a 0.1-degree grid by k x k blocks; block centre = mean latitude and longitude + ``offset``."""
     iy_r, ix_r = _index_ranges(spark, data_dir)
     blocks = RG.coarsen_blocks(_block_index(grid), k, reducers, iy_r, ix_r)
     lat = F.lit(90.0) - (F.col("by") * k + (k - 1) / 2.0) / 10.0
     lon = (F.col("bx") * k + (k - 1) / 2.0) / 10.0 - F.lit(180.0)
-    return blocks.select("time", F.round(lat + offset, decimals).alias("latitude"),
-                         F.round(lon + offset, decimals).alias("longitude"), *reducers)
+    return blocks.select("time", F.round(lat + offset[0], decimals).alias("latitude"),
+                         F.round(lon + offset[1], decimals).alias("longitude"), *reducers)
 
 
 def coarsen(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -268,9 +278,9 @@ def coarsen(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def coarsen_to_population_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """5 x 5 block means snapped onto the population grid (-0.05) with the 2017 population attached."""
+    """5 x 5 block means snapped onto the population grid's centres with the 2017 population attached."""
     blocks = coarsen_frame(spark, clean_climate_grid(spark, data_dir), data_dir,
-                           {"t2m": "mean", "tp": "mean"}, offset=-0.05, decimals=2)
+                           {"t2m": "mean", "tp": "mean"}, offset=(-0.05, 0.05), decimals=2)
     pop = (clean_population_grid(spark, data_dir)
            .filter(F.col("time") == F.lit("2017-01-01 00:00:00").cast("timestamp_ntz"))
            .select(F.round(F.col("latitude") * 100).cast("long").alias("py"),
@@ -281,27 +291,48 @@ def coarsen_to_population_grid(spark: SparkSession, data_dir: str) -> DataFrame:
                  .select("time", "latitude", "longitude", "t2m", "tp", "total_population"))
 
 
-def harmonise_with_resample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Harmonise, coarsen 0.1 -> 0.5 degrees by block means, keep 2023; write with a manifest row.
+#: Centres of the 5 x 5 blocks, which are counted from 90N and 180W.
+BLOCK_GRID = GridSpec(step=0.5, lat_origin=0.3, lon_origin=0.2)
+
 
-    The recipe order is rename, wrap, units, monthly total, resample, time
-    range.  The time range touches only the time key, so Catalyst moves it
-    below the block aggregate and into the Parquet scan.
+def coarse_climate_grid(spark: SparkSession, data_dir: str, start: str = "2023-01-01",
+                        end: str = "2023-12-31") -> DataFrame:
+    """The clean climate grid as 0.5-degree block means within a time range.
+
+    The time range comes last but touches only the time key, so Catalyst moves
+    it below the block aggregate and into the Parquet scan.
     """
-    from gridlake.operators import harmonise as H
-    df = apply_climate_recipe(resolved_deliveries(spark, data_dir, check_nonempty=True), CLIMATE_RECIPE)
-    df = df.select("time", "latitude", "longitude", "t2m", "d2m", "tp", "sp")
-    df = coarsen_frame(spark, df, data_dir, {v: "mean" for v in ("t2m", "d2m", "tp", "sp")})
-    df = H.time_range(df, "2023-01-01", "2023-12-31", "time")
-    out = new_version(job_path(spark, data_dir, "lake", "silver", "climate_0.5"))
-    stored = sinks.write_grid_by_year(df, out)
-    recipe = {**CLIMATE_RECIPE, "resample_grid": {"method": "block mean", "resolution": 0.5},
-              "truncate_date": {"from": "2023-01-01", "to": "2023-12-31"}}
+    grid = clean_climate_grid(spark, data_dir, check_nonempty=True)
+    return H.time_range(coarsen_frame(spark, grid, data_dir, dict.fromkeys(CLIMATE_VARS, "mean")), start, end)
+
+
+def _write_resampled(spark: SparkSession, data_dir: str, grid: DataFrame, name: str, steps: dict) -> DataFrame:
+    """Write a resampled climate grid by year and add its recipe to the run manifest."""
+    stored = sinks.write_grid_by_year(grid, new_version(job_path(spark, data_dir, "lake", "silver", name)))
+    recipe = {**CLIMATE_RECIPE, **steps}
     sinks.append_manifest(spark, sinks.manifest_row(stored, "land_monthly", list(recipe), recipe),
                           manifest_path(spark))
     return stored
 
 
+def harmonise_with_resample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Harmonise, coarsen 0.1 -> 0.5 degrees by block means, keep 2023; write with a manifest row."""
+    return _write_resampled(spark, data_dir, coarse_climate_grid(spark, data_dir), "climate_0.5", {
+        "resample_grid": {"method": "block mean", "resolution": 0.5},
+        "truncate_date": {"from": "2023-01-01", "to": "2023-12-31"}})
+
+
+def harmonise_to_target_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Harmonise, resample to a 0.25-degree grid over 44..54N and 5W..5E, keep 2024; write with a manifest row."""
+    methods, resolution = {"tp": "conservative_normed"}, 0.25
+    grid = resample_grid(clean_climate_grid(spark, data_dir, check_nonempty=True), LAND_GRID, resolution, methods,
+                         target=target_within(Extent(44.0, 54.0, -5.0, 5.0), resolution),
+                         source=climate_cells(spark, data_dir), times=climate_times(spark, data_dir))
+    return _write_resampled(spark, data_dir, H.time_range(grid, "2024-01-01", "2024-12-31"), "climate_0.25", {
+        "resample_grid": {"method": methods, "resolution": resolution, "latitude": [44, 54], "longitude": [-5, 5]},
+        "truncate_date": {"from": "2024-01-01", "to": "2024-12-31"}})
+
+
 # ---------------------------------------------------------------------------
 # Dispatch
 
@@ -322,32 +353,58 @@ def check_resample_request(old: float, new: float, methods: dict[str, str], vari
     return {v: methods.get(v, default) for v in variables}
 
 
-def resample(spark: SparkSession, data_dir: str, new_resolution: float, methods: dict[str, str],
-             variables: tuple[str, ...] = ("t2m", "tp")) -> DataFrame:
-    """Resample the climate grid; variables sharing a method share one regridding pass."""
-    plan = check_resample_request(LAND_GRID.step, new_resolution, methods, list(variables))
-    cells = LAND_GRID.with_index(clean_climate_grid(spark, data_dir).select("time", "latitude", "longitude",
-                                                                            *variables))
-    src = climate_cells(spark, data_dir).cache()
-    times = climate_times(spark, data_dir)
-    ext = extent_of(src)
-    if new_resolution > LAND_GRID.step:
-        lat_axis, lon_axis = down_axes(ext, new_resolution)
-    else:
-        lat_axis = RG.refine_axis(ext.lat_min, ext.lat_max, new_resolution)
-        lon_axis = RG.refine_axis(ext.lon_min, ext.lon_max, new_resolution)
+def target_within(ext: Extent, resolution: float) -> tuple[RG.Axis, RG.Axis]:
+    """Target axes by bounds: latitudes down from the greatest, longitudes up from the least."""
+    return down_axes(ext, resolution)
+
+
+def target_of_size(lat_min: float, lon_min: float, n_lat: int, n_lon: int,
+                   resolution: float) -> tuple[RG.Axis, RG.Axis]:
+    """Target axes by least coordinates and numbers of points."""
+    return RG.Axis(lat_min + (n_lat - 1) * resolution, -resolution, n_lat), RG.Axis(lon_min, resolution, n_lon)
+
+
+def resample_grid(df: DataFrame, grid: GridSpec, resolution: float, methods: dict[str, str],
+                  target: tuple[RG.Axis, RG.Axis] | None = None, source: DataFrame | None = None,
+                  times: DataFrame | None = None) -> DataFrame:
+    """Resample any harmonised grid (``time, latitude, longitude`` and variables) on lattice ``grid``.
+
+    ``methods`` maps variables to methods; the others are interpolated
+    linearly, and variables sharing a method share one pass.  ``target`` axes
+    default to the extent of the source.  ``source`` (distinct cells with their
+    index) and ``times`` save a scan where the caller knows them.
+    """
+    variables = [c for c in df.columns if c not in ("time", "latitude", "longitude")]
+    plan = check_resample_request(grid.step, resolution, methods, variables)
+    spark, cells = df.sparkSession, grid.with_index(df)
+    src = (cells.select("latitude", "longitude", "iy", "ix").distinct() if source is None else source).cache()
+    times = df.select("time").distinct() if times is None else times
+    if target is None:
+        ext = extent_of(src)
+        target = (down_axes(ext, resolution) if resolution > grid.step else
+                  (RG.refine_axis(ext.lat_min, ext.lat_max, resolution),
+                   RG.refine_axis(ext.lon_min, ext.lon_max, resolution)))
+    alias = {"linear": "bilinear", "cubic": "bicubic"}
+    if resolution < grid.step:
+        alias["nearest"] = "nearest_axis"
     by_method: dict[str, list[str]] = {}
     for v, m in plan.items():
-        alias = {"linear": "bilinear", "cubic": "bicubic", "nearest": "nearest"}
-        if new_resolution < LAND_GRID.step:
-            alias["nearest"] = "nearest_axis"
         by_method.setdefault(alias.get(m, m), []).append(v)
     out = None
     for m, vs in by_method.items():
-        part = regrid_grid(spark, cells, LAND_GRID, times, lat_axis, lon_axis, vs, m, src)
+        part = regrid_grid(spark, cells, grid, times, *target, vs, m, src)
         out = part if out is None else out.join(part, ["time", "latitude", "longitude"])
     return out.select("time", "latitude", "longitude", *variables)
 
 
+def resample(spark: SparkSession, data_dir: str, new_resolution: float, methods: dict[str, str],
+             variables: tuple[str, ...] = ("t2m", "tp")) -> DataFrame:
+    """Resample the climate grid over its own extent."""
+    check_resample_request(LAND_GRID.step, new_resolution, methods, list(variables))
+    grid = clean_climate_grid(spark, data_dir).select("time", "latitude", "longitude", *variables)
+    return resample_grid(grid, LAND_GRID, new_resolution, methods, source=climate_cells(spark, data_dir),
+                         times=climate_times(spark, data_dir))
+
+
 def resample_dispatch(spark: SparkSession, data_dir: str) -> DataFrame:
     return resample(spark, data_dir, 0.5, {"t2m": "bilinear", "tp": "conservative"})

@@ -10,19 +10,22 @@ cells are never shuffled for the join.
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlake.functions import units as U
 from gridlake.functions.grid import HALF_DEGREE_GRID, LAND_GRID, GridSpec
+from gridlake.operators import harmonise as H
 from gridlake.operators import panel as P
 from gridlake.operators import quantiles as Q
 from gridlake.operators import regions as R
 from gridlake.operators import zonal as Z
-from gridlake.plans.climate import clean_climate_grid, clean_population_grid
+from gridlake.plans.climate import clean_climate_grid, clean_population_grid, manifest_path
 from gridlake.plans.model import model_grid
-from gridlake.plans.regrid import climate_cells, climate_times
+from gridlake.plans.regrid import BLOCK_GRID, climate_cells, climate_times, coarse_climate_grid, \
+    coarsen_to_population_grid
 from gridlake.session import fingerprint, new_version, reusable, job_path
 from gridlake.sources import sinks
 from gridlake.sources.tables import read_table, table_path
@@ -213,64 +216,95 @@ def _climate_idx(spark, data_dir, keep: tuple[DataFrame, int] | None = None):
                     LAND_GRID)
 
 
-def _population_idx(spark, data_dir):
-    return _indexed(clean_population_grid(spark, data_dir), HALF_DEGREE_GRID)
+@dataclass(frozen=True)
+class PanelGrid:
+    """One grid of a panel: its cells, their lattice and a statistic per variable.
 
+    ``cells`` holds ``time, latitude, longitude`` and the variables.  Without
+    ``statistics`` every variable takes the mean; with them, unlisted variables
+    are left out.  ``times`` and ``extent`` are worked out unless given.
+    """
+
+    cells: DataFrame
+    grid: GridSpec
+    statistics: dict[str, str] | None = None
+    times: DataFrame | None = None
+    extent: R.Extent | None = None
+
+
+def merged_panel(job: RegionJob, grids: list[PanelGrid], method: str = "coverage",
+                 floor_times: bool = False) -> DataFrame:
+    """Every region at every time of any grid, with one column per variable.
 
-def _model_idx(spark, data_dir):
-    return _indexed(model_grid(spark, data_dir), HALF_DEGREE_GRID)
+    ``coverage`` weighs cells by the share of them that a region covers;
+    ``points`` takes the cells whose centre lies in the region.  Where grids
+    share a variable, the later one's value wins unless it is null.
+    ``floor_times`` moves times to midnight first, pooling a day's values.
+    """
+    if not grids:
+        raise ValueError("a panel needs at least one grid")
+    if method not in ("coverage", "points"):
+        raise ValueError(f"unknown zonal method {method!r}; use 'coverage' or 'points'")
+    parts = []
+    for g in grids:
+        stats = g.statistics or {v: "mean" for v in g.cells.columns if v not in ("time", "latitude", "longitude")}
+        cells = g.cells.select("time", "latitude", "longitude", *stats)
+        times = P.distinct_times(cells) if g.times is None else g.times
+        if floor_times:
+            cells, times = H.normalize_time(cells), H.normalize_time(times).distinct()
+        parts.append((_indexed(cells, g.grid), g.grid, stats, times, g.extent or index_extent(cells, g.grid)))
+    panel = P.dense_keys(job.ids(), P.union_times(*[times for *_, times, _ in parts]))
+    variables: list[str] = []
+    for i, (cells, grid, stats, times, extent) in enumerate(parts):
+        zero_when = None
+        if method == "coverage":
+            w, n = job.weights(grid, extent)
+            found = Z.zonal_weighted(cells, w, stats, n_weights=n)
+        else:
+            m, n = job.members(grid, extent)
+            found = Z.zonal_points(cells, m, stats, n_members=n)
+            if "sum" in stats.values():
+                has_member = (m.join(R.grid_cells(cells, grid).select("iy", "ix"), ["iy", "ix"])
+                               .select("region_id").distinct().withColumn(f"_member{i}", F.lit(True)))
+                panel = panel.join(has_member, "region_id", "left")
+                zero_when = F.col(f"_member{i}").isNotNull()
+        found = P.assert_unique(found, ["region_id", "time"], "zonal result")
+        earlier = {v: f"_earlier_{v}" for v in stats if v in variables}
+        panel = P.attach_grid(panel.withColumnsRenamed(earlier), found, times, stats, f"_has{i}", zero_when=zero_when)
+        if earlier:
+            panel = panel.withColumns({v: F.coalesce(v, old) for v, old in earlier.items()})
+        panel = panel.drop(f"_member{i}", *earlier.values())
+        variables += [v for v in stats if v not in variables]
+    return _to_nuts(panel).select("NUTS_ID", "time", *variables)
 
 
 def panel_frame(spark: SparkSession, data_dir: str, method: str = "coverage",
                 job: RegionJob | None = None, climate_only: bool = False) -> DataFrame:
     """Every region at every time of the three grids: t2m, tp, total_population, R0.
 
-    ``coverage``: coverage-weighted means and sums; ``points``: plain statistics
-    of the cells whose centre lies in the region.  ``climate_only`` keeps the
-    climate grid alone (its times, t2m and tp), for questions about temperature.
+    ``climate_only`` keeps the climate grid alone (its times, t2m and tp), for
+    questions about temperature.
     """
     job = job or RegionJob(spark, data_dir)
-    grids = [(_climate_idx(spark, data_dir), LAND_GRID, CLIMATE_STATS)]
-    if not climate_only:
-        grids += [(_population_idx(spark, data_dir), HALF_DEGREE_GRID, POPULATION_STATS),
-                  (_model_idx(spark, data_dir), HALF_DEGREE_GRID, MODEL_STATS)]
+    ext = climate_extent(spark, data_dir)
+    keep = job.used_cells("members" if method == "points" else "weights", LAND_GRID, ext)
     # The climate grid keeps every raw month, so its time list needs no delivery resolution.
-    times = [climate_times(spark, data_dir)] + [P.distinct_times(g) for g, _, _ in grids[1:]]
-    dense = P.dense_keys(job.ids(), P.union_times(*times))
-    extents = [climate_extent(spark, data_dir)] + [index_extent(g, spec) for g, spec, _ in grids[1:]]
-    for i, ((cells, spec, stats), t, ext) in enumerate(zip(grids, times, extents)):
-        if method == "coverage":
-            w, n = job.weights(spec, ext)
-            if i == 0:
-                cells = _climate_idx(spark, data_dir, job.used_cells("weights", spec, ext))
-            agg = Z.zonal_weighted(cells, w, stats, n_weights=n)
-            zero_when = None
-        elif method == "points":
-            m, n = job.members(spec, ext)
-            if i == 0:
-                cells = _climate_idx(spark, data_dir, job.used_cells("members", spec, ext))
-            agg = Z.zonal_points(cells, m, stats, n_members=n)
-            has_member = (m.join(R.grid_cells(cells, spec).select("iy", "ix"), ["iy", "ix"])
-                           .select("region_id").distinct().withColumn(f"_member{i}", F.lit(True)))
-            dense = dense.join(has_member, "region_id", "left")
-            zero_when = F.col(f"_member{i}").isNotNull()
-        else:
-            raise ValueError(f"unknown zonal method {method!r}; use 'coverage' or 'points'")
-        agg = P.assert_unique(agg, ["region_id", "time"], "zonal result")
-        dense = P.attach_grid(dense, agg, t, stats, f"_has{i}", zero_when=zero_when)
-        if method == "points":
-            dense = dense.drop(f"_member{i}")
-    variables = [v for _, _, stats in grids for v in stats]
-    return _to_nuts(dense).select("NUTS_ID", "time", *variables)
+    grids = [PanelGrid(clean_climate_grid(spark, data_dir, keep_cells=keep), LAND_GRID, CLIMATE_STATS,
+                       climate_times(spark, data_dir), ext)]
+    if not climate_only:
+        grids += [PanelGrid(clean_population_grid(spark, data_dir), HALF_DEGREE_GRID, POPULATION_STATS),
+                  PanelGrid(model_grid(spark, data_dir), HALF_DEGREE_GRID, MODEL_STATS)]
+    return merged_panel(job, grids, method)
 
 
-def _write_panel(spark: SparkSession, data_dir: str, panel: DataFrame, name: str, manifest: bool) -> DataFrame:
+def _write_panel(spark: SparkSession, data_dir: str, panel: DataFrame, name: str,
+                 statistics: dict | None = None) -> DataFrame:
+    """Write a panel; with its ``statistics``, add a row to the run manifest."""
     path = new_version(job_path(spark, data_dir, "lake", "gold", name))
     sinks.write_parquet(panel, path)
     stored = spark.read.parquet(path)
-    if manifest:
-        from gridlake.plans.climate import manifest_path
-        settings = {"method": name, "statistics": {**CLIMATE_STATS, **POPULATION_STATS, **MODEL_STATS}}
+    if statistics:
+        settings = {"method": name, "statistics": statistics}
         sinks.append_manifest(spark, sinks.manifest_row(stored, name, ["aggregate", "merge", "densify"],
                                                         settings), manifest_path(spark))
     return stored
@@ -278,12 +312,34 @@ def _write_panel(spark: SparkSession, data_dir: str, panel: DataFrame, name: str
 
 def regional_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coverage-weighted panel of all regions, written as Parquet with a manifest row."""
-    return _write_panel(spark, data_dir, panel_frame(spark, data_dir, "coverage"), "regional_panel", True)
+    return _write_panel(spark, data_dir, panel_frame(spark, data_dir, "coverage"), "regional_panel",
+                        {**CLIMATE_STATS, **POPULATION_STATS, **MODEL_STATS})
 
 
 def regional_panel_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Point-in-region panel of all regions, written as Parquet."""
-    return _write_panel(spark, data_dir, panel_frame(spark, data_dir, "points"), "regional_panel_points", False)
+    return _write_panel(spark, data_dir, panel_frame(spark, data_dir, "points"), "regional_panel_points")
+
+
+def panel_from_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily-floored panel of four grids with a statistic per variable, written with a manifest row.
+
+    The clean climate grid comes first, then its 0.5-degree block means of
+    2023 (whose temperatures win where both have one), the model output, and
+    the greatest hourly accumulation of each day.
+    """
+    hourly = read_table(spark, data_dir, "land_hourly_tp").select(
+        F.col("valid_time").alias("time"), "latitude", "longitude", U.nan_to_null("tp").alias("tp_day"))
+    grids = [
+        PanelGrid(clean_climate_grid(spark, data_dir), LAND_GRID, {"t2m": "mean", "d2m": "min", "tp": "max"},
+                  climate_times(spark, data_dir), climate_extent(spark, data_dir)),
+        PanelGrid(coarse_climate_grid(spark, data_dir), BLOCK_GRID, {"t2m": "mean"}),
+        PanelGrid(model_grid(spark, data_dir), HALF_DEGREE_GRID),
+        # A day's last reading is stamped 00:00 of the next day.
+        PanelGrid(H.shift_time(H.adjust_longitude(hourly), -1, "h"), LAND_GRID, {"tp_day": "max"}),
+    ]
+    panel = merged_panel(RegionJob(spark, data_dir), grids, floor_times=True)
+    return _write_panel(spark, data_dir, panel, "panel_from_datasets", [g.statistics for g in grids])
 
 
 # ---------------------------------------------------------------------------
@@ -424,60 +480,6 @@ def zonal_population_weighted_mean(spark: SparkSession, data_dir: str) -> DataFr
     return _to_nuts(dense.join(agg, ["region_id", "time"], "left")).select("NUTS_ID", "time", "t2m")
 
 
-def zonal_coverage_majority(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Coverage-weighted majority, minority and variety of monthly t2m for every region.
-
-    Per region and time, over cells with coverage c > 0 and non-null t2m:
-    ``t2m_majority`` is the value with the greatest summed coverage and
-    ``t2m_minority`` the one with the least (ties to the smaller value);
-    ``t2m_variety`` counts the distinct values.  Equal values are pooled first,
-    then ``max_by`` / ``min_by`` keep one candidate per partition and key before
-    the shuffle, so a large region is never gathered in one task.  Every region
-    at every time of the grid gets a row; with no such cell, variety is 0 and
-    the rest NULL.
-    """
-    job = RegionJob(spark, data_dir)
-    ext = climate_extent(spark, data_dir)
-    w, n = job.weights(LAND_GRID, ext)
-    cells = _climate_idx(spark, data_dir, job.used_cells("weights", LAND_GRID, ext))
-    j = cells.filter(F.col("t2m").isNotNull()).join(Z.sized_broadcast(w, n), ["iy", "ix"])
-    key = ["region_id", "time"]
-    pooled = j.groupBy(*key, "t2m").agg(F.sum("weight").alias("c"))
-    agg = pooled.groupBy(*key).agg(
-        F.max_by("t2m", F.struct(F.col("c"), -F.col("t2m"))).alias("t2m_majority"),
-        F.min_by("t2m", F.struct(F.col("c"), F.col("t2m"))).alias("t2m_minority"),
-        F.count("t2m").alias("t2m_variety"))
-    dense = P.dense_keys(job.ids(), climate_times(spark, data_dir))
-    out = dense.join(agg, key, "left").withColumn("t2m_variety", F.coalesce("t2m_variety", F.lit(0)))
-    return _to_nuts(out).select("NUTS_ID", "time", "t2m_majority", "t2m_minority", "t2m_variety")
-
-
-def population_weight(spark: SparkSession, data_dir: str, year: int = 2017) -> DataFrame:
-    """Population of each 0.5-degree box ``[south, north) x [west, east)`` by box index ``py, px``."""
-    pop = read_table(spark, data_dir, "population_annual")
-    pop = pop.filter(F.col("time") == F.lit(f"{year}-01-01 00:00:00").cast("timestamp_ntz"))
-    return pop.select(F.floor(F.col("lat") * 2).cast("int").alias("py"),
-                      F.floor(F.col("lon") * 2).cast("int").alias("px"),
-                      F.nanvl("total_population", F.lit(None).cast("double")).alias("pop"))
-
-
-def zonal_population_weighted_mean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean t2m weighted by coverage x the population of the 0.5-degree box holding each cell."""
-    job = RegionJob(spark, data_dir)
-    ext = climate_extent(spark, data_dir)
-    w, n = job.weights(LAND_GRID, ext)
-    cells = _climate_idx(spark, data_dir, job.used_cells("weights", LAND_GRID, ext))
-    boxed = cells.withColumns({"py": F.floor(F.col("latitude") * 2).cast("int"),
-                               "px": F.floor(F.col("longitude") * 2).cast("int")})
-    j = (boxed.join(population_weight(spark, data_dir), ["py", "px"], "left")
-              .join(Z.sized_broadcast(w, n), ["iy", "ix"])
-              .filter(F.col("pop").isNotNull())
-              .withColumn("weight", F.col("weight") * F.col("pop")))
-    agg = j.groupBy("region_id", "time").agg(Z.weighted_reducers("t2m", "mean"))
-    dense = P.dense_keys(job.ids(), climate_times(spark, data_dir))
-    return _to_nuts(dense.join(agg, ["region_id", "time"], "left")).select("NUTS_ID", "time", "t2m")
-
-
 # ---------------------------------------------------------------------------
 # Gaps and comparisons built on the panels
 
@@ -524,9 +526,9 @@ def compare_methods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def region_set_ops(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Regions without t2m at some time, by the method or methods whose panel misses it."""
+    """Regions without t2m at some time of the climate grid, by the method or methods whose panel misses it."""
     job = RegionJob(spark, data_dir)
-    flags = [panel_frame(spark, data_dir, m, job).groupBy("NUTS_ID").agg(F.bool_or(F.col("t2m").isNull()).alias(m))
+    flags = [panel_frame(spark, data_dir, m, job, climate_only=True).groupBy("NUTS_ID").agg(F.bool_or(F.col("t2m").isNull()).alias(m))
              for m in ("coverage", "points")]
     member = (F.when(F.col("coverage") & F.col("points"), "both").when(F.col("coverage"), "only_coverage")
                .when(F.col("points"), "only_points"))
@@ -556,7 +558,6 @@ def heat_exposure(spark: SparkSession, data_dir: str, threshold: float = 25.0) -
     Built on the coarsened grid snapped to the population grid, with the
     coverage weights of 0.5-degree cells.
     """
-    from gridlake.plans.regrid import coarsen_to_population_grid
     job = RegionJob(spark, data_dir)
     cells = _indexed(coarsen_to_population_grid(spark, data_dir), HALF_DEGREE_GRID)
     w, n = job.weights(HALF_DEGREE_GRID, index_extent(cells, HALF_DEGREE_GRID))

@@ -499,7 +499,7 @@ def test_population_grid_and_heat_exposure(spark, sf01):
             continue
         members = [cells.get((t, by * 5 + i, bx * 5 + j)) for i in range(5) for j in range(5)]
         lat = round(sum(90 - (by * 5 + i) / 10 for i in range(5)) / 5 - 0.05, 2)
-        lon = round(sum((bx * 5 + j) / 10 - 180 for j in range(5)) / 5 - 0.05, 2)
+        lon = round(sum((bx * 5 + j) / 10 - 180 for j in range(5)) / 5 + 0.05, 2)
 
         def mean(var):
             xs = [getattr(m, var) if m is not None else None for m in members]
@@ -513,6 +513,8 @@ def test_population_grid_and_heat_exposure(spark, sf01):
         for a, b in zip(got[k], w):
             assert (a is None and b is None) or a == pytest.approx(b, rel=1e-9, abs=1e-9), k
 
+    assert any(w[2] for w in want.values())
+
     weights = {}
     for r in zonal.RegionJob(spark, sf01).weights(HALF_DEGREE_GRID)[0].collect():
         weights.setdefault((r.iy, r.ix), []).append((r.region_id, r.weight))

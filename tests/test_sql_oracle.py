@@ -26,6 +26,8 @@ CASES = [
     (hierarchy.region_subtree, hierarchy.REGION_SUBTREE_SQL),
     (hierarchy.region_bounds, hierarchy.REGION_BOUNDS_SQL),
     (daily.daily_precip_from_accumulated, daily.DAILY_PRECIP_SQL),
+    (daily.hourly_precip_amounts, daily.HOURLY_AMOUNTS_SQL),
+    (quality.preliminary_accuracy, quality.PRELIMINARY_ACCURACY_SQL),
 ]
 
 

@@ -249,8 +249,8 @@ def test_gap_queries_follow_the_panels(spark, sf01, inputs):
            for r in zonal.regions_with_gaps(spark, sf01).collect()}
     assert got == want
 
-    a = set(panel[panel.t2m.isna()].NUTS_ID)
-    b = set(points[points.t2m.isna()].NUTS_ID)
+    a = set(panel[panel.t2m.isna() & panel.time.isin(grid["time"])].NUTS_ID)
+    b = set(points[points.t2m.isna() & points.time.isin(grid["time"])].NUTS_ID)
     want = {i: "both" if i in a and i in b else "only_coverage" if i in a else "only_points" for i in a | b}
     assert {r.NUTS_ID: r.membership for r in zonal.region_set_ops(spark, sf01).collect()} == want
 
