@@ -30,6 +30,8 @@ SPARE = 4
 SHORT_LIST = 64
 #: Members of a long list that meet in one task, on average.
 BLOCK = 500
+#: Tasks that the members of a long list are dealt to when they meet the hub's set.
+DEALT = 64
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -213,9 +215,12 @@ def _left_over(crowds: DataFrame, links: DataFrame, full: DataFrame, min_percent
     members.  They meet in blocks, and only links leave a task.
     """
     held = crowds.join(full, "node")
-    of_hub = full.select(F.col("node").alias("hub"), F.col("shingles").alias("common"))
+    # Copies of the hub's set go to many tasks, or a long list would meet it in one.
+    deal = F.pmod(F.xxhash64("node"), F.lit(DEALT)).alias("part")
+    of_hub = (crowds.select("hub", deal).distinct()
+                    .join(full.select(F.col("node").alias("hub"), F.col("shingles").alias("common")), "hub"))
     first = F.floor((100 - min_percent) * F.size("shingles") / 100).cast("int") + 1
-    heads = held.join(of_hub, "hub").select(
+    heads = held.withColumn("part", deal).join(of_hub, ["hub", "part"]).select(
         "hub", "node", F.slice(F.array_except("shingles", "common"), F.lit(1), first).alias("head"))
     lone = (heads.select("hub", "node", F.explode("head").alias("shingle")).groupBy("hub", "shingle")
                  .agg(F.count("*").alias("holders"), F.min("node").alias("node"))
