@@ -62,6 +62,9 @@ SCHEMAS: dict[str, T.StructType] = {
     ]),
 }
 
+#: Late deliveries come in the layout of the monthly ones.
+SCHEMAS["land_reissues"] = SCHEMAS["land_monthly"]
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"

@@ -4,6 +4,7 @@
 * ``stream_daily_precip``: hourly accumulated readings -> daily totals, appended once per cell and day.
 * ``merge_into_silver``: one delivery merged into the silver climate grid (final beats preliminary).
 * ``streaming_regional_panel``: deliveries -> silver grid -> only the affected months of the panel.
+* ``apply_reissues``: late re-issues merged the same way, with a report of what they change.
 
 Tables and checkpoints have one place per input folder, so the next run goes on
 where the last one stopped.  Each micro-batch is idempotent (row-level
@@ -24,9 +25,10 @@ from gridlake.functions.grid import LAND_GRID
 from gridlake.operators import harmonise as H
 from gridlake.operators import panel as P
 from gridlake.operators import zonal as Z
-from gridlake.plans.climate import CELL_KEY, CLIMATE_RECIPE, CLIMATE_VARS, apply_climate_recipe
+from gridlake.plans.climate import CELL_KEY, CLIMATE_RECIPE, CLIMATE_VARS, apply_climate_recipe, clean_climate_grid
+from gridlake.plans.zonal import CLIMATE_STATS, RegionJob, climate_extent, index_extent
 from gridlake.session import complete_versions, folder_entries, new_version, job_path
-from gridlake.sources.tables import SCHEMAS
+from gridlake.sources.tables import SCHEMAS, read_table
 
 SILVER_COLUMNS = ["time", "latitude", "longitude", *CLIMATE_VARS, "expver", "source_file"]
 
@@ -199,24 +201,66 @@ def silver_grid_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 # Live regional panel
 
 
-def streaming_regional_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the t2m/tp regional panel current: each delivery reads and refreshes only the months it touches."""
-    from gridlake.plans.zonal import RegionJob, climate_extent
+def refresh_panel(spark: SparkSession, data_dir: str, silver: str, panel: str, months: list[str]) -> None:
+    """Write the t2m/tp panel anew for some months of the silver grid."""
+    if not months:
+        return
     job = RegionJob(spark, data_dir)
     weights, n = job.weights(LAND_GRID, climate_extent(spark, data_dir))
-    ids = job.ids()
+    cells = LAND_GRID.with_index(read_months(spark, silver, months))
+    agg = Z.zonal_weighted(cells, weights, CLIMATE_STATS, n_weights=n)
+    times = cells.select("time").distinct()
+    dense = P.attach_grid(P.dense_keys(job.ids(), times), agg, times, CLIMATE_STATS, "_has")
+    write_months(dense.select(F.col("region_id").alias("NUTS_ID"), "time", "t2m", "tp",
+                              F.date_format("time", "yyyy-MM").alias("month")), panel)
+
+
+def streaming_regional_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the t2m/tp regional panel current: each delivery reads and refreshes only the months it touches."""
     silver = job_path(spark, data_dir, "lake", "silver", "climate_live")
     panel = job_path(spark, data_dir, "lake", "gold", "panel_live")
-
-    def refresh(months: list[str]) -> None:
-        if not months:
-            return
-        cells = LAND_GRID.with_index(read_months(spark, silver, months))
-        agg = Z.zonal_weighted(cells, weights, {"t2m": "mean", "tp": "sum"}, n_weights=n)
-        times = cells.select("time").distinct()
-        dense = P.attach_grid(P.dense_keys(ids, times), agg, times, {"t2m": "mean", "tp": "sum"}, "_has")
-        write_months(dense.select(F.col("region_id").alias("NUTS_ID"), "time", "t2m", "tp",
-                                  F.date_format("time", "yyyy-MM").alias("month")), panel)
-
-    upsert_stream(spark, data_dir, silver, job_path(spark, data_dir, "checkpoints", "panel"), on_months=refresh)
+    upsert_stream(spark, data_dir, silver, job_path(spark, data_dir, "checkpoints", "panel"),
+                  on_months=lambda months: refresh_panel(spark, data_dir, silver, panel, months))
     return read_months(spark, panel).select("NUTS_ID", "time", "t2m", "tp")
+
+
+# ---------------------------------------------------------------------------
+# Late re-issues
+
+
+def apply_reissues(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge late re-issues into the stored grid and panel; report the regions and months that change.
+
+    Only months that the re-issues touch are read and written, and applying
+    the same files again changes nothing.  The report counts the covered cells
+    that are new or differ, and gives each region's values before and after.
+    """
+    silver = job_path(spark, data_dir, "lake", "silver", "climate_reissued")
+    panel = job_path(spark, data_dir, "lake", "gold", "panel_reissued")
+    monthly, late = (harmonised_rows(read_table(spark, data_dir, t)) for t in ("land_monthly", "land_reissues"))
+    if not month_paths(spark, silver):
+        refresh_panel(spark, data_dir, silver, panel, merge_into_silver(spark, monthly, silver))
+    months = merge_into_silver(spark, late, silver)
+    refresh_panel(spark, data_dir, silver, panel, months)
+
+    touched = F.date_format("valid_time", "yyyy-MM").isin(months)
+    if months:
+        touched &= F.col("valid_time") >= U.ts(min(months) + "-01 00:00:00")
+    old = LAND_GRID.with_index(clean_climate_grid(spark, data_dir, where=touched))
+    new = LAND_GRID.with_index(read_months(spark, silver, months or None))
+    cell, values = ["time", "iy", "ix"], {v: F.col(v) for v in CLIMATE_VARS}
+    both = (new.select(*cell, *[c.alias(v + "_new") for v, c in values.items()])
+               .join(old.select(*cell, *[c.alias(v + "_old") for v, c in values.items()], F.lit(True).alias("had")),
+                     cell, "left"))
+    same = F.col("had").isNotNull()
+    for v in CLIMATE_VARS:
+        same &= F.col(v + "_new").eqNullSafe(F.col(v + "_old"))
+    weights, n = RegionJob(spark, data_dir).weights(LAND_GRID, index_extent(new, LAND_GRID))
+    found = (Z.weighted_join(both.withColumn("same", same), weights, n).groupBy("region_id", "time")
+              .agg(F.count_if(~F.col("same")).alias("changed_cells"),
+                   *[Z.weighted_reducers(v + end, how) for v, how in CLIMATE_STATS.items() for end in ("_old", "_new")])
+              .filter("changed_cells > 0"))
+    known = old.select("time").distinct().withColumn("known", F.lit(True))
+    return found.join(F.broadcast(known), "time", "left").select(
+        F.col("region_id").alias("NUTS_ID"), "time", "changed_cells", "t2m_old", "t2m_new",
+        F.when(F.col("known"), F.col("tp_old")).alias("tp_old"), "tp_new")

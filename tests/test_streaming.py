@@ -101,3 +101,40 @@ def test_stored_tables_survive_failures(spark):
 def test_outputs_have_one_current_copy(spark, sf01):
     first, second = climate.harmonise_population(spark, sf01), climate.harmonise_population(spark, sf01)
     assert first.count() == second.count() == current_table(spark, sf01, "lake", "silver", "population").count()
+
+
+def test_reissues_report_what_changes(spark, sf01):
+    """Old and new regional values equal a pandas resolution of the raw rows; a second run reports the same."""
+    import pandas as pd
+
+    from gridlake.functions.grid import LAND_GRID
+    from gridlake.plans.zonal import RegionJob
+    got = [tuple(r) for r in lake.apply_reissues(spark, sf01).select(
+        "NUTS_ID", "time", "changed_cells", "t2m_old", "t2m_new", "tp_old", "tp_new").collect()]
+    assert_rows_close([tuple(r) for r in lake.apply_reissues(spark, sf01).collect()], got)
+
+    monthly, late = (pd.read_parquet(f"{sf01}/{t}.parquet") for t in ("land_monthly", "land_reissues"))
+    monthly = monthly[monthly.valid_time.isin(late.valid_time)]
+    names = ["t2m", "d2m", "tp", "sp"]
+
+    def resolved(rows):
+        rows = rows.assign(final=rows.expver == "0001", iy=(rows.latitude * 10).round().astype(int),
+                           ix=(((rows.longitude + 180) % 360 - 180) * 10).round().astype(int))
+        rows = rows.sort_values(["final", "ingested_at", "source_file"]).drop_duplicates(["valid_time", "iy", "ix"], keep="last")
+        rows = rows.assign(t2m=rows.t2m - 273.15, tp=rows.tp * 1000 * rows.valid_time.dt.days_in_month)
+        return rows.set_index(["valid_time", "iy", "ix"])[names]
+
+    old, new = resolved(monthly), resolved(pd.concat([monthly, late]))
+    before = old.reindex(new.index)
+    same = ((before == new) | (before.isna() & new.isna())).all(axis=1) & new.index.isin(old.index)
+    cells = new.join(before, rsuffix="_old").assign(changed=~same).reset_index()
+    weights = RegionJob(spark, sf01).weights(LAND_GRID)[0].toPandas()
+    want = []
+    for key, g in cells.merge(weights, on=["iy", "ix"]).groupby(["region_id", "valid_time"]):
+        if g.changed.any():
+            mean = [(g.weight * g[v]).sum() / g.weight[g[v].notna()].sum() if g[v].notna().any() else None
+                    for v in ("t2m_old", "t2m")]
+            total = (g.weight * g.tp_old).sum() if key[1] in set(monthly.valid_time) else None
+            want.append((key[0], key[1].to_pydatetime(), int(g.changed.sum()), *mean, total, float((g.weight * g.tp).sum())))
+    assert want
+    assert_rows_close(got, want)
