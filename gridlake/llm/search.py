@@ -1,9 +1,11 @@
-"""Exact top-k search by BM25 with block-max WAND.
+"""Exact top-k search by BM25.
 
 Documents are searched in shards.  Each shard indexes the words that the
-queries ask for and skips whatever can't reach its k best; with statistics of
-the whole collection the scores of all shards compare, and their best merge
-into the best of all.
+queries ask for.  For a few words, block-max WAND skips whatever can't reach
+the k best; the bounds of a whole text's words rule out next to nothing, so
+there every document gets its full sum.  With statistics of the whole
+collection the scores of all shards compare, and their best merge into the
+best of all.
 """
 
 from __future__ import annotations
@@ -23,10 +25,14 @@ from pyspark.sql.window import Window
 from gridlake.llm.common import stored, table
 
 K1, B = 1.2, 0.75
-#: Words that more than one document of so many holds are stop words.
-STOP = 10
-#: Documents of a shard, postings of a block, and queries that run together at most.
-SHARD, BLOCK, QUERIES = 20_000, 64, 10_000
+#: Documents of a shard, postings of a block, and words of the queries that run together, on average at most.
+SHARD, BLOCK, ASKED = 20_000, 64, 3_000_000
+#: Words up to which a query skips by bounds.
+FEW = 8
+#: Most frequent words, whose scores a shard keeps for every document, and queries that are summed at once.
+TABLE, TOGETHER = 256, 64
+#: Scores of single words are multiples of 1 / UNIT, so that sums are exact in any order and equal texts tie.
+UNIT = float(1 << 30)
 WORD = re.compile(r"\w+")
 
 
@@ -59,25 +65,18 @@ def term_statistics(docs: DataFrame) -> DataFrame:
     return partial.groupBy("term").agg(F.sum("docs").alias("docs"), F.sum("words").alias("words"))
 
 
-def telling_terms(queries: DataFrame, statistics: DataFrame, total: int, most: int) -> DataFrame:
-    """The ``most`` terms of each query text with the highest tf-idf, as ``(query_id, term, idf)``.
-
-    Repeats count by their logarithm.  Stop words, those in more than one
-    document of ``STOP``, tell nothing about a text and are left out.
-    """
+def query_terms(queries: DataFrame, statistics: DataFrame, total: int) -> DataFrame:
+    """Every distinct word of each query text that some document holds, as ``(query_id, term, idf)``."""
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for query, text in zip(*batch.columns):
-                t = _terms(text.as_py())
-                yield pa.record_batch([pa.array([query.as_py()] * len(t), pa.int64()), pa.array(_hash(t), pa.int64()),
-                                       pa.array(list(t.values()), pa.int64())], names=["query_id", "term", "tf"])
+                h = np.unique(_hash(_terms(text.as_py())))
+                yield pa.record_batch([pa.array([query.as_py()] * len(h), pa.int64()), pa.array(h, pa.int64())],
+                                      names=["query_id", "term"])
 
-    terms = queries.select("query_id", "text").mapInArrow(split, "query_id long, term long, tf long")
+    terms = queries.select("query_id", "text").mapInArrow(split, "query_id long, term long")
     idf = F.log(1 + (total - F.col("docs") + 0.5) / (F.col("docs") + 0.5))
-    weight = (1 + F.log("tf")) * F.col("idf")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc(weight), "term"))
-    return (terms.join(statistics.filter(F.col("docs") * STOP <= max(total, STOP)), "term").withColumn("idf", idf).withColumn("rank", rank)
-                 .filter(F.col("rank") <= most).select("query_id", "term", "idf"))
+    return terms.join(statistics, "term").select("query_id", "term", idf.alias("idf"))
 
 
 def block_max_wand(lists: list[tuple[np.ndarray, np.ndarray]], k: int) -> list[tuple[float, int]]:
@@ -148,16 +147,62 @@ def block_max_wand(lists: list[tuple[np.ndarray, np.ndarray]], k: int) -> list[t
     return [(s, -d) for s, d in sorted(best, reverse=True)]
 
 
-def search(docs: DataFrame, queries: DataFrame, id_col: str = "doc_id", text_col: str = "text", k: int = 10,
-           terms: int = 16) -> DataFrame:
+class Shard:
+    """Posting lists of some documents: those of term ``t`` are ``first[t]`` to ``last[t]``, in order of the documents."""
+
+    def __init__(self, postings: list[tuple[np.ndarray, np.ndarray]], terms: int):
+        self.size = len(postings)
+        term = np.concatenate([t for t, _ in postings])
+        order = np.argsort(term, kind="stable")
+        self.doc = np.repeat(np.arange(self.size, dtype=np.int32), [len(t) for t, _ in postings])[order]
+        self.score = np.concatenate([s for _, s in postings])[order]
+        self.last = np.cumsum(np.bincount(term, minlength=terms))
+        self.first = np.append(0, self.last[:-1])
+        frequent = np.argsort(self.first - self.last, kind="stable")[:TABLE]
+        self.row = np.full(terms, -1)
+        self.row[frequent] = np.arange(len(frequent))
+        self.table = np.zeros((len(frequent), self.size))
+        for row, t in enumerate(frequent.tolist()):
+            self.table[row, self.doc[self.first[t]:self.last[t]]] = self.score[self.first[t]:self.last[t]]
+
+    def best(self, queries: list[np.ndarray], k: int) -> Iterator[list[tuple[float, int]]]:
+        """The ``k`` best documents for the terms of each query, as ``block_max_wand`` gives them."""
+        for at in range(0, len(queries), TOGETHER):
+            some = queries[at:at + TOGETHER]
+            asks = np.zeros((len(some), len(self.table)))
+            for q, terms in enumerate(some):
+                rows = self.row[terms]
+                asks[q, rows[rows >= 0]] = 1
+            for terms, sums in zip(some, asks @ self.table):
+                if len(terms) <= FEW:
+                    spans = [slice(self.first[t], self.last[t]) for t in terms if self.last[t] > self.first[t]]
+                    yield block_max_wand([(self.doc[s], self.score[s]) for s in spans], k)
+                else:
+                    yield self._highest(sums + self._rare(terms[self.row[terms] < 0]), k)
+
+    def _rare(self, terms: np.ndarray) -> np.ndarray:
+        """Every document's sum over terms that aren't in the table."""
+        n = self.last[terms] - self.first[terms]
+        at = np.repeat(self.last[terms] - np.cumsum(n), n) + np.arange(n.sum())
+        return np.bincount(self.doc[at], self.score[at], self.size)
+
+    @staticmethod
+    def _highest(sums: np.ndarray, k: int) -> list[tuple[float, int]]:
+        least = np.partition(sums, -k)[-k] if len(sums) > k else 0.0
+        found = np.flatnonzero((sums >= least) & (sums > 0))
+        found = found[np.argsort(-sums[found], kind="stable")][:k]
+        return list(zip(sums[found].tolist(), found.tolist()))
+
+
+def search(docs: DataFrame, queries: DataFrame, id_col: str = "doc_id", text_col: str = "text", k: int = 10) -> DataFrame:
     """The ``k`` best documents of every query by BM25.
 
-    ``queries`` has ``query_id`` and ``text``.  The ``terms`` words of a text with
-    the highest tf-idf stand for it, stop words excepted; the search for them is
-    exact.  Returns ``query_id``, ``rank`` (from 1), ``doc_id`` and
-    ``score``.  Documents without any of the words aren't returned; null texts
-    count as empty and ids may not be null (such rows are skipped).  Equal
-    scores are ranked by doc_id.
+    ``queries`` has ``query_id`` and ``text``.  Every distinct word of a text
+    counts once, however frequent it is, and the search is exact.  Returns
+    ``query_id``, ``rank`` (from 1), ``doc_id`` and ``score``.  Documents
+    without any of the words aren't returned; null texts count as empty and
+    ids may not be null (such rows are skipped).  Equal scores are ranked by
+    doc_id.
 
     Queries run in blocks of bounded size, each of them against all documents.
     """
@@ -167,14 +212,16 @@ def search(docs: DataFrame, queries: DataFrame, id_col: str = "doc_id", text_col
     if not total or not total["words"]:
         return docs.sparkSession.createDataFrame([], "query_id long, rank int, doc_id long, score double")
     mean = total["words"] / total["docs"]
-    chosen = stored(telling_terms(queries.filter("query_id is not null").dropDuplicates(["query_id"]), statistics,
-                                  total["docs"], terms), "query-terms")
-    blocks = -(-chosen.select("query_id").distinct().count() // QUERIES)
-    # Few large shards leave less to merge than many small ones.
-    docs = docs.coalesce(max(docs.sparkSession.sparkContext.defaultParallelism, -(-total["docs"] // SHARD)))
+    asked = stored(query_terms(queries.filter("query_id is not null").dropDuplicates(["query_id"]), statistics,
+                               total["docs"]), "query-terms")
+    blocks = -(-asked.count() // ASKED)
+    # Each task hands on its best only, so few tasks leave less to merge than many.
+    docs = docs.coalesce(docs.sparkSession.sparkContext.defaultParallelism)
     found = None
     for block in range(blocks):
-        rows = chosen.filter(F.pmod(F.xxhash64("query_id"), F.lit(blocks)) == block).toArrow()
+        rows = asked.filter(F.pmod(F.xxhash64("query_id"), F.lit(blocks)) == block).toArrow()
+        if not len(rows):
+            continue
         part = stored(docs.mapInArrow(_shard_searcher(docs.sparkSession, rows, mean, k),
                                       "query_id long, doc_id long, score double"), "shard-hits")
         found = part if found is None else found.unionByName(part)
@@ -186,51 +233,44 @@ def search(docs: DataFrame, queries: DataFrame, id_col: str = "doc_id", text_col
 
 def _shard_searcher(spark: SparkSession, queries: pa.Table, mean: float, k: int):
     """A function that runs a block of queries against the documents of each partition."""
-    terms, which = np.unique(queries.column("term").to_numpy(), return_inverse=True)
+    terms, one, which = np.unique(queries.column("term").to_numpy(), return_index=True, return_inverse=True)
     order = np.argsort(queries.column("query_id").to_numpy(), kind="stable")
     ids, starts = np.unique(queries.column("query_id").to_numpy()[order], return_index=True)
-    asked = spark.sparkContext.broadcast((terms, which[order], queries.column("idf").to_numpy()[order], ids, starts))
-
-    def run(doc_ids: list, postings: list) -> pa.RecordBatch:
-        terms, which, idf, ids, starts = asked.value
-        # Documents in order of their ids, so that equal scores are ranked by id.
-        by_id = np.argsort(doc_ids, kind="stable")
-        place = np.empty(len(doc_ids), np.int64)
-        place[by_id] = np.arange(len(doc_ids))
-        term = np.concatenate([p[0] for p in postings])
-        doc = place[np.repeat(np.arange(len(postings)), [len(p[0]) for p in postings])]
-        score = np.concatenate([p[1] for p in postings])
-        order = np.lexsort((doc, term))
-        term, doc, score = term[order], doc[order], score[order]
-        first, last = np.searchsorted(term, np.arange(len(terms))), np.searchsorted(term, np.arange(len(terms)), "right")
-        out = []
-        present = np.add.reduceat(last[which] - first[which], starts) > 0
-        for q in np.flatnonzero(present).tolist():
-            end = starts[q + 1] if q + 1 < len(starts) else len(which)
-            lists = [(doc[first[t]:last[t]], score[first[t]:last[t]] * w)
-                     for t, w in zip(which[starts[q]:end].tolist(), idf[starts[q]:end].tolist()) if last[t] > first[t]]
-            out += [(int(ids[q]), doc_ids[by_id[d]], s) for s, d in block_max_wand(lists, k)]
-        return pa.record_batch([pa.array(c, t) for c, t in zip(zip(*out) if out else [[]] * 3,
-                                                               (pa.int64(), pa.int64(), pa.float64()))],
-                               names=["query_id", "doc_id", "score"])
+    asked = spark.sparkContext.broadcast((terms, queries.column("idf").to_numpy()[one], which[order].astype(np.int32), ids, starts))
 
     def search_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        terms = asked.value[0]
+        terms, idf, which, ids, starts = asked.value
+        queries = np.split(which, starts[1:])
+        best: list[list[tuple[float, int]]] = [[] for _ in queries]
         doc_ids, postings = [], []
+
+        def run() -> None:
+            # Documents in order of their ids, so that equal scores are ranked by id.
+            by_id = np.argsort(doc_ids, kind="stable").tolist()
+            shard = Shard([postings[i] for i in by_id], len(terms))
+            for q, found in enumerate(shard.best(queries, k)):
+                found = best[q] + [(s, doc_ids[by_id[d]]) for s, d in found]
+                best[q] = sorted(found, key=lambda x: (-x[0], x[1]))[:k]
+
         for batch in batches:
             for doc_id, text in zip(*batch.columns):
                 t = _terms(text.as_py())
                 h = _hash(t)
                 i = np.minimum(np.searchsorted(terms, h), len(terms) - 1)
                 asked_for = terms[i] == h
-                tf = np.fromiter(t.values(), float, len(t))[asked_for]
+                i, tf = i[asked_for], np.fromiter(t.values(), float, len(t))[asked_for]
+                score = idf[i] * tf * (K1 + 1) / (tf + K1 * (1 - B + B * t.total() / mean))
                 doc_ids.append(doc_id.as_py())
-                postings.append((i[asked_for], tf * (K1 + 1) / (tf + K1 * (1 - B + B * t.total() / mean))))
+                postings.append((i.astype(np.int32), np.rint(score * UNIT) / UNIT))
                 if len(doc_ids) == SHARD:
-                    yield run(doc_ids, postings)
+                    run()
                     doc_ids, postings = [], []
         if doc_ids:
-            yield run(doc_ids, postings)
+            run()
+        rows = [(q, d, s) for q, found in zip(ids.tolist(), best) for s, d in found]
+        yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 3,
+                                                              (pa.int64(), pa.int64(), pa.float64()))],
+                              names=["query_id", "doc_id", "score"])
 
     return search_shards
 
