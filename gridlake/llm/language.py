@@ -2,7 +2,9 @@
 
 Labelled text of each language is indexed by a suffix automaton.  A document
 is parsed into the longest phrases that occur in that text; the language that
-needs the fewest phrases explains the document best.
+needs the fewest phrases explains the document best.  Phrases found in little
+labelled text are shorter, but it takes less to tell which they are, so they
+count for less.
 """
 
 from __future__ import annotations
@@ -79,11 +81,13 @@ class CrossParser:
         alphabet = len(self.letters) + 3
         moves, self.starts, offset = [], [], 0
         of = self._table()
-        # All languages get the same amount of text; otherwise the longest would win.
-        coded = [np.concatenate([_symbols(t + " ", of) for t in texts[k]]) for k in self.languages]
-        size = min(INDEXED, min(map(len, coded)))
+        coded = [np.concatenate([_symbols(t + " ", of) for t in texts[k]])[:INDEXED] for k in self.languages]
+        # A phrase names a place in the indexed text or a letter; without this the longest text would win.
+        cost = np.log([len(s) + len(self.letters) for s in coded])
+        #: What a phrase of each language counts; 1 for the one with most text.
+        self.cost = cost / cost.max()
         for s in coded:
-            to = suffix_automaton(s[:size].tolist(), alphabet)
+            to = suffix_automaton(s.tolist(), alphabet)
             # Where a phrase can't go on, the next one starts with the same symbol; ~state marks that.
             begin = np.maximum(to[0], 0)
             to = np.where(to >= 0, to + offset, ~(begin + offset)).astype(np.int32)
@@ -171,6 +175,7 @@ def identify_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts, sizes = model.value.phrases([t.as_py() or "" for t in batch.column("text")])
+            counts = counts * model.value.cost
             best = counts.argmin(1)
             odds = np.exp(counts.min(1, keepdims=True) - counts)
             names = np.where(sizes > 0, np.array(model.value.languages, object)[best], "und")
