@@ -3,7 +3,8 @@
 Some strings are secrets by themselves: a value assigned to a telling name, an
 access id of a known form, a long hexadecimal string.  Others, such as a random
 looking string or a short access id, mean nothing alone.  They are reported
-only where the complementary parts of a credential lie in the same scope.
+only where the complementary parts of a credential lie in the same scope.  A
+URL of the form ``scheme://user:password@host`` has all parts itself.
 """
 
 from __future__ import annotations
@@ -33,6 +34,9 @@ IDENTIFIER = re.compile(r"""\b(?:user(?:name)?|login|account|client_?id|access_?
 RANDOM = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{20,}={0,2}(?![A-Za-z0-9+/_=-])")
 ENDPOINT = re.compile(r"\b[a-z][a-z0-9+.-]{1,15}://[^\s\"'<>]{4,}|\b(?:host|server|endpoint|url)[\"']?\x20*[:=]\x20*[\"']?([\w.:-]{4,})",
                       re.IGNORECASE | re.ASCII)
+SHORT_ACCESS = re.compile(r"(?<![A-Za-z0-9])AKIA[A-Z0-9]{4,15}(?![A-Za-z0-9])")
+#: Password of a URL; it ends at the last @ before the path.
+URL_PASSWORD = re.compile(r"""://[^\s/?#:@"'<>]*:([^\s/?#"'<>]+)@(?=[\w\[])""")
 #: Code points between the parts of one credential at most.
 SCOPE = 200
 
@@ -57,25 +61,32 @@ def strong_secrets(text: str) -> list[tuple[int, int, int]]:
 
 
 def linked_secrets(text: str, strong: list[tuple[int, int, int]]) -> list[tuple[int, int]]:
-    """Random looking strings that belong to an identifier and an endpoint in the same scope.
+    """Weak candidates whose other parts lie in the same scope, and passwords in URLs.
 
-    An access id takes the place of a named identifier.  Each part is looked up
-    in the sorted starts of its kind, so the work follows the number of parts.
+    A random looking string needs an identifier and an endpoint; an access id,
+    short ones included, takes the place of a named identifier.  A short access
+    id needs an endpoint and a named identifier or a secret.  Each part is
+    looked up in the sorted starts of its kind, so the work follows the number
+    of parts.
     """
-    weak = [m.span() for m in RANDOM.finditer(text) if _looks_random(m[0])]
-    taken = [(s, e) for s, _, e in strong]
-    weak = [w for w in weak if not any(s < w[1] and w[0] < e for s, e in taken)] if weak else []
-    if not weak:
-        return []
-    names = sorted([m.start() for m in IDENTIFIER.finditer(text)] + [s for s, kind, _ in strong if kind == 1])
-    places = [(m.start(), m.end()) for m in ENDPOINT.finditer(text)]
+    def free(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+        return [w for w in spans if not any(s < w[1] and w[0] < e for s, _, e in strong)]
 
     def near(starts: list[int], span: tuple[int, int]) -> bool:
         i = bisect.bisect_left(starts, span[0] - SCOPE)
         return i < len(starts) and starts[i] <= span[1] + SCOPE
 
-    outside = [w for w in weak if not any(s <= w[0] and w[1] <= e for s, e in places)]
-    return [w for w in outside if near(names, w) and near([s for s, _ in places], w)]
+    passwords = free([m.span(1) for m in URL_PASSWORD.finditer(text)])
+    random = free([m.span() for m in RANDOM.finditer(text) if _looks_random(m[0])])
+    short = free([m.span() for m in SHORT_ACCESS.finditer(text)])
+    if not random and not short:
+        return passwords
+    places = [m.span() for m in ENDPOINT.finditer(text)]
+    random, short = ([w for w in c if not any(s <= w[0] and w[1] <= e for s, e in places)] for c in (random, short))
+    hosts, named = [s for s, _ in places], [m.start() for m in IDENTIFIER.finditer(text)]
+    ids = sorted(named + [s for s, kind, _ in strong if kind == 1] + [s for s, _ in short])
+    others = sorted(named + [s for s, kind, _ in strong if kind != 1] + [s for s, _ in random + passwords])
+    return passwords + [w for c, parts in ((random, ids), (short, others)) for w in c if near(parts, w) and near(hosts, w)]
 
 
 def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
