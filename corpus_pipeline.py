@@ -36,8 +36,8 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    return _only(docs, near_duplicates(docs).filter("kept"))
+    """Keep the document with the smallest id of each group whose word shingles are alike by 80 % or more."""
+    return _only(docs, near_duplicates(docs, min_percent=80).filter("kept"))
 
 
 def mixed_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

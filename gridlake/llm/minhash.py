@@ -24,8 +24,8 @@ from gridlake.llm.components import connected_components
 SHINGLE = 5
 #: Values kept per document, and how many of them start an inverted-list key.
 SKETCH, KEYS = 64, 40
-#: One key in so many may be left out of a document's lists, the longest lists first.
-SPARE = 4
+#: One key in so many may be left out of a document's lists, the longest lists first; fewer for thresholds below 85 %.
+SPARE, SPARE_BELOW_85 = 4, 6
 #: Inverted lists up to this length compare all their members; longer ones go through a hub.
 SHORT_LIST = 64
 #: Members of a long list that meet in one task, on average.
@@ -67,7 +67,8 @@ def _list_keys(values: np.ndarray) -> np.ndarray:
     documents share from filling long lists.  Sets of at most ``KEYS`` values
     wrap around, so there every pair above the threshold shares most keys for
     sure; of larger ones at similarity 0.85, about two pairs in 1e8 share no
-    more than ``KEYS / SPARE`` keys.
+    more than ``KEYS / SPARE`` keys, and at 0.8 about four in 1e9 no more than
+    ``KEYS / SPARE_BELOW_85``.
     """
     v = values[:KEYS + 1]
     if len(values) <= KEYS + 1:
@@ -127,7 +128,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                       .agg(F.min(F.struct("doc_id", "n_shingles", "sketch", "keys")).alias("one"))
                       .select("node", "one.*").withColumnRenamed("n_shingles", "n"), "sets")
 
-    lists = _rare_lists(sets)
+    lists = _rare_lists(sets, SPARE if min_percent >= 85 else SPARE_BELOW_85)
 
     close = f"100 * least(n, m) >= {min_percent} * greatest(n, m)"
     short = lists.filter(F.col("length") <= SHORT_LIST).select("key", "node", "n")
@@ -162,16 +163,16 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
 
-def _rare_lists(sets: DataFrame) -> DataFrame:
+def _rare_lists(sets: DataFrame, spare: int) -> DataFrame:
     """Inverted lists with more than one member: ``key, node, n, length``.
 
-    Similar documents share more keys than one in ``SPARE``.  So each document
+    Similar documents share more keys than one in ``spare``.  So each document
     can stay out of that many of its longest lists and still meets every
     partner in one of the others: were their rarest common key left out on
     either side, all their common keys would be among those left out there.
     This empties the lists of passages that many unlike documents quote.
     """
-    postings = sets.select("node", "n", F.floor(F.size("keys") / SPARE).alias("spare"), F.explode("keys").alias("key"))
+    postings = sets.select("node", "n", F.floor(F.size("keys") / spare).alias("spare"), F.explode("keys").alias("key"))
 
     def counted(members: DataFrame) -> DataFrame:
         lengths = members.groupBy("key").agg(F.count("*").alias("length")).filter("length > 1")
