@@ -33,28 +33,26 @@ class SortedLists:
 
     def __init__(self, vectors: np.ndarray, ids: np.ndarray):
         self.vectors, self.ids = vectors, ids
-        self.order = vectors.argsort(0, kind="stable")
-        self.values = np.take_along_axis(vectors, self.order, 0)
+        self.order = np.ascontiguousarray(vectors.T.argsort(1, kind="stable"))
+        self.values = np.take_along_axis(vectors.T, self.order, 1)
 
     def best(self, anchor: np.ndarray, wanted: np.ndarray, windows: list[tuple[float, float]], k: int) -> list[np.ndarray]:
         """Per window of scores the ``k`` best of the wanted rows in it, ties to the smaller id."""
         n = len(self.vectors)
         up, down = np.flatnonzero(anchor > 0), np.flatnonzero(anchor < 0)
         scores, seen = np.zeros(n, anchor.dtype), np.zeros(n, bool)
-        depth, left = FIRST_STEP, True
+        read, left = 0, True
         while left:
-            depth = min(depth, n)
-            met = np.zeros(n, bool)
-            met[self.order[n - depth:, up]] = True
-            met[self.order[:depth, down]] = True
-            if depth == n:
-                met[:] = True
+            depth = min(max(FIRST_STEP, 2 * read), n)
+            met = seen.copy() if depth < n else np.ones(n, bool)
+            if depth < n:
+                met[self.order[up, n - depth:n - read]] = True
+                met[self.order[down, read:depth]] = True
             new = np.flatnonzero(met & ~seen)
             scores[new] = self.vectors[new] @ anchor
-            seen |= met
-            threshold = self.values[n - depth, up] @ anchor[up] + self.values[depth - 1, down] @ anchor[down]
+            seen, read = met, depth
+            threshold = self.values[up, n - depth] @ anchor[up] + self.values[down, depth - 1] @ anchor[down]
             left = not seen.all() and any(threshold >= self._least(scores, seen & wanted, w, k, threshold) for w in windows)
-            depth *= 2
         rows = np.flatnonzero(seen & wanted)
         out = []
         for low, high in windows:

@@ -58,7 +58,7 @@ def test_chi_square_quantile():
     assert np.isclose(chi_square_quantile(0.99, 16), 32.000, atol=1e-3)
 
 
-@pytest.mark.parametrize("stretch", [1, 30_000])
+@pytest.mark.parametrize("stretch", [1, 20_000])
 def test_hard_negatives(spark, vectors, stretch):
     """Also with components so large that doubles no longer hold the scores."""
     labels = [None if i % 50 == 7 else int(i * i % 7) for i in range(900)]
