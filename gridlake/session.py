@@ -6,6 +6,8 @@ import hashlib
 import tempfile
 import time
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,9 +37,40 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([shared_dir(spark), "gridlake", *parts])
 
 
+#: Folders that this process wrote, the only ones it may delete, and whether they hold intermediate tables.
+_made: dict[str, bool] = {}
+
+
 def fresh_path(spark: SparkSession, *parts: str) -> str:
-    """A new, unique path below the shared folder for one run's output."""
-    return work_path(spark, *parts[:-1], f"{parts[-1]}-{uuid.uuid4().hex[:12]}")
+    """A new, unique path below the shared folder for one run's intermediate table."""
+    path = work_path(spark, *parts[:-1], f"{parts[-1]}-{uuid.uuid4().hex[:12]}")
+    _made[path] = True
+    return path
+
+
+def remove_made(spark: SparkSession, path: str) -> bool:
+    """Delete a folder if this process wrote it, or the one around it; tell whether it did."""
+    if not any(path == made or path.startswith(made + "/") for made in _made):
+        return False
+    p, fs = _fs(spark, path)
+    fs.delete(p, True)
+    return True
+
+
+@contextmanager
+def intermediates_removed(spark: SparkSession) -> Iterator[None]:
+    """Delete the intermediate tables that the block made once it has ended.
+
+    The block must write its result, since frames that read those tables can't
+    be used after it.
+    """
+    before = set(_made)
+    try:
+        yield
+    finally:
+        for path in [p for p, intermediate in _made.items() if intermediate and p not in before]:
+            remove_made(spark, path)
+            del _made[path]
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
@@ -77,7 +110,7 @@ def fingerprint(spark: SparkSession, path: str) -> str:
 
 
 #: Part of every derived table's place; raise it when a change of code changes such a table.
-TABLE_VERSION = "2"
+TABLE_VERSION = "3"
 
 
 def folder_entries(spark: SparkSession, path: str) -> list[str]:
@@ -86,6 +119,12 @@ def folder_entries(spark: SparkSession, path: str) -> list[str]:
     return sorted(st.getPath().toString() for st in fs.listStatus(p)) if fs.exists(p) else []
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the visible folders right below a folder."""
+    names = [entry.rstrip("/").rpartition("/")[2] for entry in folder_entries(spark, path)]
+    return [n for n in names if not n.startswith(("_", "."))]
+
+
 def complete_versions(spark: SparkSession, path: str) -> list[str]:
     """Versions of a table that were written to the end, oldest first."""
     done = []
@@ -102,7 +141,9 @@ def new_version(path: str) -> str:
     Versions never overwrite each other: a failed write leaves the last
     complete one current, and frames that read an older one stay valid.
     """
-    return f"{path}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    version = f"{path}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    _made[version] = False
+    return version
 
 
 def job_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
@@ -111,14 +152,6 @@ def job_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
     return work_path(spark, *parts, f"{source}-v{TABLE_VERSION}")
 
 
-def current_table(spark: SparkSession, data_dir: str, *parts: str) -> DataFrame:
-    """What the last complete run of a job wrote for an input folder."""
-    versions = complete_versions(spark, job_path(spark, data_dir, *parts))
-    if not versions:
-        raise FileNotFoundError(f"no complete {'/'.join(parts)} for {data_dir}")
-    return spark.read.parquet(versions[-1])
-
-
 def reusable(spark: SparkSession, name: str, key: str, build) -> tuple[DataFrame, int]:
     """A derived table stored once per ``key`` below the shared folder and re-read by later jobs.
 

@@ -17,8 +17,9 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gridlake.functions import units as U
 from gridlake.functions.grid import LAND_GRID
@@ -26,8 +27,9 @@ from gridlake.operators import harmonise as H
 from gridlake.operators import panel as P
 from gridlake.operators import zonal as Z
 from gridlake.plans.climate import CELL_KEY, CLIMATE_RECIPE, CLIMATE_VARS, apply_climate_recipe, clean_climate_grid
-from gridlake.plans.zonal import CLIMATE_STATS, RegionJob, climate_extent, index_extent
-from gridlake.session import complete_versions, folder_entries, new_version, job_path
+from gridlake.plans.zonal import CLIMATE_STATS, RegionJob, index_extent
+from gridlake.session import folder_entries, job_path
+from gridlake.sources.months import read_months, write_months
 from gridlake.sources.tables import SCHEMAS, read_table
 
 SILVER_COLUMNS = ["time", "latitude", "longitude", *CLIMATE_VARS, "expver", "source_file"]
@@ -45,12 +47,6 @@ def read_landed(spark: SparkSession, data_dir: str, name: str, max_files: int |
     return reader.parquet(landed(data_dir, name))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 # ---------------------------------------------------------------------------
 # Bronze
 
@@ -58,17 +54,26 @@ def _exists(spark: SparkSession, path: str) -> bool:
 def append_new(rows: DataFrame, table: str, key: list[str], part: str) -> None:
     """Append the rows whose key the table, partitioned by ``part``, doesn't hold yet.
 
-    Only the partitions that the rows touch are read.
+    Only the partitions that the rows touch are read.  A first write that failed
+    leaves a folder without data, which counts as an empty table.
     """
     spark = rows.sparkSession
-    if _exists(spark, table):
+    if folder_entries(spark, table):
         touched = [r[0] for r in rows.select(part).distinct().collect()]  # years or days of one batch
-        held = spark.read.parquet(table).filter(F.col(part).isin(touched)).select(*[F.col(k).alias("_" + k) for k in key])
+        held = read_appended(spark, table, rows.schema).filter(F.col(part).isin(touched))
+        held = held.select(*[F.col(k).alias("_" + k) for k in key])
         same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col("_" + k)) for k in key])
         rows = rows.join(held, same, "left_anti")
     rows.write.mode("append").partitionBy(part).parquet(table)
 
 
+def read_appended(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
+    """An appended table, also if nothing has been written to it yet."""
+    if not folder_entries(spark, table):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(table).select(*schema.names)
+
+
 def run_batches(stream: DataFrame, write, checkpoint: str) -> None:
     """Hand everything that has landed since the checkpoint to ``write(batch, id)``."""
     (stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
@@ -92,7 +97,7 @@ def incremental_monthly_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring the bronze table of this input folder up to date."""
     bronze = job_path(spark, data_dir, "lake", "bronze", "land_monthly")
     ingest_bronze(spark, data_dir, bronze, job_path(spark, data_dir, "checkpoints", "bronze"))
-    return spark.read.parquet(bronze).drop("year")
+    return read_appended(spark, bronze, SCHEMAS["land_monthly"])
 
 
 # ---------------------------------------------------------------------------
@@ -121,7 +126,7 @@ def streaming_daily_precip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring the daily totals of this input folder up to date."""
     out = job_path(spark, data_dir, "lake", "silver", "daily_tp_stream")
     stream_daily_precip(spark, data_dir, out, job_path(spark, data_dir, "checkpoints", "daily_tp"))
-    return spark.read.parquet(out).drop("day")
+    return read_appended(spark, out, StructType.fromDDL("time timestamp_ntz, latitude double, longitude double, tp double"))
 
 
 # ---------------------------------------------------------------------------
@@ -135,25 +140,10 @@ def harmonised_rows(rows: DataFrame) -> DataFrame:
     return rows.select(*SILVER_COLUMNS, "ingested_at")
 
 
-def month_paths(spark: SparkSession, table: str) -> dict[str, str]:
-    """Newest complete version of every month of a table kept by month."""
-    newest = {}
-    for version in complete_versions(spark, table):
-        for path in folder_entries(spark, version):
-            if "/month=" in path:
-                newest[path.rpartition("=")[2]] = path
-    return newest
-
-
-def read_months(spark: SparkSession, table: str, months: list[str] | None = None) -> DataFrame | None:
-    """The months asked for, or all; None if the table holds none of them.  Other months aren't read."""
-    paths = [p for m, p in month_paths(spark, table).items() if months is None or m in months]
-    return spark.read.parquet(*paths) if paths else None
-
-
-def write_months(df: DataFrame, table: str) -> None:
-    """Replace whole months, named by the column ``month``.  Until the write is complete the old ones stay current."""
-    df.write.partitionBy("month").parquet(new_version(table))
+def best_delivery(values: list[str]) -> Column:
+    """``values`` of the row that counts: final data before preliminary, then the latest, then the last file by name."""
+    rank = F.struct((F.col("expver") == F.lit(H.FINAL_EXPVER)).alias("final"), F.col("ingested_at"), F.col("source_file"))
+    return F.max_by(F.struct(*values), rank)
 
 
 def merge_into_silver(spark: SparkSession, incoming: DataFrame, silver: str) -> list[str]:
@@ -165,15 +155,15 @@ def merge_into_silver(spark: SparkSession, incoming: DataFrame, silver: str) ->
     """
     incoming = incoming.withColumn("month", F.date_format("time", "yyyy-MM"))
     months = [r[0] for r in incoming.select("month").distinct().collect()]  # months of one batch
+    if not months:
+        return []
     stored = read_months(spark, silver, months)
     both = incoming.drop("month")
     if stored is not None:
         both = both.unionByName(stored)
     key = ["time", "latitude", "longitude"]
-    rank = F.struct((F.col("expver") == F.lit(H.FINAL_EXPVER)).alias("final"), F.col("ingested_at"),
-                    F.col("source_file"))
     values = [c for c in SILVER_COLUMNS if c not in key] + ["ingested_at"]
-    merged = (both.groupBy(*key).agg(F.max_by(F.struct(*values), rank).alias("b"))
+    merged = (both.groupBy(*key).agg(best_delivery(values).alias("b"))
                   .select(*key, *[F.col("b")[c].alias(c) for c in values]))
     write_months(merged.withColumn("month", F.date_format("time", "yyyy-MM")), silver)
     return months
@@ -202,12 +192,12 @@ def silver_grid_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_panel(spark: SparkSession, data_dir: str, silver: str, panel: str, months: list[str]) -> None:
-    """Write the t2m/tp panel anew for some months of the silver grid."""
+    """Write the t2m/tp panel anew for some months of the silver grid; only those months are read."""
     if not months:
         return
     job = RegionJob(spark, data_dir)
-    weights, n = job.weights(LAND_GRID, climate_extent(spark, data_dir))
     cells = LAND_GRID.with_index(read_months(spark, silver, months))
+    weights, n = job.weights(LAND_GRID, index_extent(cells, LAND_GRID))
     agg = Z.zonal_weighted(cells, weights, CLIMATE_STATS, n_weights=n)
     times = cells.select("time").distinct()
     dense = P.attach_grid(P.dense_keys(job.ids(), times), agg, times, CLIMATE_STATS, "_has")
@@ -228,26 +218,31 @@ def streaming_regional_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 # Late re-issues
 
 
+REISSUE_REPORT = ("NUTS_ID string, time timestamp_ntz, changed_cells long, t2m_old double, t2m_new double, "
+                  "tp_old double, tp_new double")
+
+
 def apply_reissues(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge late re-issues into the stored grid and panel; report the regions and months that change.
 
-    Only months that the re-issues touch are read and written, and applying
-    the same files again changes nothing.  The report counts the covered cells
+    Monthly files that have landed since the last run are merged first.  Then only
+    months that the re-issues touch are read and written, and applying the same
+    files again changes nothing.  The report counts the covered cells
     that are new or differ, and gives each region's values before and after.
     """
     silver = job_path(spark, data_dir, "lake", "silver", "climate_reissued")
     panel = job_path(spark, data_dir, "lake", "gold", "panel_reissued")
-    monthly, late = (harmonised_rows(read_table(spark, data_dir, t)) for t in ("land_monthly", "land_reissues"))
-    if not month_paths(spark, silver):
-        refresh_panel(spark, data_dir, silver, panel, merge_into_silver(spark, monthly, silver))
-    months = merge_into_silver(spark, late, silver)
-    refresh_panel(spark, data_dir, silver, panel, months)
-
-    touched = F.date_format("valid_time", "yyyy-MM").isin(months)
-    if months:
-        touched &= F.col("valid_time") >= U.ts(min(months) + "-01 00:00:00")
+    refresh = lambda months: refresh_panel(spark, data_dir, silver, panel, months)
+    # A batch counts as done only after both tables, so a stop between them is made up for.
+    upsert_stream(spark, data_dir, silver, job_path(spark, data_dir, "checkpoints", "reissues"), refresh, max_files=None)
+    months = merge_into_silver(spark, harmonised_rows(read_table(spark, data_dir, "land_reissues")), silver)
+    refresh(months)
+    if not months:
+        return spark.createDataFrame([], REISSUE_REPORT)
+
+    touched = F.date_format("valid_time", "yyyy-MM").isin(months) & (F.col("valid_time") >= U.ts(min(months) + "-01 00:00:00"))
     old = LAND_GRID.with_index(clean_climate_grid(spark, data_dir, where=touched))
-    new = LAND_GRID.with_index(read_months(spark, silver, months or None))
+    new = LAND_GRID.with_index(read_months(spark, silver, months))
     cell, values = ["time", "iy", "ix"], {v: F.col(v) for v in CLIMATE_VARS}
     both = (new.select(*cell, *[c.alias(v + "_new") for v, c in values.items()])
                .join(old.select(*cell, *[c.alias(v + "_old") for v, c in values.items()], F.lit(True).alias("had")),

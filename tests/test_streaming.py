@@ -1,15 +1,22 @@
 """Streaming jobs: exactly-once results, restarts that add nothing, agreement with the batch jobs."""
 
+import datetime as dt
 import os
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from conftest import assert_rows_close
+from gridlake import session
+from gridlake.functions.grid import LAND_GRID
 from gridlake.operators import harmonise
 from gridlake.plans import climate, daily, zonal
 from gridlake.plans.climate import CLIMATE_VARS, clean_climate_grid
-from gridlake.session import current_table, fresh_path, job_path, reusable
+from gridlake.plans.zonal import RegionJob
+from gridlake.session import fresh_path, intermediates_removed, job_path, materialise, new_version, reusable
+from gridlake.sources import months
+from gridlake.sources.months import current_table
 from gridlake.sources.tables import read_table
 from gridlake.streaming import lake
 
@@ -103,17 +110,9 @@ def test_outputs_have_one_current_copy(spark, sf01):
     assert first.count() == second.count() == current_table(spark, sf01, "lake", "silver", "population").count()
 
 
-def test_reissues_report_what_changes(spark, sf01):
-    """Old and new regional values equal a pandas resolution of the raw rows; a second run reports the same."""
-    import pandas as pd
-
-    from gridlake.functions.grid import LAND_GRID
-    from gridlake.plans.zonal import RegionJob
-    got = [tuple(r) for r in lake.apply_reissues(spark, sf01).select(
-        "NUTS_ID", "time", "changed_cells", "t2m_old", "t2m_new", "tp_old", "tp_new").collect()]
-    assert_rows_close([tuple(r) for r in lake.apply_reissues(spark, sf01).collect()], got)
-
-    monthly, late = (pd.read_parquet(f"{sf01}/{t}.parquet") for t in ("land_monthly", "land_reissues"))
+def expected_reissues(spark, folder):
+    """The report on re-issues from a pandas resolution of the raw rows."""
+    monthly, late = (pd.read_parquet(f"{folder}/{t}.parquet") for t in ("land_monthly", "land_reissues"))
     monthly = monthly[monthly.valid_time.isin(late.valid_time)]
     names = ["t2m", "d2m", "tp", "sp"]
 
@@ -128,7 +127,7 @@ def test_reissues_report_what_changes(spark, sf01):
     before = old.reindex(new.index)
     same = ((before == new) | (before.isna() & new.isna())).all(axis=1) & new.index.isin(old.index)
     cells = new.join(before, rsuffix="_old").assign(changed=~same).reset_index()
-    weights = RegionJob(spark, sf01).weights(LAND_GRID)[0].toPandas()
+    weights = RegionJob(spark, folder).weights(LAND_GRID)[0].toPandas()
     want = []
     for key, g in cells.merge(weights, on=["iy", "ix"]).groupby(["region_id", "valid_time"]):
         if g.changed.any():
@@ -136,5 +135,116 @@ def test_reissues_report_what_changes(spark, sf01):
                     for v in ("t2m_old", "t2m")]
             total = (g.weight * g.tp_old).sum() if key[1] in set(monthly.valid_time) else None
             want.append((key[0], key[1].to_pydatetime(), int(g.changed.sum()), *mean, total, float((g.weight * g.tp).sum())))
+    return want
+
+
+def rows_of(df):
+    return [tuple(r) for r in df.collect()]
+
+
+def test_reissues_report_what_changes(spark, sf01):
+    """A second run reports the same."""
+    want = expected_reissues(spark, sf01)
     assert want
-    assert_rows_close(got, want)
+    for _ in range(2):
+        assert_rows_close(rows_of(lake.apply_reissues(spark, sf01)), want)
+
+
+def test_reissues_with_monthly_files_in_between_and_a_stop(spark, sf01, tmp_path, monkeypatch):
+    """No re-issue changes nothing; monthly files that land later count; a stop between grid and panel is made up for."""
+    folder = str(tmp_path)
+    monthly, late = (read_table(spark, sf01, t) for t in ("land_monthly", "land_reissues"))
+    monthly = monthly.filter(F.col("valid_time") >= F.lit("2024-10-01 00:00:00").cast("timestamp_ntz"))
+    early = F.col("ingested_at") < F.lit("2025-02-10 00:00:00").cast("timestamp_ntz")
+    land(read_table(spark, sf01, "nuts_regions"), folder, "nuts_regions", 1)
+    land(monthly.filter(early), folder, "land_monthly", 1)
+    land(late.limit(0), folder, "land_reissues", 1)
+
+    def stop(*args):
+        raise RuntimeError("stopped before the panel")
+
+    with monkeypatch.context() as m, pytest.raises(Exception, match="stopped before the panel"):
+        m.setattr(lake, "refresh_panel", stop)
+        lake.apply_reissues(spark, folder)
+    assert rows_of(lake.apply_reissues(spark, folder)) == []
+    panel = current_table(spark, folder, "lake", "gold", "panel_reissued").select("NUTS_ID", "time", "t2m", "tp")
+    assert_rows_close(rows_of(panel), rows_of(zonal.panel_frame(spark, folder, climate_only=True)))
+
+    land(monthly.filter(~early), folder, "land_monthly", 2)
+    land(late, folder, "land_reissues", 2)
+    assert_rows_close(rows_of(lake.apply_reissues(spark, folder)), expected_reissues(spark, folder))
+
+
+def test_streams_recover_from_a_failed_first_write(spark, sf01, tmp_path, monkeypatch):
+    folder, full = str(tmp_path), F.raise_error(F.lit("disk full")).cast("double")
+    monthly, hourly = read_table(spark, sf01, "land_monthly"), read_table(spark, sf01, "land_hourly_tp")
+    one = monthly.filter(F.col("source_file") == monthly.agg(F.min("source_file")).first()[0]).dropDuplicates()
+    land(one, folder, "land_monthly", 1)
+    land(hourly, folder, "land_hourly_tp", 1)
+    with monkeypatch.context() as m:
+        m.setattr(harmonise, "nan_as_null", lambda df, columns: df.withColumn("t2m", full))
+        m.setattr(lake.U, "nan_to_null", lambda column: full)
+        for job in (lake.incremental_monthly_ingest, lake.streaming_daily_precip):
+            with pytest.raises(Exception, match="disk full"):
+                job(spark, folder)
+    assert lake.incremental_monthly_ingest(spark, folder).count() == one.count()
+    assert_rows_close(rows_of(lake.streaming_daily_precip(spark, folder)), rows_of(daily.daily_totals(hourly)))
+
+
+# ---------------------------------------------------------------------------
+# Tables kept by month
+
+
+def month_rows(spark, values):
+    """Made-up rows: one value per month."""
+    return spark.createDataFrame(list(values.items()), "month string, v int").withColumn("m", F.col("month"))
+
+
+def moment(day):
+    return F.lit(f"2025-01-{day:02} 00:00:00").cast("timestamp_ntz")
+
+
+def test_months_keep_their_versions_until_cleaned_up(spark):
+    table = new_version(job_path(spark, "nowhere", "test", "months"))
+    read = lambda **at: dict((r["m"], r["v"]) for r in months.read_months(spark, table, **at).collect())
+    assert months.read_months(spark, table) is None
+    months.write_months(month_rows(spark, {"2024-01": 1, "2024-02": 1}), table, moment(1))
+    months.write_months(month_rows(spark, {"2024-02": 2}), table, moment(5))
+    broken = month_rows(spark, {"2024-01": 9}).withColumn("v", F.raise_error(F.lit("stopped")).cast("int"))
+    with pytest.raises(Exception, match="stopped"):
+        months.write_months(broken, table, moment(7))
+    months.write_months(month_rows(spark, {"2024-02": 3}), table, moment(9))
+    now, then = {"2024-01": 1, "2024-02": 3}, dt.datetime(2025, 1, 6)
+    assert read() == now and read(as_of=then) == {"2024-01": 1, "2024-02": 2}
+    assert read(months=["2024-02"]) == {"2024-02": 3}
+
+    assert months.clean_up(spark, table, then) == []
+    assert [(v.month, v.since.day) for v in months.versions(spark, table)] == [("2024-01", 1), ("2024-02", 5), ("2024-02", 9)]
+    assert read() == now and read(as_of=then) == {"2024-01": 1, "2024-02": 2}
+    left = len(months.versions(spark, table))
+    months.clean_up(spark, table, then)
+    assert len(months.versions(spark, table)) == left
+
+
+def test_folders_of_other_runs_are_named_but_not_deleted(spark, monkeypatch):
+    table = new_version(job_path(spark, "nowhere", "test", "months"))
+    for day in (1, 2):
+        months.write_months(month_rows(spark, {"2024-01": day}), table, moment(day))
+    old = months.versions(spark, table)[0]
+    monkeypatch.setattr(session, "_made", {})
+    assert months.clean_up(spark, table, dt.datetime(2025, 2, 1)) == [f"{table}/{old.folder}"]
+    assert spark.read.parquet(f"{table}/{old.folder}").count() == 1
+
+
+def test_current_table_has_every_month(spark, sf01):
+    stored = lake.silver_grid_upsert(spark, sf01).count()
+    assert current_table(spark, sf01, "lake", "silver", "climate_upsert").count() == stored
+
+
+def test_intermediate_tables_go_with_their_block(spark):
+    kept, _ = materialise(spark.range(3), "test", "before")
+    with intermediates_removed(spark):
+        gone, _ = materialise(spark.range(4), "test", "within")
+    assert kept.count() == 3
+    with pytest.raises(Exception):
+        gone.count()
