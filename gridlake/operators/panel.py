@@ -41,7 +41,7 @@ def attach_grid(dense: DataFrame, agg: DataFrame, grid_times: DataFrame, stats:
                 zero_when: Column | None = None) -> DataFrame:
     """Left-join one grid's zonal result onto the dense keys.
 
-    At times the grid has, a ``sum`` with no contributing cell is 0 (optionally
+    At times the grid has, a sum or count with no contributing cell is 0 (optionally
     only where ``zero_when`` holds); at times it lacks, every variable is NULL.
     """
     flagged = grid_times.select(time, F.lit(True).alias(flag))
@@ -51,7 +51,7 @@ def attach_grid(dense: DataFrame, agg: DataFrame, grid_times: DataFrame, stats:
         has = has & zero_when
     cols = {}
     for v, how in stats.items():
-        if how == "sum":
+        if how in ("sum", "count", "variety"):
             cols[v] = F.when(has, F.coalesce(F.col(v), F.lit(0.0)))
         else:
             cols[v] = F.when(F.col(flag).isNotNull(), F.col(v))

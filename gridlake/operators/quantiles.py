@@ -35,7 +35,11 @@ from gridlake.session import cut_lineage, materialise
 WEIGHT_SLACK = 1e-12
 
 
-def _chunked(df: DataFrame, keys: list[str], value: str, weight: Column) -> DataFrame:
+def pooled_values(df: DataFrame, keys: list[str], value: str, weight: Column) -> DataFrame:
+    """Distinct values of each group with their summed weight ``_w``, in value-ordered chunks, stored.
+
+    Values that are NULL or NaN and non-positive weights are left out.
+    """
     pooled = (df.filter(F.col(value).isNotNull() & ~F.isnan(F.col(value)))
                 .groupBy(*keys, value).agg(F.sum(weight).alias("_w"))
                 .filter(F.col("_w") > 0))
@@ -47,10 +51,13 @@ def values_at(df: DataFrame, keys: list[str], value: str, weight: Column,
               thresholds: dict[str, Callable[[Column], Column]]) -> DataFrame:
     """Per group: for each ``name -> f``, the least value whose cumulative weight reaches ``f(total weight)``.
 
-    Values that are NULL or NaN and non-positive weights are left out.  Groups
-    with no value left produce no row.  Returns ``keys + list(thresholds)``.
+    Groups with no value left produce no row.  Returns ``keys + list(thresholds)``.
     """
-    tagged = _chunked(df, keys, value, weight)
+    return reached(pooled_values(df, keys, value, weight), keys, value, thresholds)
+
+
+def reached(tagged: DataFrame, keys: list[str], value: str, thresholds: dict[str, Callable[[Column], Column]]) -> DataFrame:
+    """``values_at`` for values that are pooled already; a threshold may be null where a group has no use for it."""
     group = Window.partitionBy(*keys)
     chunks = (tagged.groupBy(*keys, "_chunk").agg(F.sum("_w").alias("_cw"))
                     .withColumns({

@@ -19,8 +19,8 @@ from gridlake.functions import units as U
 from gridlake.functions.grid import HALF_DEGREE_GRID, LAND_GRID, GridSpec
 from gridlake.operators import harmonise as H
 from gridlake.operators import panel as P
-from gridlake.operators import quantiles as Q
 from gridlake.operators import regions as R
+from gridlake.operators import statistics as S
 from gridlake.operators import zonal as Z
 from gridlake.plans.climate import clean_climate_grid, clean_population_grid, manifest_path
 from gridlake.plans.model import model_grid
@@ -238,13 +238,16 @@ def merged_panel(job: RegionJob, grids: list[PanelGrid], method: str = "coverage
 
     ``coverage`` weighs cells by the share of them that a region covers;
     ``points`` takes the cells whose centre lies in the region.  Where grids
-    share a variable, the later one's value wins unless it is null.
+    share a variable, the later one's value wins unless it is null.  Statistics
+    are those of ``statistics_by_name``; unknown ones fail before any data is read.
     ``floor_times`` moves times to midnight first, pooling a day's values.
     """
     if not grids:
         raise ValueError("a panel needs at least one grid")
     if method not in ("coverage", "points"):
         raise ValueError(f"unknown zonal method {method!r}; use 'coverage' or 'points'")
+    for how in (how for g in grids for how in (g.statistics or {}).values()):
+        S.check_statistic(how)
     parts = []
     for g in grids:
         stats = g.statistics or {v: "mean" for v in g.cells.columns if v not in ("time", "latitude", "longitude")}
@@ -257,13 +260,17 @@ def merged_panel(job: RegionJob, grids: list[PanelGrid], method: str = "coverage
     variables: list[str] = []
     for i, (cells, grid, stats, times, extent) in enumerate(parts):
         zero_when = None
-        if method == "coverage":
-            w, n = job.weights(grid, extent)
-            found = Z.zonal_weighted(cells, w, stats, n_weights=n)
+        table, n = job.weights(grid, extent) if method == "coverage" else job.members(grid, extent)
+        if not set(stats.values()) <= set(S.PLAIN):
+            weight = F.col("weight") if method == "coverage" else F.lit(1.0)
+            found = S.statistics_by_name(Z.weighted_join(cells, table, n), {v: (v, how) for v, how in stats.items()}, weight)
+        elif method == "coverage":
+            found = Z.zonal_weighted(cells, table, stats, n_weights=n)
         else:
-            m, n = job.members(grid, extent)
-            found = Z.zonal_points(cells, m, stats, n_members=n)
-            if "sum" in stats.values():
+            found = Z.zonal_points(cells, table, stats, n_members=n)
+        if method == "points":
+            m = table
+            if set(stats.values()) & set(S.ZERO_WITHOUT_CELLS):
                 has_member = (m.join(R.grid_cells(cells, grid).select("iy", "ix"), ["iy", "ix"])
                                .select("region_id").distinct().withColumn(f"_member{i}", F.lit(True)))
                 panel = panel.join(has_member, "region_id", "left")
@@ -342,28 +349,59 @@ def panel_from_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     return _write_panel(spark, data_dir, panel, "panel_from_datasets", [g.statistics for g in grids])
 
 
+def panel_named_statistics(spark: SparkSession, data_dir: str, method: str = "coverage",
+                           statistics: dict[str, str] | None = None) -> DataFrame:
+    """Panel of the three grids with a statistic of its own for every variable, written as Parquet.
+
+    The default describes a region by its typical and extreme cells instead of
+    its mean: median temperature, a low quantile of the dew point, the spread of
+    precipitation, the most crowded cell and a high quantile of the reproduction
+    number.
+    """
+    wanted = statistics or {"t2m": "median", "d2m": "quantile(0.1)", "tp": "stdev", "total_population": "max", "R0": "quantile(0.9)"}
+    for how in wanted.values():
+        S.check_statistic(how)
+    job = RegionJob(spark, data_dir)
+    ext = climate_extent(spark, data_dir)
+    keep = job.used_cells("members" if method == "points" else "weights", LAND_GRID, ext)
+    grids = [(clean_climate_grid(spark, data_dir, keep_cells=keep), LAND_GRID, climate_times(spark, data_dir), ext),
+             (clean_population_grid(spark, data_dir), HALF_DEGREE_GRID, None, None),
+             (model_grid(spark, data_dir), HALF_DEGREE_GRID, None, None)]
+    chosen = [PanelGrid(cells, grid, {v: how for v, how in wanted.items() if v in cells.columns}, times, extent)
+              for cells, grid, times, extent in grids]
+    return _write_panel(spark, data_dir, merged_panel(job, chosen, method), "panel_named_statistics", wanted)
+
+
 # ---------------------------------------------------------------------------
 # Statistics of temperature per region
 
 
+def _named_t2m(job: RegionJob, kind: str, statistics: dict[str, str]) -> DataFrame:
+    """Statistics of t2m per region and time, over its covered cells (``weights``) or member centres (``members``)."""
+    ext = climate_extent(job.spark, job.data_dir)
+    table, n = getattr(job, kind)(LAND_GRID, ext)
+    cells = _climate_idx(job.spark, job.data_dir, job.used_cells(kind, LAND_GRID, ext))
+    weight = F.col("weight") if kind == "weights" else F.lit(1.0)
+    # Counting the cells as well keeps regions and times whose temperatures are all missing.
+    wanted = {f"t2m_{k}": ("t2m", how) for k, how in statistics.items()} | {"n_cells": ("cell", "count")}
+    return S.statistics_by_name(Z.weighted_join(cells, table, n).withColumn("cell", F.lit(1.0)), wanted, weight)
+
+
 def zonal_points_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Descriptive statistics of t2m over the member cell centres of each region and time."""
+    """Descriptive statistics of t2m over the member cell centres of each region and time.
+
+    The median of an even number of cells is the mean of the two middle ones;
+    deviation and variance are those of a sample, missing for a single cell.
+    """
     job = RegionJob(spark, data_dir)
-    ext = climate_extent(spark, data_dir)
-    m, n = job.members(LAND_GRID, ext)
-    cells = _climate_idx(spark, data_dir, job.used_cells("members", LAND_GRID, ext))
-    j = cells.join(Z.sized_broadcast(m, n), ["iy", "ix"])
-    v = F.col("t2m")
-    cnt = F.count(v)
-    key = ["region_id", "time"]
-    stats = j.groupBy(*key).agg(
-        F.min(v).alias("t2m_min"), F.max(v).alias("t2m_max"), cnt.alias("t2m_count"),
-        F.stddev_samp(v).alias("t2m_stddev"), F.var_samp(v).alias("t2m_var"),
-        F.when(cnt > 0, F.count_distinct(v)).alias("t2m_distinct"))
-    med = Q.median(j, key, "t2m", "t2m_median")
-    return _to_nuts(stats.join(med, key, "left")).select(
-        "NUTS_ID", "time", "t2m_min", "t2m_max", "t2m_count", "t2m_median", "t2m_stddev", "t2m_var",
-        "t2m_distinct")
+    found = _named_t2m(job, "members", {"min": "min", "max": "max", "count": "count", "low": "median", "high": "upper median",
+                                        "spread": "variance", "distinct": "variety"})
+    n_cells = F.coalesce("t2m_count", F.lit(0)).cast("long")
+    sample = F.when(n_cells > 1, F.col("t2m_spread") * n_cells / (n_cells - 1))
+    return _to_nuts(found).select(
+        "NUTS_ID", "time", "t2m_min", "t2m_max", n_cells.alias("t2m_count"),
+        ((F.col("t2m_low") + F.col("t2m_high")) / 2).alias("t2m_median"), F.sqrt(sample).alias("t2m_stddev"),
+        sample.alias("t2m_var"), F.col("t2m_distinct").cast("long").alias("t2m_distinct"))
 
 
 def zonal_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -387,24 +425,11 @@ def zonal_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def zonal_coverage_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coverage-weighted min, max, count (Σc), variance, deviation and median of t2m."""
     job = RegionJob(spark, data_dir)
-    ext = climate_extent(spark, data_dir)
-    w, n = job.weights(LAND_GRID, ext)
-    cells = _climate_idx(spark, data_dir, job.used_cells("weights", LAND_GRID, ext))
-    j = cells.filter(F.col("t2m").isNotNull()).join(Z.sized_broadcast(w, n), ["iy", "ix"])
-    key = ["region_id", "time"]
-    med = Q.weighted_median(j, key, "t2m", "weight", "t2m_median")
-    s = j.groupBy(*key).agg(
-        F.min("t2m").alias("t2m_min"), F.max("t2m").alias("t2m_max"),
-        F.sum("weight").alias("sw"), F.sum(F.col("weight") * F.col("t2m")).alias("swv"),
-        F.sum(F.col("weight") * F.col("t2m") * F.col("t2m")).alias("swvv"))
-    mean = F.col("swv") / F.col("sw")
-    var = F.greatest(F.col("swvv") / F.col("sw") - mean * mean, F.lit(0.0))
-    stats = s.select(*key, "t2m_min", "t2m_max", F.col("sw").alias("t2m_count"),
-                     var.alias("t2m_var"), F.sqrt(var).alias("t2m_stddev")).join(med, key, "left")
-    dense = P.dense_keys(job.ids(), climate_times(spark, data_dir))
-    out = dense.join(stats, key, "left").withColumn("t2m_count", F.coalesce("t2m_count", F.lit(0.0)))
-    return _to_nuts(out).select("NUTS_ID", "time", "t2m_min", "t2m_max", "t2m_count", "t2m_var",
-                                "t2m_stddev", "t2m_median")
+    found = _named_t2m(job, "weights", {"min": "min", "max": "max", "count": "count", "var": "variance", "stddev": "stdev",
+                                        "median": "median"})
+    dense = P.dense_keys(job.ids(), climate_times(spark, data_dir)).join(found, ["region_id", "time"], "left")
+    return _to_nuts(dense.withColumn("t2m_count", F.coalesce("t2m_count", F.lit(0.0)))).select(
+        "NUTS_ID", "time", "t2m_min", "t2m_max", "t2m_count", "t2m_var", "t2m_stddev", "t2m_median")
 
 
 def _cell_area(lat: str = "latitude", half: float = 0.05, width: float = 0.1):

@@ -90,7 +90,7 @@ def small_partitions(spark):
 
 
 def test_hot_group_spans_several_chunks(spark, frame, small_partitions):
-    tagged = Q._chunked(frame, ["g"], "v", F.col("w"))
+    tagged = Q.pooled_values(frame, ["g"], "v", F.col("w"))
     assert tagged.filter(F.col("g") == "hot").select("_chunk").distinct().count() > 3
     test_median_matches_sort(spark, frame)
     test_weighted_median_matches_sort(spark, frame)
