@@ -455,97 +455,62 @@ def _closest(df: DataFrame, key: list[str], pick: list[str], lat: str, lon: str)
     return df.groupBy(*key).agg(best).select(*key, *[F.col("b")[c].alias(c) for c in pick])
 
 
-def _outside_bound(grid: GridSpec, extent: tuple[int, int, int, int], lo_y: Column, hi_y: Column,
-                   lo_x: Column, hi_x: Column) -> Column:
-    """Least great-circle distance from the target (``latitude, longitude``) to any lattice point of the
-    grid's index box ``extent`` outside the index box ``[lo_y, hi_y] x [lo_x, hi_x]``.
-
-    Such a point lies in a row beyond the box, at least the latitude gap away,
-    or in a row of the box and a column beyond it, at least as far as that
-    row's first column outside the box (along a row the distance grows with
-    the longitude difference).
-    """
-    y0, y1, x0, x1 = extent
-    lat, lon = F.col("latitude"), F.col("longitude")
-    inf = F.lit(float("inf"))
-    north = F.when(hi_y + 1 <= y1, F.radians(grid.lat(hi_y + 1) - lat)).otherwise(inf)
-    south = F.when(lo_y - 1 >= y0, F.radians(lat - grid.lat(lo_y - 1))).otherwise(inf)
-    r_lo, r_hi = F.greatest(lo_y, F.lit(y0)), F.least(hi_y, F.lit(y1))
-    rows = F.when(r_lo <= r_hi, F.sequence(r_lo, r_hi)).otherwise(F.array().cast("array<int>"))
-
-    def row_bound(acc: Column, iy: Column) -> Column:
-        la = grid.lat(iy)
-        left = F.when(lo_x - 1 >= x0, great_circle(lat, lon, la, grid.lon(lo_x - 1))).otherwise(inf)
-        right = F.when(hi_x + 1 <= x1, great_circle(lat, lon, la, grid.lon(hi_x + 1))).otherwise(inf)
-        return F.least(acc, left, right)
-
-    return F.least(north, south, F.aggregate(rows, inf, row_bound))
+def _in_cubes(points: DataFrame, side: float, lat: str, lon: str, around: bool) -> DataFrame:
+    """Points with the cube of the given side, around the centre of the unit sphere, that holds them.
 
-
-def _clipped(lo: Column, hi: Column, first: int, last: int) -> Column:
-    """Indices ``lo..hi`` that lie in ``first..last`` (empty when none do)."""
-    a, b = F.greatest(lo, F.lit(first)), F.least(hi, F.lit(last))
-    return F.when(a <= b, F.sequence(a, b)).otherwise(F.array().cast("array<int>"))
+    With ``around`` a point has a row for each of the 27 cubes around it.
+    """
+    phi, lam = F.radians(F.col(lat)), F.radians(F.col(lon))
+    place = {"qx": F.cos(phi) * F.cos(lam), "qy": F.cos(phi) * F.sin(lam), "qz": F.sin(phi)}
+    for q, c in place.items():
+        cube = F.floor(c / side).cast("int")
+        points = points.withColumn(q, F.explode(F.sequence(cube - 1, cube + 1)) if around else cube)
+    return points
+
+
+def nearest_on_sphere(asking: DataFrame, others: DataFrame, key: list[str], pick: list[str], reach: float,
+                      copy_asking: bool) -> DataFrame:
+    """For each of ``asking`` the one of ``others`` with the least great-circle distance: ``key`` and ``pick``.
+
+    Ties go to the smaller latitude, then longitude.  ``asking`` has
+    ``latitude, longitude``; ``others`` has ``olat, olon``.  Points on the unit
+    sphere lie in cubes, which know neither a date line nor poles.  Whatever is
+    nearer than a cube's side lies in one of the 27 cubes around a point, so a
+    point is settled once its best candidate is that near; the rest goes on
+    with cubes of twice the side.  ``reach`` in degrees is the first side and
+    should be about the spacing of ``others``.  The rows of ``asking`` are the ones
+    copied to neighbouring cubes if ``copy_asking``, else those of ``others``.
+    """
+    from gridlake.session import materialise
+    if others.isEmpty():
+        raise ValueError("the grid to search has no cells")
+    side, settled = math.radians(reach), None
+    pending, left = materialise(asking, "work", "nearest-pending")
+    while left or settled is None:
+        near = (_in_cubes(pending, side, "latitude", "longitude", copy_asking)
+                .join(_in_cubes(others, side, "olat", "olon", not copy_asking), ["qx", "qy", "qz"])
+                .withColumn("d", great_circle(F.col("latitude"), F.col("longitude"), F.col("olat"), F.col("olon"))))
+        best = _closest(near, key, [*pick, "d"], "olat", "olon")
+        done, _ = materialise(best.filter(2 * F.sin(F.col("d") / 2) < side * (1 - 1e-9)).select(*key, *pick), "work", "nearest-settled")
+        settled = done if settled is None else settled.unionByName(done)
+        pending, left = materialise(pending.join(done, key, "left_anti"), "work", "nearest-pending")
+        side *= 2
+    return settled
 
 
 def nearest_source_map(targets: DataFrame, src_cells: DataFrame, grid: GridSpec) -> DataFrame:
-    """For each target point, the existing source centre nearest by great-circle distance: ``ty, tx, iy, ix``.
-
-    Ties go to the smaller latitude, then the smaller longitude.  Exact for
-    grids with holes: round k compares the source centres in an index box
-    around the target (first the 4 x 4 centres around it, then boxes twice as
-    wide), and a target is settled once its best candidate is nearer than any
-    lattice point outside the box.  Only unsettled targets go on to the next
-    round, so on a complete grid nearly every target is settled in the first.
-    Longitude indices are not wrapped across the antimeridian.
-    """
-    from gridlake.session import materialise
-    r = src_cells.agg(F.min("iy"), F.max("iy"), F.min("ix"), F.max("ix")).first()
-    if r[0] is None:
-        raise ValueError("the source grid has no cells")
-    extent = tuple(int(v) for v in r)
-    src = src_cells.select("iy", "ix", F.col("latitude").alias("slat"), F.col("longitude").alias("slon"))
-    fy = (F.col("latitude") - F.lit(grid.lat_origin)) / F.lit(grid.step)
-    fx = (F.col("longitude") - F.lit(grid.lon_origin)) / F.lit(grid.step)
-    pending, left = materialise(targets.select("ty", "tx", "latitude", "longitude",
-                                               F.floor(fy).cast("int").alias("cy"),
-                                               F.floor(fx).cast("int").alias("cx")), "work", "nearest-pending")
-    settled = []
-    half = 1
-    while left:
-        lo_y, hi_y = F.col("cy") - half, F.col("cy") + half + 1
-        lo_x, hi_x = F.col("cx") - half, F.col("cx") + half + 1
-        boxed = pending.withColumn("bound", _outside_bound(grid, extent, lo_y, hi_y, lo_x, hi_x))
-        cand = (boxed.withColumn("iy", F.explode(_clipped(lo_y, hi_y, extent[0], extent[1])))
-                     .withColumn("ix", F.explode(_clipped(lo_x, hi_x, extent[2], extent[3])))
-                     .join(src, ["iy", "ix"])
-                     .withColumn("d", great_circle(F.col("latitude"), F.col("longitude"),
-                                                   F.col("slat"), F.col("slon"))))
-        best = _closest(cand, ["ty", "tx"], ["iy", "ix", "d", "bound"], "slat", "slon")
-        done, _ = materialise(best.filter(F.col("d") < F.col("bound") - F.lit(EPS * 1e-3))
-                                  .select("ty", "tx", "iy", "ix"), "work", "nearest-settled")
-        settled.append(done)
-        pending, left = materialise(pending.join(done, ["ty", "tx"], "left_anti"), "work", "nearest-pending")
-        half = 2 * half + 1
-    out = settled[0]
-    for d in settled[1:]:
-        out = out.unionByName(d)
-    return out
+    """For each target point the nearest existing source centre: ``ty, tx, iy, ix``."""
+    centres = src_cells.select("iy", "ix", F.col("latitude").alias("olat"), F.col("longitude").alias("olon"))
+    return nearest_on_sphere(targets.select("ty", "tx", "latitude", "longitude"), centres, ["ty", "tx"], ["iy", "ix"],
+                             grid.step, copy_asking=True)
 
 
 def nearest_target_map(src_cells: DataFrame, lat_axis: Axis, lon_axis: Axis) -> DataFrame:
-    """For each source centre, the target point nearest by great-circle distance: ``iy, ix, ty, tx``."""
-    fy = (F.col("latitude") - F.lit(lat_axis.first)) / F.lit(lat_axis.step)
-    fx = (F.col("longitude") - F.lit(lon_axis.first)) / F.lit(lon_axis.step)
-    cand = (src_cells.withColumn("ty", F.explode(F.sequence(F.floor(fy).cast("int") - 1,
-                                                            F.floor(fy).cast("int") + 2)))
-                     .withColumn("tx", F.explode(F.sequence(F.floor(fx).cast("int") - 1,
-                                                            F.floor(fx).cast("int") + 2)))
-                     .filter((F.col("ty") >= 0) & (F.col("ty") < lat_axis.n)
-                             & (F.col("tx") >= 0) & (F.col("tx") < lon_axis.n)))
-    cand = cand.withColumns({"tlat": lat_axis.coord(F.col("ty")), "tlon": lon_axis.coord(F.col("tx"))})
-    cand = cand.withColumn("d", great_circle(F.col("latitude"), F.col("longitude"), F.col("tlat"), F.col("tlon")))
-    return _closest(cand, ["iy", "ix"], ["ty", "tx"], "tlat", "tlon")
+    """For each source centre the nearest target point: ``iy, ix, ty, tx``."""
+    points = target_points(src_cells.sparkSession, lat_axis, lon_axis).select(
+        "ty", "tx", F.col("latitude").alias("olat"), F.col("longitude").alias("olon"))
+    return nearest_on_sphere(src_cells.select("iy", "ix", "latitude", "longitude"), points, ["iy", "ix"], ["ty", "tx"],
+                             max(abs(lat_axis.step), abs(lon_axis.step)), copy_asking=False)
 
 
 def coarsen_blocks(cells: DataFrame, k: int, reducers: dict[str, str], iy_range: tuple[int, int],

@@ -610,3 +610,27 @@ def test_resample_dispatch_matches_direct_methods(spark, sf01):
     for k, (t2m, tp) in got.items():
         for a, b in ((t2m, bil[k]), (tp, con[k])):
             assert (a is None and b is None) or a == pytest.approx(b, rel=1e-12, abs=1e-12), k
+
+
+def test_nearest_around_the_globe(spark):
+    """Both nearest methods against a search over all centres, across the date line and at the poles."""
+    from gridlake.functions.grid import GridSpec
+    from gridlake.operators import regrid as RG
+    grid = GridSpec(step=10.0, lat_origin=5.0, lon_origin=0.0)
+    cells = [(iy, ix, 5.0 + 10 * iy, 10.0 * ix) for iy in range(-9, 9) for ix in range(-18, 18) if (iy + ix) % 5]
+    src = spark.createDataFrame(cells, "iy int, ix int, latitude double, longitude double")
+    lat_axis, lon_axis = RG.Axis(88.0, -22.0, 9), RG.Axis(-178.0, 25.0, 15)
+    points = [(i, j, a, b) for i, a in enumerate(lat_axis.coords()) for j, b in enumerate(lon_axis.coords())]
+
+    def nearest(a, b, others):
+        def angle(c, d):
+            h = (math.sin(math.radians(c - a) / 2) ** 2
+                 + math.cos(math.radians(a)) * math.cos(math.radians(c)) * math.sin(math.radians(d - b) / 2) ** 2)
+            return 2 * math.asin(math.sqrt(min(h, 1.0)))
+        return min(others, key=lambda o: (round(angle(o[2], o[3]), 14), o[2], o[3]))[:2]
+
+    targets = RG.target_points(spark, lat_axis, lon_axis)
+    got = {(r.ty, r.tx): (r.iy, r.ix) for r in RG.nearest_source_map(targets, src, grid).collect()}
+    assert got == {p[:2]: nearest(*p[2:], cells) for p in points}
+    back = {(r.iy, r.ix): (r.ty, r.tx) for r in RG.nearest_target_map(src, lat_axis, lon_axis).collect()}
+    assert back == {c[:2]: nearest(*c[2:], points) for c in cells}
