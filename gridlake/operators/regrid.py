@@ -18,6 +18,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -40,6 +41,60 @@ class Axis:
     def coord(self, k: Column) -> Column:
         return F.round(F.lit(self.first) + k * F.lit(self.step), 4)
 
+    def cells(self, spark: SparkSession) -> DataFrame:
+        """Index ``t``, coordinate ``c`` and cell edges ``low, high`` of every target."""
+        half, c = abs(self.step) / 2, self.coord(F.col("id"))
+        return spark.range(self.n).select(F.col("id").cast("int").alias("t"), c.alias("c"), (c - half).alias("low"),
+                                          (c + half).alias("high"))
+
+
+@dataclass(frozen=True)
+class PointAxis:
+    """An axis with coordinates of any spacing, and the edges of the cells around them."""
+
+    values: tuple[float, ...]
+    low: tuple[float, ...]
+    high: tuple[float, ...]
+
+    @property
+    def n(self) -> int:
+        return len(self.values)
+
+    @property
+    def step(self) -> float:
+        """The widest cell."""
+        return max(b - a for a, b in zip(self.low, self.high))
+
+    def coords(self) -> list[float]:
+        return [round(v, 6) for v in self.values]
+
+    def coord(self, k: Column) -> Column:
+        return F.get(F.lit(self.coords()), k.cast("int"))
+
+    def cells(self, spark: SparkSession) -> DataFrame:
+        rows = list(zip(range(self.n), self.values, self.low, self.high))
+        return spark.createDataFrame(rows, "t int, c double, low double, high double")
+
+    def within(self, least: float, greatest: float) -> PointAxis:
+        """The coordinates between two ends, which are included, with their cells as they are."""
+        kept = [i for i, v in enumerate(self.values) if least - EPS <= v <= greatest + EPS]
+        return PointAxis(*[tuple(column[i] for i in kept) for column in (self.values, self.low, self.high)])
+
+
+def gaussian_axes(n: int) -> tuple[PointAxis, PointAxis]:
+    """The regular Gaussian grid of ``n`` latitudes and ``2 n`` longitudes.
+
+    Its latitudes are the arcsines of the zeros of the Legendre polynomial of
+    degree ``n``; a cell reaches halfway to the next latitude, the outermost
+    ones to the poles.
+    """
+    latitudes = np.degrees(np.arcsin(np.polynomial.legendre.leggauss(n)[0]))
+    edges = np.concatenate([[-90.0], (latitudes[1:] + latitudes[:-1]) / 2, [90.0]])
+    step = 180.0 / n
+    longitudes = np.arange(-n, n) * step
+    return (PointAxis(*[tuple(x.tolist()) for x in (latitudes, edges[:-1], edges[1:])]),
+            PointAxis(*[tuple(x.tolist()) for x in (longitudes, longitudes - step / 2, longitudes + step / 2)]))
+
 
 @dataclass(frozen=True)
 class SourceAxis:
@@ -71,10 +126,6 @@ def refine_axis(lo: float, hi: float, step: float) -> Axis:
     return Axis(lo, step, int(math.ceil((hi - lo) / step - EPS)) + 1)
 
 
-def _targets(spark: SparkSession, axis: Axis) -> DataFrame:
-    return spark.range(axis.n).select(F.col("id").cast("int").alias("t"), axis.coord(F.col("id")).alias("c"))
-
-
 def _wrap(i: Column, src: SourceAxis) -> Column:
     if not src.periodic:
         return i
@@ -98,14 +149,14 @@ def _inside(f: Column, src: SourceAxis) -> Column:
     return (f >= F.lit(src.i_min - EPS)) & (f <= F.lit(src.i_max + EPS))
 
 
-def linear_taps(spark: SparkSession, axis: Axis, src: SourceAxis) -> DataFrame:
+def linear_taps(spark: SparkSession, axis: Axis | PointAxis, src: SourceAxis) -> DataFrame:
     """Two taps per target: ``(i0, 1 - s)`` and ``(i0 + 1, s)``; an exact match keeps one."""
     f = _frac(F.col("c"), src)
     i0 = F.floor(f + F.lit(EPS)).cast("int")
     s = f - i0
     s = F.when(s < F.lit(EPS), F.lit(0.0)).otherwise(s)
     taps = F.array(F.struct(i0.alias("s"), (1 - s).alias("w")), F.struct((i0 + 1).alias("s"), s.alias("w")))
-    return _explode_taps(_targets(spark, axis), taps, _inside(f, src), src)
+    return _explode_taps(axis.cells(spark), taps, _inside(f, src), src)
 
 
 def cubic_kernel(d: Column, a: float = -0.5) -> Column:
@@ -116,35 +167,33 @@ def cubic_kernel(d: Column, a: float = -0.5) -> Column:
     return F.when(d <= 1, near).when(d < 2, far).otherwise(F.lit(0.0))
 
 
-def cubic_taps(spark: SparkSession, axis: Axis, src: SourceAxis) -> DataFrame:
+def cubic_taps(spark: SparkSession, axis: Axis | PointAxis, src: SourceAxis) -> DataFrame:
     """Four taps per target, ``i0 - 1 .. i0 + 2``, with cubic convolution weights."""
     f = _frac(F.col("c"), src)
     i0 = F.floor(f + F.lit(EPS)).cast("int")
     s = f - i0
     s = F.when(s < F.lit(EPS), F.lit(0.0)).otherwise(s)
     taps = F.array(*[F.struct((i0 + k).alias("s"), cubic_kernel(s - k).alias("w")) for k in (-1, 0, 1, 2)])
-    return _explode_taps(_targets(spark, axis), taps, _inside(f, src), src)
+    return _explode_taps(axis.cells(spark), taps, _inside(f, src), src)
 
 
-def nearest_taps(spark: SparkSession, axis: Axis, src: SourceAxis) -> DataFrame:
+def nearest_taps(spark: SparkSession, axis: Axis | PointAxis, src: SourceAxis) -> DataFrame:
     """One tap per target: the nearest source coordinate, an exact tie going to the smaller one."""
     f = _frac(F.col("c"), src)
     # Along a descending-index direction "smaller coordinate" is the smaller index too (step > 0).
     i = F.ceil(f - F.lit(0.5) - F.lit(EPS)).cast("int")
     taps = F.array(F.struct(i.alias("s"), F.lit(1.0).alias("w")))
-    return _explode_taps(_targets(spark, axis), taps, _inside(f, src), src)
+    return _explode_taps(axis.cells(spark), taps, _inside(f, src), src)
 
 
-def conservative_taps(spark: SparkSession, axis: Axis, src: SourceAxis, latitude: bool,
+def conservative_taps(spark: SparkSession, axis: Axis | PointAxis, src: SourceAxis, latitude: bool,
                       normalise: bool) -> DataFrame:
     """Overlap weights: longitude overlap in radians, or overlap of sin(latitude).
 
     With ``normalise`` each weight is divided by the whole target cell's
     extent on that axis, so the 2-D product divides by the whole target area.
     """
-    half_t, half_s = abs(axis.step) / 2, src.step / 2
-    c = F.col("c")
-    t_lo, t_hi = c - half_t, c + half_t
+    half_s, t_lo, t_hi = src.step / 2, F.col("low"), F.col("high")
     if latitude:
         t_lo, t_hi = F.greatest(t_lo, F.lit(-90.0)), F.least(t_hi, F.lit(90.0))
     i_lo = F.floor((t_lo - F.lit(src.origin)) / F.lit(src.step)).cast("int")
@@ -165,7 +214,7 @@ def conservative_taps(spark: SparkSession, axis: Axis, src: SourceAxis, latitude
         return w / full if normalise else w
 
     taps = F.transform(F.sequence(i_lo, i_hi), lambda i: F.struct(i.alias("s"), weight(i).alias("w")))
-    return _explode_taps(_targets(spark, axis), taps, F.lit(True), src)
+    return _explode_taps(axis.cells(spark), taps, F.lit(True), src)
 
 
 def _pass(cells: DataFrame, taps: DataFrame, src_col: str, tgt_col: str, keys: list[str],
@@ -223,7 +272,7 @@ def source_centroid_lat(sc: Column, half: float) -> Column:
     return (p_hi - p_lo) / (s_hi - s_lo)
 
 
-def conservative2_taps(spark: SparkSession, axis: Axis, src: SourceAxis, latitude: bool) -> DataFrame:
+def conservative2_taps(spark: SparkSession, axis: Axis | PointAxis, src: SourceAxis, latitude: bool) -> DataFrame:
     """Overlap weight ``w`` and first moment ``m`` of each target-source overlap, per target extent.
 
     Latitude: ``w = Δsin(phi)`` over the overlap and ``m = ∫ (phi - phi_c) cos(phi) dphi``
@@ -232,9 +281,7 @@ def conservative2_taps(spark: SparkSession, axis: Axis, src: SourceAxis, latitud
     the whole target cell's extent on that axis (radians throughout).
     Output ``t, s, w, m``.
     """
-    half_t, half_s = abs(axis.step) / 2, src.step / 2
-    c = F.col("c")
-    t_lo, t_hi = c - half_t, c + half_t
+    half_s, t_lo, t_hi = src.step / 2, F.col("low"), F.col("high")
     if latitude:
         t_lo, t_hi = F.greatest(t_lo, F.lit(-90.0)), F.least(t_hi, F.lit(90.0))
     i_lo = F.floor((t_lo - F.lit(src.origin)) / F.lit(src.step)).cast("int")
@@ -261,7 +308,7 @@ def conservative2_taps(spark: SparkSession, axis: Axis, src: SourceAxis, latitud
                         F.when(some, m / full).otherwise(F.lit(0.0)).alias("m"))
 
     taps = F.filter(F.transform(F.sequence(i_lo, i_hi), tap), lambda x: x["w"] > 1e-12)
-    return (_targets(spark, axis).select("t", F.explode(taps).alias("x"))
+    return (axis.cells(spark).select("t", F.explode(taps).alias("x"))
             .select("t", _wrap(F.col("x.s"), src).alias("s"), "x.w", "x.m"))
 
 
@@ -305,7 +352,7 @@ def with_gradients(cells: DataFrame, variables: list[str], lat_src: SourceAxis,
     return cells.select(time, "iy", "ix", *variables).withColumns(cols)
 
 
-def second_order_conservative(spark: SparkSession, cells: DataFrame, lat_axis: Axis, lon_axis: Axis,
+def second_order_conservative(spark: SparkSession, cells: DataFrame, lat_axis: Axis | PointAxis, lon_axis: Axis | PointAxis,
                               lat_src: SourceAxis, lon_src: SourceAxis, variables: list[str],
                               time: str = "time") -> DataFrame:
     """Second-order conservative regridding: ``cells(time, iy, ix, vars)`` -> ``(time, ty, tx, vars)``.
@@ -358,7 +405,7 @@ def _patch_poly(i: int, x: Column) -> Column:
     return x * x - F.lit(2.0 / 3.0)
 
 
-def patch_taps(spark: SparkSession, axis: Axis, src: SourceAxis) -> DataFrame:
+def patch_taps(spark: SparkSession, axis: Axis | PointAxis, src: SourceAxis) -> DataFrame:
     """Per-axis factors of patch recovery: ``t, s, w0, w1, w2`` for the four source indices around each target.
 
     ``w_i = sum over the two bracketing centres d of beta_d * p_i(a) p_i(u) / |p_i|^2``, where
@@ -382,11 +429,11 @@ def patch_taps(spark: SparkSession, axis: Axis, src: SourceAxis) -> DataFrame:
                 total = total + beta * _patch_poly(i, F.lit(float(a))) * _patch_poly(i, s - d) / _PATCH_NORMS[i]
             ws.append(total.alias(f"w{i}"))
         taps.append(F.struct((i0 + k).alias("s"), *ws))
-    df = _targets(spark, axis).filter(_inside(f, src)).select("t", F.explode(F.array(*taps)).alias("x"))
+    df = axis.cells(spark).filter(_inside(f, src)).select("t", F.explode(F.array(*taps)).alias("x"))
     return df.select("t", _wrap(F.col("x.s"), src).alias("s"), "x.w0", "x.w1", "x.w2")
 
 
-def patch_recovery(spark: SparkSession, cells: DataFrame, lat_axis: Axis, lon_axis: Axis,
+def patch_recovery(spark: SparkSession, cells: DataFrame, lat_axis: Axis | PointAxis, lon_axis: Axis | PointAxis,
                    lat_src: SourceAxis, lon_src: SourceAxis, variables: list[str],
                    time: str = "time") -> DataFrame:
     """Patch-recovery regridding: ``cells(time, iy, ix, vars)`` -> ``(time, ty, tx, vars)``.
@@ -423,7 +470,7 @@ def patch_recovery(spark: SparkSession, cells: DataFrame, lat_axis: Axis, lon_ax
     return out.select(time, "ty", "tx", *[F.when(F.col(f"_n_{v}") == 16, F.col(v)).alias(v) for v in variables])
 
 
-def target_points(spark: SparkSession, lat_axis: Axis, lon_axis: Axis) -> DataFrame:
+def target_points(spark: SparkSession, lat_axis: Axis | PointAxis, lon_axis: Axis | PointAxis) -> DataFrame:
     """All target points ``ty, tx, latitude, longitude``, from one ``range`` (no join)."""
     n = lon_axis.n
     ids = spark.range(lat_axis.n * n)
@@ -505,7 +552,7 @@ def nearest_source_map(targets: DataFrame, src_cells: DataFrame, grid: GridSpec)
                              grid.step, copy_asking=True)
 
 
-def nearest_target_map(src_cells: DataFrame, lat_axis: Axis, lon_axis: Axis) -> DataFrame:
+def nearest_target_map(src_cells: DataFrame, lat_axis: Axis | PointAxis, lon_axis: Axis | PointAxis) -> DataFrame:
     """For each source centre the nearest target point: ``iy, ix, ty, tx``."""
     points = target_points(src_cells.sparkSession, lat_axis, lon_axis).select(
         "ty", "tx", F.col("latitude").alias("olat"), F.col("longitude").alias("olon"))

@@ -8,6 +8,8 @@ temperatures in degrees C and precipitation as monthly totals in mm.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,8 +69,14 @@ def resolved_deliveries(spark: SparkSession, data_dir: str, check_nonempty: bool
     return H.resolve_deliveries(raw, CELL_KEY, values)
 
 
-def apply_climate_recipe(df: DataFrame, recipe: dict) -> DataFrame:
-    """Run the enabled steps in the fixed order rename, wrap, units, monthly total."""
+def apply_climate_recipe(df: DataFrame, recipe: dict, resample: Callable[[DataFrame, dict], DataFrame] | None = None) -> DataFrame:
+    """Run the enabled steps in the fixed order rename, wrap, units, monthly total, resample, time range.
+
+    ``resample`` does the step ``resample_grid`` with that step's parameters
+    (see ``gridlake.plans.regrid``); a recipe with that step needs it.
+    """
+    if "resample_grid" in recipe and resample is None:
+        raise ValueError("the recipe resamples the grid, but no way to do so was given")
     if "unify_coords" in recipe:
         df = H.rename_coords(df, recipe["unify_coords"])
     if "adjust_longitude" in recipe and recipe["adjust_longitude"] in df.columns:
@@ -80,6 +88,8 @@ def apply_climate_recipe(df: DataFrame, recipe: dict) -> DataFrame:
     if "cal_monthly_tp" in recipe:
         p = recipe["cal_monthly_tp"]
         df = H.monthly_total(df, p.get("var_name", "tp"), p.get("time_coord", "time"))
+    if "resample_grid" in recipe:
+        df = resample(df, recipe["resample_grid"])
     if "truncate_date" in recipe:
         p = recipe["truncate_date"]
         df = H.time_range(df, p.get("from"), p.get("to"), p.get("var_name", "time"))
@@ -87,11 +97,15 @@ def apply_climate_recipe(df: DataFrame, recipe: dict) -> DataFrame:
 
 
 def clean_climate_grid(spark: SparkSession, data_dir: str, check_nonempty: bool = False,
-                       keep_cells: tuple[DataFrame, int | None] | None = None, where: Column | None = None) -> DataFrame:
-    """The clean climate grid as a lazy plan (nothing is written), limited as in ``resolved_deliveries``."""
+                       keep_cells: tuple[DataFrame, int | None] | None = None, where: Column | None = None,
+                       steps: dict | None = None, resample: Callable[[DataFrame, dict], DataFrame] | None = None) -> DataFrame:
+    """The clean climate grid as a lazy plan (nothing is written), limited as in ``resolved_deliveries``.
+
+    ``steps`` are added to the steps of the climate recipe.
+    """
     df = resolved_deliveries(spark, data_dir, check_nonempty, keep_cells, where)
-    df = apply_climate_recipe(df, CLIMATE_RECIPE)
-    return df.select(*GRID_COLUMNS)
+    df = df.select(*CELL_KEY, *CLIMATE_VARS)
+    return apply_climate_recipe(df, CLIMATE_RECIPE | (steps or {}), resample).select(*GRID_COLUMNS)
 
 
 def clean_population_grid(spark: SparkSession, data_dir: str, check_nonempty: bool = False) -> DataFrame:

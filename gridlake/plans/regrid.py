@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,13 +10,12 @@ from pyspark.sql import functions as F
 
 from gridlake.functions import units as U
 from gridlake.functions.grid import HALF_DEGREE_GRID, LAND_GRID, GridSpec
-from gridlake.operators import harmonise as H
 from gridlake.operators import regrid as RG
 from gridlake.operators import zonal as Z
 from gridlake.plans.climate import CLIMATE_RECIPE, CLIMATE_VARS, clean_climate_grid, clean_population_grid, \
     manifest_path
 from gridlake.plans.model import model_grid
-from gridlake.session import new_version, job_path
+from gridlake.session import job_path, materialise, new_version
 from gridlake.sources import sinks
 from gridlake.sources.tables import read_table
 
@@ -178,8 +178,6 @@ def regrid_nearest_d2s(spark: SparkSession, data_dir: str) -> DataFrame:
 def regrid_to_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bilinear interpolation of t2m and tp at the named locations, every month."""
     variables = ["t2m", "tp"]
-    cells = LAND_GRID.with_index(clean_climate_grid(spark, data_dir).select("time", "latitude", "longitude",
-                                                                            *variables))
     lat_src, lon_src = source_axes(climate_cells(spark, data_dir), LAND_GRID)
     locs = (read_table(spark, data_dir, "locations")
             .filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
@@ -201,7 +199,10 @@ def regrid_to_points(spark: SparkSession, data_dir: str) -> DataFrame:
                 .withColumn("y", F.explode("ty")).withColumn("x", F.explode("tx"))
                 .select("location_id", "n", F.col("y.i").alias("iy"), F.col("x.i").alias("ix"),
                         (F.col("y.w") * F.col("x.w")).alias("w")))
-    taps, n = _small(taps)
+    taps, n = materialise(taps, "work", "location-taps")
+    # Only the cells around a location pass the scan.
+    grid = clean_climate_grid(spark, data_dir, keep_cells=(taps.select("iy", "ix").distinct(), n))
+    cells = LAND_GRID.with_index(grid.select("time", "latitude", "longitude", *variables))
     j = cells.join(Z.sized_broadcast(taps, n), ["iy", "ix"])
     aggs = [F.max("n").alias("_n")]
     for v in variables:
@@ -220,7 +221,7 @@ def regrid_to_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _model_upsample(spark: SparkSession, data_dir: str, method: str, resolution: float = 0.25) -> DataFrame:
     grid = model_grid(spark, data_dir)
-    cells = HALF_DEGREE_GRID.with_index(grid).cache()
+    cells, _ = materialise(HALF_DEGREE_GRID.with_index(grid), "work", "model-cells")
     src = cells.select("latitude", "longitude", "iy", "ix").distinct()
     ext = extent_of(src)
     lat_axis = RG.refine_axis(ext.lat_min, ext.lat_max, resolution)
@@ -295,21 +296,40 @@ def coarsen_to_population_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 BLOCK_GRID = GridSpec(step=0.5, lat_origin=0.3, lon_origin=0.2)
 
 
-def coarse_climate_grid(spark: SparkSession, data_dir: str, start: str = "2023-01-01",
-                        end: str = "2023-12-31") -> DataFrame:
-    """The clean climate grid as 0.5-degree block means within a time range.
+def resample_step(spark: SparkSession, data_dir: str) -> Callable[[DataFrame, dict], DataFrame]:
+    """The recipe step ``resample_grid`` for the climate grid.
 
-    The time range comes last but touches only the time key, so Catalyst moves
-    it below the block aggregate and into the Parquet scan.
+    Its parameters are a ``resolution`` and either ``blocks``, one reduction per
+    variable for whole blocks of cells, or ``methods`` of ``resample_grid`` with,
+    optionally, the ``latitude`` and ``longitude`` bounds of the target.
     """
-    grid = clean_climate_grid(spark, data_dir, check_nonempty=True)
-    return H.time_range(coarsen_frame(spark, grid, data_dir, dict.fromkeys(CLIMATE_VARS, "mean")), start, end)
+    def step(df: DataFrame, p: dict) -> DataFrame:
+        if "blocks" in p:
+            return coarsen_frame(spark, df, data_dir, p["blocks"], k=round(p["resolution"] / LAND_GRID.step))
+        target = target_within(Extent(*p["latitude"], *p["longitude"]), p["resolution"]) if "latitude" in p else None
+        return resample_grid(df, LAND_GRID, p["resolution"], p["methods"], target=target,
+                             source=climate_cells(spark, data_dir), times=climate_times(spark, data_dir))
+    return step
+
+
+#: Block means of 2023.  The time range comes last but touches only the time, so Catalyst moves it into the scan.
+COARSE_STEPS = {"resample_grid": {"resolution": 0.5, "blocks": dict.fromkeys(CLIMATE_VARS, "mean")},
+                "truncate_date": {"from": "2023-01-01", "to": "2023-12-31"}}
+#: A 0.25-degree grid over 44..54N and 5W..5E in 2024.
+FINE_STEPS = {"resample_grid": {"resolution": 0.25, "methods": {"tp": "conservative_normed"},
+                                "latitude": [44.0, 54.0], "longitude": [-5.0, 5.0]},
+              "truncate_date": {"from": "2024-01-01", "to": "2024-12-31"}}
+
+
+def coarse_climate_grid(spark: SparkSession, data_dir: str, steps: dict = COARSE_STEPS) -> DataFrame:
+    """The clean climate grid resampled and cut by further steps of its recipe."""
+    return clean_climate_grid(spark, data_dir, check_nonempty=True, steps=steps, resample=resample_step(spark, data_dir))
 
 
 def _write_resampled(spark: SparkSession, data_dir: str, grid: DataFrame, name: str, steps: dict) -> DataFrame:
     """Write a resampled climate grid by year and add its recipe to the run manifest."""
     stored = sinks.write_grid_by_year(grid, new_version(job_path(spark, data_dir, "lake", "silver", name)))
-    recipe = {**CLIMATE_RECIPE, **steps}
+    recipe = CLIMATE_RECIPE | steps
     sinks.append_manifest(spark, sinks.manifest_row(stored, "land_monthly", list(recipe), recipe),
                           manifest_path(spark))
     return stored
@@ -317,20 +337,30 @@ def _write_resampled(spark: SparkSession, data_dir: str, grid: DataFrame, name:
 
 def harmonise_with_resample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Harmonise, coarsen 0.1 -> 0.5 degrees by block means, keep 2023; write with a manifest row."""
-    return _write_resampled(spark, data_dir, coarse_climate_grid(spark, data_dir), "climate_0.5", {
-        "resample_grid": {"method": "block mean", "resolution": 0.5},
-        "truncate_date": {"from": "2023-01-01", "to": "2023-12-31"}})
+    return _write_resampled(spark, data_dir, coarse_climate_grid(spark, data_dir), "climate_0.5", COARSE_STEPS)
 
 
 def harmonise_to_target_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Harmonise, resample to a 0.25-degree grid over 44..54N and 5W..5E, keep 2024; write with a manifest row."""
-    methods, resolution = {"tp": "conservative_normed"}, 0.25
-    grid = resample_grid(clean_climate_grid(spark, data_dir, check_nonempty=True), LAND_GRID, resolution, methods,
-                         target=target_within(Extent(44.0, 54.0, -5.0, 5.0), resolution),
-                         source=climate_cells(spark, data_dir), times=climate_times(spark, data_dir))
-    return _write_resampled(spark, data_dir, H.time_range(grid, "2024-01-01", "2024-12-31"), "climate_0.25", {
-        "resample_grid": {"method": methods, "resolution": resolution, "latitude": [44, 54], "longitude": [-5, 5]},
-        "truncate_date": {"from": "2024-01-01", "to": "2024-12-31"}})
+    return _write_resampled(spark, data_dir, coarse_climate_grid(spark, data_dir, FINE_STEPS), "climate_0.25", FINE_STEPS)
+
+
+def regrid_gaussian(spark: SparkSession, data_dir: str, latitudes: int = 640) -> DataFrame:
+    """t2m and tp on the part of a regular Gaussian grid that the climate grid covers, written as Parquet.
+
+    Temperature is interpolated bilinearly; precipitation is the area-weighted
+    mean of the cells below each target cell.  Global atmosphere models use such
+    grids, whose latitudes are unevenly spaced.
+    """
+    source = climate_cells(spark, data_dir).cache()
+    ext = extent_of(source)
+    lat_axis, lon_axis = RG.gaussian_axes(latitudes)
+    target = lat_axis.within(ext.lat_min, ext.lat_max), lon_axis.within(ext.lon_min, ext.lon_max)
+    grid = regrid_by_method(clean_climate_grid(spark, data_dir).select("time", "latitude", "longitude", "t2m", "tp"), LAND_GRID,
+                            {"t2m": "bilinear", "tp": "conservative_normed"}, target, source, climate_times(spark, data_dir))
+    stored = sinks.write_grid_by_year(grid, new_version(job_path(spark, data_dir, "lake", "silver", f"climate_gaussian_{latitudes}")))
+    source.unpersist()
+    return stored
 
 
 # ---------------------------------------------------------------------------
@@ -376,8 +406,7 @@ def resample_grid(df: DataFrame, grid: GridSpec, resolution: float, methods: dic
     """
     variables = [c for c in df.columns if c not in ("time", "latitude", "longitude")]
     plan = check_resample_request(grid.step, resolution, methods, variables)
-    spark, cells = df.sparkSession, grid.with_index(df)
-    src = (cells.select("latitude", "longitude", "iy", "ix").distinct() if source is None else source).cache()
+    src = (grid.with_index(df.select("latitude", "longitude").distinct()) if source is None else source).cache()
     times = df.select("time").distinct() if times is None else times
     if target is None:
         ext = extent_of(src)
@@ -387,14 +416,20 @@ def resample_grid(df: DataFrame, grid: GridSpec, resolution: float, methods: dic
     alias = {"linear": "bilinear", "cubic": "bicubic"}
     if resolution < grid.step:
         alias["nearest"] = "nearest_axis"
+    return regrid_by_method(df, grid, {v: alias.get(m, m) for v, m in plan.items()}, target, src, times)
+
+
+def regrid_by_method(df: DataFrame, grid: GridSpec, methods: dict[str, str], target: tuple, source: DataFrame,
+                     times: DataFrame) -> DataFrame:
+    """Regrid each variable with its method onto the target axes; variables sharing a method share a pass."""
     by_method: dict[str, list[str]] = {}
-    for v, m in plan.items():
-        by_method.setdefault(alias.get(m, m), []).append(v)
+    for v, m in methods.items():
+        by_method.setdefault(m, []).append(v)
     out = None
     for m, vs in by_method.items():
-        part = regrid_grid(spark, cells, grid, times, *target, vs, m, src)
+        part = regrid_grid(df.sparkSession, grid.with_index(df), grid, times, *target, vs, m, source)
         out = part if out is None else out.join(part, ["time", "latitude", "longitude"])
-    return out.select("time", "latitude", "longitude", *variables)
+    return out.select("time", "latitude", "longitude", *methods)
 
 
 def resample(spark: SparkSession, data_dir: str, new_resolution: float, methods: dict[str, str],

@@ -3,10 +3,11 @@
 import bisect
 import math
 
+import numpy as np
 import pytest
 
 from gridlake.plans import regrid
-from gridlake.plans.climate import clean_climate_grid
+from gridlake.plans.climate import apply_climate_recipe, clean_climate_grid
 from gridlake.plans.model import model_grid
 
 
@@ -634,3 +635,73 @@ def test_nearest_around_the_globe(spark):
     assert got == {p[:2]: nearest(*p[2:], cells) for p in points}
     back = {(r.iy, r.ix): (r.ty, r.tx) for r in RG.nearest_target_map(src, lat_axis, lon_axis).collect()}
     assert back == {c[:2]: nearest(*c[2:], points) for c in cells}
+
+
+def test_gaussian_axes():
+    """Zeros of the Legendre polynomials of degree 2 and 4; cells tile the globe."""
+    from gridlake.operators import regrid as RG
+    two, lon = RG.gaussian_axes(2)
+    assert two.values == pytest.approx([-math.degrees(math.asin(3 ** -0.5)), math.degrees(math.asin(3 ** -0.5))])
+    assert lon.values == (-180.0, -90.0, 0.0, 90.0)
+    zeros = [math.sqrt(3 / 7 + s * 2 / 7 * math.sqrt(6 / 5)) for s in (1, -1)]
+    four, _ = RG.gaussian_axes(4)
+    assert four.values == pytest.approx([math.degrees(math.asin(z)) for z in (-zeros[0], -zeros[1], zeros[1], zeros[0])])
+    assert four.low[0] == -90 and four.high[-1] == 90 and four.low[1:] == four.high[:-1]
+
+
+def test_linear_and_constant_fields_on_a_gaussian_grid(spark):
+    from gridlake.functions.grid import GridSpec
+    from gridlake.operators import regrid as RG
+    cells = [(1, float(a), float(b), 2.0 * a - 3 * b, 7.0) for a in range(-30, 31) for b in range(-20, 21)]
+    df = spark.createDataFrame(cells, "time int, latitude double, longitude double, t2m double, tp double")
+    grid = GridSpec(step=1.0)
+    lat, lon = RG.gaussian_axes(64)
+    target = lat.within(-30, 30), lon.within(-20, 20)
+    got = regrid.regrid_by_method(df, grid, {"t2m": "bilinear", "tp": "conservative_normed"}, target,
+                                  grid.with_index(df.select("latitude", "longitude")), df.select("time").distinct()).collect()
+    assert len(got) == target[0].n * target[1].n > 200
+    for r in got:
+        assert r.t2m == pytest.approx(2 * r.latitude - 3 * r.longitude, abs=1e-5)
+        assert r.tp == pytest.approx(7.0, rel=1e-12)
+
+
+def test_climate_on_the_gaussian_grid(spark, sf01):
+    """Temperature from the four centres around a point, precipitation from all overlaps with its cell."""
+    got = regrid.regrid_gaussian(spark, sf01).toPandas()
+    clean = clean_climate_grid(spark, sf01).toPandas()
+    when = clean.time.min()
+    now = clean[clean.time == when]
+    t2m, tp = ({(round(a, 1), round(b, 1)): v for a, b, v in zip(now.latitude, now.longitude, now[c])} for c in ("t2m", "tp"))
+    lats = np.degrees(np.arcsin(np.polynomial.legendre.leggauss(640)[0]))
+    edges = np.concatenate([[-90], (lats[1:] + lats[:-1]) / 2, [90]])
+    want_lat = [i for i, a in enumerate(lats) if now.latitude.min() <= a <= now.latitude.max()]
+    rows = got[got.time == when].set_index(["latitude", "longitude"])[["t2m", "tp"]].astype(float)
+    assert len(got) == len(rows) * clean.time.nunique() and rows.index.get_level_values(0).nunique() == len(want_lat)
+    seen = 0
+    for (la, lo), r in rows.iterrows():
+        i = min(want_lat, key=lambda i: abs(lats[i] - la))
+        a, b = lats[i], round(lo / 0.28125) * 0.28125
+        y, x = math.floor(a * 10 + 1e-9), math.floor(b * 10 + 1e-9)
+        s, t = a * 10 - y, max(b * 10 - x, 0)
+        taps = [((y + j) / 10, (x + k) / 10, (s if j else 1 - s) * (t if k else 1 - t)) for j in (0, 1) for k in (0, 1)]
+        around = [(w, t2m.get((p, q), math.nan)) for p, q, w in taps if w > 1e-9]
+        value = sum(w * v for w, v in around)
+        assert (math.isnan(value) and math.isnan(r.t2m)) or r.t2m == pytest.approx(value, rel=1e-6)
+        total = area = 0.0
+        for p in range(y - 4, y + 6):
+            for q in range(x - 4, x + 6):
+                low, high = max(edges[i], p / 10 - 0.05), min(edges[i + 1], p / 10 + 0.05)
+                wide = min(b + 0.140625, q / 10 + 0.05) - max(b - 0.140625, q / 10 - 0.05)
+                v = tp.get((p / 10, q / 10), math.nan)
+                if high > low and wide > 0 and not math.isnan(v):
+                    w = (math.sin(math.radians(high)) - math.sin(math.radians(low))) * wide
+                    total, area = total + w * v, area + w
+        assert math.isnan(r.tp) if not area else r.tp == pytest.approx(total / area, rel=1e-9)
+        seen += area > 0 and not math.isnan(value)
+    assert seen > 10
+
+
+def test_recipe_with_resampling_needs_a_way_to_resample(spark):
+    grid = spark.createDataFrame([], "time timestamp_ntz, latitude double, longitude double, tp double")
+    with pytest.raises(ValueError, match="resamples"):
+        apply_climate_recipe(grid, {"resample_grid": {"resolution": 0.5}})
