@@ -14,20 +14,23 @@ from gridlake.plans.climate import CELL_KEY, CLEAN_CLIMATE_CTE, CLIMATE_RECIPE,
 from gridlake.sources.tables import read_table
 
 
+def _row_hash(columns: list[str]) -> Column:
+    """128 bits that tell whole rows apart; NaN equals NaN.  Hashes skip nulls, so their places are hashed as well."""
+    nulls = F.concat(*[F.when(F.col(c).isNull(), "0").otherwise("1") for c in columns])
+    return F.struct(*[F.xxhash64(F.lit(half), nulls, *columns) for half in (1, 2)])
+
+
 def monthly_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cell-month keys of the raw monthly table that occur in more than one row."""
+    """Cell-month keys of the raw monthly table that occur in more than one row.
+
+    Only row hashes and the few distinct names per key are shuffled, once.
+    """
     raw = read_table(spark, data_dir, "land_monthly")
-    key = ["valid_time", "latitude", "longitude"]
-    # Grouping by every column counts distinct whole rows; Spark's grouping treats NaN as equal to NaN.
-    per_row = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("c"),
-                                                         F.collect_set("expver").alias("ev"),
-                                                         F.collect_set("source_file").alias("sf"))
-    out = per_row.groupBy(*key).agg(
-        F.sum("c").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("ev")))).alias("expvers"),
-        F.size(F.array_distinct(F.flatten(F.collect_list("sf")))).cast("bigint").alias("n_files"))
-    return out.filter(F.col("n_rows") > 1).select(*key, F.col("n_rows").cast("bigint"),
-                                                  F.col("n_distinct").cast("bigint"), "expvers", "n_files")
+    found = raw.groupBy(*CELL_KEY).agg(
+        F.count(F.lit(1)).alias("n_rows"), F.size(F.collect_set(_row_hash(raw.columns))).cast("long").alias("n_distinct"),
+        F.array_sort(F.collect_set("expver")).alias("expvers"),
+        F.size(F.collect_set(_row_hash(["source_file"]))).cast("long").alias("n_files"))
+    return found.filter("n_rows > 1")
 
 
 MONTH_START_TABLES = (("land_monthly", "valid_time"), ("population_annual", "time"), ("land_hourly_tp", "valid_time"))
@@ -60,29 +63,32 @@ def missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.col(f"a_{v}").alias("n_missing_alone")) for v in CLIMATE_VARS])).alias("r")).select("r.*")
 
 
-PROFILE_COLUMNS = ("latitude", "longitude", *CLIMATE_VARS)
+AXES = ("latitude", "longitude")
 
 
 def grid_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per column: range, distinct values, nulls; regular spacing of the axes; number of cells."""
-    g = clean_climate_grid(spark, data_dir).cache()
-    n_cells = g.select("latitude", "longitude").distinct().agg(F.count(F.lit(1))).scalar()
-    parts = []
-    for c in PROFILE_COLUMNS:
-        stats = g.agg(F.lit(c).alias("column_name"), F.min(c).alias("min_value"), F.max(c).alias("max_value"),
-                      F.count_distinct(c).alias("n_distinct"), F.count_if(F.col(c).isNull()).alias("n_null"))
-        if c in ("latitude", "longitude"):
-            # Spacing of the distinct axis values; the axis is small (one row per coordinate).
-            vals = g.select(F.col(c).alias("v")).distinct()
-            d = vals.select((F.col("v") - F.lag("v").over(Window.orderBy("v"))).alias("d")).filter("d is not null")
-            step = d.agg(F.when((F.count(F.lit(1)) > 0) & (F.max("d") - F.min("d") <= 1e-6),
-                                F.round(F.min("d"), 4)).alias("step"))
-            stats = stats.withColumn("step", step.scalar())
-        else:
-            stats = stats.withColumn("step", F.lit(None).cast("double"))
-        parts.append(stats.withColumn("n_cells", n_cells.cast("bigint")))
-    return reduce(DataFrame.unionByName, parts).select(
-        "column_name", "min_value", "max_value", "n_distinct", "n_null", "step", "n_cells")
+    """Per column: range, distinct values, nulls; regular spacing of the axes; number of cells.
+
+    The grid is read once: every value becomes a (column, value) pair, and equal
+    pairs collapse before the shuffle.  Cells count as pairs of coordinates.
+    """
+    value = lambda name, a, b=None: F.struct(F.lit(name).alias("column_name"), F.col(a).alias("a"),
+                                             (F.col(b) if b else F.lit(None).cast("double")).alias("b"))
+    pairs = clean_climate_grid(spark, data_dir).select(F.explode(F.array(
+        value("cell", *AXES), *[value(c, c) for c in (*AXES, *CLIMATE_VARS)])).alias("x")).select("x.*")
+    distinct = pairs.groupBy("column_name", "a", "b").agg(F.count(F.lit(1)).alias("n"))
+    columns = distinct.groupBy("column_name").agg(
+        F.min("a").alias("min_value"), F.max("a").alias("max_value"), F.count("a").alias("n_distinct"),
+        F.coalesce(F.sum(F.when(F.col("a").isNull(), F.col("n"))), F.lit(0)).alias("n_null"),
+        # At most one entry per coordinate of an axis.
+        F.array_sort(F.collect_list(F.when(F.col("column_name").isin(*AXES), F.col("a")))).alias("axis"))
+    n = F.greatest(F.size("axis") - 1, F.lit(0))
+    gaps = F.zip_with(F.slice("axis", F.lit(2), n), F.slice("axis", F.lit(1), n), lambda b, a: b - a)
+    even = (n > 0) & (F.array_max(gaps) - F.array_min(gaps) <= 1e-6)
+    n_cells = F.max(F.when(F.col("column_name") == "cell", F.col("n_distinct"))).over(Window.partitionBy(F.lit(1)))
+    return (columns.select("column_name", "min_value", "max_value", "n_distinct", "n_null",
+                           F.when(even, F.round(F.array_min(gaps), 4)).alias("step"), n_cells.alias("n_cells"))
+                   .filter("column_name <> 'cell'"))
 
 
 # DuckDB statements of the audits.
