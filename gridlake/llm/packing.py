@@ -45,8 +45,8 @@ class WordIds:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         raw = [t.encode("utf-8", "replace") for t in texts]
-        # Case means nothing to the tokenizer but in its special tokens.
-        words = [(b if b"<|" in b else b.lower()).split() for b in raw]
+        # Case means nothing to the tokenizer but in its special tokens and below a dot (U+0307), which composes with I.
+        words = [(b if b"<|" in b or b"\xcc\x87" in b else b.lower()).split() for b in raw]
         new = {w for ws in words for w in ws if w not in self.known}
         ids = self.known
         if new:
@@ -58,12 +58,12 @@ class WordIds:
         return [b"".join([ids[w] for w in ws]) for ws in words]
 
     def _look_up(self, words: set[bytes]) -> dict[bytes, bytes]:
-        # Marks after a letter are tokens of their own.
+        # Marks after a letter are tokens of their own, unless its lower case ends in an accent.
         parts = {}
         for w in words:
             text = w.decode()
             core = text.rstrip(".,!?;:")
-            parts[w] = (core, text[len(core):]) if core and core[-1].isalpha() else (text,)
+            parts[w] = (core, text[len(core):]) if core and core.lower()[-1].isalpha() else (text,)
         texts = {p for ps in parts.values() for p in ps}
         ids = self._plain([t for t in texts if t.isalpha()])
         other = [t for t in texts if t not in ids]
