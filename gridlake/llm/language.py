@@ -19,9 +19,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlake.llm.common import held_out, table
+from gridlake.operators.zonal import sized_broadcast
 
 #: Labelled documents per language, code points of each, and symbols per language that the automata index.
 TEXTS, PART, INDEXED = 100, 1_000, 20_000
+#: Languages whose counts are sent to every task at most.
+LANGUAGES = 100_000
 #: Most frequent letters with symbols of their own; others share one.
 LETTERS = 200
 #: Symbols parsed side by side; a phrase ends with its chunk.
@@ -142,11 +145,12 @@ def labelled_texts(docs: DataFrame, id_col: str, text_col: str, lang_col: str) -
 
     Documents are drawn by a hash of their id, so reruns agree.
     """
-    known = docs.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
+    known = docs.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.substring(text_col, 1, PART).alias("t"))
     known = known.filter(F.col("lang").isNotNull() & ~held_out(F.col("id")))
     counts = known.groupBy("lang").agg(F.count("*").alias("n"))
     draw = F.pmod(F.xxhash64("id"), F.lit(1 << 40)) / float(1 << 40)
-    chosen = known.join(counts, "lang").filter(draw * F.col("n") < TEXTS).select("lang", F.substring("text", 1, PART).alias("t"))
+    # With few languages, as usual, no text is shuffled.
+    chosen = known.join(sized_broadcast(counts, counts.count(), LANGUAGES), "lang").filter(draw * F.col("n") < TEXTS).select("lang", "t")
     texts: dict[str, list[str]] = {}
     for lang, t in sorted(r for r in chosen.filter("t is not null").collect()):
         if any(map(str.isalpha, t)):
