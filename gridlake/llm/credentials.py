@@ -60,6 +60,23 @@ def strong_secrets(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
+def _union(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Sorted spans with overlapping ones joined."""
+    out: list[tuple[int, int]] = []
+    for start, end in spans:
+        if out and start < out[-1][1]:
+            out[-1] = out[-1][0], max(end, out[-1][1])
+        else:
+            out.append((start, end))
+    return out
+
+
+def _last_before(spans: list[tuple[int, int]], place: int) -> tuple[int, int]:
+    """The last of some sorted, separate spans that starts before a place."""
+    i = bisect.bisect_left(spans, (place,))
+    return spans[i - 1] if i else (-1, -1)
+
+
 def linked_secrets(text: str, strong: list[tuple[int, int, int]]) -> list[tuple[int, int]]:
     """Weak candidates whose other parts lie in the same scope, and passwords in URLs.
 
@@ -69,8 +86,10 @@ def linked_secrets(text: str, strong: list[tuple[int, int, int]]) -> list[tuple[
     looked up in the sorted starts of its kind, so the work follows the number
     of parts.
     """
+    strong_spans = _union([(s, e) for s, _, e in strong])
+
     def free(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
-        return [w for w in spans if not any(s < w[1] and w[0] < e for s, _, e in strong)]
+        return [w for w in spans if _last_before(strong_spans, w[1])[1] <= w[0]]
 
     def near(starts: list[int], span: tuple[int, int]) -> bool:
         i = bisect.bisect_left(starts, span[0] - SCOPE)
@@ -82,7 +101,7 @@ def linked_secrets(text: str, strong: list[tuple[int, int, int]]) -> list[tuple[
     if not random and not short:
         return passwords
     places = [m.span() for m in ENDPOINT.finditer(text)]
-    random, short = ([w for w in c if not any(s <= w[0] and w[1] <= e for s, e in places)] for c in (random, short))
+    random, short = ([w for w in c if _last_before(places, w[0] + 1)[1] < w[1]] for c in (random, short))
     hosts, named = [s for s, _ in places], [m.start() for m in IDENTIFIER.finditer(text)]
     ids = sorted(named + [s for s, kind, _ in strong if kind == 1] + [s for s, _ in short])
     others = sorted(named + [s for s, kind, _ in strong if kind != 1] + [s for s, _ in random + passwords])
