@@ -38,7 +38,7 @@ def keep_bitmaps(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     lines = (docs.select(F.col(id_col).alias("doc_id"), F.posexplode(split_lines(F.col(text_col))).alias("pos", "line"))
                  .filter("doc_id is not null").withColumn("key", key).filter(F.char_length("key") >= min_length)
                  .withColumn("key", F.translate("key", UPPER, LOWER))
-                 .select(F.xxhash64("key").alias("h1"), F.xxhash64("key", F.lit(1)).alias("h2"), "doc_id", "pos"))
+                 .select(F.xxhash64("key").alias("h1"), F.xxhash64(F.lit(1), "key").alias("h2"), "doc_id", "pos"))
     lines = stored(lines, "line-hashes")
     ordered = lines.repartitionByRange("h1", "h2", "doc_id", "pos").sortWithinPartitions("h1", "h2", "doc_id", "pos")
     holders = stored(ordered.groupBy("h1", "h2", "doc_id").agg(F.collect_set("pos").alias("at")), "line-holders")
