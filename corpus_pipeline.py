@@ -2,7 +2,8 @@
 
 Every stage works on all documents that the one before it kept.  ``run`` writes
 each stage's result to the cluster's shared folder and reads it back, so a lost
-executor never repeats earlier stages.
+executor never repeats earlier stages.  What a stage stored in between is
+deleted when it ends.
 """
 
 from __future__ import annotations
@@ -10,12 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlake.llm.common import stored, table
+from gridlake.llm.common import table
 from gridlake.llm.language import identify_languages
 from gridlake.llm.lines import without_common_lines
 from gridlake.llm.minhash import near_duplicates
 from gridlake.llm.mixing import mixed_documents
 from gridlake.llm.packing import packed_sequences
+from gridlake.session import intermediates_removed, job_path, new_version
 
 
 def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
@@ -63,5 +65,9 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """All stages from the documents of ``data_dir`` to packed sequences."""
     docs = table(spark, data_dir, "documents")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, data_dir), "corpus-" + name.replace(" ", "-"))
+        with intermediates_removed(spark):
+            result = stage(spark, docs, data_dir)
+            path = new_version(job_path(spark, data_dir, "corpus", name.replace(" ", "-")))
+            result.write.parquet(path)
+        docs = spark.read.schema(result.schema).parquet(path)
     return docs
