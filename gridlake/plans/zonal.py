@@ -26,7 +26,7 @@ from gridlake.plans.climate import clean_climate_grid, clean_population_grid, ma
 from gridlake.plans.model import model_grid
 from gridlake.plans.regrid import BLOCK_GRID, climate_cells, climate_times, coarse_climate_grid, \
     coarsen_to_population_grid
-from gridlake.session import fingerprint, new_version, reusable, job_path
+from gridlake.session import fingerprint, job_path, materialise, new_version, reusable
 from gridlake.sources import sinks
 from gridlake.sources.tables import read_table, table_path
 
@@ -46,7 +46,7 @@ class RegionJob:
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark, self.data_dir = spark, data_dir
-        self._key = fingerprint(spark, table_path(data_dir, "nuts_regions"))
+        self.key = fingerprint(spark, table_path(data_dir, "nuts_regions"))
         self._edges = None
         self._weights: dict[GridSpec, tuple[DataFrame, int]] = {}
         self._members: dict[GridSpec, tuple[DataFrame, int]] = {}
@@ -62,7 +62,7 @@ class RegionJob:
 
     def edges(self) -> DataFrame:
         if self._edges is None:
-            self._edges, _ = reusable(self.spark, "edges", self._key, lambda: R.region_edges(self.regions()))
+            self._edges, _ = reusable(self.spark, "edges", self.key, lambda: R.region_edges(self.regions()))
         return self._edges
 
     def spread_edges(self) -> DataFrame:
@@ -76,7 +76,7 @@ class RegionJob:
 
     def _grid_key(self, grid: GridSpec, extent) -> str:
         box = "all" if extent is None else "_".join(str(v) for v in extent)
-        return f"{self._key}-{grid.step}-{grid.lat_origin}-{grid.lon_origin}-{box}"
+        return f"{self.key}-{grid.step}-{grid.lat_origin}-{grid.lon_origin}-{box}"
 
     def weights(self, grid: GridSpec, extent: R.Extent | None = None) -> tuple[DataFrame, int]:
         """``region_id, iy, ix, weight`` (coverage fraction) within ``extent``, and its row count."""
@@ -222,7 +222,8 @@ class PanelGrid:
 
     ``cells`` holds ``time, latitude, longitude`` and the variables.  Without
     ``statistics`` every variable takes the mean; with them, unlisted variables
-    are left out.  ``times`` and ``extent`` are worked out unless given.
+    are left out.  Unless both ``times`` and ``extent`` are given, the cells are
+    stored first, so that working them out doesn't compute the grid again.
     """
 
     cells: DataFrame
@@ -252,6 +253,8 @@ def merged_panel(job: RegionJob, grids: list[PanelGrid], method: str = "coverage
     for g in grids:
         stats = g.statistics or {v: "mean" for v in g.cells.columns if v not in ("time", "latitude", "longitude")}
         cells = g.cells.select("time", "latitude", "longitude", *stats)
+        if g.times is None or g.extent is None:
+            cells, _ = materialise(cells, "work", "panel-grid")
         times = P.distinct_times(cells) if g.times is None else g.times
         if floor_times:
             cells, times = H.normalize_time(cells), H.normalize_time(times).distinct()
@@ -304,7 +307,7 @@ def panel_frame(spark: SparkSession, data_dir: str, method: str = "coverage",
     return merged_panel(job, grids, method)
 
 
-def _write_panel(spark: SparkSession, data_dir: str, panel: DataFrame, name: str,
+def write_panel(spark: SparkSession, data_dir: str, panel: DataFrame, name: str,
                  statistics: dict | None = None) -> DataFrame:
     """Write a panel; with its ``statistics``, add a row to the run manifest."""
     path = new_version(job_path(spark, data_dir, "lake", "gold", name))
@@ -319,13 +322,13 @@ def _write_panel(spark: SparkSession, data_dir: str, panel: DataFrame, name: str
 
 def regional_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coverage-weighted panel of all regions, written as Parquet with a manifest row."""
-    return _write_panel(spark, data_dir, panel_frame(spark, data_dir, "coverage"), "regional_panel",
+    return write_panel(spark, data_dir, panel_frame(spark, data_dir, "coverage"), "regional_panel",
                         {**CLIMATE_STATS, **POPULATION_STATS, **MODEL_STATS})
 
 
 def regional_panel_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Point-in-region panel of all regions, written as Parquet."""
-    return _write_panel(spark, data_dir, panel_frame(spark, data_dir, "points"), "regional_panel_points")
+    return write_panel(spark, data_dir, panel_frame(spark, data_dir, "points"), "regional_panel_points")
 
 
 def panel_from_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -346,7 +349,7 @@ def panel_from_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
         PanelGrid(H.shift_time(H.adjust_longitude(hourly), -1, "h"), LAND_GRID, {"tp_day": "max"}),
     ]
     panel = merged_panel(RegionJob(spark, data_dir), grids, floor_times=True)
-    return _write_panel(spark, data_dir, panel, "panel_from_datasets", [g.statistics for g in grids])
+    return write_panel(spark, data_dir, panel, "panel_from_datasets", [g.statistics for g in grids])
 
 
 def panel_named_statistics(spark: SparkSession, data_dir: str, method: str = "coverage",
@@ -369,7 +372,7 @@ def panel_named_statistics(spark: SparkSession, data_dir: str, method: str = "co
              (model_grid(spark, data_dir), HALF_DEGREE_GRID, None, None)]
     chosen = [PanelGrid(cells, grid, {v: how for v, how in wanted.items() if v in cells.columns}, times, extent)
               for cells, grid, times, extent in grids]
-    return _write_panel(spark, data_dir, merged_panel(job, chosen, method), "panel_named_statistics", wanted)
+    return write_panel(spark, data_dir, merged_panel(job, chosen, method), "panel_named_statistics", wanted)
 
 
 # ---------------------------------------------------------------------------
@@ -584,7 +587,9 @@ def heat_exposure(spark: SparkSession, data_dir: str, threshold: float = 25.0) -
     coverage weights of 0.5-degree cells.
     """
     job = RegionJob(spark, data_dir)
-    cells = _indexed(coarsen_to_population_grid(spark, data_dir), HALF_DEGREE_GRID)
+    # Stored, since its extent and times are read as well as its values.
+    cells, _ = materialise(coarsen_to_population_grid(spark, data_dir), "work", "exposed-cells")
+    cells = _indexed(cells, HALF_DEGREE_GRID)
     w, n = job.weights(HALF_DEGREE_GRID, index_extent(cells, HALF_DEGREE_GRID))
     j = cells.filter(F.col("total_population").isNotNull()).join(Z.sized_broadcast(w, n), ["iy", "ix"])
     cp = F.col("weight") * F.col("total_population")
