@@ -11,10 +11,12 @@ import datetime as _dt
 import re
 import warnings
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridlake.functions import units as U
+from gridlake.operators.zonal import sized_broadcast
+from gridlake.session import materialise
 
 FINAL_EXPVER = "0001"
 PRELIMINARY_EXPVER = "0005"
@@ -32,31 +34,37 @@ def nan_as_null(df: DataFrame, columns: list[str]) -> DataFrame:
 
 
 DELIVERY_KEY = ["source_file", "expver", "ingested_at"]
+#: Delivered files up to this number are broadcast with their ranks; at some 200 bytes each they take 200 MB.
+MAX_BROADCAST_FILES = 1_000_000
 
 
 def delivery_ranks(df: DataFrame) -> DataFrame:
     """One row per delivered file with its precedence: ``source_file, expver, ingested_at, rank``.
 
     Final data (expver 0001) beat preliminary data (0005); among equals the
-    latest ``ingested_at`` wins, then the greatest ``source_file``.  The table
-    has one row per landed file, so the ranking window runs on a small input.
+    latest ``ingested_at`` wins, then the greatest ``source_file``.  Ranks grow
+    along a distributed sort, so no task sees all files.  They differ between
+    computations: store the table before use.
     """
     files = df.select(*DELIVERY_KEY).distinct()
-    order = Window.orderBy((F.col("expver") == F.lit(FINAL_EXPVER)), F.col("ingested_at"), F.col("source_file"))
-    return files.withColumn("rank", F.row_number().over(order).cast("long"))
+    return (files.orderBy(F.col("expver") == F.lit(FINAL_EXPVER), "ingested_at", "source_file")
+                 .withColumn("rank", F.monotonically_increasing_id()))
 
 
-def resolve_deliveries(df: DataFrame, key: list[str], values: list[str]) -> DataFrame:
+def resolve_deliveries(df: DataFrame, key: list[str], values: list[str],
+                       ranks: tuple[DataFrame, int] | None = None) -> DataFrame:
     """Keep one row per cell and time out of several deliveries (the best-ranked file wins).
 
-    Each row gets its file's rank through a broadcast join with the small
-    delivery table; then one ``max_by(value, rank)`` per column.  The buffers
-    are fixed-width, so Spark uses a hash aggregate with partial aggregation
-    (identical copies of a file collapse before the shuffle), and columns a
-    downstream job does not use are pruned from the scan.
+    ``ranks`` is the stored table of ``delivery_ranks`` and its row count; it
+    may hold more files than ``df``, and is made from ``df`` if left out.  Each
+    row gets its file's rank, by broadcast while there are few enough files;
+    then one ``max_by(value, rank)`` per column.  The buffers are fixed-width,
+    so Spark uses a hash aggregate with partial aggregation (identical copies
+    of a file collapse before the shuffle), and columns a downstream job does
+    not use are pruned from the scan.
     """
-    ranks = delivery_ranks(df)
-    ranked = df.join(F.broadcast(ranks), DELIVERY_KEY)
+    files, n = ranks or materialise(delivery_ranks(df), "work", "delivery-ranks")
+    ranked = df.join(sized_broadcast(files, n, MAX_BROADCAST_FILES), DELIVERY_KEY)
     return ranked.groupBy(*key).agg(*[F.max_by(F.col(c), F.col("rank")).alias(c) for c in values])
 
 

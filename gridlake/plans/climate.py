@@ -17,9 +17,9 @@ from gridlake.functions import units as U
 from gridlake.functions.grid import LAND_GRID
 from gridlake.operators import harmonise as H
 from gridlake.operators.zonal import sized_broadcast
-from gridlake.session import new_version, job_path, work_path
+from gridlake.session import fingerprint, job_path, new_version, reusable, work_path
 from gridlake.sources import sinks
-from gridlake.sources.tables import read_table
+from gridlake.sources.tables import read_table, table_path
 
 CLIMATE_VARS = ["t2m", "d2m", "tp", "sp"]
 CELL_KEY = ["valid_time", "latitude", "longitude"]
@@ -40,6 +40,12 @@ POPULATION_RECIPE = {
 }
 
 
+def stored_ranks(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int]:
+    """Precedence of the files in ``land_monthly``, worked out once for each state of the table."""
+    return reusable(spark, "delivery-ranks", fingerprint(spark, table_path(data_dir, "land_monthly")),
+                    lambda: H.delivery_ranks(read_table(spark, data_dir, "land_monthly")))
+
+
 def resolved_deliveries(spark: SparkSession, data_dir: str, check_nonempty: bool = False,
                         keep_cells: tuple[DataFrame, int | None] | None = None,
                         where: Column | None = None) -> DataFrame:
@@ -66,7 +72,7 @@ def resolved_deliveries(spark: SparkSession, data_dir: str, check_nonempty: bool
         raw = raw.withColumns(idx).join(sized_broadcast(keep, n), ["_iy", "_ix"], "left_semi").drop("_iy", "_ix")
     raw = H.nan_as_null(raw, CLIMATE_VARS)
     values = [c for c in raw.columns if c not in CELL_KEY]
-    return H.resolve_deliveries(raw, CELL_KEY, values)
+    return H.resolve_deliveries(raw, CELL_KEY, values, stored_ranks(spark, data_dir))
 
 
 def apply_climate_recipe(df: DataFrame, recipe: dict, resample: Callable[[DataFrame, dict], DataFrame] | None = None) -> DataFrame:

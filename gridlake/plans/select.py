@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from gridlake.functions import units as U
 from gridlake.operators import harmonise as H
 from gridlake.plans.climate import (CELL_KEY, CLEAN_CLIMATE_CTE, CLIMATE_VARS, GRID_COLUMNS, clean_climate_grid,
-                                    clean_population_grid)
+                                    clean_population_grid, stored_ranks)
 from gridlake.plans.model import model_grid
 from gridlake.plans.regrid import climate_cells, climate_times
 from gridlake.session import materialise
@@ -92,7 +92,8 @@ def request_subset(spark: SparkSession, data_dir: str, variables: tuple[str, ...
                      & (F.col("valid_time") < F.lit(hi).cast("timestamp_ntz"))
                      & F.col("latitude").between(south, north))
     raw = H.nan_as_null(raw, CLIMATE_VARS)
-    resolved = H.resolve_deliveries(raw, CELL_KEY, [c for c in raw.columns if c not in CELL_KEY])
+    resolved = H.resolve_deliveries(raw, CELL_KEY, [c for c in raw.columns if c not in CELL_KEY],
+                                    stored_ranks(spark, data_dir))
     w = F.pmod(F.col("longitude") + F.lit(180.0), F.lit(360.0)) - F.lit(180.0)
     return (resolved.filter(F.year("valid_time").isin(*years) & F.month("valid_time").isin(*months)
                             & lon_box(w, west, east))

@@ -85,6 +85,9 @@ def test_resolve_deliveries_prefers_final_then_latest(spark):
     key = ["valid_time", "latitude", "longitude"]
     r = H.resolve_deliveries(df, key, ["expver", "t2m", "source_file", "ingested_at"]).first()
     assert (r.t2m, r.source_file) == (3.0, "reissue")
+    same_instant = df.withColumn("ingested_at", F.lit(dt.datetime(2025, 1, 6)).cast("timestamp_ntz")).repartition(4)
+    r = H.resolve_deliveries(same_instant, key, ["source_file"]).first()
+    assert r.source_file == "reissue"
 
 
 def test_slabs_quarantine_and_conflict(spark):

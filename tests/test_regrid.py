@@ -527,10 +527,10 @@ def test_population_grid_and_heat_exposure(spark, sf01):
             continue
         for rid, c in weights.get((round((lat - 0.25) / 0.5), round((lon - 0.25) / 0.5)), []):
             totals[(rid, t)][0] += c * p
-            if t2m is not None and t2m >= 25.0:
+            if t2m is not None and t2m >= 10.0:
                 totals[(rid, t)][1] += c * p
-    got = {(r.NUTS_ID, r.time): (r.population, r.exposed) for r in zonal.heat_exposure(spark, sf01).collect()}
-    assert set(got) == set(totals)
+    got = {(r.NUTS_ID, r.time): (r.population, r.exposed) for r in zonal.heat_exposure(spark, sf01, 10.0).collect()}
+    assert set(got) == set(totals) and any(0 < e < p for p, e in totals.values())
     for k, (p, e) in totals.items():
         assert got[k][0] == pytest.approx(p, rel=1e-9, abs=1e-6) and got[k][1] == pytest.approx(e, rel=1e-9, abs=1e-6)
 
