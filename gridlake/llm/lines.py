@@ -2,13 +2,14 @@
 
 Line hashes are range-partitioned with document and position as secondary
 order, so the holders of a line lie next to each other, over several tasks if
-they are many.  What comes back is a bitmap per document of the lines to keep,
-not text.
+they are many.  The sorted rows are streamed once to mark where a document
+first holds a line.  What comes back is a bitmap per document of the lines to
+keep, not text.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridlake.llm.common import BLANKS, stored, table
@@ -40,13 +41,16 @@ def keep_bitmaps(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                  .withColumn("key", F.translate("key", UPPER, LOWER))
                  .select(F.xxhash64("key").alias("h1"), F.xxhash64(F.lit(1), "key").alias("h2"), "doc_id", "pos"))
     lines = stored(lines, "line-hashes")
-    ordered = lines.repartitionByRange("h1", "h2", "doc_id", "pos").sortWithinPartitions("h1", "h2", "doc_id", "pos")
-    holders = stored(ordered.groupBy("h1", "h2", "doc_id").agg(F.collect_set("pos").alias("at")), "line-holders")
-    common = (holders.groupBy("h1", "h2").agg(F.count("*").alias("docs"), F.max("doc_id").alias("last"))
+    # The window follows the ranges and their order, so the rows stream through it without another shuffle.
+    holder = Window.partitionBy("h1", "h2", "doc_id").orderBy("pos")
+    ordered = (lines.repartitionByRange("h1", "h2", "doc_id").sortWithinPartitions("h1", "h2", "doc_id", "pos")
+                    .withColumn("first", F.row_number().over(holder) == 1))
+    ordered = stored(ordered, "ordered-lines")
+    common = (ordered.filter("first").groupBy("h1", "h2").agg(F.count("*").alias("docs"), F.max("doc_id").alias("last"))
                      .filter(F.col("docs") >= min_docs))
     # Stored, so that the join below reads both sides from shuffles and can split a very common line.
     common = stored(common, "common-lines")
-    dropped = holders.join(common, ["h1", "h2"]).filter("doc_id <> last").select("doc_id", F.explode("at").alias("pos"))
+    dropped = ordered.join(common, ["h1", "h2"]).filter("doc_id <> last").select("doc_id", "pos")
     bits = F.bit_or(F.expr("shiftleft(1L, pos % 64)"))
     return (dropped.groupBy("doc_id", F.expr("pos div 64").cast("int").alias("word")).agg(F.bitwise_not(bits).alias("bits"))
                    .groupBy("doc_id").agg(F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("words")))
