@@ -2,8 +2,10 @@
 
 Each half of the vectors has a codebook of its own; a pair of codewords names
 a cell of their product grid.  A vector lies in its nearest cell and looks for
-partners in the cells nearest to it, as many as the target recall takes.
-Cosines in double precision verify every link.
+partners in the cells nearest to it, as many as the target recall takes.  It
+visits them as a code of one byte per component, whose error is bounded; only
+where a code may have a partner does the vector follow.  Cosines in double
+precision verify every link.
 """
 
 from __future__ import annotations
@@ -64,6 +66,21 @@ def nearest_cells(x: np.ndarray, books: tuple[np.ndarray, np.ndarray], visits: i
     return np.take_along_axis(order[0], i[best], 1) * k[1] + np.take_along_axis(order[1], j[best], 1)
 
 
+def codes(x: np.ndarray) -> np.ndarray:
+    """Unit vectors with every component rounded to a 127th, as bytes."""
+    return np.rint(_unit(x) * 127).astype(np.int8)
+
+
+def least_code_cosine(min_cosine: float, dimensions: int) -> float:
+    """What two codes' product is at least, if their vectors' cosine is ``min_cosine`` or more.
+
+    Rounding moves a vector by at most ``error``, so a product of two changes
+    by at most ``error * (2 + error)``.
+    """
+    error = dimensions ** 0.5 / 254
+    return min_cosine - error * (2 + error) - 1e-6
+
+
 def visits_for_recall(x: np.ndarray, books: tuple[np.ndarray, np.ndarray], cosine: float, recall: float,
                       seed: int = 2) -> int:
     """Cells to visit so that partners at exactly ``cosine`` are met with probability ``recall``.
@@ -99,7 +116,8 @@ def link_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     most ``SAMPLE`` vectors; every vector is indexed.  ``recall`` is the share
     of pairs at exactly ``min_cosine`` that the visited cells contain; closer
     pairs are found more often.  Crowded cells are cut into blocks that meet
-    pairwise, and only link counts and spanning links leave a task.
+    pairwise, and only link counts and spanning links leave a task.  Equal
+    vectors are told by 128 bits of hashes when results return to their rows.
     """
     rows = vectors.select(F.col(id_col).cast("long").alias("vec_id"),
                           F.col(vector_col).cast("array<double>").alias("v"))
@@ -127,46 +145,65 @@ def link_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
         for f in frames:
             if len(f):
                 cells = nearest_cells(_unit(np.stack(f["v"])), books, visits)
-                yield pd.DataFrame({"node": f["node"], "copies": f["copies"], "v": f["v"], "cell": cells[:, 0],
-                                    "visits": list(cells)})
+                yield pd.DataFrame({"node": f["node"], "code": [c.tobytes() for c in codes(np.stack(f["v"]))],
+                                    "cell": cells[:, 0], "visits": list(cells)})
 
-    placed = stored(distinct.select("node", "copies", "v").mapInPandas(
-        place, "node long, copies long, v array<double>, cell long, visits array<long>"), "cells")
+    placed = stored(distinct.select("node", "v").mapInPandas(
+        place, "node long, code binary, cell int, visits array<int>"), "cells")
     # Dealt by all three keys, else a crowded cell would go to one task.
     blocks = ["visit", "members", "visitors"]
-    met = _meetings(placed).repartition(*blocks).groupBy(*blocks).applyInPandas(
-        lambda f: _links_in_cell(f, min_cosine), "node long, links long, low long")
+    least = least_code_cosine(min_cosine, sample.shape[1])
+    possible = stored(_meetings(placed).groupBy(*blocks).applyInPandas(
+        lambda f: _possible_links(f, least), "visit int, members long, visitors long, node long, member boolean"), "possible-links")
+    # Only members need the list of their visits.
+    close = (possible.join(placed.select("node", "cell", "visits"), "node").join(distinct.select("node", "copies", "v"), "node")
+                     .withColumn("visits", F.when(F.col("member"), F.col("visits"))))
+    met = close.groupBy(*blocks).applyInPandas(lambda f: _links_in_cell(f, min_cosine), "node long, links long, low long")
     met = stored(met, "cell-links")
     totals = met.groupBy("node").agg(F.sum("links").alias("links"))
     groups = connected_components(met.select(F.col("node").alias("a"), F.col("low").alias("b")))
     nodes = (distinct.join(totals, "node", "left").join(groups, "node", "left")
                      .withColumn("component", F.coalesce("component", "node")))
     smallest = nodes.groupBy("component").agg(F.min("vec_id").alias("component_id"))
-    found = nodes.join(smallest, "component").select(
-        "v", "component_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
-    return (rows.join(found, "v", "left")
+    same = {"h1": F.xxhash64("v"), "h2": F.xxhash64(F.lit(1), "v")}
+    found = nodes.join(smallest, "component").withColumns(same).select(
+        "h1", "h2", "component_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
+    hashed = rows.select("vec_id", *[F.when(F.col("v").isNotNull(), h).alias(name) for name, h in same.items()])
+    return (hashed.join(found, ["h1", "h2"], "left")
                 .select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
-                        F.when(F.col("v").isNull(), F.col("vec_id")).otherwise(F.col("component_id")).alias("component_id"))
+                        F.when(F.col("h1").isNull(), F.col("vec_id")).otherwise(F.col("component_id")).alias("component_id"))
                 .withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id"))))
 
 
 def _meetings(placed: DataFrame) -> DataFrame:
-    """Members and visitors of every cell, cut into blocks that all meet each other once."""
-    visitors = placed.select("node", "copies", "v", "cell", "visits", F.explode("visits").alias("visit"))
+    """Codes of the members and visitors of every cell, cut into blocks that all meet each other once."""
+    visitors = placed.select("node", "code", "cell", F.explode("visits").alias("visit"))
     blocks = (visitors.groupBy("visit").agg(F.count("*").alias("there"), F.sum((F.col("cell") == F.col("visit")).cast("long")).alias("own"))
                       .select("visit", F.ceil(F.col("own") / BLOCK).alias("m"), F.ceil(F.col("there") / BLOCK).alias("w"))
                       .filter("m > 0"))
-    dealt = visitors.join(blocks, "visit")
+    # One row per cell, MAX_CODEWORDS squared at most: 1 million rows of 20 bytes.
+    dealt = visitors.join(F.broadcast(blocks), "visit")
     spread = F.xxhash64("node")
     every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
     look = dealt.withColumn("visitors", F.pmod(spread, F.col("w"))).withColumn("members", every("m"))
     held = (dealt.filter("cell = visit").withColumn("members", F.pmod(spread, F.col("m")))
                  .withColumn("visitors", every("w")))
-    columns = ["visit", "members", "visitors", "node", "copies", "v", "cell", "visits"]
+    columns = ["visit", "members", "visitors", "node", "code"]
     return (look.select(*columns, F.lit(False).alias("member"))
                 .unionByName(held.select(*columns, F.lit(True).alias("member"))))
 
 
+def _possible_links(f: pd.DataFrame, least: float) -> pd.DataFrame:
+    """The members and visitors of a block whose codes have a partner with a product of at least ``least``."""
+    member = f["member"].to_numpy()
+    code = np.frombuffer(b"".join(f["code"]), np.int8).reshape(len(f), -1).astype(np.float32)
+    node = f["node"].to_numpy()
+    near = (code[~member] @ code[member].T >= least * 127 * 127) & (node[~member][:, None] != node[member][None])
+    keep = np.zeros(len(f), bool)
+    keep[~member], keep[member] = near.any(1), near.any(0)
+    return f.loc[keep, ["visit", "members", "visitors", "node", "member"]]
+
+
 def _links_in_cell(f: pd.DataFrame, min_cosine: float) -> pd.DataFrame:
     """Links between a block of a cell's members and a block of its visitors.
 

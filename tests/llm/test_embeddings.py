@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from gridlake.llm.embeddings import link_vectors
+from gridlake.llm.embeddings import codes, least_code_cosine, link_vectors
 
 
 def test_links_equal_brute_force(spark):
@@ -30,3 +30,16 @@ def test_links_equal_brute_force(spark):
 
 def test_empty_table(spark):
     assert link_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
+
+
+def test_codes_hide_no_link():
+    """Partners at exactly the least cosine keep a product of codes above the bound, in few and many dimensions."""
+    rng = np.random.default_rng(3)
+    for d in (2, 16, 64, 768):
+        a = rng.standard_normal((2000, d)) * rng.exponential(size=d)
+        a /= np.linalg.norm(a, axis=1, keepdims=True)
+        side = rng.standard_normal((2000, d))
+        side -= (side * a).sum(1, keepdims=True) * a
+        b = 0.9 * a + (1 - 0.81) ** 0.5 * side / np.linalg.norm(side, axis=1, keepdims=True)
+        products = (codes(a).astype(float) * codes(b)).sum(1) / 127 ** 2
+        assert products.min() >= least_code_cosine(0.9, d) > 0
