@@ -1,16 +1,15 @@
 """Exact top-k search by BM25.
 
-Documents are searched in shards.  Each shard indexes the words that the
-queries ask for.  For a few words, block-max WAND skips whatever can't reach
-the k best; the bounds of a whole text's words rule out next to nothing, so
-there every document gets its full sum.  With statistics of the whole
-collection the scores of all shards compare, and their best merge into the
-best of all.
+Texts are split into words once, and searched in shards.  Each shard indexes
+the words that the queries ask for.  For a few words, block maxima rule out
+whatever can't reach the k best; the bounds of a whole text's words rule out
+next to nothing, so there every document gets its full sum.  With statistics of
+the whole collection the scores of all shards compare, and their best merge
+into the best of all.
 """
 
 from __future__ import annotations
 
-import heapq
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -25,8 +24,10 @@ from pyspark.sql.window import Window
 from gridlake.llm.common import stored, table
 
 K1, B = 1.2, 0.75
-#: Documents of a shard, postings of a block, and words of the queries that run together, on average at most.
+#: Documents of a shard and of a block, and words of the queries that run together, on average at most.
 SHARD, BLOCK, ASKED = 20_000, 64, 3_000_000
+#: Shards of a task, and words that are counted at once.
+SHARDS, COUNTED = 3, 4_000_000
 #: Words up to which a query skips by bounds.
 FEW = 8
 #: Most frequent words, whose scores a shard keeps for every document, and queries that are summed at once.
@@ -44,24 +45,49 @@ def _hash(words) -> np.ndarray:
     return np.fromiter((xxhash.xxh64_intdigest(w) >> 1 for w in words), np.int64, len(words))
 
 
-def term_statistics(docs: DataFrame) -> DataFrame:
-    """``(term, docs, words)``: documents that hold each term; the row without a term counts all documents and words."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def rows(found: Counter, n: int, words: int) -> pa.RecordBatch:
-            return pa.record_batch([pa.array([None, *_hash(found)], pa.int64()), pa.array([n, *found.values()], pa.int64()),
-                                    pa.array([words] + [0] * len(found), pa.int64())], names=["term", "docs", "words"])
-        found, n, words = Counter(), 0, 0
+def document_terms(docs: DataFrame) -> DataFrame:
+    """``(doc_id, words, terms, counts)``: length of each text, its distinct words in order of their hashes, and how often each occurs.
+
+    ``terms`` and ``counts`` are packed 64 and 32 bit integers, which cost far less to store than arrays.
+    """
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            words, terms, counts = [], [], []
             for text in batch.column("text"):
                 t = _terms(text.as_py())
-                found.update(t.keys())
-                n, words = n + 1, words + t.total()
-                if len(found) > 300_000:
+                h = _hash(t)
+                order = np.argsort(h)
+                words.append(t.total())
+                terms.append(h[order].tobytes())
+                counts.append(np.fromiter(t.values(), np.int32, len(t))[order].tobytes())
+            yield pa.record_batch([batch.column("doc_id"), pa.array(words, pa.int64()), pa.array(terms, pa.binary()),
+                                   pa.array(counts, pa.binary())], names=["doc_id", "words", "terms", "counts"])
+
+    return docs.select("doc_id", "text").mapInArrow(split, "doc_id long, words long, terms binary, counts binary")
+
+
+def _unpacked(column: pa.Array, kind: type) -> list[np.ndarray]:
+    return [np.frombuffer(x.as_buffer(), kind) for x in column]
+
+
+def term_statistics(terms: DataFrame) -> DataFrame:
+    """``(term, docs, words)``: documents that hold each term; the row without a term counts all documents and words."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def rows(found: list[np.ndarray], n: int, words: int) -> pa.RecordBatch:
+            held, docs = np.unique(np.concatenate([*found, np.empty(0, np.int64)]), return_counts=True)
+            return pa.record_batch([pa.array([None, *held.tolist()], pa.int64()), pa.array(np.append(n, docs), pa.int64()),
+                                    pa.array(np.append(words, np.zeros(len(held), np.int64)))], names=["term", "docs", "words"])
+        found, size, n, words = [], 0, 0, 0
+        for batch in batches:
+            for length, held in zip(batch.column("words").to_pylist(), _unpacked(batch.column("terms"), np.int64)):
+                found.append(held)
+                size, n, words = size + len(held), n + 1, words + length
+                if size > COUNTED:
                     yield rows(found, n, words)
-                    found, n, words = Counter(), 0, 0
+                    found, size, n, words = [], 0, 0, 0
         yield rows(found, n, words)
 
-    partial = docs.select("text").mapInArrow(count, "term long, docs long, words long")
+    partial = terms.select("words", "terms").mapInArrow(count, "term long, docs long, words long")
     return partial.groupBy("term").agg(F.sum("docs").alias("docs"), F.sum("words").alias("words"))
 
 
@@ -79,72 +105,43 @@ def query_terms(queries: DataFrame, statistics: DataFrame, total: int) -> DataFr
     return terms.join(statistics, "term").select("query_id", "term", idf.alias("idf"))
 
 
-def block_max_wand(lists: list[tuple[np.ndarray, np.ndarray]], k: int) -> list[tuple[float, int]]:
+def block_max_wand(lists: list[tuple[np.ndarray, np.ndarray]], k: int, least: float = 0.0) -> list[tuple[float, int]]:
     """The ``k`` highest sums over posting lists as ``(score, document)``; equal scores go to the smaller document.
 
-    Each list has ascending documents and their scores.  A document is scored
-    only if the highest scores of the lists up to it, and then those of the
-    blocks around it, can beat the k-th best so far.
+    Each list has ascending documents and their scores.  The blocks with the
+    highest bounds, the sums of their lists' highest scores, are scored first;
+    then only those whose bound reaches the k-th best.  Sums below ``least``
+    may be left out.
     """
-    docs = [d.tolist() for d, _ in lists]
-    scores = [s.tolist() for _, s in lists]
-    blocks = [np.maximum.reduceat(s, np.arange(0, len(s), BLOCK)).tolist() for _, s in lists]
-    tops = [max(b) for b in blocks]
-    at, best, end = [0] * len(lists), [], 1 << 62
-    live = list(range(len(lists)))
-
-    def skip(i: int, doc: int) -> None:
-        a, d = at[i], docs[i]
-        step = 1
-        while a + step < len(d) and d[a + step] < doc:
-            step *= 2
-        low, high = a, min(a + step, len(d))
-        while low < high:
-            middle = (low + high) // 2
-            if d[middle] < doc:
-                low = middle + 1
-            else:
-                high = middle
-        at[i] = low
-
-    while True:
-        live = sorted((i for i in live if at[i] < len(docs[i])), key=lambda i: docs[i][at[i]])
-        floor = best[0][0] if len(best) == k else -1.0
-        bound, pivot = 0.0, None
-        for n, i in enumerate(live):
-            bound += tops[i]
-            if bound > floor:
-                pivot = docs[i][at[i]]
-                break
-        if pivot is None:
-            break
-        while n + 1 < len(live) and docs[live[n + 1]][at[live[n + 1]]] == pivot:
-            n += 1
-        for i in live[:n + 1]:
-            if docs[i][at[i]] < pivot:
-                skip(i, pivot)
-        held = [i for i in live[:n + 1] if at[i] < len(docs[i])]
-        near = sum(blocks[i][at[i] // BLOCK] for i in held)
-        if near <= floor:
-            # Nothing before the first end of these blocks can do better.
-            after = [docs[i][min((at[i] // BLOCK + 1) * BLOCK, len(docs[i])) - 1] + 1 for i in held]
-            if n + 1 < len(live):
-                after.append(docs[live[n + 1]][at[live[n + 1]]])
-            to = max(min(after, default=end), pivot + 1)
-            for i in held:
-                if docs[i][at[i]] < to:
-                    skip(i, to)
-            continue
-        here = [i for i in held if docs[i][at[i]] == pivot]
-        if here:
-            found = sum(sorted(scores[i][at[i]] for i in here)), -pivot
-            if len(best) < k:
-                heapq.heappush(best, found)
-            elif found > best[0]:
-                heapq.heapreplace(best, found)
-        for i in here:
-            at[i] += 1
-    return [(s, -d) for s, d in sorted(best, reverse=True)]
+    if not lists:
+        return []
+    size = max(int(d[-1]) for d, _ in lists) // BLOCK + 1
+    bound, blocks = np.zeros(size), [d // BLOCK for d, _ in lists]
+    for block, (_, scores) in zip(blocks, lists):
+        first = np.flatnonzero(np.r_[True, block[1:] != block[:-1]])
+        bound[block[first]] += np.maximum.reduceat(scores, first)
+
+    def sums(wanted: np.ndarray) -> np.ndarray:
+        held = [wanted[block] for block in blocks]
+        return np.bincount(np.concatenate([d[h] for h, (d, _) in zip(held, lists)]),
+                           np.concatenate([s[h] for h, (_, s) in zip(held, lists)]), size * BLOCK)
+
+    if size > k:
+        top = np.zeros(size, bool)
+        top[np.argpartition(-bound, k)[:k]] = True
+        best = highest(sums(top), k)
+        if len(best) == k:
+            least = max(least, best[-1][0])
+    return highest(sums(bound >= least), k, least)
+
+
+def highest(sums: np.ndarray, k: int, least: float = 0.0) -> list[tuple[float, int]]:
+    """The ``k`` highest of the sums above 0 and from ``least`` on, with their places; of equal ones the first."""
+    if least <= 0 and len(sums) > k:
+        least = np.partition(sums, -k)[-k]
+    found = np.flatnonzero(sums >= least if least > 0 else sums > 0)
+    found = found[np.argsort(-sums[found], kind="stable")][:k]
+    return list(zip(sums[found].tolist(), found.tolist()))
 
 
 class Shard:
@@ -165,7 +162,7 @@ class Shard:
         for row, t in enumerate(frequent.tolist()):
             self.table[row, self.doc[self.first[t]:self.last[t]]] = self.score[self.first[t]:self.last[t]]
 
-    def best(self, queries: list[np.ndarray], k: int) -> Iterator[list[tuple[float, int]]]:
+    def best(self, queries: list[np.ndarray], k: int, least: list[float]) -> Iterator[list[tuple[float, int]]]:
         """The ``k`` best documents for the terms of each query, as ``block_max_wand`` gives them."""
         for at in range(0, len(queries), TOGETHER):
             some = queries[at:at + TOGETHER]
@@ -173,12 +170,12 @@ class Shard:
             for q, terms in enumerate(some):
                 rows = self.row[terms]
                 asks[q, rows[rows >= 0]] = 1
-            for terms, sums in zip(some, asks @ self.table):
+            for terms, sums, floor in zip(some, asks @ self.table, least[at:at + TOGETHER]):
                 if len(terms) <= FEW:
                     spans = [slice(self.first[t], self.last[t]) for t in terms if self.last[t] > self.first[t]]
-                    yield block_max_wand([(self.doc[s], self.score[s]) for s in spans], k)
+                    yield block_max_wand([(self.doc[s], self.score[s]) for s in spans], k, floor)
                 else:
-                    yield self._highest(sums + self._rare(terms[self.row[terms] < 0]), k)
+                    yield highest(sums + self._rare(terms[self.row[terms] < 0]), k, floor)
 
     def _rare(self, terms: np.ndarray) -> np.ndarray:
         """Every document's sum over terms that aren't in the table."""
@@ -186,13 +183,6 @@ class Shard:
         at = np.repeat(self.last[terms] - np.cumsum(n), n) + np.arange(n.sum())
         return np.bincount(self.doc[at], self.score[at], self.size)
 
-    @staticmethod
-    def _highest(sums: np.ndarray, k: int) -> list[tuple[float, int]]:
-        least = np.partition(sums, -k)[-k] if len(sums) > k else 0.0
-        found = np.flatnonzero((sums >= least) & (sums > 0))
-        found = found[np.argsort(-sums[found], kind="stable")][:k]
-        return list(zip(sums[found].tolist(), found.tolist()))
-
 
 def search(docs: DataFrame, queries: DataFrame, id_col: str = "doc_id", text_col: str = "text", k: int = 10) -> DataFrame:
     """The ``k`` best documents of every query by BM25.
@@ -207,7 +197,8 @@ def search(docs: DataFrame, queries: DataFrame, id_col: str = "doc_id", text_col
     Queries run in blocks of bounded size, each of them against all documents.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).filter("doc_id is not null")
-    statistics = stored(term_statistics(docs), "term-statistics")
+    terms = stored(document_terms(docs), "document-terms")
+    statistics = stored(term_statistics(terms), "term-statistics")
     total = statistics.filter("term is null").first()
     if not total or not total["words"]:
         return docs.sparkSession.createDataFrame([], "query_id long, rank int, doc_id long, score double")
@@ -215,14 +206,14 @@ def search(docs: DataFrame, queries: DataFrame, id_col: str = "doc_id", text_col
     asked = stored(query_terms(queries.filter("query_id is not null").dropDuplicates(["query_id"]), statistics,
                                total["docs"]), "query-terms")
     blocks = -(-asked.count() // ASKED)
-    # Each task hands on its best only, so few tasks leave less to merge than many.
-    docs = docs.coalesce(docs.sparkSession.sparkContext.defaultParallelism)
+    # Each task hands on its best only, so tasks of several shards leave less to merge than many small ones.
+    terms = terms.coalesce(max(docs.sparkSession.sparkContext.defaultParallelism, -(-total["docs"] // (SHARDS * SHARD))))
     found = None
     for block in range(blocks):
         rows = asked.filter(F.pmod(F.xxhash64("query_id"), F.lit(blocks)) == block).toArrow()
         if not len(rows):
             continue
-        part = stored(docs.mapInArrow(_shard_searcher(docs.sparkSession, rows, mean, k),
+        part = stored(terms.mapInArrow(_shard_searcher(docs.sparkSession, rows, mean, k),
                                       "query_id long, doc_id long, score double"), "shard-hits")
         found = part if found is None else found.unionByName(part)
     if found is None:
@@ -248,19 +239,19 @@ def _shard_searcher(spark: SparkSession, queries: pa.Table, mean: float, k: int)
             # Documents in order of their ids, so that equal scores are ranked by id.
             by_id = np.argsort(doc_ids, kind="stable").tolist()
             shard = Shard([postings[i] for i in by_id], len(terms))
-            for q, found in enumerate(shard.best(queries, k)):
+            least = [found[-1][0] if len(found) == k else 0.0 for found in best]
+            for q, found in enumerate(shard.best(queries, k, least)):
                 found = best[q] + [(s, doc_ids[by_id[d]]) for s, d in found]
                 best[q] = sorted(found, key=lambda x: (-x[0], x[1]))[:k]
 
         for batch in batches:
-            for doc_id, text in zip(*batch.columns):
-                t = _terms(text.as_py())
-                h = _hash(t)
+            for doc_id, words, h, tf in zip(batch.column("doc_id").to_pylist(), batch.column("words").to_pylist(),
+                                            _unpacked(batch.column("terms"), np.int64), _unpacked(batch.column("counts"), np.int32)):
                 i = np.minimum(np.searchsorted(terms, h), len(terms) - 1)
                 asked_for = terms[i] == h
-                i, tf = i[asked_for], np.fromiter(t.values(), float, len(t))[asked_for]
-                score = idf[i] * tf * (K1 + 1) / (tf + K1 * (1 - B + B * t.total() / mean))
-                doc_ids.append(doc_id.as_py())
+                i, tf = i[asked_for], tf[asked_for]
+                score = idf[i] * tf * (K1 + 1) / (tf + K1 * (1 - B + B * words / mean))
+                doc_ids.append(doc_id)
                 postings.append((i.astype(np.int32), np.rint(score * UNIT) / UNIT))
                 if len(doc_ids) == SHARD:
                     run()
