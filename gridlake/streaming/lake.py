@@ -40,11 +40,8 @@ def landed(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parque[t]"
 
 
-def read_landed(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(landed(data_dir, name))
+def read_landed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return spark.readStream.schema(SCHEMAS[name]).parquet(landed(data_dir, name))
 
 
 # ---------------------------------------------------------------------------
@@ -169,15 +166,18 @@ def merge_into_silver(spark: SparkSession, incoming: DataFrame, silver: str) ->
     return months
 
 
-def upsert_stream(spark: SparkSession, data_dir: str, silver: str, checkpoint: str, on_months=None,
-                  max_files: int | None = 1) -> None:
-    """Merge each landed delivery into silver; optionally refresh what depends on the touched months."""
+def upsert_stream(spark: SparkSession, data_dir: str, silver: str, checkpoint: str, on_months=None) -> None:
+    """Merge what has landed into silver; optionally refresh what depends on the touched months.
+
+    The best row of a cell wins in any order, so all new files are merged at
+    once: a month that is spread over many files is read and written once.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
         months = merge_into_silver(spark, harmonised_rows(batch), silver)
         if on_months is not None:
             on_months(months)
 
-    run_batches(read_landed(spark, data_dir, "land_monthly", max_files), write, checkpoint)
+    run_batches(read_landed(spark, data_dir, "land_monthly"), write, checkpoint)
 
 
 def silver_grid_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -206,7 +206,7 @@ def refresh_panel(spark: SparkSession, data_dir: str, silver: str, panel: str, m
 
 
 def streaming_regional_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the t2m/tp regional panel current: each delivery reads and refreshes only the months it touches."""
+    """Keep the t2m/tp regional panel current: new deliveries read and refresh only the months they touch."""
     silver = job_path(spark, data_dir, "lake", "silver", "climate_live")
     panel = job_path(spark, data_dir, "lake", "gold", "panel_live")
     upsert_stream(spark, data_dir, silver, job_path(spark, data_dir, "checkpoints", "panel"),
@@ -234,7 +234,7 @@ def apply_reissues(spark: SparkSession, data_dir: str) -> DataFrame:
     panel = job_path(spark, data_dir, "lake", "gold", "panel_reissued")
     refresh = lambda months: refresh_panel(spark, data_dir, silver, panel, months)
     # A batch counts as done only after both tables, so a stop between them is made up for.
-    upsert_stream(spark, data_dir, silver, job_path(spark, data_dir, "checkpoints", "reissues"), refresh, max_files=None)
+    upsert_stream(spark, data_dir, silver, job_path(spark, data_dir, "checkpoints", "reissues"), refresh)
     months = merge_into_silver(spark, harmonised_rows(read_table(spark, data_dir, "land_reissues")), silver)
     refresh(months)
     if not months:

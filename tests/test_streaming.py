@@ -80,6 +80,19 @@ def test_delivery_in_two_files_and_half_written_batch(spark, sf01, tmp_path):
         assert lake.incremental_monthly_ingest(spark, folder).count() == one.count()
 
 
+def test_months_in_many_files_are_written_once(spark, sf01, tmp_path):
+    """Files that land together make one version of each month they share, in the grid and in the panel."""
+    raw, folder = read_table(spark, sf01, "land_monthly"), str(tmp_path)
+    raw = raw.filter(F.col("valid_time") >= F.lit("2024-11-01 00:00:00").cast("timestamp_ntz"))
+    land(read_table(spark, sf01, "nuts_regions"), folder, "nuts_regions", 1)
+    for n in range(3):
+        land(raw.filter(F.pmod(F.xxhash64("latitude", "longitude"), F.lit(3)) == n), folder, "land_monthly", n + 1)
+    got = lake.streaming_regional_panel(spark, folder)
+    assert_rows_close(rows_of(got), rows_of(zonal.panel_frame(spark, folder, climate_only=True)))
+    for table in (("silver", "climate_live"), ("gold", "panel_live")):
+        assert [v.month for v in months.versions(spark, job_path(spark, folder, "lake", *table))] == ["2024-11", "2024-12"]
+
+
 def test_older_readings_after_newer_ones(spark, sf01, tmp_path):
     raw, folder = read_table(spark, sf01, "land_hourly_tp"), str(tmp_path)
     late = F.col("valid_time") < F.lit("2025-01-01 12:00:00").cast("timestamp_ntz")
