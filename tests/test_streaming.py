@@ -89,7 +89,8 @@ def test_months_in_many_files_are_written_once(spark, sf01, tmp_path):
         land(raw.filter(F.pmod(F.xxhash64("latitude", "longitude"), F.lit(3)) == n), folder, "land_monthly", n + 1)
     got = lake.streaming_regional_panel(spark, folder)
     assert_rows_close(rows_of(got), rows_of(zonal.panel_frame(spark, folder, climate_only=True)))
-    for table in (("silver", "climate_live"), ("gold", "panel_live")):
+    assert lake.silver_grid_upsert(spark, folder).count() == clean_climate_grid(spark, folder).count()
+    for table in (("silver", "climate_live"), ("gold", "panel_live"), ("silver", "climate_upsert")):
         assert [v.month for v in months.versions(spark, job_path(spark, folder, "lake", *table))] == ["2024-11", "2024-12"]
 
 
