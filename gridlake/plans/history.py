@@ -38,8 +38,9 @@ def month_versions(rows: DataFrame) -> DataFrame:
     a few times.
     """
     rows = rows.withColumn("month", F.date_format("time", "yyyy-MM"))
-    landed = rows.groupBy("month").agg(F.collect_set("ingested_at").alias("landed"))
-    known = rows.join(landed, "month").withColumn("since", F.explode(F.filter("landed", lambda t: t >= F.col("ingested_at"))))
+    # Broadcast, so that the cells of a month aren't brought together in one task.
+    landed, n = materialise(rows.groupBy("month").agg(F.collect_set("ingested_at").alias("landed")), "work", "landed")
+    known = rows.join(Z.sized_broadcast(landed, n), "month").withColumn("since", F.explode(F.filter("landed", lambda t: t >= F.col("ingested_at"))))
     key = ["month", "since", "time", "latitude", "longitude"]
     values = [c for c in SILVER_COLUMNS if c not in key] + ["ingested_at"]
     return known.groupBy(*key).agg(best_delivery(values).alias("b")).select(*key, *[F.col("b")[c].alias(c) for c in values])

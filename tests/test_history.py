@@ -1,11 +1,14 @@
 """What was known when: versions of the grid and the panel against a resolution of the rows landed by then."""
 
 import pandas as pd
+from pyspark.sql import functions as F
 
 from conftest import assert_rows_close
 from gridlake.functions.grid import LAND_GRID
 from gridlake.plans import history
 from gridlake.plans.zonal import RegionJob
+from gridlake.sources.tables import read_table
+from gridlake.streaming.lake import harmonised_rows
 
 
 def known_cells(sf01):
@@ -50,3 +53,19 @@ def test_cleanup_reports_all_versions(spark, sf01):
         assert [got[k].is_latest for k in mine] == [False] * (len(mine) - 1) + [True]
         assert [got[k].kept for k in mine] == [b[1] > pd.Timestamp("2025-03-10") for b in mine[1:]] + [True]
     assert not all(r.kept for r in got.values())
+
+
+def test_versions_of_one_month_are_spread_over_tasks(spark, sf01):
+    """However many cells a month has, no task gets all of them."""
+    rows = harmonised_rows(read_table(spark, sf01, "land_monthly").filter(
+        F.col("valid_time") == F.lit("2024-12-01 00:00:00").cast("timestamp_ntz")))
+    # As with a large grid: partitions aren't merged, and no join is broadcast by its estimated size.
+    large = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    for k, v in large.items():
+        spark.conf.set(k, v)
+    try:
+        tasks = history.month_versions(rows).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        for k in large:
+            spark.conf.unset(k)
+    assert len(tasks) > 4
