@@ -19,7 +19,7 @@ from gridlake.plans.zonal import CLIMATE_STATS, RegionJob, index_extent
 from gridlake.session import job_path, materialise, new_version
 from gridlake.sources import months
 from gridlake.sources.tables import read_table
-from gridlake.streaming.lake import SILVER_COLUMNS, best_delivery, harmonised_rows
+from gridlake.streaming.lake import best_deliveries, harmonised_rows
 
 DELIVERED = ["land_monthly", "land_reissues"]
 
@@ -41,9 +41,7 @@ def month_versions(rows: DataFrame) -> DataFrame:
     # Broadcast, so that the cells of a month aren't brought together in one task.
     landed, n = materialise(rows.groupBy("month").agg(F.collect_set("ingested_at").alias("landed")), "work", "landed")
     known = rows.join(Z.sized_broadcast(landed, n), "month").withColumn("since", F.explode(F.filter("landed", lambda t: t >= F.col("ingested_at"))))
-    key = ["month", "since", "time", "latitude", "longitude"]
-    values = [c for c in SILVER_COLUMNS if c not in key] + ["ingested_at"]
-    return known.groupBy(*key).agg(best_delivery(values).alias("b")).select(*key, *[F.col("b")[c].alias(c) for c in values])
+    return best_deliveries(known, ["month", "since", "time", "latitude", "longitude"])
 
 
 def stored_grid_cleanup(spark: SparkSession, data_dir: str, keep_since: dt.datetime = dt.datetime(2025, 3, 10)) -> DataFrame:

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -26,9 +26,10 @@ from gridlake.functions.grid import LAND_GRID
 from gridlake.operators import harmonise as H
 from gridlake.operators import panel as P
 from gridlake.operators import zonal as Z
+from gridlake.operators.zonal import sized_broadcast
 from gridlake.plans.climate import CELL_KEY, CLIMATE_RECIPE, CLIMATE_VARS, apply_climate_recipe, clean_climate_grid
 from gridlake.plans.zonal import CLIMATE_STATS, RegionJob, index_extent
-from gridlake.session import folder_entries, job_path
+from gridlake.session import folder_entries, job_path, materialise
 from gridlake.sources.months import read_months, write_months
 from gridlake.sources.tables import SCHEMAS, read_table
 
@@ -137,10 +138,19 @@ def harmonised_rows(rows: DataFrame) -> DataFrame:
     return rows.select(*SILVER_COLUMNS, "ingested_at")
 
 
-def best_delivery(values: list[str]) -> Column:
-    """``values`` of the row that counts: final data before preliminary, then the latest, then the last file by name."""
-    rank = F.struct((F.col("expver") == F.lit(H.FINAL_EXPVER)).alias("final"), F.col("ingested_at"), F.col("source_file"))
-    return F.max_by(F.struct(*values), rank)
+def best_deliveries(rows: DataFrame, key: list[str]) -> DataFrame:
+    """The row of each ``key`` that counts: final data before preliminary, then the latest, then the last file by name.
+
+    Rows carry the rank of their file instead of its name: fixed-width values
+    collapse in a hash aggregate, while names would have every row sorted twice.
+    """
+    files, n = materialise(H.delivery_ranks(rows), "work", "delivery-ranks")
+    files = sized_broadcast(files, n, H.MAX_BROADCAST_FILES)
+    # Rows may lack a file name or a date, and count all the same.
+    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col("_" + c)) for c in H.DELIVERY_KEY])
+    ranked = rows.join(files.withColumnsRenamed({c: "_" + c for c in H.DELIVERY_KEY}), same)
+    best = ranked.groupBy(*key).agg(*[F.max_by(v, "rank").alias(v) for v in CLIMATE_VARS], F.max("rank").alias("rank"))
+    return best.join(files, "rank").select(*dict.fromkeys([*key, *SILVER_COLUMNS, "ingested_at"]))
 
 
 def merge_into_silver(spark: SparkSession, incoming: DataFrame, silver: str) -> list[str]:
@@ -158,10 +168,7 @@ def merge_into_silver(spark: SparkSession, incoming: DataFrame, silver: str) ->
     both = incoming.drop("month")
     if stored is not None:
         both = both.unionByName(stored)
-    key = ["time", "latitude", "longitude"]
-    values = [c for c in SILVER_COLUMNS if c not in key] + ["ingested_at"]
-    merged = (both.groupBy(*key).agg(best_delivery(values).alias("b"))
-                  .select(*key, *[F.col("b")[c].alias(c) for c in values]))
+    merged = best_deliveries(both, ["time", "latitude", "longitude"])
     write_months(merged.withColumn("month", F.date_format("time", "yyyy-MM")), silver)
     return months
 

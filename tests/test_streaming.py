@@ -262,3 +262,16 @@ def test_intermediate_tables_go_with_their_block(spark):
     assert kept.count() == 3
     with pytest.raises(Exception):
         gone.count()
+
+
+def test_best_delivery_without_sorting_rows(spark):
+    """Made-up rows of one cell: final data count before later preliminary ones, and rows without a file name are kept."""
+    at = lambda day: dt.datetime(2024, 3, day)
+    rows = [(at(1), 50.0, 8.0, 1.0, None, 1.0, 1.0, "0001", "a.nc", at(5)), (at(1), 50.0, 8.0, 2.0, 2.0, 2.0, 2.0, "0005", "b.nc", at(9)),
+            (at(1), 50.0, 9.0, 3.0, 3.0, 3.0, 3.0, "0005", None, at(6)), (at(1), 50.0, 9.0, 4.0, 4.0, 4.0, 4.0, "0005", "c.nc", None)]
+    table = spark.createDataFrame(rows, "time timestamp_ntz, latitude double, longitude double, t2m double, d2m double, tp double, "
+                                        "sp double, expver string, source_file string, ingested_at timestamp_ntz")
+    best = lake.best_deliveries(table, ["time", "latitude", "longitude"])
+    assert {tuple(r) for r in best.collect()} == {rows[0], rows[2]}
+    # A sort of all rows spills once they outgrow the memory of a task.
+    assert "SortAggregate" not in best._jdf.queryExecution().executedPlan().toString()
