@@ -64,18 +64,26 @@ def missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 AXES = ("latitude", "longitude")
+#: Delivered rows whose values one task of a profile holds, on average.
+PROFILED = 200_000
 
 
 def grid_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per column: range, distinct values, nulls; regular spacing of the axes; number of cells.
 
     The grid is read once: every value becomes a (column, value) pair, and equal
-    pairs collapse before the shuffle.  Cells count as pairs of coordinates.
+    pairs meet in one task.  Cells count as pairs of coordinates.  Most values
+    are distinct and stay in a task's memory, so the number of tasks grows with
+    the table.
     """
+    tasks = -(-read_table(spark, data_dir, "land_monthly").count() // PROFILED) or 1
     value = lambda name, a, b=None: F.struct(F.lit(name).alias("column_name"), F.col(a).alias("a"),
                                              (F.col(b) if b else F.lit(None).cast("double")).alias("b"))
-    pairs = clean_climate_grid(spark, data_dir).select(F.explode(F.array(
+    pairs = clean_climate_grid(spark, data_dir, cell_tasks=tasks).select(F.explode(F.array(
         value("cell", *AXES), *[value(c, c) for c in (*AXES, *CLIMATE_VARS)])).alias("x")).select("x.*")
+    # Missing values may be many; they are only counted, so they need not meet.
+    spread = F.when(F.col("a").isNull(), F.spark_partition_id().cast("double")).otherwise(F.col("b"))
+    pairs = pairs.withColumn("b", spread).repartition(tasks, "column_name", "a", "b")
     distinct = pairs.groupBy("column_name", "a", "b").agg(F.count(F.lit(1)).alias("n"))
     columns = distinct.groupBy("column_name").agg(
         F.min("a").alias("min_value"), F.max("a").alias("max_value"), F.count("a").alias("n_distinct"),

@@ -2,6 +2,7 @@
 
 import bisect
 import math
+import re
 
 import numpy as np
 import pytest
@@ -304,6 +305,18 @@ def test_grid_profile(spark, sf01):
             assert r.step is None
 
 
+def test_grid_profile_takes_more_tasks_for_more_rows(spark, sf01, monkeypatch):
+    from gridlake.plans import quality
+    from gridlake.sources.tables import read_table
+    want = sorted(map(tuple, quality.grid_profile(spark, sf01).collect()), key=str)
+    monkeypatch.setattr(quality, "PROFILED", 1000)
+    got = quality.grid_profile(spark, sf01)
+    assert sorted(map(tuple, got.collect()), key=str) == want
+    tasks = -(-read_table(spark, sf01, "land_monthly").count() // 1000)
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert tasks > 8 and re.search(rf"RepartitionByExpression \[column_name#.*\], {tasks}\b", plan)
+
+
 def test_nearest_source_exact_with_holes(spark):
     """Nearest existing centre on a high-latitude grid with a large hole, against a search over all centres."""
     from gridlake.functions.grid import GridSpec
