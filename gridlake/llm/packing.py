@@ -9,12 +9,12 @@ from __future__ import annotations
 
 import os
 import zlib
-from collections import ChainMap
 from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +23,9 @@ from gridlake.llm.common import stored, table
 #: Pieces that one task packs, on average.
 GROUP = 50_000
 #: Words whose ids a worker remembers, and texts that it encodes together.
-REMEMBERED, TEXTS = 800_000, 500
+REMEMBERED, TEXTS = 800_000, 1000
+#: A mark after a letter is a token of its own, unless the letter's lower case ends in an accent.
+MARKS = r"([^\P{L}İ])([.,!?;:])"
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 PACKED = PIECES + ", sequence_id long, offset long, final boolean"
 
@@ -31,9 +33,9 @@ PACKED = PIECES + ", sequence_id long, offset long, final boolean"
 class WordIds:
     """Token ids of texts, as little-endian 32-bit integers, from a tokenizer that drops white space.
 
-    The ids of a text are then those of its words in order, and a word that
-    comes again needs no second look.  Once ``REMEMBERED`` words are known, new
-    ones are forgotten after use.
+    The ids of a text are then those of its words in order.  A word is looked up
+    once for many texts, and one that comes again needs no second look.  Once
+    ``REMEMBERED`` words are known, new ones are forgotten after use.
     """
 
     def __init__(self, path: str):
@@ -44,39 +46,38 @@ class WordIds:
         self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        raw = [t.encode("utf-8", "replace") for t in texts]
+        raw = pa.array([t.encode("utf-8", "replace") for t in texts], pa.large_string())
         # Case means nothing to the tokenizer but in its special tokens and below a dot (U+0307), which composes with I.
-        words = [(b if b"<|" in b or b"\xcc\x87" in b else b.lower()).split() for b in raw]
-        new = {w for ws in words for w in ws if w not in self.known}
-        ids = self.known
+        cased = pc.or_(pc.match_substring(raw, "<|"), pc.match_substring(raw, "\u0307"))
+        text = pc.if_else(cased, raw, pc.ascii_lower(raw))
+        words = pc.ascii_split_whitespace(pc.replace_substring_regex(text, MARKS, r"\1 \2"))
+        different = words.flatten().dictionary_encode()
+        ids = pa.array(self._look_up(different.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.large_binary()).take(different.indices)
+        # The ids of all words stand in one buffer, in order.
+        ends = np.append(0, np.cumsum(pc.binary_length(ids).to_numpy()))[words.offsets.to_numpy()].tolist()
+        data = ids.buffers()[2].to_pybytes() if ends[-1] else b""
+        return [data[s:e] for s, e in zip(ends, ends[1:])]
+
+    def _look_up(self, words: list[str]) -> list[bytes]:
+        """Ids of different words."""
+        ids = list(map(self.known.get, words))
+        new = [w for w, known in zip(words, ids) if known is None]
         if new:
-            found = self._look_up(new)
-            if len(ids) + len(found) <= REMEMBERED:
-                ids.update(found)
-            else:
-                ids = ChainMap(found, ids)
-        return [b"".join([ids[w] for w in ws]) for ws in words]
-
-    def _look_up(self, words: set[bytes]) -> dict[bytes, bytes]:
-        # Marks after a letter are tokens of their own, unless its lower case ends in an accent.
-        parts = {}
-        for w in words:
-            text = w.decode()
-            core = text.rstrip(".,!?;:")
-            parts[w] = (core, text[len(core):]) if core and core.lower()[-1].isalpha() else (text,)
-        texts = {p for ps in parts.values() for p in ps}
-        ids = self._plain([t for t in texts if t.isalpha()])
-        other = [t for t in texts if t not in ids]
-        for t, e in zip(other, self.tokenizer.encode_batch_fast(other, add_special_tokens=False)):
-            ids[t] = np.array(e.ids, "<u4").tobytes()
-        return {w: b"".join([ids[p] for p in ps]) for w, ps in parts.items()}
+            found = self._plain([w for w in new if w.isalpha()])
+            other = [w for w in new if w not in found]
+            for w, e in zip(other, self.tokenizer.encode_batch_fast(other, add_special_tokens=False)):
+                found[w] = np.array(e.ids, "<u4").tobytes()
+            ids = [found[w] if known is None else known for w, known in zip(words, ids)]
+            if len(self.known) + len(found) <= REMEMBERED:
+                self.known.update(found)
+        return ids
 
     def _plain(self, words: list[str]) -> dict[str, bytes]:
         """Ids of words of letters, many at once: each ends with the only token that marks a word's end."""
         ids = {}
         for i in range(0, len(words), 1000):
             part = words[i:i + 1000]
-            tokens = np.array(self.tokenizer.encode(" ".join(part), add_special_tokens=False).ids, "<u4")
+            tokens = np.array(self.tokenizer.encode_batch_fast([" ".join(part)], add_special_tokens=False)[0].ids, "<u4")
             ends = np.flatnonzero(self.ends[tokens]) + 1
             # A letter that takes two tokens shifts the count; such words are encoded one by one.
             if len(ends) == len(part):
